@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType, Tim
 
 from issueclock.functions.columns import flag, or_zero
 from issueclock.functions.parsing import parse_boolean, parse_integer, parse_time
-from issueclock.schemas import LABEL, MILESTONE
+from issueclock.schemas import CREATOR, LABEL, MILESTONE
 
 _CONVERSIONS = {
     BooleanType(): parse_boolean,
@@ -32,7 +32,7 @@ def extract_creator(user: Column) -> Column:
         user["url"].alias("url"),
         flag(is_bot).alias("is_bot"),
     )
-    return F.when(user.isNotNull(), creator)
+    return F.when(user.isNotNull(), creator).cast(CREATOR.simpleString())
 
 
 def extract_labels(labels: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issueclock.concurrency import run_together
@@ -115,12 +115,9 @@ def load_lines(
         run_together(warehouse.spark, *(writers[t.name] for t in tables if t not in DIMENSIONS))
 
 
-def load_archive(
-    spark: SparkSession, archive: str, namespace: str, location: str | None = None
-) -> DataFrame:
-    """Load a folder of hourly files into the star schema in ``namespace``; returns row counts."""
-    warehouse = Warehouse(spark, namespace, location)
-    load_lines(read_archive(spark, archive), warehouse)
+def load_archive(archive: str, warehouse: Warehouse) -> DataFrame:
+    """Load a folder of hourly files into the warehouse's namespace; returns the row counts."""
+    load_lines(read_archive(warehouse.spark, archive), warehouse)
     return row_counts(warehouse, *STAR_SCHEMA)
 
 

@@ -1,9 +1,10 @@
 """Embed an issue as the mean vector of its words, pretrained or learned from the issues."""
 
-from __future__ import annotations
-
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Estimator
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -27,6 +28,8 @@ MAX_TRAINED_WORDS = 200_000
 # back a whole model, so their number is bounded.
 MIN_TOKENS_PER_TASK, MAX_TRAINING_TASKS = 250_000, 4_096
 
+_MEANS = "_means"
+
 
 def _mean_vector(width: int) -> Column:
     """Aggregate: the mean of the non-null ``vector`` values in double precision, else zeros."""
@@ -34,43 +37,78 @@ def _mean_vector(width: int) -> Column:
     return F.expr(f"array({', '.join(means)})")
 
 
-def mean_word_vectors(
-    issues: DataFrame, vectors: DataFrame, width: int, max_broadcast: int = MAX_BROADCAST_NUMBERS
-) -> DataFrame:
-    """``(issue_id, token_count, known_tokens, vector)``; a repeated word counts each time.
-
-    With broadcast vectors an issue's words are summed where they are read, and one row per issue
-    is shuffled. Otherwise the most frequent words are salted, since they fill much of any text.
-    """
+def _broadcast_means(vectors: DataFrame, width: int) -> Column:
+    """The struct that :class:`MeanWordVectors` describes, computed where the issue is read."""
+    table = vectors.toArrow().combine_chunks()
+    numbers = pc.list_flatten(table["vector"]).to_numpy().reshape(-1, width)
+    shared = vectors.sparkSession.sparkContext.broadcast((table["word"], numbers.T.copy()))
+
+    # Calls nothing of this package, so that executors need not have it installed.
+    @F.arrow_udf("token_count int, known_tokens int, vector array<double>")
+    def means(tokens: pa.Array) -> pa.Array:
+        words, dimensions = shared.value
+        places = pc.index_in(pc.list_flatten(tokens), words)
+        owners = pc.list_parent_indices(tokens).filter(places.is_valid()).to_numpy()
+        places = places.drop_null().to_numpy()
+        known = np.bincount(owners, minlength=len(tokens))
+        # One dimension at a time, so that memory follows the tokens and not tokens times width.
+        sums = [np.bincount(owners, dimension[places], len(tokens)) for dimension in dimensions]
+        flat = (np.column_stack(sums) / np.maximum(known, 1)[:, None]).ravel()
+        offsets = np.arange(len(tokens) + 1, dtype=np.int32) * width
+        fields = {
+            "token_count": pc.list_value_length(tokens).cast(pa.int32()),
+            "known_tokens": pa.array(known, pa.int32()),
+            "vector": pa.ListArray.from_arrays(offsets, flat),
+        }
+        return pa.StructArray.from_arrays(fields.values(), names=list(fields))
+
+    return means(issue_tokens())
+
+
+def _joined_means(issues: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
+    """The same by a join, with the frequent words salted, since they fill much of any text."""
     words = issues.select("issue_id", F.explode_outer(issue_tokens()).alias("word"))
-    if vectors.count() * width <= max_broadcast:
-        matched = words.join(F.broadcast(vectors), "word", "left")
-    else:
-        matched = lookup(words, vectors, "word", ["issue_id", "word"])
-    return matched.groupBy("issue_id").agg(
+    means = F.struct(
         F.count("word").cast("int").alias("token_count"),
         F.count("vector").cast("int").alias("known_tokens"),
         _mean_vector(width).alias("vector"),
     )
+    matched = lookup(words, vectors, "word", ["issue_id", "word"])
+    return matched.groupBy("issue_id").agg(means.alias(_MEANS))
 
 
 class MeanWordVectors(Stage):
-    """Encodes text by the frozen word vectors at ``path``. Rows need a distinct ``issue_id``."""
+    """Encodes text by the frozen word vectors at ``path``.
 
-    def __init__(self, path: str = "", width: int = VECTOR_WIDTH):
-        super().__init__(path=path, width=width)
+    A repeated word counts each time and an unknown one not at all; without any known word the
+    vector is all zeros. Up to ``max_broadcast`` numbers the vectors are sent to the executors and
+    nothing is shuffled. A larger table is joined, which needs rows with a distinct ``issue_id``.
+    """
+
+    def __init__(
+        self, path: str = "", width: int = VECTOR_WIDTH, max_broadcast: int = MAX_BROADCAST_NUMBERS
+    ):
+        super().__init__(path=path, width=width, max_broadcast=max_broadcast)
+        self._means: Column | None = None
 
     def issue_vectors(self, issues: DataFrame) -> DataFrame:
-        vectors = read_word_vectors(issues.sparkSession, self["path"], self["width"])
-        return mean_word_vectors(issues, vectors, self["width"])
+        """``(issue_id, token_count, known_tokens, vector)``."""
+        return self._with_means(issues).select("issue_id", f"{_MEANS}.*")
 
     def _transform(self, issues: DataFrame) -> DataFrame:
-        means = self.issue_vectors(issues).select(
-            "issue_id", array_to_vector(F.col("vector")).alias(TEXT_VECTOR)
-        )
-        encoded = issues.join(means, "issue_id", "left")
+        vector = array_to_vector(F.col(_MEANS)["vector"])
+        encoded = self._with_means(issues).withColumn(TEXT_VECTOR, vector).drop(_MEANS)
         return name_slots(encoded, TEXT_VECTOR, text_slots(self["width"]))
 
+    def _with_means(self, issues: DataFrame) -> DataFrame:
+        if self._means is None:
+            width = self["width"]
+            vectors = read_word_vectors(issues.sparkSession, self["path"], width)
+            if vectors.count() * width > self["max_broadcast"]:
+                return issues.join(_joined_means(issues, vectors, width), "issue_id", "left")
+            self._means = _broadcast_means(vectors, width)
+        return issues.withColumn(_MEANS, self._means)
+
 
 class LearnedWordVectors(Estimator):
     """Learns a vector for every token with ``min_count`` occurrences, and saves them at ``path``.
@@ -98,16 +136,18 @@ class LearnedWordVectors(Estimator):
             raise ValueError(f"learned vectors are saved as a table ending in .parquet, not {path}")
         counts = issues.select(F.explode(issue_tokens()).alias("word")).groupBy("word").count()
         vocabulary = checkpointed(counts.where(F.col("count") >= self.min_count))
+        model = MeanWordVectors(path, self.width)
         if vocabulary.count() <= self.max_trained:
-            vectors = self._train(issues, vocabulary, self.min_count)
-        else:
-            frequent = vocabulary.orderBy(F.desc("count")).limit(self.max_trained + 1)
-            threshold = frequent.agg(F.min("count")).first()[0] + 1
-            trained = checkpointed(self._train(issues, vocabulary, threshold))
-            rare = vocabulary.where(F.col("count") < threshold).select("word")
-            vectors = trained.unionByName(self._infer(issues, trained, rare))
-        vectors.write.parquet(path)
-        return MeanWordVectors(path, self.width)
+            self._train(issues, vocabulary, self.min_count).write.parquet(path)
+            return model
+
+        frequent = vocabulary.orderBy(F.desc("count")).limit(self.max_trained + 1)
+        threshold = frequent.agg(F.min("count")).first()[0] + 1
+        self._train(issues, vocabulary, threshold).write.parquet(path)
+        contexts = MeanWordVectors(path, self.width).issue_vectors(issues)
+        rare = vocabulary.where(F.col("count") < threshold).select("word")
+        checkpointed(self._infer(issues, contexts, rare)).write.mode("append").parquet(path)
+        return model
 
     def _train(self, issues: DataFrame, vocabulary: DataFrame, min_count: int) -> DataFrame:
         tokens = vocabulary.where(F.col("count") >= min_count).agg(F.sum("count")).first()[0]
@@ -132,8 +172,7 @@ class LearnedWordVectors(Estimator):
         vectors = learner.fit(checkpointed(sentences)).getVectors()
         return vectors.withColumn("vector", vector_to_array(F.col("vector"), "float32"))
 
-    def _infer(self, issues: DataFrame, trained: DataFrame, rare: DataFrame) -> DataFrame:
-        contexts = mean_word_vectors(issues, trained, self.width)
+    def _infer(self, issues: DataFrame, contexts: DataFrame, rare: DataFrame) -> DataFrame:
         uses = issues.select("issue_id", F.explode(F.array_distinct(issue_tokens())).alias("word"))
         marked = lookup(uses, rare.withColumn("is_rare", F.lit(True)), "word", ["issue_id", "word"])
         return (

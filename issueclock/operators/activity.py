@@ -106,7 +106,8 @@ def daily_backlog(fact: DataFrame, dim_issue: DataFrame) -> DataFrame:
 
 def top_closers(fact: DataFrame, dim_user: DataFrame, limit: int = 3) -> DataFrame:
     """The users who closed the most distinct issues in each organization, with their share."""
-    closes = fact.where(F.col("action") == "closed").select("org_id", "user_id", "issue_id").dropna()
+    closes = fact.where(F.col("action") == "closed").select("org_id", "user_id", "issue_id")
+    closes = closes.where(F.col("org_id").isNotNull() & F.col("user_id").isNotNull())
     per_user = (
         closes.distinct().groupBy("org_id", "user_id").agg(F.count("*").alias("closed_issues"))
     )

@@ -65,7 +65,8 @@ def last_event_time(fact: DataFrame) -> Column:
 def latest_issue_state(fact: DataFrame) -> DataFrame:
     """Each issue's current state, with how many events and reopenings it has had."""
     shown = ("action", "issue_title", *STATE_COLUMNS)
-    counts = {"event_count": F.count("*"), "reopen_count": F.count_if(F.col("action") == "reopened")}
+    is_reopening = F.col("action") == "reopened"
+    counts = {"event_count": F.count("*"), "reopen_count": F.count_if(is_reopening)}
     latest = greatest_per_key(distinct_events(fact, *shown), ["issue_id"], EVENT_ORDER, **counts)
     return latest.select("issue_id", "event_id", *shown, "event_created_at", *counts)
 
@@ -77,7 +78,8 @@ def issue_state_as_of(fact: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame
         raise ValueError("give at least one cut-off")
     recorded = F.col("event_created_at")
     known = (
-        issue_events(fact.where(recorded < instant(moments[-1])), *STATE_COLUMNS, "issue_created_at")
+        issue_events(fact, *STATE_COLUMNS, "issue_created_at")
+        .where(recorded < instant(moments[-1]))
         .withColumn("as_of", F.explode(F.array(*map(instant, moments))))
         .where(recorded < F.col("as_of"))
     )

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 from issueclock.functions.columns import or_zero
 from issueclock.operators.skew import MIN_HOT_HITS, sample_rows
 
-_SLICE = "_slice"
+_GROUP, _HASH, _SLICE = "_group", "_group_hash", "_slice"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -52,14 +52,14 @@ class _Sum(Measure):
         return F.sum(self.value)
 
     def combine(self, within: Column, carried: Column) -> Column:
-        return or_zero(within) + or_zero(carried)
+        return within + or_zero(carried)
 
 
 class RunningSum(_Sum):
     """Sum of ``value`` up to and including the row. Nulls add nothing."""
 
     def within(self, window: WindowSpec) -> Column:
-        return F.sum(self.value).over(window.rowsBetween(Window.unboundedPreceding, 0))
+        return or_zero(F.sum(self.value).over(window.rowsBetween(Window.unboundedPreceding, 0)))
 
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         return F.sum(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
@@ -69,7 +69,7 @@ class Total(_Sum):
     """Sum of ``value`` over the whole group. Nulls add nothing."""
 
     def within(self, window: WindowSpec) -> Column:
-        return F.sum(self.value).over(_whole(window))
+        return or_zero(F.sum(self.value).over(_whole(window)))
 
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         return F.sum(summary).over(_whole(slices)) - or_zero(summary)
@@ -122,61 +122,64 @@ class GroupOrder:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = tuple(keys), tuple(order)
-        self._slice = self._slice_number(rows)
+        self._group_hash = F.xxhash64(*keys)
+        place = F.struct(self._group_hash.alias(_HASH), *order)
+        columns = [*keys, *order]
+        sample = sample_rows(rows.select(*columns), columns)
+        drawn = sample.select(self._group_hash, F.to_json(place, _EXACT_TIMES)).collect()
+        hits = Counter(group for group, _ in drawn)
+        self._hot = [group for group, count in hits.items() if count >= MIN_HOT_HITS]
+        self._cuts = [text for group, text in drawn if hits[group] >= MIN_HOT_HITS]
+        self._cut_type = ArrayType(rows.select(place).schema[0].dataType)
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """``rows`` with one more column per measure."""
-        if self._slice is None:
+        if not self._hot:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns({name: m.within(window) for name, m in measures.items()})
 
-        sliced = rows.withColumn(_SLICE, self._slice)
+        hashed = rows.withColumns({_GROUP: F.struct(*self.keys), _HASH: self._group_hash})
+        is_hot = F.expr(f"{_HASH} IN ({', '.join(map(str, self._hot))})")
+        sliced = hashed.withColumn(_SLICE, F.when(is_hot, self._cuts_passed()).otherwise(-1))
         window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
         within = sliced.withColumns({name: m.within(window) for name, m in measures.items()})
-        # There are at most two slices per sampled row, which bounds the broadcast.
-        carried = within.join(F.broadcast(self._carries(sliced, measures)), _SLICE, "left")
-        return carried.select(
-            *rows.columns,
-            *(m.combine(F.col(name), F.col("_carry")[name]).alias(name) for name, m in measures.items()),
-        )
+        # Each slice begins at a sampled row or at a hot group's first, which bounds the broadcast.
+        carries = F.broadcast(self._carries(sliced.where(is_hot), measures))
+        values = [
+            measure.combine(F.col(name), F.col("_carry")[name]).alias(name)
+            for name, measure in measures.items()
+        ]
+        return within.join(carries, [_GROUP, _SLICE], "left").select(*rows.columns, *values)
 
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         position = F.struct(*self.order)
-        summaries = (
-            sliced.where(F.col(_SLICE).isNotNull())
-            .groupBy(*self.keys, _SLICE)
-            .agg(*(m.summary(position).alias(name) for name, m in measures.items()))
+        summaries = sliced.groupBy(*self.keys, _SLICE).agg(
+            *(measure.summary(position).alias(name) for name, measure in measures.items())
         )
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carries = [m.carry(F.col(name), slices).alias(name) for name, m in measures.items()]
-        return summaries.select(_SLICE, F.struct(*carries).alias("_carry"))
-
-    def _slice_number(self, rows: DataFrame) -> Column | None:
-        """Numbers the slices of all hot groups in order, and is null for rows of other groups."""
-        group = F.struct(*self.keys)
-        place = F.struct(group.alias("group"), F.struct(*self.order).alias("position"))
-        columns = [*self.keys, *self.order]
-        sample = sample_rows(rows.select(*columns), columns)
-        drawn = sample.select(F.to_json(group, _EXACT_TIMES), F.to_json(place, _EXACT_TIMES)).collect()
-        hits = Counter(key for key, _ in drawn)
-        texts = [text for key, text in drawn if hits[key] >= MIN_HOT_HITS]
-        if not texts:
-            return None
+        return summaries.select(
+            F.struct(*self.keys).alias(_GROUP), _SLICE, F.struct(*carries).alias("_carry")
+        )
 
-        # The optimizer folds this into one constant, which each row searches by bisection.
-        cut_type = ArrayType(rows.select(place).schema[0].dataType).toNullable()
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), cut_type, _EXACT_TIMES))
-        steps = [2**power for power in reversed(range(len(texts).bit_length()))]
+    def _cuts_passed(self) -> Column:
+        """How many cuts sort at or before the row, found by bisection."""
+        # The optimizer folds this into one constant array per column. Comparing those one by one
+        # is many times faster than comparing structs.
+        text = F.lit(f"[{','.join(self._cuts)}]")
+        cuts = F.sort_array(F.from_json(text, self._cut_type, _EXACT_TIMES))
+        steps = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
 
         def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-        def number(passed: Column) -> Column:
-            follows_own_cut = F.get(cuts, passed - 1)["group"] == group
-            precedes_own_cut = F.get(cuts, passed)["group"] == group
-            return F.when(follows_own_cut, 2 * passed).when(precedes_own_cut, 2 * passed + 1)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance, number)
+            index, reached = passed + step - 1, F.lit(True)
+            for name in reversed((_HASH, *self.order)):
+                cut, own = F.get(cuts[name], index), F.col(name)
+                reached = F.when(cut.eqNullSafe(own), reached).otherwise(
+                    F.coalesce(cut < own, cut.isNull())
+                )
+            return F.when((index < len(self._cuts)) & reached, passed + step).otherwise(passed)
+
+        return F.coalesce(F.aggregate(F.lit(steps), F.lit(0), advance), F.lit(0))
 
 
 def with_middle(rows: DataFrame, keys: Sequence[str], value: str, identity: str) -> DataFrame:

@@ -113,4 +113,5 @@ def orphan_keys(
         dimension.select(F.lit(qualified[key]).alias("foreign_key"), "id")
         for key, dimension in references.items()
     ).distinct()
-    return used.join(known, ["foreign_key", "id"], "left_anti").withColumnRenamed("id", "missing_id")
+    missing = used.join(known, ["foreign_key", "id"], "left_anti")
+    return missing.withColumnRenamed("id", "missing_id")

@@ -1,7 +1,8 @@
 """Ready-to-run jobs.
 
-A job takes ``(spark, data_dir)``, reads the ``<name>.parquet`` tables in that folder and returns a
-DataFrame. Further arguments are keywords with defaults. A job that writes tables takes a
+A job takes ``(spark, data_dir)`` and returns a DataFrame. The folder holds ``<name>.parquet``
+tables; it may also be a warehouse's location, or hourly files for a job that reads only the
+archive. Further arguments are keywords with defaults. A job that writes tables takes a
 ``warehouse``; without one it works in a new one in the cluster's scratch folder.
 
 Beside each module of jobs, a ``*_sql`` module states their results in plain DuckDB SQL. The tests

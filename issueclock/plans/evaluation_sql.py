@@ -33,7 +33,7 @@ classed AS (
         {hours_class("predicted_hours")} AS predicted
     FROM logged WHERE miss IS NOT NULL
 ),
-scores AS (SELECT config, split, count(*) AS scored, {_F1_SCORES} FROM classed GROUP BY config, split)
+scores AS (SELECT config, split, count(*) AS scored, {_F1_SCORES} FROM classed GROUP BY 1, 2)
 SELECT *, list_avg([f1_0, f1_1, f1_2]) AS macro_f1 FROM scores
 """
 

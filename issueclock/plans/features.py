@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issueclock.functions.resolution import hours_to_close
-from issueclock.functions.times import utc
-from issueclock.models.embeddings import LearnedWordVectors, MeanWordVectors
-from issueclock.models.encoder import FrozenEncoder
+from issueclock.models.embeddings import LearnedWordVectors
 from issueclock.models.preparation import (
     MISSING_COUNTS,
     FeatureVector,
@@ -22,16 +20,19 @@ from issueclock.models.preparation import (
     OneHot,
     Standardize,
 )
-from issueclock.models.stand_in import stand_in_encoder
 from issueclock.models.tfidf import TfIdf, TfIdfModel
 from issueclock.operators import features, splits
-from issueclock.schemas import DIM_ISSUE, TRAINING_ISSUES, WIDE_FACT, WORD_VECTORS
+from issueclock.plans.inputs import (
+    TEST_FROM,
+    VALIDATION_FROM,
+    frozen_encoder,
+    pretrained_words,
+    training_issues,
+)
+from issueclock.schemas import DIM_ISSUE, WIDE_FACT
 from issueclock.sources.storage import scratch_path
-from issueclock.sources.tables import read_table, table_path
+from issueclock.sources.tables import read_table
 from issueclock.sources.warehouse import Warehouse
-from issueclock.sources.word_vectors import read_word_vectors
-
-VALIDATION_FROM, TEST_FROM = utc(2023, 8, 1), utc(2023, 10, 1)
 
 DATASET_COLUMNS = (
     "issue_id",
@@ -53,22 +54,6 @@ DATASET_COLUMNS = (
 )
 
 
-def training_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TRAINING_ISSUES)
-
-
-def pretrained_words(data_dir: str, vectors: str | None = None) -> MeanWordVectors:
-    """The encoder for the table or text file ``vectors``, by default the data folder's table."""
-    return MeanWordVectors(vectors or table_path(data_dir, WORD_VECTORS))
-
-
-def frozen_encoder(spark: SparkSession, data_dir: str, encoder: str | None) -> FrozenEncoder:
-    """The transformer in the folder ``encoder``, or a stand-in made from the word vectors."""
-    if encoder is not None:
-        return FrozenEncoder(encoder)
-    return stand_in_encoder(read_word_vectors(spark, table_path(data_dir, WORD_VECTORS)))
-
-
 def extract_issue_dataset(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -17,8 +17,7 @@ from issueclock.models.runs import ModelRun
 from issueclock.models.tfidf import TfIdf
 from issueclock.operators.lifecycle import OUTCOME_COLUMNS, STATE_COLUMNS, issue_events
 from issueclock.operators.splits import resolved
-from issueclock.plans.features import training_issues
-from issueclock.plans.loading import archive_lines
+from issueclock.plans.inputs import archive_lines, training_issues
 from issueclock.schemas import LIVE_PREDICTIONS, NARROW_FACT, SNAPSHOT_COLUMNS, WIDE_FACT
 from issueclock.sources.archive import file_hour
 from issueclock.sources.tables import read_table

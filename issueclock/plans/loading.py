@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from issueclock import loader
 from issueclock.functions.times import utc
 from issueclock.operators import archive_reports, events
+from issueclock.plans.inputs import archive_lines, archive_path
 from issueclock.schemas import (
-    ARCHIVE_LINES,
     DIM_ISSUE,
     DIM_ORG,
     DIM_REPO,
@@ -26,15 +26,11 @@ from issueclock.schemas import (
     WIDE_FACT,
     Table,
 )
-from issueclock.sources.archive import read_archive, read_archive_range
-from issueclock.sources.tables import read_table, table_path
+from issueclock.sources.archive import read_archive_range
+from issueclock.sources.tables import read_table
 from issueclock.sources.warehouse import Warehouse
 
 
-def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_archive(spark, table_path(data_dir, ARCHIVE_LINES))
-
-
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.accepted_events(archive_lines(spark, data_dir))
 
@@ -50,7 +46,7 @@ def load_star_schema(
 ) -> DataFrame:
     """Load both facts, the four dimensions and the quarantine; returns their row counts."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    return loader.load_archive(spark, table_path(data_dir, ARCHIVE_LINES), warehouse.namespace)
+    return loader.load_archive(archive_path(spark, data_dir), warehouse)
 
 
 def load_wide_fact(
@@ -110,14 +106,9 @@ def load_archive_range(
     start: datetime = utc(2024, 12, 8, 2),
     end: datetime = utc(2024, 12, 15, 10),
     on_missing: Literal["error", "warn"] = "warn",
-    archive: str | None = None,
 ) -> DataFrame:
-    """The events delivered in the hours of ``[start, end)``, and the file that first held each.
-
-    ``archive`` names a folder of hourly files to read in place of the data folder's lines.
-    """
-    archive = archive or table_path(data_dir, ARCHIVE_LINES)
-    lines = read_archive_range(spark, archive, start, end, on_missing)
+    """The events delivered in the hours of ``[start, end)``, and the file that first held each."""
+    lines = read_archive_range(spark, archive_path(spark, data_dir), start, end, on_missing)
     return archive_reports.first_deliveries(lines)
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from issueclock.functions.times import utc
 from issueclock.operators import activity, lifecycle, quality, resolution, star
 from issueclock.operators.events import accepted_events
-from issueclock.plans.loading import archive_lines
-from issueclock.schemas import DIM_ISSUE, DIM_ORG, DIM_REPO, DIM_USER, TRAINING_ISSUES, WIDE_FACT
+from issueclock.plans.inputs import archive_lines, training_issues
+from issueclock.schemas import DIM_ISSUE, DIM_ORG, DIM_REPO, DIM_USER, WIDE_FACT
 from issueclock.sources.tables import read_table
 
 MONTH_STARTS = (utc(2024, 10, 1), utc(2024, 11, 1), utc(2024, 12, 1))
@@ -128,9 +128,9 @@ def resolution_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolution_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """How resolution time varies with weekday, assignees, labels and length."""
-    return resolution.resolution_by_feature(read_table(spark, data_dir, TRAINING_ISSUES))
+    return resolution.resolution_by_feature(training_issues(spark, data_dir))
 
 
 def resolution_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolution time per label name, pooled over all repositories."""
-    return resolution.resolution_by_label(read_table(spark, data_dir, TRAINING_ISSUES))
+    return resolution.resolution_by_label(training_issues(spark, data_dir))

@@ -61,7 +61,7 @@ ORPHAN_KEYS = "UNION ALL".join(
 )
 
 _FAULTS = {
-    "repeated_row": "event_id IN (SELECT event_id FROM fct_issue_event GROUP BY 1 HAVING count(*) > 1)",
+    "repeated_row": "(SELECT count(*) FROM fct_issue_event f WHERE f.event_id = e.event_id) > 1",
     "missing_created_at": "issue_created_at IS NULL",
     "closed_without_time": "issue_state = 'closed' AND issue_closed_at IS NULL",
     "closed_before_created": "issue_closed_at < issue_created_at",
@@ -76,7 +76,7 @@ ordered AS (SELECT *, lag(action) OVER history AS previous_action FROM events {_
 """ + "UNION ALL".join(
     f"""
     SELECT '{name}' AS check_name, count(*) AS events, count(DISTINCT issue_id) AS issues
-    FROM ordered WHERE {fails}
+    FROM ordered e WHERE {fails}
     """
     for name, fails in _FAULTS.items()
 )

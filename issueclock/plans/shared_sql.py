@@ -43,7 +43,7 @@ def json_time(path: str) -> str:
 ARCHIVE = f"""
 documents AS MATERIALIZED (
     SELECT file_name, line,
-        CASE WHEN json_valid(line) AND starts_with(ltrim(line, E' \\t\\r'), '{{') THEN line END AS doc
+        if(json_valid(line) AND starts_with(ltrim(line, E' \\t\\r'), '{{'), line, NULL) AS doc
     FROM archive_lines
 ),
 fields AS MATERIALIZED (

@@ -27,10 +27,16 @@ from issueclock.models.runs import ModelRun
 from issueclock.models.tfidf import TfIdf
 from issueclock.operators.features import opened_issues
 from issueclock.operators.splits import holdout, resolved
-from issueclock.plans.features import TEST_FROM, frozen_encoder, pretrained_words, training_issues
-from issueclock.schemas import ARCHIVE_LINES, QUARANTINE, WIDE_FACT
+from issueclock.plans.inputs import (
+    TEST_FROM,
+    archive_path,
+    frozen_encoder,
+    pretrained_words,
+    training_issues,
+)
+from issueclock.schemas import QUARANTINE, WIDE_FACT
 from issueclock.sources.archive import read_archive
-from issueclock.sources.tables import read_table, small_frame, table_path
+from issueclock.sources.tables import read_table, small_frame
 from issueclock.sources.warehouse import Warehouse
 
 
@@ -197,7 +203,7 @@ def archive_to_predictions(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """The whole job in one run: raw archive, wide fact, dataset, model, predictions, report."""
-    archive = table_path(data_dir, ARCHIVE_LINES)
+    archive = archive_path(spark, data_dir)
     return predict_from_archive(archive, warehouse or Warehouse.scratch(spark), test_from)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from issueclock.schemas import Table
+from issueclock.sources import storage
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -17,8 +18,12 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """``<data_dir>/<name>.parquet``, a file or a folder of files, under its declared schema."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    """``<name>.parquet`` under its declared schema, or the folder ``<name>`` of a warehouse."""
+    path = table_path(data_dir, table)
+    stored = path.removesuffix(".parquet")
+    if not storage.exists(spark, path) and storage.exists(spark, stored):
+        path = stored
+    return spark.read.schema(table.schema).parquet(path).select(*table.schema.names)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

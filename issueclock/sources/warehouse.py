@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Iterator
+from itertools import dropwhile, takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,9 +48,7 @@ def _require_schema(table: Table, schema: StructType, what: str) -> None:
         raise SchemaMismatchError(f"{what} differs from the declaration of {table.name} in {wrong}")
 
 
-def _described_fields(
-    kind: DataType, prefix: str = ""
-) -> Iterator[tuple[str, str, str | None]]:
+def _described_fields(kind: DataType, prefix: str = "") -> Iterator[tuple[str, str, str | None]]:
     """Path, type without inner types, and comment of every field at any depth."""
     if isinstance(kind, ArrayType):
         yield from _described_fields(kind.elementType, prefix)
@@ -123,7 +122,8 @@ class Warehouse:
             self.create(table)
             # DROP TABLE would leave the files of an attached table behind.
             if self.spark.catalog.getTable(self.identifier(table)).tableType == "EXTERNAL":
-                self._insert(table, self.spark.table(self.identifier(table)).limit(0), "OVERWRITE")
+                columns = self.spark.table(self.identifier(table)).schema
+                self._insert(table, self.spark.createDataFrame([], columns), "OVERWRITE")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)} PURGE")
 
     def read(self, table: Table) -> DataFrame:
@@ -135,8 +135,7 @@ class Warehouse:
         return stored.fillna("", list(table.partition_by)).select(*table.schema.names)
 
     def is_empty(self, table: Table) -> bool:
-        stored = self.read(table)
-        return (self._is_file_based and not stored.inputFiles()) or stored.isEmpty()
+        return self.read(table).isEmpty()
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows, matching columns by name."""
@@ -221,13 +220,18 @@ class Warehouse:
     def _is_file_based(self) -> bool:
         return self.provider.lower() in FILE_PROVIDERS
 
+    def _described(self, table: Table, heading: str) -> dict[str, str]:
+        """One section of the catalog's description of the table."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier(table)}").collect()
+        onward = dropwhile(lambda row: row.col_name != heading, rows)
+        section = takewhile(lambda row: row.col_name, onward)
+        return {row.col_name: row.data_type for row in section if not row.col_name.startswith("#")}
+
     def _partition_columns(self, table: Table) -> list[str]:
-        columns = self.spark.catalog.listColumns(self.identifier(table))
-        return [column.name for column in columns if column.isPartition]
+        return list(self._described(table, "# Partition Information"))
 
     def _table_location(self, table: Table) -> str:
-        facts = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier(table)}").collect()
-        return next(row.data_type for row in facts if row.col_name == "Location")
+        return self._described(table, "# Detailed Table Information")["Location"]
 
     def _rewrites(self, table: Table) -> str:
         return self.path(f"_rewrites/{table.name}")

@@ -196,7 +196,8 @@ class OrgBacklog:
             )
 
     def read(self) -> DataFrame:
-        mean_hours = F.try_divide(F.col("micros").cast("double"), "resolved_issues") / MICROS_PER_HOUR
+        hours = F.col("micros").cast("double") / MICROS_PER_HOUR
+        mean_hours = F.try_divide(hours, "resolved_issues")
         current = self.totals.read().where(F.col("issues") > 0)
         return current.select("org_id", *self._COUNTS, mean_hours.alias("mean_hours"))
 

@@ -76,4 +76,5 @@ def assert_agrees(frame, statement, data_dir):
 def executed_plan(frame):
     """The plan that Spark settled on while it ran the frame."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+    plan = frame._jdf.queryExecution().executedPlan()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()

@@ -80,7 +80,8 @@ class _Maker(random.Random):
         return None if hours is None or created is None else created + timedelta(hours=hours)
 
     def text(self):
-        return self.maybe(self.choice(" \n,").join(self.choices(WORDS, k=self.choice([0, 2, 9, 300]))))
+        words = self.choices(WORDS, k=self.choice([0, 2, 9, 300]))
+        return self.maybe(self.choice(" \n,").join(words))
 
     def labels(self):
         label = {"id": self.key(5), "default": self.choice([None, True, False]), "color": "aa00ff"}
