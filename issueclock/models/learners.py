@@ -30,7 +30,7 @@ from issueclock.models.preparation import (
     Standardize,
 )
 from issueclock.models.stage import TEXT_VECTOR, Stage, slot_names
-from issueclock.models.tfidf import TfIdf
+from issueclock.models.tfidf import MODEL_TERMS, TfIdf
 from issueclock.operators.metrics import CLASSES
 from issueclock.sources.storage import checkpointed
 from issueclock.sources.tables import small_frame
@@ -39,9 +39,9 @@ Encoder = Estimator | Transformer
 
 SEED = 42
 
-# A learner runs many short jobs over the same rows. Smaller tasks would be all overhead, and
-# larger ones would not stay in memory.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 4_000, 200_000
+# Rows times features. A learner runs many short jobs over the same rows: smaller tasks would be all
+# overhead, and larger ones would not stay in memory.
+MIN_CELLS_PER_TASK, MAX_CELLS_PER_TASK = 1_000_000, 32_000_000
 
 
 @dataclass(frozen=True)
@@ -78,11 +78,11 @@ def training_rows(issues: DataFrame, label: Column) -> DataFrame | None:
     MLlib's sampling and sums follow the layout, so fixing it makes a fit independent of how the
     input happened to be ordered and split.
     """
-    count = issues.count()
-    if count == 0:
+    cells = issues.count() * len(slot_names(issues, "features"))
+    if cells == 0:
         return None
     cores = issues.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(max(min(count / MIN_ROWS_PER_TASK, cores), count / MAX_ROWS_PER_TASK))
+    tasks = math.ceil(max(min(cells / MIN_CELLS_PER_TASK, cores), cells / MAX_CELLS_PER_TASK))
     rows = issues.select("issue_id", "features", label.cast("double").alias("label"))
     return checkpointed(rows.repartition(tasks, "issue_id").sortWithinPartitions("issue_id"))
 
@@ -225,11 +225,13 @@ def fit_boosted_classes(
     return Pipeline(stages=[encoder, FeatureVector(), BoostedClasses(settings)]).fit(train)
 
 
-def fit_raw_text(train: DataFrame, settings: Boosting = Boosting()) -> PipelineModel:
+def fit_raw_text(
+    train: DataFrame, settings: Boosting = Boosting(), terms: int = MODEL_TERMS
+) -> PipelineModel:
     """Boosted trees that take text, categories and counts as they are, nulls included."""
     numbers = ("comment_count", "num_assignees", "is_bot", "text_chars", *MISSING_COUNTS.values())
     stages = [
-        TfIdf(),
+        TfIdf(terms),
         OneHot("author_association"),
         LabelSlots(),
         Impute(MISSING_COUNTS),

@@ -15,6 +15,9 @@ from issueclock.functions.text import issue_tokens
 from issueclock.models.stage import TEXT_VECTOR, Stage, name_slots, slot_names
 from issueclock.sources.tables import small_frame
 
+# MLlib's trees hold every row densely, so their time and memory grow with the vocabulary.
+MODEL_TERMS = 256
+
 # No token is empty, so this one can stand for "any document" and for "no term at all".
 _NO_TERM = ""
 
@@ -48,7 +51,7 @@ def count_terms(
 class TfIdf(Estimator):
     """Fits the ``size`` most widespread tokens of those in at least ``min_documents`` issues."""
 
-    def __init__(self, size: int = 1_000, min_documents: int = 2):
+    def __init__(self, size: int = MODEL_TERMS, min_documents: int = 2):
         super().__init__()
         self.size, self.min_documents = size, min_documents
 

@@ -71,14 +71,15 @@ def _json_object(lines: DataFrame) -> DataFrame:
     # The parser stops at the end of the first value. Inside a frame it has to read all the line.
     framed = F.concat(F.lit('{"values":['), "line", F.lit('],"complete":true}'))
     schema = f"values array<struct<{_ENVELOPE}>>, complete boolean, fault string"
-    # A generator keeps the optimizer from copying the parse into every filter above it.
-    parsed = lines.select("*", F.inline(F.array(F.from_json(framed, schema, _STRICT_JSON))))
+    parsed = lines.withColumn("frame", F.from_json(framed, schema, _STRICT_JSON))
+    frame = F.col("frame")
 
     # A field of the wrong shape is a fault too, so faulty lines are checked for syntax alone.
     syntax_fault = F.from_json(framed, "complete boolean, fault string", _STRICT_JSON)["fault"]
-    is_json = F.col("complete") & (F.col("fault").isNull() | syntax_fault.isNull())
-    event = F.when(is_json & (F.array_size("values") == 1), F.get("values", 0))
-    return parsed.select(*lines.columns, event.alias("event"))
+    is_json = frame["complete"] & (frame["fault"].isNull() | syntax_fault.isNull())
+    event = F.when(is_json & (F.array_size(frame["values"]) == 1), F.get(frame["values"], 0))
+    # A generator keeps the optimizer from copying the parse into every filter above it.
+    return parsed.select(*lines.columns, F.explode(F.array(event)).alias("event"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issueclock.functions.columns import is_finite, or_zero
@@ -90,12 +90,26 @@ def macro_f1(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def ranked(scores: DataFrame, metric: Column, name: str, limit: int) -> DataFrame:
-    """The ``limit`` rows with the least ``metric``, nulls last, ties by ``name``, with ``rank``."""
-    keyed = scores.select(
-        metric.isNull().alias("unscored"), metric.alias("metric"), name, F.struct("*").alias("row")
+def confusion(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Usable rows per true and predicted class, with their share of the true class and their error.
+
+    A mean error can hide that a model calls every slow issue quick; this shows it.
+    """
+    sides = ("actual", "predicted")
+    classes = [resolution_class(f"{side}_hours").alias(f"{side}_class") for side in sides]
+    cells = (
+        scored.where(is_usable())
+        .groupBy(*by, *classes)
+        .agg(F.count("*").alias("issues"), F.avg(absolute_error()).alias("mae"))
     )
-    best = keyed.orderBy("unscored", "metric", name).limit(limit)
+    true_class = F.sum("issues").over(Window.partitionBy(*by, "actual_class"))
+    return cells.withColumn("share_of_actual", F.col("issues") / true_class)
+
+
+def _ranked(scores: DataFrame, metric: Column, name: str, limit: int) -> DataFrame:
+    """The ``limit`` rows with the least ``metric``, ties by ``name``, with their ``rank``."""
+    keyed = scores.select(metric.alias("metric"), name, F.struct("*").alias("row"))
+    best = keyed.orderBy("metric", name).limit(limit)
     in_order = best.agg(F.sort_array(F.collect_list(F.struct("*")))["row"].alias("rows"))
     return in_order.select(F.posexplode("rows")).select("col.*", (F.col("pos") + 1).alias("rank"))
 
@@ -114,7 +128,7 @@ def best_configs(scored: DataFrame, limit: int = 3) -> DataFrame:
         )
         .where(F.col("validation_mae").isNotNull())
     )
-    best = ranked(errors, F.round("validation_mae", TIE_DECIMALS), "config", limit)
+    best = _ranked(errors, F.round("validation_mae", TIE_DECIMALS), "config", limit)
     return best.select("rank", *errors.columns)
 
 

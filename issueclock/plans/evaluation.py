@@ -27,6 +27,11 @@ def macro_f1_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.macro_f1(_logged(spark, data_dir), _GROUP)
 
 
+def confusion_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which resolution classes each configuration mistakes for which, per split."""
+    return metrics.confusion(_logged(spark, data_dir), _GROUP)
+
+
 def best_configs(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """The configurations with the least validation error, and their test error."""
     return metrics.best_configs(_logged(spark, data_dir), limit)

@@ -37,6 +37,14 @@ scores AS (SELECT config, split, count(*) AS scored, {_F1_SCORES} FROM classed G
 SELECT *, list_avg([f1_0, f1_1, f1_2]) AS macro_f1 FROM scores
 """
 
+CONFUSION_BY_CONFIG = f"""
+WITH {_LOGGED}
+SELECT config, split, {hours_class("actual_hours")} AS actual_class,
+    {hours_class("predicted_hours")} AS predicted_class, count(*) AS issues, avg(miss) AS mae,
+    issues / sum(issues) OVER (PARTITION BY config, split, actual_class) AS share_of_actual
+FROM logged WHERE miss IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
 BEST_CONFIGS = f"""
 WITH {_LOGGED},
 errors AS (

@@ -34,6 +34,8 @@ from issueclock.sources.storage import scratch_path
 from issueclock.sources.tables import read_table
 from issueclock.sources.warehouse import Warehouse
 
+VOCABULARY_TERMS = 1_000
+
 DATASET_COLUMNS = (
     "issue_id",
     "repo_id",
@@ -75,18 +77,24 @@ def repo_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_vocabulary(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TEST_FROM, path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = TEST_FROM,
+    terms: int = VOCABULARY_TERMS,
+    path: str | None = None,
 ) -> DataFrame:
     """Fit the TF-IDF vocabulary and save it at ``path``; returns it as loaded back."""
     path = path or scratch_path(spark, "vocabulary")
-    TfIdf().fit(splits.created_before(training_issues(spark, data_dir), cutoff)).save(path)
+    TfIdf(terms).fit(splits.created_before(training_issues(spark, data_dir), cutoff)).save(path)
     return TfIdfModel.load(path).vocabulary(spark)
 
 
-def tfidf_vectors(spark: SparkSession, data_dir: str, cutoff: datetime = TEST_FROM) -> DataFrame:
+def tfidf_vectors(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TEST_FROM, terms: int = VOCABULARY_TERMS
+) -> DataFrame:
     """Every issue's sparse TF-IDF vector, one row per vocabulary term that it contains."""
     issues = training_issues(spark, data_dir)
-    return TfIdf().fit(splits.created_before(issues, cutoff)).term_weights(issues)
+    return TfIdf(terms).fit(splits.created_before(issues, cutoff)).term_weights(issues)
 
 
 def learned_issue_vectors(
@@ -107,8 +115,8 @@ def pretrained_issue_vectors(
 
 def cls_embeddings(spark: SparkSession, data_dir: str, encoder: str | None = None) -> DataFrame:
     """Every issue as the first-token vector of the frozen transformer in the folder ``encoder``."""
-    embedding = frozen_encoder(spark, data_dir, encoder).embedding(spark)
-    return training_issues(spark, data_dir).select("issue_id", embedding.alias("embedding"))
+    embedded = frozen_encoder(spark, data_dir, encoder).embed(training_issues(spark, data_dir))
+    return embedded.select("issue_id", "embedding")
 
 
 def impute_features(spark: SparkSession, data_dir: str, cutoff: datetime = TEST_FROM) -> DataFrame:

@@ -24,7 +24,7 @@ from issueclock.models.learners import Boosting, fit_boosted, predict_resolution
 from issueclock.models.least_absolute import fit_least_absolute
 from issueclock.models.preparation import TABULAR
 from issueclock.models.runs import ModelRun
-from issueclock.models.tfidf import TfIdf
+from issueclock.models.tfidf import MODEL_TERMS, TfIdf
 from issueclock.operators.features import opened_issues
 from issueclock.operators.splits import holdout, resolved
 from issueclock.plans.inputs import (
@@ -71,11 +71,12 @@ def tfidf_boosted_hours(
     spark: SparkSession,
     data_dir: str,
     cutoff: datetime = TEST_FROM,
+    terms: int = MODEL_TERMS,
     settings: Boosting = Boosting(),
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Predict hours with boosted trees on TF-IDF weights and tabular features."""
-    fit = partial(fit_boosted, encoder=TfIdf(), settings=settings)
+    fit = partial(fit_boosted, encoder=TfIdf(terms), settings=settings)
     run = _run(spark, warehouse, "tfidf_boosted")
     return _predict_hours(run, training_issues(spark, data_dir), cutoff, fit)
 
@@ -84,11 +85,12 @@ def raw_text_hours(
     spark: SparkSession,
     data_dir: str,
     cutoff: datetime = TEST_FROM,
+    terms: int = MODEL_TERMS,
     settings: Boosting = Boosting(),
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Predict hours with one model that takes text, categories and counts as they are."""
-    fit = partial(learners.fit_raw_text, settings=settings)
+    fit = partial(learners.fit_raw_text, settings=settings, terms=terms)
     run = _run(spark, warehouse, "raw_text")
     return _predict_hours(run, training_issues(spark, data_dir), cutoff, fit)
 
@@ -125,11 +127,12 @@ def boosted_classes(
     spark: SparkSession,
     data_dir: str,
     cutoff: datetime = TEST_FROM,
+    terms: int = MODEL_TERMS,
     settings: Boosting = Boosting(),
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Predict whether an issue is resolved within a day, a week or later, with boosted trees."""
-    fit = partial(learners.fit_boosted_classes, encoder=TfIdf(), settings=settings)
+    fit = partial(learners.fit_boosted_classes, encoder=TfIdf(terms), settings=settings)
     run = _run(spark, warehouse, "boosted_classes")
     return _predict_classes(run, training_issues(spark, data_dir), cutoff, fit, "predicted_class")
 
@@ -147,6 +150,19 @@ def fusion_network_classes(
     return _predict_classes(run, issues, cutoff, fit, "predicted_class", "probabilities")
 
 
+def cls_network_classes(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = TEST_FROM,
+    encoder: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Predict the class with one network over a frozen transformer's vector and scaled features."""
+    fit = partial(learners.fit_fusion_network, encoder=frozen_encoder(spark, data_dir, encoder))
+    run, issues = _run(spark, warehouse, "cls_network"), training_issues(spark, data_dir)
+    return _predict_classes(run, issues, cutoff, fit, "predicted_class", "probabilities")
+
+
 def feature_importance(spark: SparkSession, data_dir: str, vectors: str | None = None) -> DataFrame:
     """How much a model of all resolved issues relies on each feature, and on text as a whole."""
     train = resolved(training_issues(spark, data_dir))

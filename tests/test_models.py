@@ -51,7 +51,9 @@ def test_hours_beat_the_median_on_later_issues(spark, large_sample_dir, warehous
     assert (report["mae"], report["median_mae"]) == pytest.approx((error, median_error))
 
 
-@pytest.mark.parametrize("job", [training.boosted_classes, training.fusion_network_classes])
+@pytest.mark.parametrize(
+    "job", [training.boosted_classes, training.fusion_network_classes, training.cls_network_classes]
+)
 def test_classes_of_later_issues(spark, sample_dir, warehouse, job):
     scored = job(spark, sample_dir, warehouse=warehouse).toPandas()
     assert len(scored) == len(run_sql(LATER_ISSUES, sample_dir)[1])

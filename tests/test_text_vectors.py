@@ -97,7 +97,7 @@ def test_encoding_equals_the_formula_at_any_batch_size(spark, configure, encoder
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_per_batch)})
     titles = [None, "", "SLOW, Größe slow?", "unknown 🐛", *["slow " * 511 + "größe"] * 40]
     issues = issues_frame(spark, (issue(n, title, 1) for n, title in enumerate(titles)))
-    found = by(issues.select("issue_id", encoder.embedding(spark).alias("vector")), "issue_id")
+    found = by(encoder.embed(issues), "issue_id")
 
     layer = np.random.default_rng(5).normal(scale=2**-0.5, size=(2, 6))
     known = {"slow": [1, 0], "größe": [0, 2]}
@@ -105,7 +105,7 @@ def test_encoding_equals_the_formula_at_any_batch_size(spark, configure, encoder
         # The first of the 512 places goes to the summary token.
         words = [known[w] for w in re.findall(r"\w+", (title or "").lower())[:511] if w in known]
         expected = np.tanh(np.mean(words or [[0, 0]], axis=0) @ layer)
-        assert found[number]["vector"] == pytest.approx(expected, abs=1e-6)
+        assert found[number]["embedding"] == pytest.approx(expected, abs=1e-6)
 
 
 def test_a_missing_or_misshapen_encoder_fails_clearly(spark, sample_dir, tmp_path, encoder):
