@@ -100,7 +100,10 @@ def load_lines(
 
     Dimensions come before facts, so a stored event's keys resolve even if the load stops halfway.
     """
-    parsed = events.parse_lines(lines).where(events.is_accepted() | F.col("reason").isNotNull())
+    if QUARANTINE in tables:
+        parsed = events.parse_lines(lines).where(events.is_accepted() | F.col("reason").isNotNull())
+    else:
+        parsed = events.accepted_events(lines)
     with staged(parsed) as relevant:
         accepted = events.filter_issue_events(relevant)
         writers = {

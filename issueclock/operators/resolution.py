@@ -16,7 +16,7 @@ from issueclock.functions.times import (
     weekday_opened,
 )
 from issueclock.operators.dimensions import build_dim_org
-from issueclock.operators.events import dedup_events
+from issueclock.operators.events import VERSION_ORDER, dedup_events
 from issueclock.operators.lifecycle import (
     OUTCOME_COLUMNS,
     distinct_events,
@@ -47,7 +47,11 @@ def _resolved_by_org(fact: DataFrame) -> DataFrame:
 
 def org_resolution(accepted: DataFrame) -> DataFrame:
     """Resolved issues and their mean hours per organization, straight from accepted events."""
-    events = dedup_events(accepted, "issue_id", "event_created_at", "org_id", *OUTCOME_COLUMNS)
+    shown = ("issue_id", "org_id", *OUTCOME_COLUMNS)
+    # Both the totals and the names come from these rows, and the archive is to be read once.
+    needed = accepted.select("event_id", *VERSION_ORDER, *shown, "org_name", "org_url")
+    accepted = checkpointed(needed)
+    events = dedup_events(accepted, "event_created_at", *shown)
     totals = (
         _resolved_by_org(events)
         .groupBy("org_id")

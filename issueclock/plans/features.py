@@ -26,6 +26,7 @@ from issueclock.plans.inputs import (
     TEST_FROM,
     VALIDATION_FROM,
     frozen_encoder,
+    issue_texts,
     pretrained_words,
     training_issues,
 )
@@ -68,7 +69,7 @@ def extract_issue_dataset(
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each issue's text length, weekday opened, label presence and assignee count."""
-    return features.engineered_features(training_issues(spark, data_dir))
+    return features.engineered_features(issue_texts(spark, data_dir))
 
 
 def repo_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def tfidf_vocabulary(
 ) -> DataFrame:
     """Fit the TF-IDF vocabulary and save it at ``path``; returns it as loaded back."""
     path = path or scratch_path(spark, "vocabulary")
-    TfIdf(terms).fit(splits.created_before(training_issues(spark, data_dir), cutoff)).save(path)
+    TfIdf(terms).fit(splits.created_before(issue_texts(spark, data_dir), cutoff)).save(path)
     return TfIdfModel.load(path).vocabulary(spark)
 
 
@@ -93,7 +94,7 @@ def tfidf_vectors(
     spark: SparkSession, data_dir: str, cutoff: datetime = TEST_FROM, terms: int = VOCABULARY_TERMS
 ) -> DataFrame:
     """Every issue's sparse TF-IDF vector, one row per vocabulary term that it contains."""
-    issues = training_issues(spark, data_dir)
+    issues = issue_texts(spark, data_dir)
     return TfIdf(terms).fit(splits.created_before(issues, cutoff)).term_weights(issues)
 
 
@@ -101,7 +102,7 @@ def learned_issue_vectors(
     spark: SparkSession, data_dir: str, cutoff: datetime = TEST_FROM, path: str | None = None
 ) -> DataFrame:
     """Learn word vectors from the issues, save them at ``path`` and average them per issue."""
-    issues = training_issues(spark, data_dir)
+    issues = issue_texts(spark, data_dir)
     words = LearnedWordVectors(path).fit(splits.created_before(issues, cutoff))
     return words.issue_vectors(issues).drop("token_count")
 
@@ -110,7 +111,7 @@ def pretrained_issue_vectors(
     spark: SparkSession, data_dir: str, vectors: str | None = None
 ) -> DataFrame:
     """Every issue as the mean pretrained vector of its words; ``vectors`` may be a text file."""
-    return pretrained_words(data_dir, vectors).issue_vectors(training_issues(spark, data_dir))
+    return pretrained_words(data_dir, vectors).issue_vectors(issue_texts(spark, data_dir))
 
 
 def cls_embeddings(spark: SparkSession, data_dir: str, encoder: str | None = None) -> DataFrame:
@@ -156,7 +157,7 @@ def assemble_features(spark: SparkSession, data_dir: str, vectors: str | None =
 
     The metadata of the column ``features`` names every slot.
     """
-    encoded = pretrained_words(data_dir, vectors).transform(training_issues(spark, data_dir))
+    encoded = pretrained_words(data_dir, vectors).transform(issue_texts(spark, data_dir))
     assembled = FeatureVector().transform(encoded)
     slots = assembled.schema["features"].metadata
     return assembled.select(

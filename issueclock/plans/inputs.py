@@ -13,7 +13,7 @@ from issueclock.models.stand_in import stand_in_encoder
 from issueclock.schemas import ARCHIVE_LINES, TRAINING_ISSUES, WORD_VECTORS
 from issueclock.sources import storage
 from issueclock.sources.archive import read_archive
-from issueclock.sources.tables import read_table, table_path
+from issueclock.sources.tables import read_table, spread, table_path
 from issueclock.sources.word_vectors import read_word_vectors
 
 log = logging.getLogger(__name__)
@@ -36,6 +36,12 @@ def training_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TRAINING_ISSUES)
 
 
+def issue_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training issues, for a job whose main cost is their text."""
+    issues, path = training_issues(spark, data_dir), table_path(data_dir, TRAINING_ISSUES)
+    return spread(issues, path) if storage.exists(spark, path) else issues
+
+
 def pretrained_words(data_dir: str, vectors: str | None = None) -> MeanWordVectors:
     """The encoder for the table or text file ``vectors``, by default the data folder's table."""
     return MeanWordVectors(vectors or table_path(data_dir, WORD_VECTORS))

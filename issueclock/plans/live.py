@@ -17,7 +17,7 @@ from issueclock.models.runs import ModelRun
 from issueclock.models.tfidf import TfIdf
 from issueclock.operators.lifecycle import OUTCOME_COLUMNS, STATE_COLUMNS, issue_events
 from issueclock.operators.splits import resolved
-from issueclock.plans.inputs import archive_lines, training_issues
+from issueclock.plans.inputs import archive_lines, issue_texts
 from issueclock.schemas import LIVE_PREDICTIONS, NARROW_FACT, SNAPSHOT_COLUMNS, WIDE_FACT
 from issueclock.sources.archive import file_hour
 from issueclock.sources.tables import read_table
@@ -110,7 +110,7 @@ def stream_score_new_issues(
     """Predict each issue as it is opened, with the saved model or one trained and saved first."""
     warehouse = warehouse or Warehouse.scratch(spark)
     if model_path is None:
-        trained = fit_boosted(resolved(training_issues(spark, data_dir)), TfIdf())
+        trained = fit_boosted(resolved(issue_texts(spark, data_dir)), TfIdf())
         model_path = ModelRun(warehouse, "live").save(trained)
     model = PipelineModel.load(model_path)
     consume = partial(consumers.score_openings, model=model, warehouse=warehouse)

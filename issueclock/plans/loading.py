@@ -74,7 +74,7 @@ def append_new_events(
     warehouse = warehouse or Warehouse.scratch(spark)
     earlier = read_table(spark, data_dir, WIDE_FACT)
     warehouse.fill_if_empty(WIDE_FACT, earlier.dropDuplicates(["event_id"]))
-    loader.append_wide_fact(_accepted(spark, data_dir), warehouse)
+    loader.load_lines(archive_lines(spark, data_dir), warehouse, (WIDE_FACT,))
     stored = warehouse.read(WIDE_FACT).select(
         "event_id", "action", "issue_id", "event_created_at", "issue_comment_count"
     )
@@ -159,7 +159,7 @@ def extend_dim_issue(
     warehouse = warehouse or Warehouse.scratch(spark)
     earlier = read_table(spark, data_dir, DIM_ISSUE)
     warehouse.fill_if_empty(DIM_ISSUE, earlier.dropDuplicates(["id"]))
-    loader.append_issues(_accepted(spark, data_dir), warehouse)
+    loader.load_lines(archive_lines(spark, data_dir), warehouse, (DIM_ISSUE,))
     return _with_is_new(warehouse.read(DIM_ISSUE), earlier, "id")
 
 

@@ -31,6 +31,7 @@ from issueclock.plans.inputs import (
     TEST_FROM,
     archive_path,
     frozen_encoder,
+    issue_texts,
     pretrained_words,
     training_issues,
 )
@@ -78,7 +79,7 @@ def tfidf_boosted_hours(
     """Predict hours with boosted trees on TF-IDF weights and tabular features."""
     fit = partial(fit_boosted, encoder=TfIdf(terms), settings=settings)
     run = _run(spark, warehouse, "tfidf_boosted")
-    return _predict_hours(run, training_issues(spark, data_dir), cutoff, fit)
+    return _predict_hours(run, issue_texts(spark, data_dir), cutoff, fit)
 
 
 def raw_text_hours(
@@ -92,7 +93,7 @@ def raw_text_hours(
     """Predict hours with one model that takes text, categories and counts as they are."""
     fit = partial(learners.fit_raw_text, settings=settings, terms=terms)
     run = _run(spark, warehouse, "raw_text")
-    return _predict_hours(run, training_issues(spark, data_dir), cutoff, fit)
+    return _predict_hours(run, issue_texts(spark, data_dir), cutoff, fit)
 
 
 def word_vector_boosted_hours(
@@ -106,7 +107,7 @@ def word_vector_boosted_hours(
     """Predict hours with boosted trees on mean pretrained word vectors and tabular features."""
     fit = partial(fit_boosted, encoder=pretrained_words(data_dir, vectors), settings=settings)
     run = _run(spark, warehouse, "word_vector_boosted")
-    return _predict_hours(run, training_issues(spark, data_dir), cutoff, fit)
+    return _predict_hours(run, issue_texts(spark, data_dir), cutoff, fit)
 
 
 def cls_boosted_hours(
@@ -134,7 +135,7 @@ def boosted_classes(
     """Predict whether an issue is resolved within a day, a week or later, with boosted trees."""
     fit = partial(learners.fit_boosted_classes, encoder=TfIdf(terms), settings=settings)
     run = _run(spark, warehouse, "boosted_classes")
-    return _predict_classes(run, training_issues(spark, data_dir), cutoff, fit, "predicted_class")
+    return _predict_classes(run, issue_texts(spark, data_dir), cutoff, fit, "predicted_class")
 
 
 def fusion_network_classes(
@@ -146,7 +147,7 @@ def fusion_network_classes(
 ) -> DataFrame:
     """Predict the resolution class with one network over word vectors and scaled features."""
     fit = partial(learners.fit_fusion_network, encoder=pretrained_words(data_dir, vectors))
-    run, issues = _run(spark, warehouse, "fusion_network"), training_issues(spark, data_dir)
+    run, issues = _run(spark, warehouse, "fusion_network"), issue_texts(spark, data_dir)
     return _predict_classes(run, issues, cutoff, fit, "predicted_class", "probabilities")
 
 
@@ -165,7 +166,7 @@ def cls_network_classes(
 
 def feature_importance(spark: SparkSession, data_dir: str, vectors: str | None = None) -> DataFrame:
     """How much a model of all resolved issues relies on each feature, and on text as a whole."""
-    train = resolved(training_issues(spark, data_dir))
+    train = resolved(issue_texts(spark, data_dir))
     numbers = (*TABULAR, "is_bot", "has_milestone")
     model = fit_boosted(train, pretrained_words(data_dir, vectors), numbers=numbers)
     return learners.feature_importance(model, train)
@@ -240,7 +241,7 @@ def ridge_text_baseline(
     spark: SparkSession, data_dir: str, cutoff: datetime = TEST_FROM
 ) -> DataFrame:
     """Predict log hours by ridge regression on the presence of the most widespread words."""
-    return baselines.ridge_on_words(*holdout(training_issues(spark, data_dir), cutoff))
+    return baselines.ridge_on_words(*holdout(issue_texts(spark, data_dir), cutoff))
 
 
 def least_absolute_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from issueclock.functions.times import as_utc
 from issueclock.schemas import ARCHIVE_LINES
 from issueclock.sources import storage
+from issueclock.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,9 @@ log = logging.getLogger(__name__)
 FILE_SUFFIX = ".json.gz"
 _FILE_NAME = r"\A(\d{4}-\d\d-\d\d)-(\d|1\d|2[0-3])\.json\.gz\z"
 
+# Several times the size of an ordinary hour.
+MAX_FILE_BYTES = 512 * 1024 * 1024
+
 # A carriage return is white space inside a JSON line, not the end of one.
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.gz", "recursiveFileLookup": "true"}
 
@@ -58,16 +62,22 @@ def _is_table(path: str) -> bool:
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_name"), F.col("value").alias("line"))
+    """One task must read a whole gzip file, but an oversized file's lines are parsed by all."""
+    oversized = F.col("_metadata.file_size") > MAX_FILE_BYTES
+    columns = F.col("_metadata.file_name"), F.col("value").alias("line")
+    cores = text.sparkSession.sparkContext.defaultParallelism
+    dealt = text.where(oversized).select(*columns).repartition(cores)
+    return text.where(~oversized).select(*columns).unionByName(dealt)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """All lines of a folder of hourly files, or of a table of lines if ``path`` ends in .parquet.
+def _table_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(ARCHIVE_LINES.schema).parquet(path)
 
-    A gzip file can't be split, so files are the unit of parallelism.
-    """
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """All lines of a folder of hourly files, or of a table if ``path`` ends in ``.parquet``."""
     if _is_table(path):
-        return spark.read.schema(ARCHIVE_LINES.schema).parquet(path)
+        return spread(_table_lines(spark, path), path)
     return _named_lines(spark.read.options(**_TEXT_OPTIONS).text(path))
 
 
@@ -87,8 +97,9 @@ def read_archive_range(
         raise ValueError(f"on_missing must be 'error' or 'warn', not {on_missing!r}")
     wanted = list(hourly_files(start, end))
     if _is_table(path):
-        lines = read_archive(spark, path).where(F.col("file_name").isin(wanted))
+        lines = _table_lines(spark, path).where(F.col("file_name").isin(wanted))
         present = {row.file_name for row in lines.select("file_name").distinct().collect()}
+        lines = spread(lines, path)
     else:
         present = set(storage.child_names(spark, path))
         lines = _read_files(spark, [f"{path}/{name}" for name in wanted if name in present])

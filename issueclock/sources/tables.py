@@ -6,12 +6,15 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from issueclock.schemas import Table
 from issueclock.sources import storage
 
+_MIN_BYTES_PER_TASK = 512 * 1024
+
 
 def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir.rstrip('/')}/{table.name}.parquet"
@@ -26,6 +29,20 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path).select(*table.schema.names)
 
 
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of one Parquet file to all cores, if it has too few row groups to busy them.
+
+    That pays before work that costs far more than reading, such as parsing or tokenizing. A folder
+    of files, as any large table is, is left alone.
+    """
+    spark = rows.sparkSession
+    shares = storage.file_size(spark, path) // _MIN_BYTES_PER_TASK
+    tasks = min(spark.sparkContext.defaultParallelism, shares)
+    if tasks < 4 or tasks < 2 * rows.select(F.spark_partition_id()).distinct().count():
+        return rows
+    return rows.repartition(tasks)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of rows that are on the driver already, such as metrics. It costs no job."""
     fields = StructType.fromDDL(schema)

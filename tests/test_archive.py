@@ -1,9 +1,11 @@
 """Folders of hourly files."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from issueclock.functions.times import utc
 from issueclock.plans import loading
+from issueclock.sources import archive
 from issueclock.sources.archive import (
     MissingHoursError,
     hourly_files,
@@ -27,6 +29,15 @@ def test_lines_come_unchanged_with_their_file_name(spark, tmp_path):
     assert found == sorted(("2024-12-01-0.json.gz", line) for line in lines)
 
 
+def test_an_oversized_file_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "MAX_FILE_BYTES", 500)
+    write_hourly_file(tmp_path, "2024-12-01-0.json.gz", *map(event_line, range(400)))
+    write_hourly_file(tmp_path, "2024-12-01-1.json.gz", "{}", "{}")
+    lines = read_archive(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    files = lines.groupBy("file_name").agg(F.count("*"), F.count_distinct("task") > 1)
+    assert sorted(tuple(row[1:]) for row in files.collect()) == [(2, False), (400, True)]
+
+
 def test_a_range_opens_no_other_file_and_compares_hours_as_times(spark, tmp_path):
     write_hourly_file(tmp_path, "2024-12-01-10.json.gz", event_line(1, hour=10), event_line(2))
     write_hourly_file(tmp_path, "2024-12-01-9.json.gz", event_line(1, hour=9))

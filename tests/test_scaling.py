@@ -6,6 +6,9 @@ import re
 import statistics
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from issueclock.operators.ordered import (
 from issueclock.plans import evaluation, features, maintenance, reports
 from issueclock.schemas import WIDE_FACT
 from issueclock.sources import storage
+from issueclock.sources.tables import spread
 from tests.support.builders import event, fact_frame
 from tests.support.compare import by, executed_plan
 
@@ -102,6 +106,21 @@ def test_hot_and_null_join_keys_are_spread_over_tasks(spark, skewed):
     assert joined.count() == skewed.count()
 
 
+@pytest.mark.parametrize(("rows_per_group", "is_shuffled"), [(1_000_000, True), (10_000, False)])
+def test_one_large_row_group_is_dealt_to_all_cores(
+    spark, configure, tmp_path, rows_per_group, is_shuffled
+):
+    configure({"spark.sql.files.maxPartitionBytes": "500k"})
+    path = str(tmp_path / "one.parquet")
+    numbers = pa.table({"number": np.random.default_rng(1).random(600_000)})
+    pq.write_table(numbers, path, row_group_size=rows_per_group)
+    rows = spark.read.parquet(path)
+    dealt = spread(rows, path)
+    enough_cores = spark.sparkContext.defaultParallelism >= 4
+    assert (dealt is not rows) == (is_shuffled and enough_cores)
+    assert dealt.count() == 600_000
+
+
 def test_the_sample_is_bounded(spark, configure):
     configure({skew.SAMPLE_SETTING: "1"})
     assert skew.sample_rows(spark.range(400_000), ["id"]).count() <= skew.MAX_SAMPLE_ROWS
