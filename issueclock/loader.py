@@ -105,15 +105,17 @@ def load_lines(
     else:
         parsed = events.accepted_events(lines)
     with staged(parsed) as relevant:
-        accepted = events.filter_issue_events(relevant)
+        keys = accepted = events.filter_issue_events(relevant)
+        if any(table in (NARROW_FACT, *DIMENSIONS) for table in tables):
+            keys = events.without_needless_lines(accepted, events.KEY_COLUMNS)
         writers = {
             WIDE_FACT.name: partial(append_wide_fact, accepted, warehouse),
-            NARROW_FACT.name: partial(append_narrow_fact, accepted, warehouse),
-            DIM_ISSUE.name: partial(append_issues, accepted, warehouse),
+            NARROW_FACT.name: partial(append_narrow_fact, keys, warehouse),
+            DIM_ISSUE.name: partial(append_issues, keys, warehouse),
             QUARANTINE.name: partial(quarantine, events.rejected_lines(relevant), warehouse),
         }
         for table in (DIM_REPO, DIM_ORG, DIM_USER):
-            writers[table.name] = partial(upsert_dimension, accepted, warehouse, table)
+            writers[table.name] = partial(upsert_dimension, keys, warehouse, table)
         run_together(warehouse.spark, *(writers[t.name] for t in tables if t in DIMENSIONS))
         run_together(warehouse.spark, *(writers[t.name] for t in tables if t not in DIMENSIONS))
 

@@ -19,8 +19,9 @@ from issueclock.functions.payload import (
     extract_labels,
     extract_milestone,
 )
+from issueclock.functions.times import EXACT_TIMES
 from issueclock.operators.keyed import greatest_per_key
-from issueclock.schemas import ACTIONS, LABEL, MILESTONE, NARROW_FACT, WIDE_FACT
+from issueclock.schemas import ACTIONS, EVENT_ORDER, LABEL, MILESTONE, NARROW_FACT, WIDE_FACT
 
 ISSUE_EVENT = "IssuesEvent"
 
@@ -30,6 +31,16 @@ ACTION_ALIASES = {"created": "opened"}
 # Of several lines for one event, the greatest in this order is kept.
 VERSION_ORDER = ("event_created_at", "issue_updated_at", "line")
 
+MAX_CONTESTED_EVENTS = 1_000_000
+
+# What the narrow fact and the dimensions take from a line.
+KEY_COLUMNS = (
+    *("action", "issue_id", "creator_id", "issue_created_at"),
+    *("user_id", "user_login", "user_url"),
+    *("repo_id", "repo_name", "repo_url"),
+    *("org_id", "org_name", "org_url"),
+)
+
 
 def _texts(*names: str) -> str:
     return ", ".join(f"`{name}` string" for name in names)
@@ -66,33 +77,9 @@ _STRICT_JSON = {
 }
 
 
-def _json_object(lines: DataFrame) -> DataFrame:
-    """Add ``event``, the parsed line, or null unless the line is exactly one JSON object."""
-    # The parser stops at the end of the first value. Inside a frame it has to read all the line.
-    framed = F.concat(F.lit('{"values":['), "line", F.lit('],"complete":true}'))
-    schema = f"values array<struct<{_ENVELOPE}>>, complete boolean, fault string"
-    parsed = lines.withColumn("frame", F.from_json(framed, schema, _STRICT_JSON))
-    frame = F.col("frame")
-
-    # A field of the wrong shape is a fault too, so faulty lines are checked for syntax alone.
-    syntax_fault = F.from_json(framed, "complete boolean, fault string", _STRICT_JSON)["fault"]
-    is_json = frame["complete"] & (frame["fault"].isNull() | syntax_fault.isNull())
-    event = F.when(is_json & (F.array_size(frame["values"]) == 1), F.get(frame["values"], 0))
-    # A generator keeps the optimizer from copying the parse into every filter above it.
-    return parsed.select(*lines.columns, F.explode(F.array(event)).alias("event"))
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's typed fields, null where missing or unreadable, and ``reason``.
-
-    ``reason`` is the first rule that the line breaks, or null. Only issue events are held to the
-    rules on ids and time.
-    """
-    event = F.col("event")
+def _typed_fields(event: Column) -> Column:
     issue = event["payload"]["issue"]
-    fields = _json_object(lines).select(
-        *lines.columns,
-        event.isNotNull().alias("is_object"),
+    return F.struct(
         event["type"].alias("event_type"),
         event["payload"]["action"].alias("action"),
         parse_integer(event["id"]).alias("event_id"),
@@ -113,6 +100,34 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         parse_time(issue["updated_at"]).alias("issue_updated_at"),
         parse_time(issue["closed_at"]).alias("issue_closed_at"),
     )
+
+
+def _with_event(lines: DataFrame) -> DataFrame:
+    """Add ``event``: the line's typed fields, or null unless it is exactly one JSON object."""
+    # The parser stops at the end of the first value. Inside a frame it has to read all the line.
+    framed = F.concat(F.lit('{"values":['), "line", F.lit('],"complete":true}'))
+    schema = f"values array<struct<{_ENVELOPE}>>, complete boolean, fault string"
+    parsed = lines.withColumn("frame", F.from_json(framed, schema, _STRICT_JSON))
+    frame = F.col("frame")
+
+    # A field of the wrong shape is a fault too, so faulty lines are checked for syntax alone.
+    syntax_fault = F.from_json(framed, "complete boolean, fault string", _STRICT_JSON)["fault"]
+    is_json = frame["complete"] & (frame["fault"].isNull() | syntax_fault.isNull())
+    value = F.get(frame["values"], 0)
+    is_object = is_json & (F.array_size(frame["values"]) == 1) & value.isNotNull()
+    typed = parsed.withColumn("event", F.when(is_object, _typed_fields(value)))
+    # A generator keeps the optimizer from copying the parse into every filter above it.
+    return typed.select(*lines.columns, F.explode(F.array("event")).alias("event"))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's typed fields, null where missing or unreadable, and ``reason``.
+
+    ``reason`` is the first rule that the line breaks, or null. Only issue events are held to the
+    rules on ids and time.
+    """
+    is_object = F.col("event").isNotNull().alias("is_object")
+    fields = _with_event(lines).select(*lines.columns, is_object, "event.*")
     is_issue_event = F.col("event_type") == ISSUE_EVENT
     reason = (
         F.when(~F.col("is_object"), "malformed_json")
@@ -165,6 +180,25 @@ def dedup_events(accepted: DataFrame, *columns: str, **measures: Column) -> Data
     return kept.select("event_id", *columns, *measures)
 
 
+def without_needless_lines(accepted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Null ``line`` wherever it can't decide the value of ``columns``, so that it isn't shuffled.
+
+    The line only orders versions of one event that were recorded at the same time, and those
+    nearly always agree. Finding the few that don't takes a pass over ``accepted``, which should
+    therefore be stored. If they are too many to broadcast, all lines stay.
+    """
+    digest = F.xxhash64(F.to_json(F.struct(*columns), EXACT_TIMES))
+    versions = accepted.groupBy(*EVENT_ORDER).agg((F.min(digest) < F.max(digest)).alias("differ"))
+    contested = versions.where("differ").limit(MAX_CONTESTED_EVENTS + 1).toArrow()
+    if contested.num_rows > MAX_CONTESTED_EVENTS:
+        return accepted
+    if contested.num_rows == 0:
+        return accepted.withColumn("line", F.lit(None).cast("string"))
+    marks = F.broadcast(accepted.sparkSession.createDataFrame(contested))
+    marked = accepted.join(marks, list(EVENT_ORDER), "left")
+    return marked.withColumn("line", F.when(F.col("differ"), F.col("line"))).drop("differ")
+
+
 def project_wide_fact(accepted: DataFrame) -> DataFrame:
     """One row of the wide fact per accepted event."""
     kept = dedup_events(

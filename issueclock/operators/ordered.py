@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from issueclock.functions.columns import or_zero
+from issueclock.functions.times import EXACT_TIMES
 from issueclock.operators.skew import MIN_HOT_HITS, sample_rows
 
 _GROUP, _HASH, _SLICE = "_group", "_group_hash", "_slice"
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 class Measure(ABC):
@@ -126,7 +126,7 @@ class GroupOrder:
         place = F.struct(self._group_hash.alias(_HASH), *order)
         columns = [*keys, *order]
         sample = sample_rows(rows.select(*columns), columns)
-        drawn = sample.select(self._group_hash, F.to_json(place, _EXACT_TIMES)).collect()
+        drawn = sample.select(self._group_hash, F.to_json(place, EXACT_TIMES)).collect()
         hits = Counter(group for group, _ in drawn)
         self._hot = [group for group, count in hits.items() if count >= MIN_HOT_HITS]
         self._cuts = [text for group, text in drawn if hits[group] >= MIN_HOT_HITS]
@@ -167,7 +167,7 @@ class GroupOrder:
         # The optimizer folds this into one constant array per column. Comparing those one by one
         # is many times faster than comparing structs.
         text = F.lit(f"[{','.join(self._cuts)}]")
-        cuts = F.sort_array(F.from_json(text, self._cut_type, _EXACT_TIMES))
+        cuts = F.sort_array(F.from_json(text, self._cut_type, EXACT_TIMES))
         steps = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
 
         def advance(passed: Column, step: Column) -> Column:

@@ -89,6 +89,20 @@ def test_the_latest_version_of_an_event_is_kept(spark):
     assert titles == ["recorded later", "a: has an update time", "𝒛"]
 
 
+@pytest.mark.parametrize(("most_contested", "with_lines"), [(1, {2}), (0, {1, 2, 3})])
+def test_lines_stay_only_where_they_break_a_tie(spark, monkeypatch, most_contested, with_lines):
+    monkeypatch.setattr(events, "MAX_CONTESTED_EVENTS", most_contested)
+    lines = lines_frame(
+        spark,
+        *(event_line(1, issue={"title": title}) for title in "ab"),
+        *(event_line(2, org={"id": 3, field: "x"}) for field in ("login", "url")),
+        *(event_line(3, hour=hour, org={"id": hour}) for hour in (1, 2)),
+    )
+    keys = events.without_needless_lines(events.accepted_events(lines), events.KEY_COLUMNS)
+    assert {row.event_id for row in keys.collect() if row.line} == with_lines
+    assert keys.count() == 6
+
+
 @pytest.mark.parametrize(
     ("issue", "column", "expected"),
     [
