@@ -21,7 +21,7 @@ from issueclock.sources.word_vectors import VECTOR_WIDTH, read_word_vectors
 # Word vectors are broadcast up to this many numbers, 256 MB as floats, and joined beyond it.
 MAX_BROADCAST_NUMBERS = 64_000_000
 
-# MLlib holds a word2vec model whole on the driver and in every task.
+# MLlib holds a word2vec model whole in every process that works on it.
 MAX_TRAINED_WORDS = 200_000
 
 # Tasks train apart and are then averaged, so each needs enough text to learn from. Each also sends

@@ -27,8 +27,8 @@ def widespread_terms(
 ) -> tuple[int, dict[str, int]]:
     """The number of documents, and the ``size`` terms found in most of them, with that count.
 
-    Ties go by code point, which ``CountVectorizer`` leaves to chance. Only the chosen terms reach
-    the driver.
+    Ties go by code point, which ``CountVectorizer`` leaves to chance. Only the chosen terms are
+    collected.
     """
     term, count = F.col("term"), F.col("count")
     marked = F.array_union(terms, F.lit([_NO_TERM]))

@@ -94,24 +94,24 @@ def enrich_events(
 
 
 def orphan_keys(
-    rows: DataFrame, table_name: str, identity: str, references: Mapping[str, DataFrame]
+    rows: DataFrame, table_name: str, identity: str, dimensions: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Non-null values of the foreign keys in ``references`` that their dimension lacks.
+    """Non-null foreign key values without a row in their dimension, given for each key.
 
     Rows are counted per value before the join, so a hot key reaches it as a single row.
     """
-    qualified = {key: f"{table_name}.{key}" for key in references}
+    qualified = {key: f"{table_name}.{key}" for key in dimensions}
     used = (
-        rows.select(identity, *references)
+        rows.select(identity, *dimensions)
         .distinct()
-        .unpivot([], [F.col(key).alias(qualified[key]) for key in references], "foreign_key", "id")
+        .unpivot([], [F.col(key).alias(qualified[key]) for key in dimensions], "foreign_key", "id")
         .where(F.col("id").isNotNull())
         .groupBy("foreign_key", "id")
         .agg(F.count("*").alias("referring_rows"))
     )
     known = union_all(
         dimension.select(F.lit(qualified[key]).alias("foreign_key"), "id")
-        for key, dimension in references.items()
+        for key, dimension in dimensions.items()
     ).distinct()
     missing = used.join(known, ["foreign_key", "id"], "left_anti")
     return missing.withColumnRenamed("id", "missing_id")

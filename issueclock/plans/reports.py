@@ -37,8 +37,8 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     issues, users, orgs, repos = (
         read_table(spark, data_dir, table) for table in (DIM_ISSUE, DIM_USER, DIM_ORG, DIM_REPO)
     )
-    references = {"issue_id": issues, "user_id": users, "org_id": orgs}
-    of_events = star.orphan_keys(_fact(spark, data_dir), WIDE_FACT.name, "event_id", references)
+    dimensions = {"issue_id": issues, "user_id": users, "org_id": orgs}
+    of_events = star.orphan_keys(_fact(spark, data_dir), WIDE_FACT.name, "event_id", dimensions)
     return of_events.unionByName(star.orphan_keys(issues, DIM_ISSUE.name, "id", {"repo_id": repos}))
 
 

@@ -39,7 +39,7 @@ def file_size(spark: SparkSession, path: str) -> int:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """A whole file, for the few that belong on the driver, such as a model."""
+    """A whole file, for the few that belong in memory, such as a model."""
     system, target = _resolve(spark, path)
     stream = system.open(target)
     try:

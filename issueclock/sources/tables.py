@@ -44,7 +44,7 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of rows that are on the driver already, such as metrics. It costs no job."""
+    """A DataFrame of rows that are in memory already, such as metrics. It costs no job."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
@@ -41,18 +42,15 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
-@pytest.fixture
-def strained_spark(spark, configure):
+@pytest.fixture(scope="session")
+def strained_spark(spark):
     """A session that takes the paths of large data, in a time zone that would expose local time."""
-    configure(
-        {
-            SAMPLE_SETTING: "4",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.sql.sources.partitionOverwriteMode": "dynamic",
-        }
-    )
-    return spark
+    session = spark.newSession()
+    session.conf.set(SAMPLE_SETTING, "4")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    return session
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state must agree with that statement, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from issueclock.plans import (
@@ -86,19 +88,28 @@ STATEMENTS = {
     live.stream_org_backlog: live_sql.ORG_BACKLOG,
 }
 
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-
 
-@every_job
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_agrees(job(spark, sample_dir), STATEMENTS[job], sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, strained_spark, sample_dir, hostile_dir, empty_dir):
+    """The selected comparisons, run side by side: on small tables a job mostly waits."""
+    setups = {
+        "sample": (spark, sample_dir),
+        "hostile": (strained_spark, hostile_dir),
+        "empty": (spark, empty_dir),
+    }
 
+    def compare(job, tables):
+        session, data_dir = setups[tables]
+        assert_agrees(job(session, data_dir), STATEMENTS[job], data_dir)
 
-@every_job
-def test_on_hostile_tables(strained_spark, hostile_dir, job):
-    assert_agrees(job(strained_spark, hostile_dir), STATEMENTS[job], hostile_dir)
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_agrees(job(spark, empty_dir), STATEMENTS[job], empty_dir)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("tables", ["sample", "hostile", "empty"])
+def test_job_agrees_with_its_statement(comparisons, job, tables):
+    comparisons[job, tables].result()
