@@ -81,14 +81,22 @@ def append_issues(accepted: DataFrame, warehouse: Warehouse) -> None:
     warehouse.append_new(DIM_ISSUE, dimensions.build_dim_issue(accepted))
 
 
-def upsert_dimension(accepted: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
-    """Merge the events' latest names into a dimension; returns its rows with their ``outcome``.
+def _merged(accepted: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
+    warehouse.create(table)
+    return dimensions.merge_dimension(warehouse.read(table), _LATEST_NAMES[table.name](accepted))
+
+
+def upsert_dimension(accepted: DataFrame, warehouse: Warehouse, table: Table) -> None:
+    """Merge the events' latest names into a dimension.
 
     Dimensions keep no dates, so load periods in order: the last load's names stand.
     """
-    warehouse.create(table)
-    incoming = _LATEST_NAMES[table.name](accepted)
-    merged = checkpointed(dimensions.merge_dimension(warehouse.read(table), incoming))
+    warehouse.replace(table, _merged(accepted, warehouse, table).drop("outcome"))
+
+
+def upsert_with_outcomes(accepted: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
+    """:func:`upsert_dimension`, returning the dimension with what happened to each id."""
+    merged = checkpointed(_merged(accepted, warehouse, table))
     warehouse.replace(table, merged.drop("outcome"))
     return merged
 

@@ -7,7 +7,7 @@ from that table. Text is encoded once per encoder, however many models then use
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from issueclock.concurrency import run_together
 from issueclock.functions.resolution import hours_to_close
 from issueclock.models.baselines import median_hours
-from issueclock.models.learners import Boosting, Encoder, fit_boosted, predict_resolution
+from issueclock.models.learners import (
+    Boosting,
+    Encoder,
+    Variant,
+    fit_boosted_variants,
+    predict_resolution,
+)
 from issueclock.models.preparation import TABULAR, numeric
 from issueclock.models.stage import TEXT_VECTOR
 from issueclock.operators import metrics
@@ -57,34 +63,25 @@ _COUNTS_AND_SCORES = "train_issues bigint, test_issues bigint, mae double, macro
 _NO_SCORES = Row(issues=0, resolved=0, open_share=None, mae=None, macro_f1=None)
 
 
-@dataclass(frozen=True)
-class Encoded:
-    """Training and test issues reduced to text vector, tabular features and target."""
-
-    encoder: PipelineModel
-    train: DataFrame
-    test: DataFrame
-
-    @classmethod
-    def by(cls, encoder: Encoder, train: DataFrame, test: DataFrame) -> Encoded:
-        fitted = Pipeline(stages=[encoder]).fit(train)
-
-        def encode(issues: DataFrame) -> DataFrame:
-            numbers = [numeric(issues, name).alias(name) for name in TABULAR]
-            encoded = fitted.transform(issues)
-            return checkpointed(encoded.select("issue_id", "actual_hours", TEXT_VECTOR, *numbers))
-
-        both = run_together(train.sparkSession, partial(encode, train), partial(encode, test))
-        return cls(fitted, *both)
-
-    def fit_each(self, settings: Mapping[str, Boosting]) -> dict[str, PipelineModel]:
-        fits = [partial(fit_boosted, self.train, None, own) for own in settings.values()]
-        return dict(zip(settings, run_together(self.train.sparkSession, *fits)))
+def _try_variants(
+    train: DataFrame, test: DataFrame, encoder: Encoder, variants: Mapping[str, Variant], label: str
+) -> tuple[DataFrame, dict[str, PipelineModel]]:
+    """All variants' predictions, named in the column ``label``, and their models for raw issues."""
+    fitted = Pipeline(stages=[encoder]).fit(train)
+    numbers = [numeric(test, name).alias(name) for name in TABULAR]
+    scorable = fitted.transform(test).select("issue_id", "actual_hours", TEXT_VECTOR, *numbers)
+    models, encoded = run_together(
+        train.sparkSession,
+        partial(fit_boosted_variants, fitted.transform(train), variants),
+        partial(checkpointed, scorable),
+    )
+    trials = [_predictions(own, encoded).withColumn(label, F.lit(n)) for n, own in models.items()]
+    whole = {name: PipelineModel([*fitted.stages, *model.stages]) for name, model in models.items()}
+    return union_all(trials), whole
 
 
-def _predictions(model: PipelineModel, issues: DataFrame, *keep: str, **labels: str) -> DataFrame:
-    scored = predict_resolution(model, issues, "issue_id", *keep, "actual_hours")
-    return scored.withColumns({name: F.lit(value) for name, value in labels.items()})
+def _predictions(model: PipelineModel, issues: DataFrame, *keep: str) -> DataFrame:
+    return predict_resolution(model, issues, "issue_id", *keep, "actual_hours")
 
 
 def _store(warehouse: Warehouse, experiment: str, predictions: Sequence[DataFrame]) -> DataFrame:
@@ -123,13 +120,11 @@ def compare_embeddings(
 ) -> DataFrame:
     """Test error and macro F1 of every encoder under every learner, beside the median's error."""
     spark = train.sparkSession
+    variants = {name: Variant(settings) for name, settings in learners.items()}
 
     def try_encoder(encoder: str) -> DataFrame:
-        encoded = Encoded.by(encoders[encoder], train, test)
-        return union_all(
-            _predictions(model, encoded.test, encoder=encoder, learner=learner)
-            for learner, model in encoded.fit_each(learners).items()
-        )
+        predictions, _ = _try_variants(train, test, encoders[encoder], variants, "learner")
+        return predictions.withColumn("encoder", F.lit(encoder))
 
     def median_error() -> float | None:
         return test.agg(F.avg(F.abs(F.col("actual_hours") - median_hours(train)))).first()[0]
@@ -156,11 +151,10 @@ def tune_boosted(
     grid: Mapping[str, Boosting] = GRID,
 ) -> tuple[DataFrame, PipelineModel]:
     """The settings ranked by validation error, and the best one's model, ready for raw issues."""
-    encoded = Encoded.by(encoder, train, validation)
-    models = encoded.fit_each(grid)
-    trials = [_predictions(model, encoded.test, config=name) for name, model in models.items()]
-    scores = _scores(_store(warehouse, "tune_boosted", trials), "config")
-    ranks, train_issues = _ranks({name: scores(name).mae for name in grid}), encoded.train.count()
+    variants = {name: Variant(settings) for name, settings in grid.items()}
+    predictions, models = _try_variants(train, validation, encoder, variants, "config")
+    scores = _scores(_store(warehouse, "tune_boosted", [predictions]), "config")
+    ranks, train_issues = _ranks({name: scores(name).mae for name in grid}), train.count()
     rows = []
     for name, own in grid.items():
         settings = (own.max_depth, own.learning_rate, own.trees, own.min_leaf_rows)
@@ -170,8 +164,7 @@ def tune_boosted(
         "config string, max_depth int, learning_rate double, trees int, min_leaf_rows int, "
         "train_issues bigint, validation_issues bigint, validation_mae double, rank int"
     )
-    best = PipelineModel([*encoded.encoder.stages, *models[min(ranks, key=ranks.get)].stages])
-    return small_frame(train.sparkSession, rows, columns), best
+    return small_frame(train.sparkSession, rows, columns), models[min(ranks, key=ranks.get)]
 
 
 def ablate_features(
@@ -183,24 +176,18 @@ def ablate_features(
     settings: Boosting = Boosting(),
 ) -> DataFrame:
     """What the metrics lose when the model is refitted without each group, and without all."""
-    spark, encoded = train.sparkSession, Encoded.by(encoder, train, test)
     left_out = {"all": ()} | {f"no_{group}": names for group, names in groups.items()}
     left_out["none"] = [name for names in groups.values() for name in names]
-
-    def try_variant(variant: str) -> DataFrame:
-        numbers = [name for name in TABULAR if name not in left_out[variant]]
-        model = fit_boosted(encoded.train, None, settings, numbers)
-        return _predictions(model, encoded.test, variant=variant)
-
-    trials = run_together(spark, *(partial(try_variant, variant) for variant in left_out))
-    scores = _scores(_store(warehouse, "ablate_features", trials), "variant")
-    full, train_issues, rows = scores("all"), encoded.train.count(), []
-    for variant in left_out:
+    variants = {variant: Variant(settings, tuple(names)) for variant, names in left_out.items()}
+    predictions, _ = _try_variants(train, test, encoder, variants, "variant")
+    scores = _scores(_store(warehouse, "ablate_features", [predictions]), "variant")
+    full, train_issues, rows = scores("all"), train.count(), []
+    for variant in variants:
         own = scores(variant)
         changes = _difference(own.mae, full.mae), _difference(own.macro_f1, full.macro_f1)
         rows.append((variant, train_issues, own.issues, own.mae, own.macro_f1, *changes))
     columns = f"variant string, {_COUNTS_AND_SCORES}, mae_change double, f1_change double"
-    return small_frame(spark, rows, columns)
+    return small_frame(train.sparkSession, rows, columns)
 
 
 def compare_models(
@@ -240,7 +227,7 @@ def generalization_report(
     def try_scheme(scheme: str) -> DataFrame:
         divided = schemes[scheme].where(F.col("split").isin(*splits))
         model = fit(divided.where(F.col("split") == "train").dropna(subset="actual_hours"))
-        return _predictions(model, divided, "split", scheme=scheme)
+        return _predictions(model, divided, "split").withColumn("scheme", F.lit(scheme))
 
     trials = run_together(issues.sparkSession, *(partial(try_scheme, name) for name in schemes))
     scores = _scores(_store(warehouse, "generalization", trials), "scheme", "split")

@@ -7,12 +7,13 @@ Training rows have ``issue_id``, the issue's columns as they stood at opening, a
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -67,6 +68,14 @@ class Boosting:
         }
 
 
+@dataclass(frozen=True)
+class Variant:
+    """One model of an experiment: its settings, and the tabular features that it goes without."""
+
+    settings: Boosting
+    left_out: tuple[str, ...] = ()
+
+
 # The hundreds of slots of a transformer's vector largely repeat one another, so each split need
 # weigh only some of them.
 WIDE_VECTOR_BOOSTING = Boosting(feature_share=0.25)
@@ -121,10 +130,16 @@ class BoostedLogHours(Estimator):
         super().__init__()
         self.settings = settings
 
-    def _fit(self, issues: DataFrame) -> Transformer:
-        rows = training_rows(issues, F.log1p("actual_hours"))
+    @staticmethod
+    def rows(issues: DataFrame) -> DataFrame | None:
+        return training_rows(issues, F.log1p("actual_hours"))
+
+    def fit_rows(self, rows: DataFrame | None) -> Transformer:
         return Untrained() if rows is None else GBTRegressor(**self.settings.as_params()).fit(rows)
 
+    def _fit(self, issues: DataFrame) -> Transformer:
+        return self.fit_rows(self.rows(issues))
+
 
 class LeastSquares(Estimator):
     def _fit(self, issues: DataFrame) -> Transformer:
@@ -206,16 +221,33 @@ def fit_baseline(train: DataFrame, numbers: Sequence[str] = TABULAR) -> Pipeline
 
 def fit_boosted(
     train: DataFrame,
-    encoder: Encoder | None,
+    encoder: Encoder,
     settings: Boosting = Boosting(),
     numbers: Sequence[str] = TABULAR,
 ) -> PipelineModel:
-    """Boosted trees for hours on encoded text and tabular features.
+    """Boosted trees for hours on encoded text and tabular features."""
+    stages = [encoder, FeatureVector(numbers), BoostedLogHours(settings), Hours()]
+    return Pipeline(stages=stages).fit(train)
 
-    Without an ``encoder`` the rows must have their text vector already.
-    """
-    stages = [FeatureVector(numbers), BoostedLogHours(settings), Hours()]
-    return Pipeline(stages=stages if encoder is None else [encoder, *stages]).fit(train)
+
+def fit_boosted_variants(
+    encoded: DataFrame, variants: Mapping[str, Variant]
+) -> dict[str, PipelineModel]:
+    """Several boosted models for rows that have their text vector, from one copy of the rows."""
+    assembled = FeatureVector().transform(encoded)
+    names, all_rows = slot_names(assembled, "features"), BoostedLogHours.rows(assembled)
+
+    def fit(variant: Variant) -> PipelineModel:
+        rows = all_rows
+        if rows is not None and variant.left_out:
+            kept = [slot for slot, name in enumerate(names) if name not in variant.left_out]
+            slicer = VectorSlicer(inputCol="features", outputCol="kept", indices=kept)
+            rows = slicer.transform(rows).select(F.col("kept").alias("features"), "label")
+        assembly = FeatureVector(name for name in TABULAR if name not in variant.left_out)
+        return PipelineModel([assembly, BoostedLogHours(variant.settings).fit_rows(rows), Hours()])
+
+    fits = [partial(fit, variant) for variant in variants.values()]
+    return dict(zip(variants, run_together(encoded.sparkSession, *fits)))
 
 
 def fit_boosted_classes(

@@ -128,7 +128,7 @@ def _upsert(
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(spark)
     warehouse.fill_if_empty(table, read_table(spark, data_dir, table))
-    return loader.upsert_dimension(_accepted(spark, data_dir), warehouse, table)
+    return loader.upsert_with_outcomes(_accepted(spark, data_dir), warehouse, table)
 
 
 def upsert_dim_repo(

@@ -121,7 +121,8 @@ def _read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 def watch_archive(spark: SparkSession, folder: str, files_per_batch: int = 744) -> DataFrame:
     """The lines of a folder of hourly files as a stream, each file once, however late it comes.
 
-    ``files_per_batch`` bounds a batch while a backlog is worked off; the default is a month.
+    A file must be complete when it appears under its name. ``files_per_batch`` bounds a batch
+    while a backlog is worked off; the default is a month.
     """
     # Spark ignores files modified over a week before the newest one, and download tools keep the
     # server's modification times.

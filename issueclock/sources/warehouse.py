@@ -129,10 +129,11 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         """The stored rows, columns in declared order. Refuses a table with another schema."""
         self.spark.catalog.refreshTable(self.identifier(table))
-        stored = self.spark.table(self.identifier(table))
-        _require_schema(table, stored.schema, f"the stored table in {self.namespace}")
-        # A folder name can't tell empty text from null, and partition values are never null.
-        return stored.fillna("", list(table.partition_by)).select(*table.schema.names)
+        stored = self._checked(table)
+        if self._is_file_based and table.partition_by:
+            # A folder name can't tell empty text from null, and partition values are never null.
+            stored = stored.fillna("", list(table.partition_by))
+        return stored.select(*table.schema.names)
 
     def is_empty(self, table: Table) -> bool:
         return self.read(table).isEmpty()
@@ -220,6 +221,11 @@ class Warehouse:
     def _is_file_based(self) -> bool:
         return self.provider.lower() in FILE_PROVIDERS
 
+    def _checked(self, table: Table) -> DataFrame:
+        stored = self.spark.table(self.identifier(table))
+        _require_schema(table, stored.schema, f"the stored table in {self.namespace}")
+        return stored
+
     def _described(self, table: Table, heading: str) -> dict[str, str]:
         """One section of the catalog's description of the table."""
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier(table)}").collect()
@@ -239,7 +245,7 @@ class Warehouse:
     def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
         """Check rows and target, and sort each task's rows so that file statistics are tight."""
         _require_schema(table, rows.schema, "the new rows' schema")
-        self.read(table)
+        self._checked(table)
         rows = rows.select(*table.schema.names)
         return rows.sortWithinPartitions(*table.partition_by, table.key) if table.key else rows
 

@@ -23,7 +23,7 @@ from issueclock.models.learners import predict_resolution
 from issueclock.operators.events import project_narrow_fact
 from issueclock.operators.lifecycle import STATE_COLUMNS, latest_rows
 from issueclock.schemas import EVENT_ORDER, LIVE_PREDICTIONS, NARROW_FACT, QUARANTINE
-from issueclock.sources.storage import staged
+from issueclock.sources.storage import checkpointed, staged
 from issueclock.sources.warehouse import Warehouse
 from issueclock.streaming.live_table import LiveTable
 
@@ -176,13 +176,14 @@ class OrgBacklog:
         )
 
     def track(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+        # An earlier query of this object may have stopped in the middle of a compaction.
+        self.warehouse.create(self.issues.versions, self.totals.versions)
         return _for_each_batch(events, self.apply, self.warehouse, "org_backlog", every)
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Account for one batch. It reads only earlier batches' rows, so it can be replayed."""
-        arrived = latest_rows(
-            events, "org_id", is_open().alias("is_open"), resolution_micros().alias("micros")
-        )
+        outcome = is_open().alias("is_open"), resolution_micros().alias("micros")
+        arrived = checkpointed(latest_rows(events, "org_id", *outcome))
         known = self.issues.before(batch_id, arrived)
         paired = arrived.select("issue_id", F.struct("*").alias("new")).join(
             known.select("issue_id", F.struct("*").alias("old")), "issue_id", "left"

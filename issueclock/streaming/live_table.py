@@ -12,6 +12,8 @@ from issueclock.operators.keyed import greatest_per_key
 from issueclock.schemas import Table
 from issueclock.sources.warehouse import Warehouse
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 _BATCH = "batch_id"
 
 
@@ -53,9 +55,14 @@ class LiveTable:
         return self._newest(self.warehouse.read(self.versions))
 
     def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
-        """The rows of some ``keys`` as the batch found them, whether or not it has run before."""
+        """The rows of some ``keys`` as the batch found them, whether or not it has run before.
+
+        The keys of an ordinary batch are broadcast, so that the table is scanned but not shuffled.
+        """
         earlier = self.warehouse.read(self.versions).where(F.col(_BATCH) < batch_id)
         wanted = keys.select(*(F.col(key).alias(f"wanted_{key}") for key in self.keys))
+        if wanted.count() <= MAX_BROADCAST_KEYS:
+            wanted = F.broadcast(wanted)
         same = [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in self.keys]
         return self._newest(earlier.join(wanted, same, "left_semi"))
 

@@ -84,6 +84,17 @@ def test_importance_goes_to_the_feature_that_matters(spark, hostile_dir):
     assert list(map(tuple, used)) == [("num_assignees", "tabular", 1, 1)]
 
 
+def test_a_variant_equals_a_model_fitted_without_its_features(spark, hostile_dir):
+    train = resolved(training_issues(spark, hostile_dir))
+    encoder = TfIdf().fit(train)
+    variant = learners.Variant(QUICK, ("num_assignees", "text_chars"))
+    shared = learners.fit_boosted_variants(encoder.transform(train), {"lean": variant})["lean"]
+    alone = fit_boosted(train, encoder, QUICK, ("comment_count", "label_count", "weekday_opened"))
+    assert by(predict_resolution(shared, encoder.transform(train), "issue_id"), "issue_id") == by(
+        predict_resolution(alone, train, "issue_id"), "issue_id"
+    )
+
+
 def test_a_fit_ignores_row_order_letter_case_and_later_issues(spark, hostile_dir):
     issues = training_issues(spark, hostile_dir)
     is_later = F.col("issue_created_at") >= TEST_FROM
