@@ -11,6 +11,7 @@ from dataclasses import is_dataclass, replace
 from datetime import datetime
 from typing import Any
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from issueclock import loader
@@ -29,7 +30,7 @@ from issueclock.schemas import WIDE_FACT
 from issueclock.session import build_session
 from issueclock.sources.archive import read_archive, read_archive_range, watch_archive
 from issueclock.sources.warehouse import Warehouse
-from issueclock.streaming.consumers import ingest
+from issueclock.streaming import consumers
 
 Arguments = argparse.Namespace
 
@@ -94,10 +95,30 @@ def _load(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _watch(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Load hourly files into both facts as they arrive."""
     warehouse = _warehouse(spark, arguments)
-    ingest(watch_archive(spark, arguments.archive), warehouse, arguments.every).awaitTermination()
+    lines = watch_archive(spark, arguments.archive)
+    consumers.ingest(lines, warehouse, arguments.every).awaitTermination()
     return loader.row_counts(warehouse, *loader.FACTS)
 
 
+def _track(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Follow the wide fact: keep issue states, hourly activity and backlogs current."""
+    warehouse, every = _warehouse(spark, arguments), arguments.every
+    warehouse.create(WIDE_FACT)
+    events, backlog = warehouse.read_stream(WIDE_FACT), consumers.OrgBacklog(warehouse)
+    queries = [
+        consumers.track_issue_state(events, warehouse, every),
+        consumers.count_hourly_activity(events, warehouse, every),
+        backlog.track(events, every),
+    ]
+    if arguments.model:
+        model = PipelineModel.load(arguments.model)
+        queries.append(consumers.score_openings(events, model, warehouse, every))
+    # Waiting on each in turn, briefly, lets the failure of any one end the command.
+    while not all([query.awaitTermination(1) for query in queries]):
+        pass
+    return backlog.read()
+
+
 def _rebuild(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Drop the wide fact with its data and load it anew from hourly files."""
     warehouse = _warehouse(spark, arguments)
@@ -154,7 +175,10 @@ def _parser() -> argparse.ArgumentParser:
     load = add(_load, "archive", "namespace")
     load.add_argument("--period", nargs=2, type=time, metavar=("START", "END"), help="UTC hours")
     load.add_argument("--allow-missing", action="store_true", help="only warn of absent hours")
-    add(_watch, "archive", "namespace").add_argument("--every", help='such as "5 minutes"')
+    watch, track = add(_watch, "archive", "namespace"), add(_track, "namespace")
+    for stream in (watch, track):
+        stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
+    track.add_argument("--model", help="also score new issues with the model saved here")
     add(_rebuild, "archive", "namespace")
     add(_predict, "archive", "namespace").add_argument("--test-from", type=time, required=True)
     add(_train, "namespace")

@@ -135,6 +135,11 @@ class Warehouse:
             stored = stored.fillna("", list(table.partition_by))
         return stored.select(*table.schema.names)
 
+    def read_stream(self, table: Table) -> DataFrame:
+        """The table's rows and all that are appended later. A rewrite delivers its rows again."""
+        self._checked(table)
+        return self.spark.readStream.table(self.identifier(table)).select(*table.schema.names)
+
     def is_empty(self, table: Table) -> bool:
         return self.read(table).isEmpty()
 
@@ -270,3 +275,5 @@ class Warehouse:
             "SELECT * FROM {rows}",
             rows=rows,
         )
+        # A stream's batches belong to a copy of the session, which caches its own file listings.
+        self.spark.catalog.refreshTable(self.identifier(table))

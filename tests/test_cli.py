@@ -42,3 +42,40 @@ def test_from_download_to_report(spark, tmp_path, capsys):
     cli.main(["run", "repo_resolution_stats", str(location), "--output", str(report)])
     row = spark.read.parquet(str(report)).first()
     assert (row.repo_name, row.median_hours) == ("acme/anvil", 2)
+
+
+def test_from_arriving_files_to_live_tables(spark, tmp_path):
+    archive, location = tmp_path / "archive", tmp_path / "tables"
+    place = ["live_tables", "--location", str(location)]
+    closed = {"state": "closed", "closed_at": iso(at(2))}
+    cli.main(["track", *place])
+
+    write_hourly_file(archive, "2024-12-01-0.json.gz", event_line(1))
+    write_hourly_file(archive, "2024-12-01-2.json.gz", event_line(2, "closed", 2, closed))
+    cli.main(["watch", str(archive), *place])
+    cli.main(["train", *place])
+    write_hourly_file(archive, "2024-12-01-3.json.gz", event_line(3, hour=3, issue={"id": 101}))
+    cli.main(["watch", str(archive), *place])
+    (model,) = location.glob("runs/*/*/model")
+    cli.main(["track", *place, "--model", str(model)])
+
+    def stored(table, *columns):
+        return dict(spark.table(f"live_tables.{table}").select(*columns).collect())
+
+    assert stored("issue_state", "issue_id", "action") == {100: "closed", 101: "opened"}
+    assert stored("org_totals", "org_id", "open_issues") == {3: 1}
+    assert spark.table("live_tables.hourly_activity").count() == 3
+    assert stored("live_predictions", "event_id", "predicted_hours") == pytest.approx({1: 2, 3: 2})
+
+
+def test_predict_and_rebuild_take_hourly_files(spark, tmp_path):
+    archive, place = tmp_path / "archive", ["one_run", "--location", str(tmp_path / "tables")]
+    closed = {"state": "closed", "closed_at": iso(at(2))}
+    write_hourly_file(archive, "2024-12-01-0.json.gz", event_line(1))
+    write_hourly_file(archive, "2024-12-01-2.json.gz", event_line(2, "closed", 2, closed))
+    cli.main(["predict", str(archive), *place, "--test-from", "2024-12-02"])
+    assert spark.table("one_run.archive_predictions").first().predicted_hours == pytest.approx(2)
+
+    write_hourly_file(tmp_path / "other", "2024-12-02-0.json.gz", event_line(7))
+    cli.main(["rebuild", str(tmp_path / "other"), *place])
+    assert [row.event_id for row in spark.table("one_run.fct_issue_event").collect()] == [7]
