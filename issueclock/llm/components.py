@@ -1,0 +1,59 @@
+"""Connected components by alternating large-star and small-star steps.
+
+Each step rewires links toward lesser nodes without adding any, until every component is a star
+around its least node. The number of steps grows only with the logarithm of a component's size.
+"""
+
+from __future__ import annotations
+
+from itertools import cycle
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from issueclock.sources.storage import checkpointed
+
+
+def _degrees(links: DataFrame) -> DataFrame:
+    """Per ``node``: its number of ``parents``, the ``least`` of them, and its ``children``."""
+    as_parent = links.select(F.col("parent").alias("child"), F.lit(None).alias("parent"))
+    return (
+        links.union(as_parent)
+        .groupBy(F.col("child").alias("node"))
+        .agg(
+            F.count("parent").alias("parents"),
+            F.min("parent").alias("least"),
+            F.count_if(F.col("parent").isNull()).alias("children"),
+        )
+    )
+
+
+def _large_star(links: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Children move up to their parent's least parent."""
+    inner = degrees.where("parents > 0 AND children > 0")
+    moved = links.join(inner, F.col("parent") == F.col("node"), "left")
+    return moved.select("child", F.coalesce("least", "parent").alias("parent"))
+
+
+def _small_star(links: DataFrame, degrees: DataFrame) -> DataFrame:
+    """A node's other parents move under its least one."""
+    moved = links.join(degrees.where("parents > 1"), F.col("child") == F.col("node"), "left")
+    child = F.when(F.col("parent") > F.col("least"), F.col("parent")).otherwise(F.col("child"))
+    return moved.select(child.alias("child"), F.coalesce("least", "parent").alias("parent"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For two columns of linked nodes: each ``node`` with a lesser ``component``, the least in reach.
+
+    A component's least node has no row. Both sides of every join are stored first, which lets
+    Spark split the partition of a node with very many links.
+    """
+    ends = links.columns
+    links = links.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
+    links = links.where("child <> parent")
+    for step in cycle((_small_star, _large_star)):
+        links = checkpointed(links.distinct())
+        degrees = checkpointed(_degrees(links))
+        if not degrees.where("parents > 1 OR parents > 0 AND children > 0").count():
+            return links.toDF("node", "component")
+        links = step(links, degrees)
