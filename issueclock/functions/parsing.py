@@ -11,10 +11,19 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A-?\d+\z"
 
 # The parts of an ISO-8601 time in extended format.
-_TO_THE_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
+_TO_THE_SECOND = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
+# In turn, these bring the standard's other spellings into that form.
+_RESPELLINGS = (
+    (r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)", "$1-$2-$3T$4:$5:$6"),
+    (r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(?=[Z+-]|\z)", "$1-$2-$3T$4:$5"),
+    (r"T\d\d(?=[Z+-]|\z)", "$0:00"),
+    (r"T\d\d:\d\d(?=[Z+-]|\z)", "$0:00"),
+    (",", "."),
+    (r"T[\d:.]+\z", "$0Z"),
+)
+
 
 def parse_integer(text: Column) -> Column:
     """A 64-bit integer written in decimal digits."""
@@ -25,14 +34,22 @@ def parse_boolean(text: Column) -> Column:
     return F.when(text.isin("true", "false"), text == "true")
 
 
+def parse_text(value: Column) -> Column:
+    """A JSON scalar, read as a variant. An object or an array is no text."""
+    return F.when(~F.schema_of_variant(value).rlike(r"\A(?:OBJECT|ARRAY)"), value.cast("string"))
+
+
+def _in_extended_format(text: Column) -> Column:
+    for pattern, replacement in _RESPELLINGS:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
 def parse_time(text: Column) -> Column:
-    """An ISO-8601 date with a time of day. Seconds default to 0 and the zone to UTC."""
-    with_seconds = F.regexp_replace(text, rf"\A({_TO_THE_MINUTE})(?!:)", "$1:00")
-    complete = (
-        F.when(text.rlike(rf"\A{_TO_THE_MINUTE}{_SECONDS}{_ZONE}\z"), text)
-        .when(text.rlike(rf"\A{_TO_THE_MINUTE}{_ZONE}\z"), with_seconds)
-        .when(
-            text.rlike(rf"\A{_TO_THE_MINUTE}(?:{_SECONDS})?\z"), F.concat(with_seconds, F.lit("Z"))
-        )
-    )
-    return complete.try_cast("timestamp")
+    """An ISO-8601 date with a time of day, in basic or extended format.
+
+    Minutes and seconds default to 0 and the zone to UTC.
+    """
+    complete = rf"\A{_TO_THE_SECOND}{_ZONE}\z"
+    respelled = F.regexp_extract(_in_extended_format(text), complete, 0)
+    return F.when(text.rlike(complete), text).otherwise(respelled).try_cast("timestamp")

@@ -1,4 +1,4 @@
-"""Conform the nested parts of an event's issue, parsed as text, to the types of the wide fact."""
+"""Conform the nested parts of an event's issue, as parsed, to the types of the wide fact."""
 
 from __future__ import annotations
 
@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructType, TimestampType
 
 from issueclock.functions.columns import flag, or_zero
-from issueclock.functions.parsing import parse_boolean, parse_integer, parse_time
+from issueclock.functions.parsing import parse_boolean, parse_integer, parse_text, parse_time
 from issueclock.schemas import CREATOR, LABEL, MILESTONE
 
 _CONVERSIONS = {
     BooleanType(): parse_boolean,
     LongType(): parse_integer,
-    StringType(): lambda text: text,
+    StringType(): parse_text,
     TimestampType(): parse_time,
 }
 
@@ -25,11 +25,12 @@ def _conform(raw: Column, target: StructType) -> Column:
 
 def extract_creator(user: Column) -> Column:
     """The issue's author. An account is a bot by its type or by the suffix of its login."""
-    is_bot = (user["type"] == "Bot") | user["login"].endswith("[bot]")
+    login = parse_text(user["login"])
+    is_bot = (user["type"] == "Bot") | login.endswith("[bot]")
     creator = F.struct(
         parse_integer(user["id"]).alias("id"),
-        user["login"].alias("login"),
-        user["url"].alias("url"),
+        login.alias("login"),
+        parse_text(user["url"]).alias("url"),
         flag(is_bot).alias("is_bot"),
     )
     return F.when(user.isNotNull(), creator).cast(CREATOR.simpleString())

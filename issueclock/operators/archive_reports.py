@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issueclock.functions.columns import or_zero
-from issueclock.operators.events import VERSION_ORDER, accepted_events, dedup_events, parse_lines
+from issueclock.operators.events import (
+    VERSION_ORDER,
+    accepted_events,
+    accepted_keys,
+    dedup_events,
+    parse_lines,
+)
 from issueclock.sources.archive import file_hour, hourly_files
 from issueclock.sources.tables import small_frame
 
@@ -56,7 +62,7 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     """One row per accepted event, with the earliest hourly file that holds it."""
     delivery = F.struct(file_hour(F.col("file_name")).alias("hour"), "file_name")
     events = dedup_events(
-        accepted_events(lines),
+        accepted_keys(lines, ("action", "issue_id"), "file_name"),
         "action",
         "issue_id",
         "event_created_at",

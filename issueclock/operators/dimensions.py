@@ -2,51 +2,76 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issueclock.functions.columns import differs
 from issueclock.operators.keyed import greatest_per_key, least_per_key
-from issueclock.schemas import EVENT_ORDER
+from issueclock.schemas import DIM_ISSUE, DIM_ORG, DIM_REPO, DIM_USER, EVENT_ORDER, Table
 
 # The line itself orders two versions of one event that were recorded at the same time.
 _SIGHTING_ORDER = (*EVENT_ORDER, "line")
 
 
-def _sightings(accepted: DataFrame, **sources: str) -> DataFrame:
-    columns = [F.col(source).alias(name) for name, source in sources.items()]
-    return accepted.select(*columns, *_SIGHTING_ORDER).where(F.col("id").isNotNull())
+@dataclass(frozen=True)
+class Derivation:
+    """The event columns behind a dimension's, and how an id's standing sighting is picked."""
+
+    sources: Mapping[str, str]
+    pick: Callable[..., DataFrame] = greatest_per_key
+
+    def sightings(self, accepted: DataFrame, *carried: str) -> DataFrame:
+        columns = [F.col(source).alias(name) for name, source in self.sources.items()]
+        return accepted.select(*columns, *EVENT_ORDER, *carried).where(F.col("id").isNotNull())
+
+    def standing(self, sightings: DataFrame) -> DataFrame:
+        return self.pick(sightings, ["id"], _SIGHTING_ORDER)
+
+    def build(self, accepted: DataFrame) -> DataFrame:
+        return self.standing(self.sightings(accepted, "line")).select(*self.sources)
+
+
+_DERIVATIONS = {
+    DIM_REPO.name: Derivation({"id": "repo_id", "name": "repo_name", "url": "repo_url"}),
+    DIM_ORG.name: Derivation({"id": "org_id", "name": "org_name", "url": "org_url"}),
+    DIM_USER.name: Derivation({"id": "user_id", "login": "user_login", "url": "user_url"}),
+    DIM_ISSUE.name: Derivation(
+        {
+            "id": "issue_id",
+            "repo_id": "repo_id",
+            "creator_id": "creator_id",
+            "created_at": "issue_created_at",
+        },
+        least_per_key,
+    ),
+}
 
 
-def _newest(accepted: DataFrame, **sources: str) -> DataFrame:
-    sightings = _sightings(accepted, **sources)
-    return greatest_per_key(sightings, ["id"], _SIGHTING_ORDER).select(*sources)
+def derivation(table: Table) -> Derivation:
+    return _DERIVATIONS[table.name]
 
 
 def build_dim_repo(accepted: DataFrame) -> DataFrame:
     """One row per repository, under its latest name."""
-    return _newest(accepted, id="repo_id", name="repo_name", url="repo_url")
+    return derivation(DIM_REPO).build(accepted)
 
 
 def build_dim_org(accepted: DataFrame) -> DataFrame:
     """One row per organization, under its latest name."""
-    return _newest(accepted, id="org_id", name="org_name", url="org_url")
+    return derivation(DIM_ORG).build(accepted)
 
 
 def build_dim_user(accepted: DataFrame) -> DataFrame:
     """One row per acting user, under their latest login."""
-    return _newest(accepted, id="user_id", login="user_login", url="user_url")
+    return derivation(DIM_USER).build(accepted)
 
 
 def build_dim_issue(accepted: DataFrame) -> DataFrame:
     """One row per issue as first seen; a later move to another repository doesn't change it."""
-    sources = {
-        "id": "issue_id",
-        "repo_id": "repo_id",
-        "creator_id": "creator_id",
-        "created_at": "issue_created_at",
-    }
-    return least_per_key(_sightings(accepted, **sources), ["id"], _SIGHTING_ORDER).select(*sources)
+    return derivation(DIM_ISSUE).build(accepted)
 
 
 def one_row_per_id(dimension: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ keeps is parsed for its text, labels and milestone.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from issueclock.functions.parsing import parse_integer, parse_time
+from issueclock.functions.parsing import parse_integer, parse_text, parse_time
 from issueclock.functions.payload import (
     assignee_count,
     extract_creator,
@@ -22,6 +24,7 @@ from issueclock.functions.payload import (
 from issueclock.functions.times import EXACT_TIMES
 from issueclock.operators.keyed import greatest_per_key
 from issueclock.schemas import ACTIONS, EVENT_ORDER, LABEL, MILESTONE, NARROW_FACT, WIDE_FACT
+from issueclock.sources.storage import checkpointed
 
 ISSUE_EVENT = "IssuesEvent"
 
@@ -33,7 +36,8 @@ VERSION_ORDER = ("event_created_at", "issue_updated_at", "line")
 
 MAX_CONTESTED_EVENTS = 1_000_000
 
-# What the narrow fact and the dimensions take from a line.
+# What the narrow fact takes from a line, and what it and the dimensions do.
+NARROW_COLUMNS = ("action", "issue_id", "user_id", "org_id")
 KEY_COLUMNS = (
     *("action", "issue_id", "creator_id", "issue_created_at"),
     *("user_id", "user_login", "user_url"),
@@ -46,6 +50,11 @@ def _texts(*names: str) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
 
+def _leaves(target: StructType) -> str:
+    kinds = ("variant" if field.dataType == StringType() else "string" for field in target)
+    return ", ".join(f"`{name}` {kind}" for name, kind in zip(target.names, kinds))
+
+
 # Every leaf is declared as text and converted afterwards: ids come quoted or bare, and a fault in
 # one field must not cost the others.
 _ENVELOPE = f"""
@@ -61,13 +70,15 @@ _ENVELOPE = f"""
         >
     >
 """
+# What stays text is read as a variant, because an object read as a string would give its source.
 _SNAPSHOT = f"""
     payload struct<issue struct<
-        {_texts("title", "body", "author_association", "state_reason", "comments")},
-        user struct<{_texts("id", "login", "url", "type")}>,
+        title variant, body variant, author_association variant, state_reason variant,
+        comments string,
+        user struct<id string, login variant, url variant, type string>,
         assignees array<string>,
-        labels array<struct<{_texts(*LABEL.names)}>>,
-        milestone struct<{_texts(*MILESTONE.names)}>
+        labels array<struct<{_leaves(LABEL)}>>,
+        milestone struct<{_leaves(MILESTONE)}>
     >>
 """
 _STRICT_JSON = {
@@ -75,6 +86,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# Drawn anew in every process, so that no line can contain it.
+_SEAL = secrets.token_hex(8)
 
 
 def _typed_fields(event: Column) -> Column:
@@ -104,17 +117,19 @@ def _typed_fields(event: Column) -> Column:
 
 def _with_event(lines: DataFrame) -> DataFrame:
     """Add ``event``: the line's typed fields, or null unless it is exactly one JSON object."""
-    # The parser stops at the end of the first value. Inside a frame it has to read all the line.
-    framed = F.concat(F.lit('{"values":['), "line", F.lit('],"complete":true}'))
-    schema = f"values array<struct<{_ENVELOPE}>>, complete boolean, fault string"
+    # The parser stops at the end of the first value. Between two seals it has to read all the line,
+    # and a line that breaks out of the list loses one of them.
+    seal = f'{{"seal":"{_SEAL}"}}'
+    framed = F.concat(F.lit(f'{{"values":[{seal},'), "line", F.lit(f",{seal}]}}"))
+    schema = f"values array<struct<{_ENVELOPE}, seal string>>, fault string"
     parsed = lines.withColumn("frame", F.from_json(framed, schema, _STRICT_JSON))
     frame = F.col("frame")
+    before, value, after = (F.get(frame["values"], place) for place in range(3))
+    is_sealed = (before["seal"] == _SEAL) & (after["seal"] == _SEAL)
 
     # A field of the wrong shape is a fault too, so faulty lines are checked for syntax alone.
-    syntax_fault = F.from_json(framed, "complete boolean, fault string", _STRICT_JSON)["fault"]
-    is_json = frame["complete"] & (frame["fault"].isNull() | syntax_fault.isNull())
-    value = F.get(frame["values"], 0)
-    is_object = is_json & (F.array_size(frame["values"]) == 1) & value.isNotNull()
+    syntax_fault = F.from_json(framed, "absent boolean, fault string", _STRICT_JSON)["fault"]
+    is_object = is_sealed & value.isNotNull() & (frame["fault"].isNull() | syntax_fault.isNull())
     typed = parsed.withColumn("event", F.when(is_object, _typed_fields(value)))
     # A generator keeps the optimizer from copying the parse into every filter above it.
     return typed.select(*lines.columns, F.explode(F.array("event")).alias("event"))
@@ -199,6 +214,41 @@ def without_needless_lines(accepted: DataFrame, columns: Sequence[str]) -> DataF
     return marked.withColumn("line", F.when(F.col("differ"), F.col("line"))).drop("differ")
 
 
+def line_hash() -> Column:
+    return F.xxhash64("line").alias("line_hash")
+
+
+def with_deciding_lines(
+    keys: DataFrame, lines: DataFrame, columns: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``line`` to stored rows that have a ``line_hash``, but only where it decides something.
+
+    That is where versions of one event were recorded at the same time, agree ``within`` some
+    columns, and differ in ``columns``. They nearly never do, and then ``lines`` isn't read at all.
+    """
+    tie = [*within, *EVENT_ORDER]
+    digest = F.xxhash64(F.to_json(F.struct(*columns), EXACT_TIMES))
+    versions = keys.groupBy(*tie).agg((F.min(digest) < F.max(digest)).alias("differ"))
+    contested = versions.where("differ")
+    if contested.isEmpty():
+        return keys.withColumn("line", F.lit(None).cast("string"))
+    wanted = checkpointed(keys.join(contested, tie, "left_semi").select("line_hash").distinct())
+    if wanted.count() <= MAX_CONTESTED_EVENTS:
+        wanted = F.broadcast(wanted)
+    fetched = lines.select(line_hash(), "line").join(wanted, "line_hash", "left_semi").distinct()
+    return keys.join(checkpointed(fetched), "line_hash", "left")
+
+
+def accepted_keys(lines: DataFrame, columns: Sequence[str], *carried: str) -> DataFrame:
+    """:func:`accepted_events` for a job that needs only a few ``columns``, parsed once and stored.
+
+    No line is stored or shuffled unless it decides between differing values of those columns.
+    """
+    needed = dict.fromkeys((*EVENT_ORDER, "issue_updated_at", *columns, *carried))
+    keys = checkpointed(accepted_events(lines).select(*needed, line_hash()))
+    return with_deciding_lines(keys, lines, columns)
+
+
 def project_wide_fact(accepted: DataFrame) -> DataFrame:
     """One row of the wide fact per accepted event."""
     kept = dedup_events(
@@ -210,10 +260,10 @@ def project_wide_fact(accepted: DataFrame) -> DataFrame:
     issue = F.col("snapshot")["payload"]["issue"]
     return snapshots.withColumns(
         {
-            "issue_title": issue["title"],
-            "issue_body": issue["body"],
-            "author_association": issue["author_association"],
-            "issue_state_reason": issue["state_reason"],
+            "issue_title": parse_text(issue["title"]),
+            "issue_body": parse_text(issue["body"]),
+            "author_association": parse_text(issue["author_association"]),
+            "issue_state_reason": parse_text(issue["state_reason"]),
             "issue_creator": extract_creator(issue["user"]),
             "issue_comment_count": parse_integer(issue["comments"]),
             "num_assignees": assignee_count(issue["assignees"]),
@@ -231,6 +281,4 @@ def project_narrow_fact(events: DataFrame) -> DataFrame:
 
 def narrow_fact(accepted: DataFrame) -> DataFrame:
     """One row of the narrow fact per accepted event, without parsing any issue text."""
-    return project_narrow_fact(
-        dedup_events(accepted, "action", "issue_id", "user_id", "org_id", "event_created_at")
-    )
+    return project_narrow_fact(dedup_events(accepted, *NARROW_COLUMNS, "event_created_at"))

@@ -8,10 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Keys are summarized in cells of 2 ** 16 ids, of which the driver takes only so many.
+_CELL_BITS, _MAX_CELLS, _MAX_RANGES = 16, 100_000, 16
+
 
 def _extreme_per_key(
     extreme: Callable[[Column], Column],
@@ -57,6 +61,23 @@ def top_per_key(
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
+def within_key_ranges(rows: DataFrame, key: str) -> Column | None:
+    """A condition that holds for the integer keys of ``rows`` and few others; None without any.
+
+    It is a few ranges, which a scan of files sorted by that key can skip row groups by. They are
+    cut at the widest gaps, so that a stray old id doesn't draw in everything since.
+    """
+    keyed, ends = rows.where(F.col(key).isNotNull()), (F.min(key), F.max(key))
+    cells = keyed.groupBy(F.shiftright(key, _CELL_BITS)).agg(*ends).limit(_MAX_CELLS + 1).collect()
+    cells = [keyed.agg(*ends).first()] if len(cells) > _MAX_CELLS else sorted(c[1:] for c in cells)
+    if not cells:
+        return None
+    by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1][1] - cells[at][0])
+    cuts = [0, *sorted(by_gap[: _MAX_RANGES - 1]), len(cells)]
+    ranges = (F.col(key).between(cells[a][0], cells[b - 1][1]) for a, b in zip(cuts, cuts[1:]))
+    return reduce(or_, ranges)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -16,7 +16,7 @@ from issueclock.functions.times import (
     weekday_opened,
 )
 from issueclock.operators.dimensions import build_dim_org
-from issueclock.operators.events import VERSION_ORDER, dedup_events
+from issueclock.operators.events import accepted_keys, dedup_events
 from issueclock.operators.lifecycle import (
     OUTCOME_COLUMNS,
     distinct_events,
@@ -45,12 +45,10 @@ def _resolved_by_org(fact: DataFrame) -> DataFrame:
     return latest.where(F.col("hours").isNotNull())
 
 
-def org_resolution(accepted: DataFrame) -> DataFrame:
-    """Resolved issues and their mean hours per organization, straight from accepted events."""
+def org_resolution(lines: DataFrame) -> DataFrame:
+    """Resolved issues and their mean hours per organization, straight from archive lines."""
     shown = ("issue_id", "org_id", *OUTCOME_COLUMNS)
-    # Both the totals and the names come from these rows, and the archive is to be read once.
-    needed = accepted.select("event_id", *VERSION_ORDER, *shown, "org_name", "org_url")
-    accepted = checkpointed(needed)
+    accepted = accepted_keys(lines, (*shown, "org_name", "org_url"))
     events = dedup_events(accepted, "event_created_at", *shown)
     totals = (
         _resolved_by_org(events)

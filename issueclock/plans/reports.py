@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from issueclock.functions.times import utc
 from issueclock.operators import activity, lifecycle, quality, resolution, star
-from issueclock.operators.events import accepted_events
 from issueclock.plans.inputs import archive_lines, training_issues
 from issueclock.schemas import DIM_ISSUE, DIM_ORG, DIM_REPO, DIM_USER, WIDE_FACT
 from issueclock.sources.tables import read_table
@@ -23,7 +22,7 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def org_resolution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw archive: how many issues each organization resolved, and how fast."""
-    return resolution.org_resolution(accepted_events(archive_lines(spark, data_dir)))
+    return resolution.org_resolution(archive_lines(spark, data_dir))
 
 
 def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:

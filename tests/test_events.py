@@ -1,5 +1,7 @@
 """From archive lines to events. The broken lines here are made up for the tests."""
 
+import json
+import random
 from datetime import datetime
 
 import pytest
@@ -9,7 +11,7 @@ from issueclock.functions.parsing import parse_integer, parse_time
 from issueclock.operators import dimensions, events
 from issueclock.schemas import WIDE_FACT
 from tests.support.builders import at, event_line, iso, lines_frame
-from tests.support.compare import by, records
+from tests.support.compare import by, executed_plan, records
 from tests.support.hostile import BROKEN_LINES
 
 
@@ -39,10 +41,15 @@ def test_times_are_read_strictly_and_in_utc(strained_spark):
             "2024-12-05T07:30Z",
             "2024-12-05T09:30:00+02:00",
             "2024-12-05T06:30:00-0100",
+            "20241205T073000Z",
+            "20241205T0830+01",
+            "2024-12-05T08+00:30",
         ],
         half_past,
     )
     expected["2024-12-05T07:30:00.25Z"] = half_past.replace(microsecond=250_000)
+    expected["2024-12-05T07:30:00,5Z"] = half_past.replace(microsecond=500_000)
+    expected |= dict.fromkeys(["20241205", "20241205T07:30:00Z", "2024-12-05T07:30:00Z,"])
     expected |= dict.fromkeys(["2024", "2024-12-05", "2023-02-29T00:00:00Z", "now", "", None])
     assert converted(strained_spark, parse_time, expected) == expected
 
@@ -61,6 +68,44 @@ def test_each_rejected_line_has_its_first_reason(spark):
     assert sorted(row.line for row in passed.collect()) == sorted(sound)
 
 
+def is_json_object(line):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        return isinstance(json.loads(line, parse_constant=refuse), dict)
+    except ValueError:
+        return False
+
+
+def test_a_line_is_an_object_exactly_if_a_json_parser_says_so(spark):
+    rng, sound = random.Random(1), event_line(1)
+    insertions = [*'{}[]",: \\0-e.\t', "null", "],", '],"x":[1', '],"values":[', ',{"seal":""}', "]}"]
+    lines = {sound + '],"x":[1', sound + '],"complete":true} junk', f'1],"values":[{{}},{sound}'}
+    while len(lines) < 5_000:
+        line = rng.choice([sound, "{}", '{"actor":[1],"repo":"x"}'])
+        for _ in range(rng.randint(1, 3)):
+            place = rng.choice([0, len(line), rng.randint(0, len(line))])
+            line = line[:place] + rng.choice(["", *insertions]) + line[place + rng.randint(0, 1) :]
+        lines.add(line)
+    parsed = events.parse_lines(lines_frame(spark, *lines)).select("line", "is_object").collect()
+    assert [line for line, is_object in parsed if is_object != is_json_object(line)] == []
+    assert 200 < sum(is_object for _, is_object in parsed) < 4_800
+
+
+def test_lines_are_fetched_only_for_contested_events(spark, monkeypatch):
+    agreeing = [event_line(1, issue={"title": title}) for title in "ab"]
+    contested = [event_line(2, org={"id": org_id}) for org_id in (3, 4)]
+    keys = events.accepted_keys(lines_frame(spark, *agreeing), events.NARROW_COLUMNS)
+    assert "from_json" not in executed_plan(events.narrow_fact(keys))
+    assert [row.line for row in keys.collect()] == [None, None]
+    for most in (0, 9):
+        monkeypatch.setattr(events, "MAX_CONTESTED_EVENTS", most)
+        keys = events.accepted_keys(lines_frame(spark, *agreeing, *contested), events.NARROW_COLUMNS)
+        assert sorted(row.line or "" for row in keys.collect()) == ["", "", *contested]
+        assert by(events.narrow_fact(keys), "event_id")[2]["org_id"] == 4
+
+
 def test_created_means_opened_only_on_issue_events(spark):
     rows = wide_rows(
         spark,
@@ -110,6 +155,10 @@ def test_lines_stay_only_where_they_break_a_tie(spark, monkeypatch, most_contest
         ({"user": {"login": "ci[bot]"}}, "issue_creator.is_bot", 1),
         ({"user": {"login": "ci", "type": "Bot"}}, "issue_creator.is_bot", 1),
         ({"user": {"id": 1}}, "issue_creator.is_bot", 0),
+        ({"title": {"a": 1}}, "issue_title", None),
+        ({"title": '{"a":1}', "body": [1]}, "issue_title", '{"a":1}'),
+        ({"labels": [{"name": ["x"]}, {"name": "[x]"}]}, "labels.name", [None, "[x]"]),
+        ({"user": {"login": {}, "id": 4}}, "issue_creator.login", None),
         ({"assignees": None}, "num_assignees", 0),
         ({"labels": []}, "labels", []),
         ({"labels": None}, "labels", None),
