@@ -7,6 +7,8 @@ row.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -34,11 +36,9 @@ FACTS = (WIDE_FACT, NARROW_FACT)
 DIMENSIONS = (DIM_ISSUE, DIM_REPO, DIM_ORG, DIM_USER)
 STAR_SCHEMA = (*FACTS, *DIMENSIONS, QUARANTINE)
 
-_LATEST_NAMES = {
-    DIM_REPO.name: dimensions.build_dim_repo,
-    DIM_ORG.name: dimensions.build_dim_org,
-    DIM_USER.name: dimensions.build_dim_user,
-}
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+_MAX_BROADCAST_FILES = 1_000_000
 
 # The copies of one rejected line are dealt to tasks in chunks of this many.
 _COPIES_PER_CHUNK = 100_000
@@ -51,8 +51,10 @@ def quarantine(rejected: DataFrame, warehouse: Warehouse) -> None:
         warehouse.append(QUARANTINE, rejected.hint("rebalance"))
         return
     line = QUARANTINE.schema.names
-    files = rejected.select("file_name").distinct()
-    stored = warehouse.read(QUARANTINE).join(files, "file_name", "left_semi")
+    stored, files = warehouse.read(QUARANTINE), rejected.select("file_name").distinct()
+    # Other files' lines only cost time. A shuffled join would put a whole file into one task.
+    if files.count() <= _MAX_BROADCAST_FILES:
+        stored = stored.join(F.broadcast(files), "file_name", "left_semi")
     signed = rejected.withColumn("copies", F.lit(1)).unionByName(
         stored.withColumn("copies", F.lit(-1))
     )
@@ -83,7 +85,8 @@ def append_issues(accepted: DataFrame, warehouse: Warehouse) -> None:
 
 def _merged(accepted: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
     warehouse.create(table)
-    return dimensions.merge_dimension(warehouse.read(table), _LATEST_NAMES[table.name](accepted))
+    incoming = dimensions.derivation(table).build(accepted)
+    return dimensions.merge_dimension(warehouse.read(table), incoming)
 
 
 def upsert_dimension(accepted: DataFrame, warehouse: Warehouse, table: Table) -> None:
@@ -94,19 +97,26 @@ def upsert_dimension(accepted: DataFrame, warehouse: Warehouse, table: Table) ->
     warehouse.replace(table, _merged(accepted, warehouse, table).drop("outcome"))
 
 
-def upsert_with_outcomes(accepted: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
-    """:func:`upsert_dimension`, returning the dimension with what happened to each id."""
-    merged = checkpointed(_merged(accepted, warehouse, table))
+def upsert_with_outcomes(lines: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
+    """:func:`upsert_dimension` from lines, returning the dimension with what happened to each id."""
+    accepted = events.accepted_keys(lines, list(dimensions.derivation(table).sources.values()))
+    changes = checkpointed(_merged(accepted, warehouse, table).where("outcome <> 'unchanged'"))
+    merged = dimensions.merge_dimension(warehouse.read(table), changes.drop("outcome"))
     warehouse.replace(table, merged.drop("outcome"))
-    return merged
+    stored = warehouse.read(table).join(changes.select("id", "outcome"), "id", "left")
+    return stored.fillna("unchanged", "outcome")
 
 
 def load_lines(
-    lines: DataFrame, warehouse: Warehouse, tables: tuple[Table, ...] = STAR_SCHEMA
+    lines: DataFrame,
+    warehouse: Warehouse,
+    tables: tuple[Table, ...] = STAR_SCHEMA,
+    first: Callable[[DataFrame, Warehouse], None] | None = None,
 ) -> None:
     """Load some or all tables of the star schema from one pass over the lines.
 
     Dimensions come before facts, so a stored event's keys resolve even if the load stops halfway.
+    ``first`` is given the accepted events before any table is written.
     """
     if QUARANTINE in tables:
         parsed = events.parse_lines(lines).where(events.is_accepted() | F.col("reason").isNotNull())
@@ -114,6 +124,8 @@ def load_lines(
         parsed = events.accepted_events(lines)
     with staged(parsed) as relevant:
         keys = accepted = events.filter_issue_events(relevant)
+        if first:
+            first(accepted, warehouse)
         if any(table in (NARROW_FACT, *DIMENSIONS) for table in tables):
             keys = events.without_needless_lines(accepted, events.KEY_COLUMNS)
         writers = {
@@ -155,6 +167,38 @@ def remove_copies(warehouse: Warehouse, table: Table) -> DataFrame:
     return repaired.withColumn("copies_removed", or_zero("copies_removed"))
 
 
+def file_totals(warehouse: Warehouse, table: Table) -> dict[str | None, tuple[int, int]]:
+    """Data files and their bytes per value of the partition column, or under None without one."""
+    value = F.get(F.map_values("partition"), 0)
+    totals = warehouse.files(table).groupBy(value).agg(F.count("*"), F.sum("file_size_in_bytes"))
+    return {partition: (files, size) for partition, files, size in totals.collect()}
+
+
+def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge a table's files toward ``target_bytes``, each a range of keys, changing no row.
+
+    Nothing is rewritten while every partition's files average half the target, or are one file.
+    """
+    warehouse.create(table)
+    # Merged files are smaller than their parts, so one pass may leave more of them than needed.
+    while True:
+        totals = file_totals(warehouse, table)
+        if all(files <= math.ceil(2 * size / target_bytes) for files, size in totals.values()):
+            return
+        stored, parts = warehouse.read(table), []
+        for value, (files, size) in totals.items():
+            rows = stored
+            for column in table.partition_by:
+                rows = rows.where(F.col(column) == ("" if value is None else value))
+            wanted = min(files, math.ceil(size / target_bytes))
+            parts.append(rows.repartitionByRange(wanted, table.key or table.schema.names[0]))
+        warehouse.replace(table, union_all(parts))
+        if sum(files for files, _ in file_totals(warehouse, table).values()) >= sum(
+            files for files, _ in totals.values()
+        ):
+            return
+
+
 def row_counts(warehouse: Warehouse, *tables: Table) -> DataFrame:
     """``(table_name, row_count)`` as stored, 0 for an empty table."""
     return union_all(

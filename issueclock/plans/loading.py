@@ -7,16 +7,19 @@ name: the warehouse as it stood before the load.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issueclock import loader
+from issueclock.concurrency import run_together
 from issueclock.functions.times import utc
 from issueclock.operators import archive_reports, events
 from issueclock.plans.inputs import archive_lines, archive_path
 from issueclock.schemas import (
+    ARCHIVE_LINES,
     DIM_ISSUE,
     DIM_ORG,
     DIM_REPO,
@@ -31,10 +34,6 @@ from issueclock.sources.tables import read_table
 from issueclock.sources.warehouse import Warehouse
 
 
-def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events.accepted_events(archive_lines(spark, data_dir))
-
-
 def _with_is_new(rows: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
     known = earlier.select(key, F.lit(True).alias("is_known")).distinct()
     marked = rows.join(known, key, "left")
@@ -54,7 +53,7 @@ def load_wide_fact(
 ) -> DataFrame:
     """Store each event once with the snapshot of its issue; returns the stored rows."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    loader.append_wide_fact(_accepted(spark, data_dir), warehouse)
+    loader.append_wide_fact(events.accepted_events(archive_lines(spark, data_dir)), warehouse)
     return warehouse.read(WIDE_FACT)
 
 
@@ -63,7 +62,8 @@ def load_narrow_fact(
 ) -> DataFrame:
     """Store each event's keys once, for lookups and counts that need no text."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    loader.append_narrow_fact(_accepted(spark, data_dir), warehouse)
+    accepted = events.accepted_keys(archive_lines(spark, data_dir), events.NARROW_COLUMNS)
+    loader.append_narrow_fact(accepted, warehouse)
     return warehouse.read(NARROW_FACT)
 
 
@@ -115,10 +115,19 @@ def load_archive_range(
 def quarantine_archive_lines(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Set broken lines and unusable issue events aside; returns each with reason and copies."""
+    """Set broken lines and unusable issue events aside; returns each with reason and copies.
+
+    The other lines replace the warehouse's ``archive_lines``, so that its location can be the data
+    folder of any job that reads the archive.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    _, rejected = events.clean_events(archive_lines(spark, data_dir))
-    loader.quarantine(rejected, warehouse)
+    passed, rejected = events.clean_events(archive_lines(spark, data_dir))
+    warehouse.create(ARCHIVE_LINES)
+    run_together(
+        spark,
+        partial(loader.quarantine, rejected, warehouse),
+        partial(warehouse.replace, ARCHIVE_LINES, passed),
+    )
     stored = warehouse.read(QUARANTINE)
     return stored.groupBy(*stored.columns).agg(F.count("*").alias("copies"))
 
@@ -128,7 +137,7 @@ def _upsert(
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(spark)
     warehouse.fill_if_empty(table, read_table(spark, data_dir, table))
-    return loader.upsert_with_outcomes(_accepted(spark, data_dir), warehouse, table)
+    return loader.upsert_with_outcomes(archive_lines(spark, data_dir), warehouse, table)
 
 
 def upsert_dim_repo(

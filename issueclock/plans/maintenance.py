@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from issueclock import loader
 from issueclock.concurrency import run_together
+from issueclock.functions.times import SECONDS_PER_DAY
 from issueclock.operators import sizes
 from issueclock.operators.events import project_narrow_fact
 from issueclock.operators.keyed import union_all
 from issueclock.operators.sizes import PROJECTION_FACTOR
 from issueclock.schemas import ACTIONS, DIM_ORG, DIM_REPO, NARROW_FACT, WAREHOUSE_FILES, WIDE_FACT
-from issueclock.sources.tables import read_table
+from issueclock.sources.tables import located, read_table, small_frame
 from issueclock.sources.warehouse import Warehouse
 
 
@@ -57,10 +58,40 @@ def create_warehouse_tables(
 def table_dictionary(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """The catalog's description of the wide fact: every field's type, comment and partitioning."""
+    """Enter the folder's wide fact in the catalog, and return every field's type and comment.
+
+    Columns and types come from the files' footers. No row is read or written.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    warehouse.fill_if_empty(WIDE_FACT, _storable_events(spark, data_dir))
-    return warehouse.dictionary(WIDE_FACT)
+    table = WIDE_FACT.describing(spark.read.parquet(located(spark, data_dir, WIDE_FACT)).schema)
+    warehouse.create(table)
+    return warehouse.dictionary(table)
+
+
+def compact_fact(warehouse: Warehouse, target_bytes: int = loader.TARGET_FILE_BYTES) -> DataFrame:
+    """Merge the wide fact's small files; returns each action's rows, and its files before and after."""
+    warehouse.create(WIDE_FACT)
+    before = loader.file_totals(warehouse, WIDE_FACT)
+    loader.compact(warehouse, WIDE_FACT, target_bytes)
+    on_storage = small_frame(
+        warehouse.spark,
+        (
+            (action, before[action][0], files, before[action][1], size)
+            for action, (files, size) in loader.file_totals(warehouse, WIDE_FACT).items()
+        ),
+        "action string, files_before long, files_after long, bytes_before long, bytes_after long",
+    )
+    day = F.floor(F.unix_seconds("event_created_at") / SECONDS_PER_DAY)
+    content = (
+        warehouse.read(WIDE_FACT)
+        .groupBy("action")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("issue_id").alias("issues"),
+            F.count_distinct(day).alias("event_days"),
+        )
+    )
+    return content.join(on_storage, "action")
 
 
 def dedup_stored_fact(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     ArrayType,
@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -26,6 +27,8 @@ EVENT_ORDER = ("event_created_at", "event_id")
 
 BIGINT, INT, STRING, TIMESTAMP = LongType(), IntegerType(), StringType(), TimestampType()
 
+_UNDECLARED = "Found in the files, but not declared"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -37,6 +40,25 @@ class Table:
     key: str | None = None
     partition_by: tuple[str, ...] = ()
 
+    def describing(self, found: StructType) -> Table:
+        """This table with the columns and types that were ``found``, under its own comments."""
+        return replace(self, schema=_commented(found, self.schema))
+
+
+def _commented(found: DataType, declared: DataType | None) -> DataType:
+    if isinstance(found, ArrayType):
+        return ArrayType(_commented(found.elementType, getattr(declared, "elementType", None)))
+    if not isinstance(found, StructType):
+        # Some writers store times without a zone; all of ours are UTC.
+        return TIMESTAMP if isinstance(found, TimestampNTZType) else found
+    known = {field.name: field for field in getattr(declared, "fields", ())}
+    fields = []
+    for own in found:
+        like = known.get(own.name, own)
+        comment = like.metadata.get("comment", _UNDECLARED)
+        fields.append((own.name, _commented(own.dataType, like.dataType), comment))
+    return _fields(*fields)
+
 
 def _fields(*fields: tuple[str, DataType, str]) -> StructType:
     return StructType(

@@ -58,7 +58,7 @@ def file_hour(file_name: Column) -> Column:
 
 
 def _is_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+    return path.rstrip("/").endswith((".parquet", f"/{ARCHIVE_LINES.name}"))
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def _table_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """All lines of a folder of hourly files, or of a table if ``path`` ends in ``.parquet``."""
+    """All lines of a folder of hourly files, or of a ``.parquet`` or warehouse table of lines."""
     if _is_table(path):
         return spread(_table_lines(spark, path), path)
     return _named_lines(spark.read.options(**_TEXT_OPTIONS).text(path))

@@ -57,6 +57,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, target = _resolve(spark, path)
+    if not system.exists(target):
+        system.mkdirs(target)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     system, source = _resolve(spark, path)
     if not system.rename(source, _resolve(spark, new_path)[1]):

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from issueclock.schemas import Table
-from issueclock.sources import storage
+from issueclock.sources import rewrites, storage
 
 _MIN_BYTES_PER_TASK = 512 * 1024
 
@@ -20,13 +20,20 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir.rstrip('/')}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """``<name>.parquet`` under its declared schema, or the folder ``<name>`` of a warehouse."""
+def located(spark: SparkSession, data_dir: str, table: Table) -> str:
+    """``<name>.parquet``, or else the folder ``<name>`` of a warehouse, if that is there and whole."""
     path = table_path(data_dir, table)
+    if storage.exists(spark, path):
+        return path
+    rewrites.require_finished(spark, data_dir, table.name)
     stored = path.removesuffix(".parquet")
-    if not storage.exists(spark, path) and storage.exists(spark, stored):
-        path = stored
-    return spark.read.schema(table.schema).parquet(path).select(*table.schema.names)
+    return stored if storage.exists(spark, stored) else path
+
+
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table of the folder under its declared schema."""
+    rows = spark.read.schema(table.schema).parquet(located(spark, data_dir, table))
+    return rows.select(*table.schema.names)
 
 
 def spread(rows: DataFrame, path: str) -> DataFrame:

@@ -15,16 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from issueclock.operators.keyed import within_key_ranges
 from issueclock.schemas import Table
-from issueclock.sources import storage
+from issueclock.sources import rewrites, storage
 from issueclock.sources.tables import small_frame
 
 # Providers whose tables are just folders of files. Any other, such as Iceberg, is expected to
 # commit atomically and to offer a ``files`` metadata table.
 FILE_PROVIDERS = ("parquet", "orc")
 
-_READY, _APPLIED = "_READY", "_APPLIED"
-
 
 class SchemaMismatchError(ValueError):
     """A stored table, or the rows meant for it, differ from the table's declaration."""
@@ -122,12 +121,15 @@ class Warehouse:
             self.create(table)
             # DROP TABLE would leave the files of an attached table behind.
             if self.spark.catalog.getTable(self.identifier(table)).tableType == "EXTERNAL":
-                columns = self.spark.table(self.identifier(table)).schema
-                self._insert(table, self.spark.createDataFrame([], columns), "OVERWRITE")
+                self._empty(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)} PURGE")
 
     def read(self, table: Table) -> DataFrame:
-        """The stored rows, columns in declared order. Refuses a table with another schema."""
+        """The stored rows, columns in declared order.
+
+        Refuses a table with another schema, and one in the middle of a rewrite.
+        """
+        rewrites.require_finished(self.spark, self.location, table.name)
         self.spark.catalog.refreshTable(self.identifier(table))
         stored = self._checked(table)
         if self._is_file_based and table.partition_by:
@@ -156,22 +158,22 @@ class Warehouse:
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key isn't stored in any partition. ``rows`` hold each key once.
 
-        Only stored keys within the range of the new ones are compared. Ids grow with time and
+        Only stored keys within the ranges of the new ones are compared. Ids grow with time and
         files are sorted by key, so a small load skips nearly all row groups of a large table.
         """
         if not self.is_empty(table):
-            lowest, highest = rows.agg(F.min(table.key), F.max(table.key)).first()
-            if lowest is None:
+            is_near = within_key_ranges(rows, table.key)
+            if is_near is None:
                 return
-            stored = self.read(table).where(F.col(table.key).between(lowest, highest))
+            stored = self.read(table).where(is_near)
             rows = rows.join(stored.select(table.key), table.key, "left_anti")
         self.append(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's content. They may be computed from the table itself.
 
-        The new content is complete on storage before the old is touched. If the run stops after
-        that, the next :meth:`create` puts it in place.
+        The new files are written once, and are complete before the old are touched. If the run
+        stops after that, readers get an error until the next :meth:`create` puts them in place.
         """
         rows = self._laid_out(table, rows)
         if not self._is_file_based:
@@ -179,9 +181,9 @@ class Warehouse:
         elif self.is_empty(table):
             self._insert(table, rows, "INTO")
         else:
-            copy = storage.OwnFolder(self.spark, self._rewrites(table))
-            rows.write.parquet(copy.path)
-            storage.write_bytes(self.spark, f"{copy.path}/{_READY}")
+            copy = storage.OwnFolder(self.spark, rewrites.folder(self.location, table.name))
+            rows.write.format(self.provider).partitionBy(*table.partition_by).save(copy.path)
+            storage.write_bytes(self.spark, f"{copy.path}/{rewrites.READY}")
             self._finish_rewrite(table)
             copy.remove()
 
@@ -244,9 +246,6 @@ class Warehouse:
     def _table_location(self, table: Table) -> str:
         return self._described(table, "# Detailed Table Information")["Location"]
 
-    def _rewrites(self, table: Table) -> str:
-        return self.path(f"_rewrites/{table.name}")
-
     def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
         """Check rows and target, and sort each task's rows so that file statistics are tight."""
         _require_schema(table, rows.schema, "the new rows' schema")
@@ -257,11 +256,20 @@ class Warehouse:
     def _finish_rewrite(self, table: Table) -> None:
         if not self._is_file_based:
             return
-        for name in storage.child_names(self.spark, self._rewrites(table)):
-            copy = f"{self._rewrites(table)}/{name}"
-            if storage.exists(self.spark, f"{copy}/{_READY}"):
-                self._insert(table, self.spark.read.schema(table.schema).parquet(copy), "OVERWRITE")
-                storage.rename(self.spark, f"{copy}/{_READY}", f"{copy}/{_APPLIED}")
+        for copy in rewrites.unfinished(self.spark, self.location, table.name):
+            ready, moving = f"{copy}/{rewrites.READY}", f"{copy}/{rewrites.MOVING}"
+            if storage.exists(self.spark, ready):
+                self._empty(table)
+                storage.rename(self.spark, ready, moving)
+            rewrites.move_files(self.spark, copy, self._table_location(table))
+            if table.partition_by:
+                self.spark.catalog.recoverPartitions(self.identifier(table))
+            storage.rename(self.spark, moving, f"{copy}/{rewrites.APPLIED}")
+            self.spark.catalog.refreshTable(self.identifier(table))
+
+    def _empty(self, table: Table) -> None:
+        columns = self.spark.table(self.identifier(table)).schema
+        self._insert(table, small_frame(self.spark, [], columns.toDDL()), "OVERWRITE")
 
     def _insert(self, table: Table, rows: DataFrame, mode: str) -> None:
         # A killed job leaves finished task output behind, which the next job under the same
