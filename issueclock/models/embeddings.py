@@ -1,32 +1,24 @@
 """Embed an issue as the mean vector of its words, pretrained or learned from the issues."""
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Estimator
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issueclock.functions.text import issue_tokens
+from issueclock.functions.text import issue_text, issue_tokens
 from issueclock.models.stage import TEXT_VECTOR, Stage, name_slots, text_slots
 from issueclock.operators.skew import lookup
 from issueclock.sources.storage import checkpointed, scratch_path
-from issueclock.sources.tables import small_frame
-from issueclock.sources.word_vectors import VECTOR_WIDTH, read_word_vectors
+from issueclock.sources.word_vectors import VECTOR_WIDTH, read_word_vectors, write_word_vectors
 
 # Word vectors are broadcast up to this many numbers, 256 MB as floats, and joined beyond it.
 MAX_BROADCAST_NUMBERS = 64_000_000
 
-# MLlib holds a word2vec model whole in every process that works on it.
-MAX_TRAINED_WORDS = 200_000
-
-# Tasks train apart and are then averaged, so each needs enough text to learn from. Each also sends
-# back a whole model, so their number is bounded.
-MIN_TOKENS_PER_TASK, MAX_TRAINING_TASKS = 250_000, 4_096
+# A learned vector is drawn toward zero as if the word had occurred in so many more, average issues.
+PRIOR_ISSUES = 10
 
 _MEANS = "_means"
 
@@ -65,16 +57,19 @@ def _broadcast_means(vectors: DataFrame, width: int) -> Column:
     return means(issue_tokens())
 
 
-def _joined_means(issues: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
-    """The same by a join, with the frequent words salted, since they fill much of any text."""
-    words = issues.select("issue_id", F.explode_outer(issue_tokens()).alias("word"))
+def _with_joined_means(issues: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
+    """The same by joins, once per distinct text. Frequent words and texts are salted."""
+    keyed = issues.withColumn("_text", F.md5(issue_text()))
+    texts = keyed.select("_text", issue_tokens().alias("tokens")).dropDuplicates(["_text"])
+    words = texts.select("_text", F.explode_outer("tokens").alias("word"))
     means = F.struct(
         F.count("word").cast("int").alias("token_count"),
         F.count("vector").cast("int").alias("known_tokens"),
         _mean_vector(width).alias("vector"),
     )
-    matched = lookup(words, vectors, "word", ["issue_id", "word"])
-    return matched.groupBy("issue_id").agg(means.alias(_MEANS))
+    matched = lookup(words, vectors, "word", ["_text", "word"])
+    per_text = matched.groupBy("_text").agg(means.alias(_MEANS))
+    return lookup(keyed, per_text, "_text", ["issue_id"]).drop("_text")
 
 
 class MeanWordVectors(Stage):
@@ -82,7 +77,7 @@ class MeanWordVectors(Stage):
 
     A repeated word counts each time and an unknown one not at all; without any known word the
     vector is all zeros. Up to ``max_broadcast`` numbers the vectors are sent to the executors and
-    nothing is shuffled. A larger table is joined, which needs rows with a distinct ``issue_id``.
+    nothing is shuffled. A larger table is joined, with the same result for every row.
     """
 
     def __init__(
@@ -105,7 +100,7 @@ class MeanWordVectors(Stage):
             width = self["width"]
             vectors = read_word_vectors(issues.sparkSession, self["path"], width)
             if vectors.count() * width > self["max_broadcast"]:
-                return issues.join(_joined_means(issues, vectors, width), "issue_id", "left")
+                return _with_joined_means(issues, vectors, width)
             self._means = _broadcast_means(vectors, width)
         return issues.withColumn(_MEANS, self._means)
 
@@ -113,71 +108,57 @@ class MeanWordVectors(Stage):
 class LearnedWordVectors(Estimator):
     """Learns a vector for every token with ``min_count`` occurrences, and saves them at ``path``.
 
-    Word2vec trains the ``max_trained`` most frequent of them. Each rarer one gets the mean vector
-    of the issues it occurs in, which Spark computes for a vocabulary of any size.
+    The method is random indexing. A word's hash gives it a fixed pattern of signs. An issue's
+    context is the sum of its words' patterns, weighted by their rarity and scaled to length 1. A
+    word's vector is how the contexts that it occurs in differ from the average one, so words with
+    similar company get similar vectors. All of it is aggregation: no process holds the model, and
+    the vocabulary may have any size.
     """
 
     def __init__(
-        self,
-        path: str | None = None,
-        width: int = VECTOR_WIDTH,
-        min_count: int = 5,
-        passes: int = 1,
-        max_trained: int = MAX_TRAINED_WORDS,
-        seed: int = 42,
+        self, path: str | None = None, width: int = VECTOR_WIDTH, min_count: int = 5, seed: int = 42
     ):
         super().__init__()
-        self.path, self.width, self.min_count = path, width, min_count
-        self.passes, self.max_trained, self.seed = passes, max_trained, seed
+        self.path, self.width, self.min_count, self.seed = path, width, min_count, seed
 
     def _fit(self, issues: DataFrame) -> MeanWordVectors:
         path = self.path or f"{scratch_path(issues.sparkSession, 'words')}.parquet"
-        if not path.endswith(".parquet"):
-            raise ValueError(f"learned vectors are saved as a table ending in .parquet, not {path}")
-        counts = issues.select(F.explode(issue_tokens()).alias("word")).groupBy("word").count()
-        vocabulary = checkpointed(counts.where(F.col("count") >= self.min_count))
-        model = MeanWordVectors(path, self.width)
-        if vocabulary.count() <= self.max_trained:
-            self._train(issues, vocabulary, self.min_count).write.parquet(path)
-            return model
-
-        frequent = vocabulary.orderBy(F.desc("count")).limit(self.max_trained + 1)
-        threshold = frequent.agg(F.min("count")).first()[0] + 1
-        self._train(issues, vocabulary, threshold).write.parquet(path)
-        contexts = MeanWordVectors(path, self.width).issue_vectors(issues)
-        rare = vocabulary.where(F.col("count") < threshold).select("word")
-        checkpointed(self._infer(issues, contexts, rare)).write.mode("append").parquet(path)
-        return model
-
-    def _train(self, issues: DataFrame, vocabulary: DataFrame, min_count: int) -> DataFrame:
-        tokens = vocabulary.where(F.col("count") >= min_count).agg(F.sum("count")).first()[0]
-        if not tokens:
-            return small_frame(issues.sparkSession, [], "word string, vector array<float>")
-        cores = issues.sparkSession.sparkContext.defaultParallelism
-        tasks = min(math.ceil(tokens / MIN_TOKENS_PER_TASK), cores, MAX_TRAINING_TASKS)
-        # Training depends on the order of its input, so that order is made a function of the ids.
-        sentences = (
-            issues.select("issue_id", issue_tokens().alias("tokens"))
-            .repartition(tasks, "issue_id")
-            .sortWithinPartitions("issue_id")
+        tokens = issues.select("issue_id", F.explode(issue_tokens()).alias("word"))
+        uses = checkpointed(tokens.groupBy("issue_id", "word").count())
+        vocabulary = (
+            uses.groupBy("word")
+            .agg(F.sum("count").alias("occurrences"), F.count("*").alias("issues"))
+            .where(F.col("occurrences") >= self.min_count)
+            .select("word", F.log((issues.count() + 1) / F.col("issues")).alias("rarity"))
         )
-        learner = Word2Vec(
-            inputCol="tokens",
-            vectorSize=self.width,
-            minCount=min_count,
-            maxIter=self.passes,
-            numPartitions=tasks,
-            seed=self.seed,
+        known = lookup(uses, vocabulary, "word", ["issue_id", "word"]).dropna(subset="rarity")
+        contexts = checkpointed(self._contexts(known))
+
+        average = contexts.agg(_mean_vector(self.width)).first()[0]
+        sums = (
+            f"(sum(vector[{slot}]) - count(*) * {mean!r}D) / (count(*) + {PRIOR_ISSUES})"
+            for slot, mean in enumerate(average)
+        )
+        vector = F.expr(f"array({', '.join(sums)})").cast("array<float>")
+        in_context = contexts.select(F.explode("words").alias("word"), "vector")
+        write_word_vectors(in_context.groupBy("word").agg(vector.alias("vector")), path)
+        return MeanWordVectors(path, self.width)
+
+    def _contexts(self, known: DataFrame) -> DataFrame:
+        """Per issue, its distinct ``words`` and its context ``vector``."""
+        hashes = {
+            f"signs_{part}": F.xxhash64("word", F.lit(self.seed), F.lit(part))
+            for part in range(self.width // 64 + 1)
+        }
+        sums = (
+            f"sum(rarity * (2 * getbit(signs_{slot // 64}, {slot % 64}) - 1))"
+            for slot in range(self.width)
         )
-        vectors = learner.fit(checkpointed(sentences)).getVectors()
-        return vectors.withColumn("vector", vector_to_array(F.col("vector"), "float32"))
-
-    def _infer(self, issues: DataFrame, contexts: DataFrame, rare: DataFrame) -> DataFrame:
-        uses = issues.select("issue_id", F.explode(F.array_distinct(issue_tokens())).alias("word"))
-        marked = lookup(uses, rare.withColumn("is_rare", F.lit(True)), "word", ["issue_id", "word"])
-        return (
-            marked.where("is_rare")
-            .join(contexts, "issue_id")
-            .groupBy("word")
-            .agg(_mean_vector(self.width).cast("array<float>").alias("vector"))
+        summed = known.withColumns(hashes).groupBy("issue_id").agg(
+            F.collect_list("word").alias("words"),
+            F.expr(f"array({', '.join(sums)})").alias("vector"),
+            # Different words' patterns are nearly orthogonal, which gives the sum's length.
+            F.sqrt(F.sum(F.col("rarity") ** 2) * self.width).alias("length"),
         )
+        scaled = F.transform("vector", lambda number: number / F.col("length"))
+        return summed.select("words", scaled.alias("vector"))

@@ -7,7 +7,7 @@ from that table. Text is encoded once per encoder, however many models then use
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import datetime
 from functools import partial
 
@@ -22,10 +22,13 @@ from issueclock.models.learners import (
     Boosting,
     Encoder,
     Variant,
+    fit_baseline,
+    fit_boosted,
     fit_boosted_variants,
     predict_resolution,
 )
 from issueclock.models.preparation import TABULAR, numeric
+from issueclock.models.runs import ModelRun
 from issueclock.models.stage import TEXT_VECTOR
 from issueclock.operators import metrics
 from issueclock.operators.keyed import union_all
@@ -52,6 +55,12 @@ GRID = {
     "regularized": replace(_BASE, min_leaf_rows=20),
 }
 
+DEPTHS_AND_RATES = {
+    f"d{depth}_r{rate}": Boosting(max_depth=depth, learning_rate=rate)
+    for depth in (4, 6)
+    for rate in (0.1, 0.3)
+}
+
 ENGINEERED_GROUPS = {
     "length": ("text_chars",),
     "weekday": ("weekday_opened",),
@@ -64,18 +73,26 @@ _NO_SCORES = Row(issues=0, resolved=0, open_share=None, mae=None, macro_f1=None)
 
 
 def _try_variants(
-    train: DataFrame, test: DataFrame, encoder: Encoder, variants: Mapping[str, Variant], label: str
+    train: DataFrame,
+    test: DataFrame,
+    encoder: Encoder,
+    variants: Mapping[str, Variant],
+    label: str,
+    *keep: str,
 ) -> tuple[DataFrame, dict[str, PipelineModel]]:
     """All variants' predictions, named in the column ``label``, and their models for raw issues."""
     fitted = Pipeline(stages=[encoder]).fit(train)
     numbers = [numeric(test, name).alias(name) for name in TABULAR]
-    scorable = fitted.transform(test).select("issue_id", "actual_hours", TEXT_VECTOR, *numbers)
+    scorable = fitted.transform(test).select("issue_id", *keep, "actual_hours", TEXT_VECTOR, *numbers)
     models, encoded = run_together(
         train.sparkSession,
         partial(fit_boosted_variants, fitted.transform(train), variants),
         partial(checkpointed, scorable),
     )
-    trials = [_predictions(own, encoded).withColumn(label, F.lit(n)) for n, own in models.items()]
+    trials = [
+        _predictions(model, encoded, *keep).withColumn(label, F.lit(name))
+        for name, model in models.items()
+    ]
     whole = {name: PipelineModel([*fitted.stages, *model.stages]) for name, model in models.items()}
     return union_all(trials), whole
 
@@ -167,6 +184,54 @@ def tune_boosted(
     return small_frame(train.sparkSession, rows, columns), models[min(ranks, key=ranks.get)]
 
 
+def select_final_model(
+    issues: DataFrame, encoder: Encoder, run: ModelRun, grid: Mapping[str, Boosting]
+) -> DataFrame:
+    """Choose settings on validation repositories, refit, save, and test on unseen repositories.
+
+    Returns each setting's validation predictions and, as config ``final``, the test predictions.
+    The run's report has the chosen settings and the test scores beside those of least squares.
+    """
+    spark, labelled = issues.sparkSession, split_by_repo(resolved(issues))
+    train, validation, test = (
+        labelled.where(F.col("split") == split) for split in ("train", "validation", "test")
+    )
+    variants = {name: Variant(settings) for name, settings in grid.items()}
+    trials, _ = _try_variants(train, validation, encoder, variants, "config", "repo_id", "split")
+    trials = checkpointed(trials)
+    scores = _scores(trials, "config")
+    ranks = _ranks({name: scores(name).mae for name in grid})
+    chosen = min(ranks, key=ranks.get)
+
+    # Without training issues no setting has earned the choice, and nothing is predicted.
+    known = train if train.isEmpty() else labelled.where(F.col("split") != "test")
+    final, linear = run_together(
+        spark, partial(fit_boosted, known, encoder, grid[chosen]), partial(fit_baseline, known)
+    )
+    run.save(final)
+    tested = _predictions(final, test, "repo_id", "split").withColumn("config", F.lit("final"))
+    predictions = run.publish(
+        trials.unionByName(tested).select(
+            "config",
+            "issue_id",
+            "repo_id",
+            "split",
+            F.col("config").isin(chosen, "final").alias("is_chosen"),
+            "actual_hours",
+            "predicted_hours",
+        )
+    )
+    run.report(
+        {
+            "chosen": chosen,
+            "settings": asdict(grid[chosen]),
+            "final": _scores(predictions, "config")("final").asDict(),
+            "linear": _scores(_predictions(linear, test))().asDict(),
+        }
+    )
+    return predictions
+
+
 def ablate_features(
     train: DataFrame,
     test: DataFrame,

@@ -43,6 +43,8 @@ SEED = 42
 # Rows times features. A learner runs many short jobs over the same rows: smaller tasks would be all
 # overhead, and larger ones would not stay in memory.
 MIN_CELLS_PER_TASK, MAX_CELLS_PER_TASK = 1_000_000, 32_000_000
+# Tasks of the least size are added up to this many; from there on they grow instead.
+SMALL_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -76,22 +78,16 @@ class Variant:
     left_out: tuple[str, ...] = ()
 
 
-# The hundreds of slots of a transformer's vector largely repeat one another, so each split need
-# weigh only some of them.
-WIDE_VECTOR_BOOSTING = Boosting(feature_share=0.25)
-
-
 def training_rows(issues: DataFrame, label: Column) -> DataFrame | None:
     """``(features, label)`` computed once and laid out by issue id; None if there is no row.
 
-    MLlib's sampling and sums follow the layout, so fixing it makes a fit independent of how the
-    input happened to be ordered and split.
+    MLlib's sampling and sums follow the layout, so deriving it from the data alone makes a fit
+    independent of the cluster's size and of how the input happened to be ordered and split.
     """
     cells = issues.count() * len(slot_names(issues, "features"))
     if cells == 0:
         return None
-    cores = issues.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(max(min(cells / MIN_CELLS_PER_TASK, cores), cells / MAX_CELLS_PER_TASK))
+    tasks = math.ceil(max(min(cells / MIN_CELLS_PER_TASK, SMALL_TASKS), cells / MAX_CELLS_PER_TASK))
     rows = issues.select("issue_id", "features", label.cast("double").alias("label"))
     return checkpointed(rows.repartition(tasks, "issue_id").sortWithinPartitions("issue_id"))
 
@@ -258,10 +254,14 @@ def fit_boosted_classes(
 
 
 def fit_raw_text(
-    train: DataFrame, settings: Boosting = Boosting(), terms: int = MODEL_TERMS
+    train: DataFrame,
+    settings: Boosting = Boosting(),
+    terms: int = MODEL_TERMS,
+    more_numbers: Sequence[str] = (),
 ) -> PipelineModel:
     """Boosted trees that take text, categories and counts as they are, nulls included."""
     numbers = ("comment_count", "num_assignees", "is_bot", "text_chars", *MISSING_COUNTS.values())
+    numbers += tuple(more_numbers)
     stages = [
         TfIdf(terms),
         OneHot("author_association"),

@@ -7,7 +7,6 @@ gives a lower bound on the least possible error, so the search knows when it is
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,8 +19,6 @@ from issueclock.functions.columns import or_zero
 from issueclock.models.preparation import numeric
 from issueclock.sources.storage import checkpointed
 
-log = logging.getLogger(__name__)
-
 MAX_PASSES = 100
 
 _STEP_LENGTHS = np.array([0.0, *(2.0**power for power in range(-14, 3))])
@@ -30,6 +27,10 @@ _STEP_LENGTHS = np.array([0.0, *(2.0**power for power in range(-14, 3))])
 _EXACT = 1e-9
 
 
+class NotConvergedError(ArithmeticError):
+    """A fit could not be shown to be as near the optimum as was asked."""
+
+
 @dataclass(frozen=True)
 class AbsoluteFit:
     issues: int
@@ -114,8 +115,10 @@ def _minimize(
         # Sharpen the loss once the next step promises less than smoothing distorts.
         if seen.descent[chosen] @ step < seen.smoothed[chosen] - seen.loss[chosen]:
             smoothing /= 4
-    log.warning("stopped at total absolute error %g; the least is at least %g", best_loss, bound)
-    return best_point, best_loss
+    raise NotConvergedError(
+        f"after {MAX_PASSES} passes the total absolute error is {best_loss:g}, "
+        f"and the least may be as low as {bound:g}"
+    )
 
 
 def fit_least_absolute(

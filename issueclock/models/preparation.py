@@ -18,7 +18,7 @@ from issueclock.functions.labels import label_count, label_names
 from issueclock.functions.text import text_chars
 from issueclock.functions.times import weekday_opened
 from issueclock.models.stage import TEXT_VECTOR, Stage, name_slots, slot_names
-from issueclock.models.tfidf import count_terms, widespread_terms
+from issueclock.models.tfidf import count_all_terms, widespread_terms
 
 # The tabular features that a model takes unless told otherwise.
 TABULAR = ("comment_count", "num_assignees", "label_count", "text_chars", "weekday_opened")
@@ -162,7 +162,7 @@ class OneHotModel(Stage):
 
 
 class LabelSlots(Estimator):
-    """Gives each of the ``size`` most widespread label names a 0/1 slot."""
+    """Gives each of the ``size`` most widespread label names a 0/1 slot; the rest share some."""
 
     def __init__(self, size: int = 100):
         super().__init__()
@@ -180,7 +180,7 @@ class LabelSlotsModel(Stage):
         super().__init__(names=list(names))
 
     def _transform(self, issues: DataFrame) -> DataFrame:
-        return count_terms(issues, label_names(), self["names"], "label_slots", binary=True)
+        return count_all_terms(issues, label_names(), self["names"], "label_slots", binary=True)
 
 
 class FeatureVector(Stage):

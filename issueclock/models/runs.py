@@ -9,7 +9,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issueclock.operators import metrics
@@ -19,6 +19,20 @@ from issueclock.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+class UnreadableModelError(OSError):
+    """A path holds no complete saved model."""
+
+
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The model that :meth:`ModelRun.save` left at ``path``."""
+    if not path or not storage.exists(spark, f"{path}/metadata"):
+        raise UnreadableModelError(f"there is no saved model at {path!r}")
+    try:
+        return PipelineModel.load(path)
+    except Exception as error:
+        raise UnreadableModelError(f"the model at {path} is damaged or incomplete") from error
+
+
 class ModelRun:
     """One run of the model ``name``. Its files go to a new folder, so no earlier run is lost."""
 
@@ -28,7 +42,7 @@ class ModelRun:
         self.folder = warehouse.path(f"runs/{name}/{started}-{uuid4().hex[:8]}")
 
     def save(self, model: PipelineModel) -> str:
-        """Save the model with its preparation; returns the path for ``PipelineModel.load``."""
+        """Save the model with its preparation; returns the path for :func:`load_model`."""
         path = f"{self.folder}/model"
         model.save(path)
         log.info("%s: model saved at %s", self.name, path)

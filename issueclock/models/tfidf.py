@@ -5,8 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    ElementwiseProduct,
+    HashingTF,
+    StopWordsRemover,
+    VectorAssembler,
+)
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +21,9 @@ from issueclock.functions.text import issue_tokens
 from issueclock.models.stage import TEXT_VECTOR, Stage, name_slots, slot_names
 from issueclock.sources.tables import small_frame
 
-# MLlib's trees hold every row densely, so their time and memory grow with the vocabulary.
-MODEL_TERMS = 256
+# So many terms get a slot of their own, and all others share the overflow slots by their hash.
+MODEL_TERMS = 1_000
+OVERFLOW_SLOTS = 64
 
 # No token is empty, so this one can stand for "any document" and for "no term at all".
 _NO_TERM = ""
@@ -48,6 +55,24 @@ def count_terms(
     return name_slots(counted, output, [f"{output}:{term}" for term in slots])
 
 
+def count_all_terms(
+    rows: DataFrame, terms: Column, vocabulary: Sequence[str], output: str, binary: bool = False
+) -> DataFrame:
+    """:func:`count_terms`, followed by the overflow slots of all terms outside the vocabulary."""
+    counted = count_terms(rows.withColumn("_all", terms), F.col("_all"), vocabulary, "_own", binary)
+    steps = [
+        StopWordsRemover(
+            inputCol="_all", outputCol="_rest", stopWords=list(vocabulary), caseSensitive=True
+        ),
+        HashingTF(inputCol="_rest", outputCol="_hashed", numFeatures=OVERFLOW_SLOTS, binary=binary),
+        VectorAssembler(inputCols=["_own", "_hashed"], outputCol=output),
+    ]
+    names = [f"{output}:{term}" for term in list(vocabulary) or [_NO_TERM]]
+    names += [f"{output} overflow {slot}" for slot in range(OVERFLOW_SLOTS)]
+    assembled = PipelineModel(steps).transform(counted).drop("_all", "_own", "_rest", "_hashed")
+    return name_slots(assembled, output, names)
+
+
 class TfIdf(Estimator):
     """Fits the ``size`` most widespread tokens of those in at least ``min_documents`` issues."""
 
@@ -61,7 +86,10 @@ class TfIdf(Estimator):
 
 
 class TfIdfModel(Stage):
-    """Weighs a term by its count times ln((documents + 1) / (its document frequency + 1))."""
+    """Weighs a term by its count times ln((documents + 1) / (its document frequency + 1)).
+
+    In a model's text vector no word is lost: the overflow slots weigh theirs as never seen.
+    """
 
     def __init__(self, terms: Sequence[str] = (), doc_freq: Sequence[int] = (), documents: int = 0):
         super().__init__(terms=list(terms), doc_freq=list(doc_freq), documents=documents)
@@ -92,9 +120,10 @@ class TfIdfModel(Stage):
         )
 
     def _transform(self, issues: DataFrame) -> DataFrame:
-        counted = count_terms(issues, issue_tokens(), self["terms"], "word")
+        counted = count_all_terms(issues, issue_tokens(), self["terms"], "word")
+        weights = (self.idf or [0.0]) + [math.log(self["documents"] + 1)] * OVERFLOW_SLOTS
         weigh = ElementwiseProduct(
-            scalingVec=Vectors.dense(self.idf or [0.0]), inputCol="word", outputCol=TEXT_VECTOR
+            scalingVec=Vectors.dense(weights), inputCol="word", outputCol=TEXT_VECTOR
         )
         weighed = weigh.transform(counted).drop("word")
         return name_slots(weighed, TEXT_VECTOR, slot_names(counted, "word"))

@@ -12,9 +12,10 @@ from issueclock.functions.labels import label_count, label_presence
 from issueclock.functions.resolution import hours_to_close
 from issueclock.functions.text import issue_length, text_chars
 from issueclock.functions.times import MICROS_PER_HOUR, hour_opened, weekday_opened
-from issueclock.operators.lifecycle import opening_rows, resolution_time
+from issueclock.operators.lifecycle import latest_rows, opening_rows, resolution_time
 from issueclock.operators.ordered import GroupOrder, RunningSum
 from issueclock.operators.star import issue_repos
+from issueclock.schemas import SNAPSHOT_COLUMNS, TRAINING_ISSUES
 
 COMMON_LABELS = ("bug", "enhancement", "question")
 
@@ -64,6 +65,21 @@ def issue_features(fact: DataFrame, dim_issue: DataFrame) -> DataFrame:
     return opened_issues(fact).join(issue_repos(dim_issue), "issue_id", "left")
 
 
+def training_issues(fact: DataFrame, dim_issue: DataFrame) -> DataFrame:
+    """Each issue's first opening unchanged, and its last close if it stands closed.
+
+    Issues without a repository or a creation time can't be split into sets, and are left out.
+    """
+    closed_at = F.when(F.col("issue_state") == "closed", F.col("issue_closed_at"))
+    outcomes = latest_rows(fact, closed_at.alias("issue_closed_at")).select(
+        "issue_id", "issue_closed_at"
+    )
+    openings = opening_rows(fact, *SNAPSHOT_COLUMNS).dropna(subset="issue_created_at")
+    repos = issue_repos(dim_issue).dropna(subset="repo_id")
+    joined = openings.join(outcomes, "issue_id").join(repos, "issue_id")
+    return joined.select(*TRAINING_ISSUES.schema.names)
+
+
 def repo_history(issues: DataFrame, recent_days: int = 7) -> DataFrame:
     """Each issue's repository as known at the moment of opening.
 

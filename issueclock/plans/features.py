@@ -20,7 +20,7 @@ from issueclock.models.preparation import (
     OneHot,
     Standardize,
 )
-from issueclock.models.tfidf import TfIdf, TfIdfModel
+from issueclock.models.tfidf import MODEL_TERMS, TfIdf, TfIdfModel
 from issueclock.operators import features, splits
 from issueclock.plans.inputs import (
     TEST_FROM,
@@ -30,12 +30,11 @@ from issueclock.plans.inputs import (
     pretrained_words,
     training_issues,
 )
-from issueclock.schemas import DIM_ISSUE, WIDE_FACT
-from issueclock.sources.storage import scratch_path
+from issueclock.schemas import DIM_ISSUE, TRAINING_ISSUES, WIDE_FACT
+from issueclock.sources import storage
 from issueclock.sources.tables import read_table
 from issueclock.sources.warehouse import Warehouse
-
-VOCABULARY_TERMS = 1_000
+from issueclock.sources.word_vectors import VECTOR_WIDTH
 
 DATASET_COLUMNS = (
     "issue_id",
@@ -67,6 +66,20 @@ def extract_issue_dataset(
     return warehouse.publish("issue_dataset", dataset, "Issues at opening, with their target")
 
 
+def build_training_issues(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Replace the table ``training_issues``: each issue as it was opened, with its last close.
+
+    The warehouse's location can then be the data folder of every model job and experiment.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    tables = (read_table(spark, data_dir, table) for table in (WIDE_FACT, DIM_ISSUE))
+    warehouse.create(TRAINING_ISSUES)
+    warehouse.replace(TRAINING_ISSUES, features.training_issues(*tables))
+    return warehouse.read(TRAINING_ISSUES)
+
+
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each issue's text length, weekday opened, label presence and assignee count."""
     return features.engineered_features(issue_texts(spark, data_dir))
@@ -81,17 +94,22 @@ def tfidf_vocabulary(
     spark: SparkSession,
     data_dir: str,
     cutoff: datetime = TEST_FROM,
-    terms: int = VOCABULARY_TERMS,
+    terms: int = MODEL_TERMS,
     path: str | None = None,
 ) -> DataFrame:
-    """Fit the TF-IDF vocabulary and save it at ``path``; returns it as loaded back."""
-    path = path or scratch_path(spark, "vocabulary")
-    TfIdf(terms).fit(splits.created_before(issue_texts(spark, data_dir), cutoff)).save(path)
+    """Fit the TF-IDF vocabulary and save it at ``path``; returns it as loaded back.
+
+    A vocabulary that is there already is replaced. Anything else at ``path`` is an error.
+    """
+    path = path or storage.scratch_path(spark, "vocabulary")
+    model = TfIdf(terms).fit(splits.created_before(issue_texts(spark, data_dir), cutoff))
+    holds_vocabulary = storage.exists(spark, path) and isinstance(TfIdfModel.load(path), TfIdfModel)
+    (model.write().overwrite() if holds_vocabulary else model.write()).save(path)
     return TfIdfModel.load(path).vocabulary(spark)
 
 
 def tfidf_vectors(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TEST_FROM, terms: int = VOCABULARY_TERMS
+    spark: SparkSession, data_dir: str, cutoff: datetime = TEST_FROM, terms: int = MODEL_TERMS
 ) -> DataFrame:
     """Every issue's sparse TF-IDF vector, one row per vocabulary term that it contains."""
     issues = issue_texts(spark, data_dir)
@@ -99,24 +117,28 @@ def tfidf_vectors(
 
 
 def learned_issue_vectors(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TEST_FROM, path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = TEST_FROM,
+    path: str | None = None,
+    width: int = VECTOR_WIDTH,
 ) -> DataFrame:
     """Learn word vectors from the issues, save them at ``path`` and average them per issue."""
     issues = issue_texts(spark, data_dir)
-    words = LearnedWordVectors(path).fit(splits.created_before(issues, cutoff))
+    words = LearnedWordVectors(path, width).fit(splits.created_before(issues, cutoff))
     return words.issue_vectors(issues).drop("token_count")
 
 
 def pretrained_issue_vectors(
-    spark: SparkSession, data_dir: str, vectors: str | None = None
+    spark: SparkSession, data_dir: str, vectors: str | None = None, width: int = VECTOR_WIDTH
 ) -> DataFrame:
     """Every issue as the mean pretrained vector of its words; ``vectors`` may be a text file."""
-    return pretrained_words(data_dir, vectors).issue_vectors(issue_texts(spark, data_dir))
+    return pretrained_words(data_dir, vectors, width).issue_vectors(issue_texts(spark, data_dir))
 
 
 def cls_embeddings(spark: SparkSession, data_dir: str, encoder: str | None = None) -> DataFrame:
     """Every issue as the first-token vector of the frozen transformer in the folder ``encoder``."""
-    embedded = frozen_encoder(spark, data_dir, encoder).embed(training_issues(spark, data_dir))
+    embedded = frozen_encoder(spark, encoder).embed(training_issues(spark, data_dir))
     return embedded.select("issue_id", "embedding")
 
 
@@ -152,12 +174,14 @@ def one_hot_association(
     return issues.select("issue_id", model.slot().alias("slot"), model.encoded().alias("encoded"))
 
 
-def assemble_features(spark: SparkSession, data_dir: str, vectors: str | None = None) -> DataFrame:
+def assemble_features(
+    spark: SparkSession, data_dir: str, vectors: str | None = None, width: int = VECTOR_WIDTH
+) -> DataFrame:
     """The vector that a model takes: mean word vector, then tabular features.
 
     The metadata of the column ``features`` names every slot.
     """
-    encoded = pretrained_words(data_dir, vectors).transform(issue_texts(spark, data_dir))
+    encoded = pretrained_words(data_dir, vectors, width).transform(issue_texts(spark, data_dir))
     assembled = FeatureVector().transform(encoded)
     slots = assembled.schema["features"].metadata
     return assembled.select(

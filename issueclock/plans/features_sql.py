@@ -175,3 +175,13 @@ SELECT issue_id,
     CASE WHEN NOT target_hidden THEN hours END AS target_hours
 FROM issues
 """
+
+TRAINING_TABLE = f"""
+WITH {FACT}
+SELECT issue_id, repo_id, o.issue_title, o.issue_body, o.author_association, o.issue_creator,
+    o.issue_comment_count, o.num_assignees, o.labels, o.milestone, o.issue_created_at,
+    CASE WHEN l.issue_state = 'closed' THEN l.issue_closed_at END AS issue_closed_at
+FROM openings o JOIN latest l USING (issue_id)
+JOIN (SELECT DISTINCT id AS issue_id, repo_id FROM dim_issue) USING (issue_id)
+WHERE repo_id IS NOT NULL AND o.issue_created_at IS NOT NULL
+"""

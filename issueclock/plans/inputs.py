@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from issueclock.functions.times import utc
 from issueclock.models.embeddings import MeanWordVectors
-from issueclock.models.encoder import FrozenEncoder
-from issueclock.models.stand_in import stand_in_encoder
+from issueclock.models.encoder import FrozenEncoder, encoder_files
 from issueclock.schemas import ARCHIVE_LINES, TRAINING_ISSUES, WORD_VECTORS
 from issueclock.sources import storage
 from issueclock.sources.archive import read_archive
-from issueclock.sources.tables import read_table, spread, table_path
-from issueclock.sources.word_vectors import read_word_vectors
-
-log = logging.getLogger(__name__)
+from issueclock.sources.tables import located, read_table, spread, table_path
+from issueclock.sources.word_vectors import VECTOR_WIDTH
 
 # Where the validation and test periods of the training issues begin by default.
 VALIDATION_FROM, TEST_FROM = utc(2023, 8, 1), utc(2023, 10, 1)
@@ -24,7 +19,7 @@ VALIDATION_FROM, TEST_FROM = utc(2023, 8, 1), utc(2023, 10, 1)
 
 def archive_path(spark: SparkSession, data_dir: str) -> str:
     """The folder's table of archive lines, or else the folder itself, as one of hourly files."""
-    lines = table_path(data_dir, ARCHIVE_LINES)
+    lines = located(spark, data_dir, ARCHIVE_LINES)
     return lines if storage.exists(spark, lines) else data_dir
 
 
@@ -42,14 +37,14 @@ def issue_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(issues, path) if storage.exists(spark, path) else issues
 
 
-def pretrained_words(data_dir: str, vectors: str | None = None) -> MeanWordVectors:
+def pretrained_words(
+    data_dir: str, vectors: str | None = None, width: int = VECTOR_WIDTH
+) -> MeanWordVectors:
     """The encoder for the table or text file ``vectors``, by default the data folder's table."""
-    return MeanWordVectors(vectors or table_path(data_dir, WORD_VECTORS))
+    return MeanWordVectors(vectors or table_path(data_dir, WORD_VECTORS), width)
 
 
-def frozen_encoder(spark: SparkSession, data_dir: str, encoder: str | None) -> FrozenEncoder:
-    """The transformer in the folder ``encoder``, or a stand-in made from the word vectors."""
-    if encoder is not None:
-        return FrozenEncoder(encoder)
-    log.warning("no encoder was given; using a stand-in made from the word vectors")
-    return stand_in_encoder(read_word_vectors(spark, table_path(data_dir, WORD_VECTORS)))
+def frozen_encoder(spark: SparkSession, encoder: str | None) -> FrozenEncoder:
+    """The transformer in the folder ``encoder``. Without one, the job fails before any work."""
+    encoder_files(spark, encoder)
+    return FrozenEncoder(encoder)

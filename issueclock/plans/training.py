@@ -10,7 +10,6 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +22,9 @@ from issueclock.models.experiments import Fit
 from issueclock.models.learners import Boosting, fit_boosted, predict_resolution
 from issueclock.models.least_absolute import fit_least_absolute
 from issueclock.models.preparation import TABULAR
-from issueclock.models.runs import ModelRun
+from issueclock.models.runs import ModelRun, load_model
 from issueclock.models.tfidf import MODEL_TERMS, TfIdf
-from issueclock.operators.features import opened_issues
+from issueclock.operators.features import opened_issues, repo_history
 from issueclock.operators.splits import holdout, resolved
 from issueclock.plans.inputs import (
     TEST_FROM,
@@ -37,8 +36,10 @@ from issueclock.plans.inputs import (
 )
 from issueclock.schemas import QUARANTINE, WIDE_FACT
 from issueclock.sources.archive import read_archive
+from issueclock.sources.storage import checkpointed
 from issueclock.sources.tables import read_table, small_frame
 from issueclock.sources.warehouse import Warehouse
+from issueclock.sources.word_vectors import VECTOR_WIDTH
 
 
 def _run(spark: SparkSession, warehouse: Warehouse | None, name: str) -> ModelRun:
@@ -50,10 +51,12 @@ def _model_and_median(train: DataFrame, fit: Fit) -> list:
     return run_together(train.sparkSession, partial(fit, train), median)
 
 
-def _predict_hours(run: ModelRun, issues: DataFrame, cutoff: datetime, fit: Fit) -> DataFrame:
+def _predict_hours(
+    run: ModelRun, issues: DataFrame, cutoff: datetime, fit: Fit, *shown: str
+) -> DataFrame:
     train, later = holdout(issues, cutoff)
     model, median = _model_and_median(train, fit)
-    predictions = run.publish(predict_resolution(model, later, "issue_id", "actual_hours"))
+    predictions = run.publish(predict_resolution(model, later, "issue_id", *shown, "actual_hours"))
     run.report_error(predictions, median)
     return predictions
 
@@ -96,16 +99,34 @@ def raw_text_hours(
     return _predict_hours(run, issue_texts(spark, data_dir), cutoff, fit)
 
 
+def all_fields_boosted_hours(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = TEST_FROM,
+    terms: int = MODEL_TERMS,
+    settings: Boosting = Boosting(),
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Predict hours from all key fields, and the repository's track record at the opening."""
+    history = ("prior_resolved", "prior_mean_hours")
+    known = repo_history(training_issues(spark, data_dir)).select("issue_id", *history)
+    issues = issue_texts(spark, data_dir).join(checkpointed(known), "issue_id")
+    numbers = ("has_milestone", "label_count", "weekday_opened", *history)
+    fit = partial(learners.fit_raw_text, settings=settings, terms=terms, more_numbers=numbers)
+    return _predict_hours(_run(spark, warehouse, "all_fields"), issues, cutoff, fit, *history)
+
+
 def word_vector_boosted_hours(
     spark: SparkSession,
     data_dir: str,
     cutoff: datetime = TEST_FROM,
     vectors: str | None = None,
+    width: int = VECTOR_WIDTH,
     settings: Boosting = Boosting(),
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Predict hours with boosted trees on mean pretrained word vectors and tabular features."""
-    fit = partial(fit_boosted, encoder=pretrained_words(data_dir, vectors), settings=settings)
+    fit = partial(fit_boosted, encoder=pretrained_words(data_dir, vectors, width), settings=settings)
     run = _run(spark, warehouse, "word_vector_boosted")
     return _predict_hours(run, issue_texts(spark, data_dir), cutoff, fit)
 
@@ -115,11 +136,11 @@ def cls_boosted_hours(
     data_dir: str,
     cutoff: datetime = TEST_FROM,
     encoder: str | None = None,
-    settings: Boosting = learners.WIDE_VECTOR_BOOSTING,
+    settings: Boosting = Boosting(),
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Predict hours with boosted trees on a frozen transformer's vectors and tabular features."""
-    fit = partial(fit_boosted, encoder=frozen_encoder(spark, data_dir, encoder), settings=settings)
+    fit = partial(fit_boosted, encoder=frozen_encoder(spark, encoder), settings=settings)
     run = _run(spark, warehouse, "cls_boosted")
     return _predict_hours(run, training_issues(spark, data_dir), cutoff, fit)
 
@@ -143,10 +164,11 @@ def fusion_network_classes(
     data_dir: str,
     cutoff: datetime = TEST_FROM,
     vectors: str | None = None,
+    width: int = VECTOR_WIDTH,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Predict the resolution class with one network over word vectors and scaled features."""
-    fit = partial(learners.fit_fusion_network, encoder=pretrained_words(data_dir, vectors))
+    fit = partial(learners.fit_fusion_network, encoder=pretrained_words(data_dir, vectors, width))
     run, issues = _run(spark, warehouse, "fusion_network"), issue_texts(spark, data_dir)
     return _predict_classes(run, issues, cutoff, fit, "predicted_class", "probabilities")
 
@@ -159,16 +181,18 @@ def cls_network_classes(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Predict the class with one network over a frozen transformer's vector and scaled features."""
-    fit = partial(learners.fit_fusion_network, encoder=frozen_encoder(spark, data_dir, encoder))
+    fit = partial(learners.fit_fusion_network, encoder=frozen_encoder(spark, encoder))
     run, issues = _run(spark, warehouse, "cls_network"), training_issues(spark, data_dir)
     return _predict_classes(run, issues, cutoff, fit, "predicted_class", "probabilities")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, vectors: str | None = None) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, vectors: str | None = None, width: int = VECTOR_WIDTH
+) -> DataFrame:
     """How much a model of all resolved issues relies on each feature, and on text as a whole."""
     train = resolved(issue_texts(spark, data_dir))
     numbers = (*TABULAR, "is_bot", "has_milestone")
-    model = fit_boosted(train, pretrained_words(data_dir, vectors), numbers=numbers)
+    model = fit_boosted(train, pretrained_words(data_dir, vectors, width), numbers=numbers)
     return learners.feature_importance(model, train)
 
 
@@ -179,23 +203,52 @@ def _issue_dataset(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
     return stored.withColumnRenamed("resolution_hours", "actual_hours")
 
 
-def train_and_score(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
+def train_and_score(fact: DataFrame, warehouse: Warehouse, terms: int = MODEL_TERMS) -> DataFrame:
     """Learn from a wide fact's resolved issues, save the model, and score all with that file."""
     run, issues = ModelRun(warehouse, "resolution"), _issue_dataset(fact, warehouse)
-    path = run.save(fit_boosted(issues.dropna(subset="actual_hours"), TfIdf()))
-    model = PipelineModel.load(path)
+    path = run.save(fit_boosted(issues.dropna(subset="actual_hours"), TfIdf(terms)))
+    model = load_model(warehouse.spark, path)
     return run.publish(predict_resolution(model, issues, "issue_id", "is_open", "actual_hours"))
 
 
 def train_and_score_issues(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, terms: int = MODEL_TERMS, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """From the stored fact to a prediction for every issue seen opening, open ones included."""
     fact = read_table(spark, data_dir, WIDE_FACT)
-    return train_and_score(fact, warehouse or Warehouse.scratch(spark))
+    return train_and_score(fact, warehouse or Warehouse.scratch(spark), terms)
+
 
+def save_trained_model(issues: DataFrame, run: ModelRun, terms: int = MODEL_TERMS) -> str:
+    """Fit boosted trees on all resolved training issues; returns where they are saved."""
+    return run.save(fit_boosted(resolved(issues), TfIdf(terms)))
 
-def predict_from_archive(archive: str, warehouse: Warehouse, test_from: datetime) -> DataFrame:
+
+def score_issues(fact: DataFrame, model_path: str, warehouse: Warehouse) -> DataFrame:
+    """Replace ``scored_predictions`` by a saved model's for every issue seen opening. Fits nothing."""
+    model = load_model(warehouse.spark, model_path)
+    issues = opened_issues(fact).withColumnRenamed("resolution_hours", "actual_hours")
+    scored = predict_resolution(model, issues, "issue_id", "is_open", "actual_hours")
+    return ModelRun(warehouse, "scored").publish(scored)
+
+
+def score_with_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    terms: int = MODEL_TERMS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Score the stored fact's issues with the saved model, or one trained and saved first."""
+    run = _run(spark, warehouse, "saved")
+    if model_path is None:
+        model_path = save_trained_model(issue_texts(spark, data_dir), run, terms)
+    return score_issues(read_table(spark, data_dir, WIDE_FACT), model_path, run.warehouse)
+
+
+def predict_from_archive(
+    archive: str, warehouse: Warehouse, test_from: datetime, terms: int = MODEL_TERMS
+) -> DataFrame:
     """Load a folder of hourly files, train on the issues opened before ``test_from``, score all.
 
     The reported error is that of the later issues.
@@ -206,7 +259,7 @@ def predict_from_archive(archive: str, warehouse: Warehouse, test_from: datetime
         "is_test", F.col("opening_recorded_at") >= instant(test_from)
     )
     train = issues.where(~F.col("is_test")).dropna(subset="actual_hours")
-    model, median = _model_and_median(train, partial(fit_boosted, encoder=TfIdf()))
+    model, median = _model_and_median(train, partial(fit_boosted, encoder=TfIdf(terms)))
     scored = predict_resolution(model, issues, "issue_id", "is_test", "actual_hours")
     _, predictions = run_together(spark, partial(run.save, model), partial(run.publish, scored))
     run.report_error(predictions.where("is_test"), median)
@@ -217,11 +270,12 @@ def archive_to_predictions(
     spark: SparkSession,
     data_dir: str,
     test_from: datetime = utc(2024, 12, 22),
+    terms: int = MODEL_TERMS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """The whole job in one run: raw archive, wide fact, dataset, model, predictions, report."""
     archive = archive_path(spark, data_dir)
-    return predict_from_archive(archive, warehouse or Warehouse.scratch(spark), test_from)
+    return predict_from_archive(archive, warehouse or Warehouse.scratch(spark), test_from, terms)
 
 
 def linear_baseline(spark: SparkSession, data_dir: str, cutoff: datetime = TEST_FROM) -> DataFrame:

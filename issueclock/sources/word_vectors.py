@@ -2,27 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issueclock.functions.columns import is_finite
 from issueclock.schemas import WORD_VECTORS
+from issueclock.sources import storage
 
 VECTOR_WIDTH = 50
 
+# Marks a folder as one that only ever holds word vectors, which a later run may replace.
+_MARKER = "_WORD_VECTORS"
+
+
+class NoUsableVectorsError(ValueError):
+    """A file lists words, but none with a vector of the expected width."""
+
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _is_sound(width: int) -> Column:
+    return ((F.array_size("vector") == width) & F.forall("vector", is_finite)).eqNullSafe(True)
+
+
+def _entries(spark: SparkSession, path: str) -> DataFrame:
+    """``line``, ``word`` and ``vector`` of a text file's lines, but for blanks and a header."""
+    lines = spark.read.text(path).toDF("line").where(F.trim("line") != "")
+    header = lines.limit(1).where(F.trim("line").rlike(r"\A\d+[ \t]+\d+\z")).first()
+    if header:
+        lines = lines.where(F.col("line") != header.line)
+    fields = lines.withColumn("fields", F.split(F.trim("line"), r"[ \t]+"))
+    numbers = F.slice("fields", 2, F.array_size("fields")).try_cast("array<float>")
+    return fields.select("line", F.get("fields", 0).alias("word"), numbers.alias("vector"))
+
 
 def read_word_vectors(spark: SparkSession, path: str, width: int = VECTOR_WIDTH) -> DataFrame:
     """``(word, vector)`` for the words whose vector is exactly ``width`` finite numbers.
 
     A path that ends in ``.parquet`` is a table with one row per word. Anything else is text with a
-    word and its numbers on each line. That format may begin with a line of two counts, which
-    falls to the rule on width, and may list a word twice, in which case its least vector stands.
+    word and its numbers on each line. That format may begin with a line of two counts, and may list
+    a word twice, in which case its least vector stands. It is an error if there are words and none
+    is usable, as happens with the wrong ``width``.
     """
-    is_sound = (F.array_size("vector") == width) & F.forall("vector", is_finite)
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(WORD_VECTORS.schema).parquet(path).where(is_sound)
+    if _is_table(path):
+        entries = spark.read.schema(WORD_VECTORS.schema).parquet(path)
+    else:
+        entries = _entries(spark, path)
+    sound = entries.where(_is_sound(width))
+    if sound.isEmpty() and (example := entries.select(F.array_size("vector")).first()):
+        raise NoUsableVectorsError(
+            f"no word in {path} has {width} finite numbers; the first has {example[0]} entries"
+        )
+    return sound if _is_table(path) else sound.groupBy("word").agg(F.min("vector").alias("vector"))
 
-    lines = spark.read.text(path).select(F.split(F.trim("value"), r"[ \t]+").alias("fields"))
-    numbers = F.slice("fields", 2, F.array_size("fields")).try_cast("array<float>")
-    vectors = lines.select(F.get("fields", 0).alias("word"), numbers.alias("vector"))
-    return vectors.where(is_sound).groupBy("word").agg(F.min("vector").alias("vector"))
+
+def write_word_vectors(vectors: DataFrame, path: str) -> None:
+    """Save a table at ``path``. Only a table that this function wrote there is ever replaced."""
+    if not _is_table(path):
+        raise ValueError(f"word vectors are saved as a table ending in .parquet, not {path}")
+    spark, marker = vectors.sparkSession, f"{path}/{_MARKER}"
+    vectors.write.parquet(path, mode="overwrite" if storage.exists(spark, marker) else "error")
+    storage.write_bytes(spark, marker)
+
+
+def import_word_vectors(spark: SparkSession, file: str, width: int, table: str) -> DataFrame:
+    """Turn a text file into the table at ``table``, and return that as read back.
+
+    Unusable lines are set aside in the table's folder ``_rejected``, as text.
+    """
+    write_word_vectors(read_word_vectors(spark, file, width), table)
+    unusable = _entries(spark, file).where(~_is_sound(width))
+    unusable.select("line").write.text(f"{table}/_rejected")
+    return read_word_vectors(spark, table, width)

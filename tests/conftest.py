@@ -1,11 +1,13 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from issueclock.operators.skew import SAMPLE_SETTING
 from issueclock.session import build_session
 from issueclock.sources.warehouse import Warehouse
 from tests.support import hostile
+from tests.support.transformer import TinyTransformer
 
 
 @pytest.fixture(scope="session")
@@ -68,6 +70,13 @@ def large_sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def encoder_dir(tmp_path_factory, sample_dir):
+    """An encoder of full width that knows the sample's words."""
+    words = pq.read_table(f"{sample_dir}/word_vectors.parquet")["word"].to_pylist()
+    return TinyTransformer(tmp_path_factory.mktemp("encoder"), words, 768).folder
+
+
 @pytest.fixture(scope="session")
 def hostile_dir(tmp_path_factory):
     return hostile.write_tables(tmp_path_factory.mktemp("hostile"), hostile.tables())

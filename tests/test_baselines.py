@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from issueclock.functions.times import utc
+from issueclock.models import least_absolute
 from issueclock.models.baselines import ridge_on_words
 from issueclock.models.least_absolute import fit_least_absolute
 from issueclock.operators.splits import holdout, resolved
@@ -91,7 +92,7 @@ def random_issues(seed, size):
     ],
     ids=["long tail", "few", "one", "all zero", "collinear", "one outlier"],
 )
-def test_least_absolute_fit_is_near_the_best(spark, caplog, rows):
+def test_least_absolute_fit_is_near_the_best(spark, rows):
     issues = (
         issue(n, "", hours, num_assignees=assignees or None, issue_comment_count=comments)
         for n, (assignees, comments, hours) in enumerate(rows)
@@ -101,7 +102,13 @@ def test_least_absolute_fit_is_near_the_best(spark, caplog, rows):
     reached = np.abs(y - x @ [fit.intercept, *fit.weights]).mean()
     assert (fit.issues, fit.error) == (len(rows), pytest.approx(reached, abs=1e-9))
     assert reached <= least_error(x, y) * 1.001 + 1e-8
-    assert "stopped at" not in caplog.text
+
+
+def test_an_unconverged_fit_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(least_absolute, "MAX_PASSES", 1)
+    train = resolved(issues_frame(spark, (issue(n, "", n**3, num_assignees=n) for n in range(9))))
+    with pytest.raises(least_absolute.NotConvergedError):
+        fit_least_absolute(train, COUNTS)
 
 
 def test_least_absolute_job(spark, sample_dir, empty_dir):

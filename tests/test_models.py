@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from issueclock.models import learners
 from issueclock.models.learners import Boosting, fit_boosted, predict_resolution
+from issueclock.models.runs import UnreadableModelError
 from issueclock.models.tfidf import TfIdf
 from issueclock.operators.splits import holdout, resolved
 from issueclock.plans import training
@@ -22,6 +23,11 @@ LATER_ISSUES = f"""
     WITH {ISSUES}
     SELECT issue_id, hours AS actual_hours FROM issues WHERE created >= TIMESTAMP '2023-10-01'
 """
+OUTCOMES = f"""
+    WITH {FACT}
+    SELECT issue_id, coalesce(issue_state = 'open', false) AS is_open, hours AS actual_hours
+    FROM latest WHERE issue_id IN (SELECT issue_id FROM openings)
+"""
 TRAINING_MEDIAN = f"""
     WITH {ISSUES} SELECT median(hours) AS hours FROM issues WHERE closed < TIMESTAMP '2023-10-01'
 """
@@ -33,12 +39,16 @@ TRAINING_MEDIAN = f"""
         training.tfidf_boosted_hours,
         training.raw_text_hours,
         training.word_vector_boosted_hours,
-        training.cls_boosted_hours,
+        training.all_fields_boosted_hours,
     ],
 )
 def test_hours_beat_the_median_on_later_issues(spark, large_sample_dir, warehouse, job):
     predictions = job(spark, large_sample_dir, warehouse=warehouse)
-    assert_agrees(predictions.drop("predicted_hours"), LATER_ISSUES, large_sample_dir)
+    assert_beats_the_median(predictions, large_sample_dir, warehouse)
+
+
+def assert_beats_the_median(predictions, large_sample_dir, warehouse):
+    assert_agrees(predictions.select("issue_id", "actual_hours"), LATER_ISSUES, large_sample_dir)
     scored = predictions.toPandas()
     scores.assert_sound_hours(scored)
     assert scores.rank_correlation(scored) > 0.5
@@ -51,11 +61,13 @@ def test_hours_beat_the_median_on_later_issues(spark, large_sample_dir, warehous
     assert (report["mae"], report["median_mae"]) == pytest.approx((error, median_error))
 
 
-@pytest.mark.parametrize(
-    "job", [training.boosted_classes, training.fusion_network_classes, training.cls_network_classes]
-)
+@pytest.mark.parametrize("job", [training.boosted_classes, training.fusion_network_classes])
 def test_classes_of_later_issues(spark, sample_dir, warehouse, job):
-    scored = job(spark, sample_dir, warehouse=warehouse).toPandas()
+    assert_tells_classes_apart(job(spark, sample_dir, warehouse=warehouse), sample_dir, warehouse)
+
+
+def assert_tells_classes_apart(predictions, sample_dir, warehouse):
+    scored = predictions.toPandas()
     assert len(scored) == len(run_sql(LATER_ISSUES, sample_dir)[1])
     assert set(scored.predicted_class) == {0, 1, 2}
     known = scored.dropna(subset="actual_class")
@@ -141,6 +153,40 @@ def test_only_classes_seen_in_training_are_predicted(spark, durations, classes):
     assert {row.predicted_class for row in model.transform(train).collect()} == classes
 
 
+def test_a_rare_word_or_label_can_move_a_prediction(spark):
+    labels = [{"name": f"common{n}"} for n in range(100)]
+    rows = [issue(n, "crash quick", 1, labels=labels) for n in range(8)]
+    rows += [issue(8, "crash segvs", 900, labels=labels)]
+    rows += [issue(9, "crash quick", 300, labels=[*labels, {"name": "rare"}])]
+    train = resolved(issues_frame(spark, rows))
+    model = learners.fit_raw_text(train, QUICK, terms=1)
+    predicted = dict(predict_resolution(model, train, "issue_id").collect())
+    assert [predicted[n] for n in (0, 8, 9)] == pytest.approx([1, 900, 300])
+
+
+def test_the_layout_of_a_fit_follows_the_data_alone(spark, hostile_dir, monkeypatch):
+    monkeypatch.setattr(learners, "MIN_CELLS_PER_TASK", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    issues = learners.FeatureVector(vectors=()).transform(training_issues(spark, hostile_dir))
+    assert learners.training_rows(issues, F.lit(0)).rdd.getNumPartitions() == learners.SMALL_TASKS
+
+
+def test_scoring_takes_a_saved_model_and_repeats_no_issue(spark, sample_dir, warehouse, tmp_path):
+    first = by(training.score_with_saved_model(spark, sample_dir, warehouse=warehouse), "issue_id")
+    model = scores.run_folder(warehouse) / "model"
+    saved = {file: file.stat().st_mtime_ns for file in model.rglob("*")}
+    again = training.score_with_saved_model(spark, sample_dir, str(model), warehouse=warehouse)
+    assert by(again, "issue_id") == first
+    assert {file: file.stat().st_mtime_ns for file in model.rglob("*")} == saved
+    assert_agrees(again.drop("predicted_hours"), OUTCOMES, sample_dir)
+    assert scores.rank_correlation(again.toPandas()) > 0.5
+
+    (tmp_path / "damaged" / "metadata").mkdir(parents=True)
+    for name in ("absent", "damaged"):
+        with pytest.raises(UnreadableModelError):
+            training.score_with_saved_model(spark, sample_dir, str(tmp_path / name))
+
+
 def test_one_issue_without_text_is_enough_and_none_gives_null(spark):
     lone = resolved(issues_frame(spark, [issue(1, None, 5)]))
     for train, expected in ((lone, 5), (lone.where("false"), None)):
@@ -150,12 +196,7 @@ def test_one_issue_without_text_is_enough_and_none_gives_null(spark):
 
 def test_from_warehouse_to_predictions(spark, sample_dir, warehouse):
     predictions = training.train_and_score_issues(spark, sample_dir, warehouse)
-    outcomes = f"""
-        WITH {FACT}
-        SELECT issue_id, coalesce(issue_state = 'open', false) AS is_open, hours AS actual_hours
-        FROM latest WHERE issue_id IN (SELECT issue_id FROM openings)
-    """
-    assert_agrees(predictions.drop("predicted_hours"), outcomes, sample_dir)
+    assert_agrees(predictions.drop("predicted_hours"), OUTCOMES, sample_dir)
     scored = predictions.toPandas()
     scores.assert_sound_hours(scored)
     median_error = (scored.actual_hours - scored.actual_hours.median()).abs().mean()

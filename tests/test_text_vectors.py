@@ -1,23 +1,23 @@
 """Word vectors, pretrained and learned, and the frozen encoder."""
 
 import random
-import re
 from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import AnalysisException, PythonException
+from pyspark.sql import functions as F
 
 from issueclock.models.embeddings import LearnedWordVectors, MeanWordVectors
-from issueclock.models.encoder import FrozenEncoder, MissingEncoderError
+from issueclock.models.encoder import FrozenEncoder, MissingEncoderError, in_small_tasks
 from issueclock.models.stage import slot_names
-from issueclock.models.stand_in import stand_in_encoder
-from issueclock.plans import features, features_sql
+from issueclock.plans import experiments, features, features_sql, training
 from issueclock.plans.inputs import training_issues
 from issueclock.plans.shared_sql import ISSUES
-from issueclock.sources.tables import small_frame
+from issueclock.sources.word_vectors import NoUsableVectorsError, import_word_vectors
 from tests.support.builders import issue, issues_frame
-from tests.support.compare import assert_agrees, by, run_sql
+from tests.support.compare import assert_agrees, assert_same_rows, by, records, run_sql
+from tests.support.transformer import TinyTransformer
 
 
 def test_vectors_too_large_to_broadcast_are_joined(strained_spark, hostile_dir):
@@ -35,20 +35,61 @@ def test_vectors_from_a_text_file(spark, tmp_path):
     assert found[2] == {"issue_id": 2, "token_count": 0, "known_tokens": 0, "vector": [0.0, 0.0]}
 
 
+def test_joined_and_broadcast_vectors_agree_on_repeated_issue_ids(spark, tmp_path):
+    file = tmp_path / "vectors.txt"
+    file.write_text("slow 1 2\ncrash 4 -1\n")
+    titles = ["slow", "crash", "crash", None, "slow other crash"]
+    issues = issues_frame(spark, [issue(1, title, 1) for title in titles])
+    joined, broadcast = (
+        records(MeanWordVectors(str(file), 2, most).issue_vectors(issues).orderBy("vector"))
+        for most in (0, 100)
+    )
+    assert_same_rows(joined, broadcast)
+    assert [row["token_count"] for row in joined] == [0, 1, 3, 1, 1]
+
+
+def test_an_imported_file_feeds_the_jobs_at_its_width(spark, sample_dir, tmp_path):
+    file, table = tmp_path / "vectors.txt", str(tmp_path / "vectors.parquet")
+    file.write_text('3 1\nthe 0.5\n"Ü" -2\n7 3\nlong 1 2\nodd NaN\n')
+    for _ in range(2):
+        imported = import_word_vectors(spark, str(file), 1, table)
+    assert dict(imported.collect()) == {"the": [0.5], '"Ü"': [-2.0], "7": [3.0]}
+    rejected = "".join(part.read_text() for part in tmp_path.glob("*/_rejected/part-*"))
+    assert sorted(rejected.splitlines()) == ["long 1 2", "odd NaN"]
+    assert len(features.pretrained_issue_vectors(spark, sample_dir, table, 1).first().vector) == 1
+    for path in (table, str(file)):
+        with pytest.raises(NoUsableVectorsError, match="50 finite numbers"):
+            features.pretrained_issue_vectors(spark, sample_dir, path)
+
+
+def test_only_earlier_output_is_replaced(spark, hostile_dir, tmp_path):
+    for terms in (3, 2):
+        saved = features.tfidf_vocabulary(spark, hostile_dir, terms=terms, path=f"{tmp_path}/terms")
+    assert saved.count() == 2
+    other = tmp_path / "other.parquet"
+    other.mkdir()
+    (other / "precious").touch()
+    for job in (features.tfidf_vocabulary, features.learned_issue_vectors):
+        with pytest.raises(AnalysisException):
+            job(spark, hostile_dir, path=str(other))
+    assert (other / "precious").exists()
+
+
 def test_every_slot_of_the_feature_vector_has_a_name(spark, sample_dir):
     names = slot_names(features.assemble_features(spark, sample_dir), "features")
     assert names[49:52] == ["text_49", "comment_count", "num_assignees"]
     assert len(set(names)) == 55
 
 
-@pytest.mark.parametrize("max_trained", [100, 8])
-def test_words_of_one_topic_get_similar_vectors(spark, tmp_path, max_trained):
+@pytest.mark.parametrize("width", [8, 100])
+def test_words_of_one_topic_get_similar_vectors(spark, tmp_path, width):
     draw = random.Random(1).choices
     topics = [[f"{topic}{n}" for n in range(6)] for topic in ("disk", "font")]
     titles = [" ".join(draw(topics[n % 2], [4, 4, 4, 4, 1, 1], k=12)) for n in range(600)]
     issues = issues_frame(spark, (issue(n, t, 1) for n, t in enumerate([*titles, "rare " * 4])))
     path = str(tmp_path / "words.parquet")
-    LearnedWordVectors(path, width=8, passes=3, max_trained=max_trained).fit(issues)
+    LearnedWordVectors(path).fit(issues.limit(50))
+    LearnedWordVectors(path, width).fit(issues)
 
     saved = {row.word: np.array(row.vector) for row in spark.read.parquet(path).collect()}
     assert set(saved) == {*topics[0], *topics[1]}
@@ -86,40 +127,54 @@ def test_without_training_text_all_vectors_are_zero(spark):
 
 
 @pytest.fixture
-def encoder(spark, tmp_path):
-    vectors = [("slow", [1.0, 0.0]), ("größe", [0.0, 2.0]), ("Slow", [9.0, 9.0])]
-    words = small_frame(spark, vectors, "word string, vector array<float>")
-    return stand_in_encoder(words, str(tmp_path), width=6, seed=5)
+def transformer(tmp_path):
+    return TinyTransformer(tmp_path, ["slow", "größe"], width=6)
 
 
 @pytest.mark.parametrize("rows_per_batch", [1, 1_000])
-def test_encoding_equals_the_formula_at_any_batch_size(spark, configure, encoder, rows_per_batch):
+def test_the_first_tokens_vector_is_kept(spark, configure, transformer, rows_per_batch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_per_batch)})
-    titles = [None, "", "SLOW, Größe slow?", "unknown 🐛", *["slow " * 511 + "größe"] * 40]
+    titles = [None, "", "SLOW Größe slow", "unknown 🐛", *["slow " * 510 + "größe"] * 40]
     issues = issues_frame(spark, (issue(n, title, 1) for n, title in enumerate(titles)))
-    found = by(encoder.embed(issues), "issue_id")
-
-    layer = np.random.default_rng(5).normal(scale=2**-0.5, size=(2, 6))
-    known = {"slow": [1, 0], "größe": [0, 2]}
+    found = by(FrozenEncoder(transformer.folder, width=6).embed(issues), "issue_id")
     for number, title in enumerate(titles):
-        # The first of the 512 places goes to the summary token.
-        words = [known[w] for w in re.findall(r"\w+", (title or "").lower())[:511] if w in known]
-        expected = np.tanh(np.mean(words or [[0, 0]], axis=0) @ layer)
-        assert found[number]["embedding"] == pytest.approx(expected, abs=1e-6)
-
-
-def test_a_missing_or_misshapen_encoder_fails_clearly(spark, sample_dir, tmp_path, encoder):
+        expected = transformer.first_state((title or "").lower().split())
+        assert found[number]["embedding"] == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        features.cls_embeddings,
+        training.cls_boosted_hours,
+        training.cls_network_classes,
+        experiments.compare_embeddings,
+        experiments.compare_models,
+    ],
+)
+def test_jobs_fail_clearly_without_an_encoder(spark, sample_dir, tmp_path, job):
+    for folder in (None, str(tmp_path / "absent")):
+        with pytest.raises(MissingEncoderError, match="model.onnx"):
+            job(spark, sample_dir, encoder=folder)
+
+
+def test_a_missing_or_misshapen_encoder_fails_clearly(spark, transformer):
     issues = issues_frame(spark, [issue(1, "slow", 1)])
     with pytest.raises(MissingEncoderError, match="model.onnx"):
         FrozenEncoder().transform(issues)
-    with pytest.raises(MissingEncoderError):
-        features.cls_embeddings(spark, sample_dir, str(tmp_path / "absent"))
     with pytest.raises(PythonException, match=r"expected \[batch, tokens, 768\]"):
-        FrozenEncoder(encoder["folder"]).transform(issues).collect()
+        FrozenEncoder(transformer.folder).transform(issues).collect()
+
+
+def test_issues_per_task_are_bounded_at_any_size(spark):
+    small = spark.range(0, 400, numPartitions=4)
+    assert in_small_tasks(small, per_task=100) is small
+    sizes = in_small_tasks(small, per_task=5).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 60 and max(size for _, size in sizes) <= 10
 
 
-def test_every_issue_gets_a_first_token_vector(spark, hostile_dir):
-    found = by(features.cls_embeddings(spark, hostile_dir), "issue_id")
+def test_every_issue_gets_a_first_token_vector(spark, hostile_dir, encoder_dir):
+    found = by(features.cls_embeddings(spark, hostile_dir, encoder_dir), "issue_id")
     vectors = np.array([row["embedding"] for row in found.values()])
     assert vectors.shape == (training_issues(spark, hostile_dir).count(), 768)
     assert np.isfinite(vectors).all() and vectors.any()
