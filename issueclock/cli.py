@@ -11,10 +11,10 @@ from dataclasses import is_dataclass, replace
 from datetime import datetime
 from typing import Any
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from issueclock import loader
+from issueclock.models.runs import load_model
 from issueclock.operators import sizes
 from issueclock.plans import (
     evaluation,
@@ -30,6 +30,7 @@ from issueclock.schemas import WIDE_FACT
 from issueclock.session import build_session
 from issueclock.sources.archive import read_archive, read_archive_range, watch_archive
 from issueclock.sources.warehouse import Warehouse
+from issueclock.sources.word_vectors import import_word_vectors
 from issueclock.streaming import consumers
 
 Arguments = argparse.Namespace
@@ -93,11 +94,11 @@ def _load(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _watch(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Load hourly files into both facts as they arrive."""
+    """Load hourly files into the star schema as they arrive, in any order."""
     warehouse = _warehouse(spark, arguments)
     lines = watch_archive(spark, arguments.archive)
-    consumers.ingest(lines, warehouse, arguments.every).awaitTermination()
-    return loader.row_counts(warehouse, *loader.FACTS)
+    consumers.keep_star_schema(lines, warehouse, arguments.every).awaitTermination()
+    return loader.row_counts(warehouse, *loader.STAR_SCHEMA)
 
 
 def _track(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -111,7 +112,7 @@ def _track(spark: SparkSession, arguments: Arguments) -> DataFrame:
         backlog.track(events, every),
     ]
     if arguments.model:
-        model = PipelineModel.load(arguments.model)
+        model = load_model(spark, arguments.model)
         queries.append(consumers.score_openings(events, model, warehouse, every))
     # Waiting on each in turn, briefly, lets the failure of any one end the command.
     while not all([query.awaitTermination(1) for query in queries]):
@@ -139,6 +140,23 @@ def _train(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return training.train_and_score(warehouse.read(WIDE_FACT), warehouse)
 
 
+def _score(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Score the warehouse's issues with a saved model, fitting nothing."""
+    warehouse = _warehouse(spark, arguments)
+    warehouse.create(WIDE_FACT)
+    return training.score_issues(warehouse.read(WIDE_FACT), arguments.model, warehouse)
+
+
+def _compact(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Merge the small files that frequent loads leave in the wide fact."""
+    return maintenance.compact_fact(_warehouse(spark, arguments), arguments.megabytes * 1024 * 1024)
+
+
+def _vectors(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Import a text file of word vectors as a table whose path ends in .parquet."""
+    return import_word_vectors(spark, arguments.file, arguments.width, arguments.table)
+
+
 def _size(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Project a table's storage from its data files."""
     warehouse, table = _warehouse(spark, arguments), _TABLES[arguments.table]
@@ -182,6 +200,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_rebuild, "archive", "namespace")
     add(_predict, "archive", "namespace").add_argument("--test-from", type=time, required=True)
     add(_train, "namespace")
+    add(_score, "namespace", "model")
+    add(_compact, "namespace").add_argument("--megabytes", type=int, default=128, help="per file")
+    add(_vectors, "file", "table").add_argument("--width", type=int, required=True)
     size = add(_size, "namespace")
     size.add_argument("table", choices=_TABLES)
     size.add_argument("--factor", type=float, default=sizes.PROJECTION_FACTOR)

@@ -8,17 +8,17 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issueclock.models.learners import fit_boosted
-from issueclock.models.runs import ModelRun
-from issueclock.models.tfidf import TfIdf
+from issueclock import loader
+from issueclock.models.runs import ModelRun, load_model
+from issueclock.models.tfidf import MODEL_TERMS
+from issueclock.operators.keyed import union_all
 from issueclock.operators.lifecycle import OUTCOME_COLUMNS, STATE_COLUMNS, issue_events
-from issueclock.operators.splits import resolved
 from issueclock.plans.inputs import archive_lines, issue_texts
-from issueclock.schemas import LIVE_PREDICTIONS, NARROW_FACT, SNAPSHOT_COLUMNS, WIDE_FACT
+from issueclock.plans.training import save_trained_model
+from issueclock.schemas import LIVE_PREDICTIONS, NARROW_FACT, SNAPSHOT_COLUMNS, WIDE_FACT, Table
 from issueclock.sources.archive import file_hour
 from issueclock.sources.tables import read_table
 from issueclock.sources.warehouse import Warehouse
@@ -36,6 +36,11 @@ def _replay_fact(
     replay_rows(in_time_order(events, F.col("event_created_at"), deliveries), consume)
 
 
+def _replay_lines(spark: SparkSession, data_dir: str, deliveries: int, consume: Consumer) -> None:
+    hour = file_hour(F.col("file_name"))
+    replay_archive(in_time_order(archive_lines(spark, data_dir), hour, deliveries), consume)
+
+
 def stream_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -44,11 +49,40 @@ def stream_ingest(
 ) -> DataFrame:
     """Load the archive into both facts as its files arrive; returns the narrow fact's keys."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    parts = in_time_order(archive_lines(spark, data_dir), file_hour(F.col("file_name")), deliveries)
-    replay_archive(parts, partial(consumers.ingest, warehouse=warehouse))
+    _replay_lines(spark, data_dir, deliveries, partial(consumers.ingest, warehouse=warehouse))
     return warehouse.read(NARROW_FACT).drop("created_at")
 
 
+def warehouse_keys(warehouse: Warehouse) -> DataFrame:
+    """One row per table and id of the facts and dimensions, with the dimensions' attributes."""
+    kinds = {"id": "bigint", "name": "string", "url": "string"}
+    kinds |= {"repo_id": "bigint", "creator_id": "bigint", "created_at": "timestamp"}
+
+    def listed(table: Table) -> DataFrame:
+        rows = warehouse.read(table).withColumnRenamed("login", "name")
+        rows = rows.select(F.col("event_id").alias("id")) if table in loader.FACTS else rows
+        columns = (
+            (F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
+            for name, kind in kinds.items()
+        )
+        return rows.select(F.lit(table.name).alias("table_name"), *columns)
+
+    return union_all(map(listed, (*loader.FACTS, *loader.DIMENSIONS)))
+
+
+def stream_star_schema(
+    spark: SparkSession,
+    data_dir: str,
+    deliveries: int = DELIVERIES,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Keep facts, dimensions and quarantine current as files arrive; returns every table's ids."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    consume = partial(consumers.keep_star_schema, warehouse=warehouse)
+    _replay_lines(spark, data_dir, deliveries, consume)
+    return warehouse_keys(warehouse)
+
+
 def stream_dedup(
     spark: SparkSession,
     data_dir: str,
@@ -105,14 +139,15 @@ def stream_score_new_issues(
     data_dir: str,
     deliveries: int = DELIVERIES,
     model_path: str | None = None,
+    terms: int = MODEL_TERMS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Predict each issue as it is opened, with the saved model or one trained and saved first."""
     warehouse = warehouse or Warehouse.scratch(spark)
     if model_path is None:
-        trained = fit_boosted(resolved(issue_texts(spark, data_dir)), TfIdf())
-        model_path = ModelRun(warehouse, "live").save(trained)
-    model = PipelineModel.load(model_path)
+        run = ModelRun(warehouse, "live")
+        model_path = save_trained_model(issue_texts(spark, data_dir), run, terms)
+    model = load_model(spark, model_path)
     consume = partial(consumers.score_openings, model=model, warehouse=warehouse)
     _replay_fact(spark, data_dir, deliveries, consume, "action", *SNAPSHOT_COLUMNS)
     return warehouse.read(LIVE_PREDICTIONS)

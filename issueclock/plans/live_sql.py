@@ -1,11 +1,35 @@
 """What the streaming consumers hold once they have seen everything, in DuckDB SQL."""
 
-from issueclock.plans.shared_sql import ARCHIVE, FACT
+from issueclock.plans.shared_sql import ARCHIVE, FACT, json_integer, json_text
 
 # Holds where the lines of one event agree in these columns. Otherwise a stream keeps the version
 # that its first batch with that event brought.
 INGESTED_EVENTS = f"WITH {ARCHIVE} SELECT event_id, action, issue_id, user_id, org_id FROM kept"
 
+
+def _latest_names(table: str, key: str, entity: str, name: str) -> str:
+    return f"""
+    SELECT '{table}', {key}, {json_text(f"{entity}.{name}")}, {json_text(f"{entity}.url")},
+        NULL, NULL, NULL
+    FROM accepted WHERE {key} IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY {key} ORDER BY created_at DESC, event_id DESC, line DESC
+    ) = 1"""
+
+
+WAREHOUSE_KEYS = f"""
+WITH {ARCHIVE}
+SELECT 'dim_issue' AS table_name, issue_id AS id, NULL::VARCHAR AS name, NULL::VARCHAR AS url,
+    repo_id, {json_integer("payload.issue.user.id")} AS creator_id, issue_created_at AS created_at
+FROM accepted
+QUALIFY row_number() OVER (PARTITION BY issue_id ORDER BY accepted.created_at, event_id, line) = 1
+UNION ALL {_latest_names("dim_repo", "repo_id", "repo", "name")}
+UNION ALL {_latest_names("dim_org", "org_id", "org", "login")}
+UNION ALL {_latest_names("dim_user", "user_id", "actor", "login")}
+UNION ALL SELECT 'fct_issue_event', event_id, NULL, NULL, NULL, NULL, NULL FROM kept
+UNION ALL SELECT 'fct_issue_events', event_id, NULL, NULL, NULL, NULL, NULL FROM kept
+"""
+
 DISTINCT_EVENTS = f"""
 WITH {FACT}
 SELECT event_id, action, issue_id, user_id, org_id, event_created_at AS created_at FROM events

@@ -25,6 +25,7 @@ from issueclock.operators.lifecycle import STATE_COLUMNS, latest_rows
 from issueclock.schemas import EVENT_ORDER, LIVE_PREDICTIONS, NARROW_FACT, QUARANTINE
 from issueclock.sources.storage import checkpointed, staged
 from issueclock.sources.warehouse import Warehouse
+from issueclock.streaming.dimensions import update_dimensions
 from issueclock.streaming.live_table import LiveTable
 
 _DISTINCT_EVENTS = "distinct_events"
@@ -78,6 +79,21 @@ def ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = None) ->
     return _for_each_batch(lines, load, warehouse, "ingest", every)
 
 
+def keep_star_schema(
+    lines: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """:func:`ingest`, with the four dimensions brought up to date before each batch's facts.
+
+    The dimensions end as a single load of all lines would leave them, in whatever order they came.
+    """
+    warehouse.create(*loader.STAR_SCHEMA)
+
+    def load(batch: DataFrame, _: int) -> None:
+        loader.load_lines(batch, warehouse, (*loader.FACTS, QUARANTINE), first=update_dimensions)
+
+    return _for_each_batch(lines, load, warehouse, "star_schema", every)
+
+
 def pass_on_once(
     events: DataFrame, warehouse: Warehouse, delay: str = "2 hours", every: str | None = None
 ) -> StreamingQuery:

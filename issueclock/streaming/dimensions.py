@@ -1,0 +1,57 @@
+"""Keep the dimensions current from batches that may arrive in any order.
+
+A dimension has no dates, so beside each lies ``<name>_sightings``: for every id, the event that its
+row came from. A batch's events compete with those, and a late file can't bring back an old name.
+Versions of one event that were recorded at the same time are ordered by their lines. Those are
+appended to ``event_lines``, which is read only when two such versions disagree.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
+
+from issueclock import loader
+from issueclock.concurrency import run_together
+from issueclock.operators import dimensions, events
+from issueclock.schemas import ARCHIVE_LINES, DIM_ISSUE, EVENT_ORDER, WIDE_FACT, Table
+from issueclock.sources.storage import checkpointed
+from issueclock.sources.warehouse import Warehouse
+
+EVENT_LINES = Table("event_lines", ARCHIVE_LINES.schema, "The accepted lines that a stream has seen")
+
+
+def sightings_of(table: Table) -> Table:
+    order = [WIDE_FACT.schema[name] for name in EVENT_ORDER]
+    columns = StructType([*table.schema, *order, StructField("line_hash", LongType())])
+    return Table(f"{table.name}_sightings", columns, f"The event behind each row of {table.name}", "id")
+
+
+def _advance(keys: DataFrame, warehouse: Warehouse, table: Table) -> None:
+    derivation, sightings = dimensions.derivation(table), sightings_of(table)
+    warehouse.create(table, sightings)
+    known, arrived = warehouse.read(sightings), derivation.sightings(keys, "line_hash")
+    if table == DIM_ISSUE:
+        # An issue that a batch load stored was first seen there.
+        loaded = warehouse.read(table).select("id").join(known, "id", "left_anti")
+        arrived = arrived.join(checkpointed(loaded), "id", "left_anti")
+    rivals = events.with_deciding_lines(
+        known.unionByName(arrived), warehouse.read(EVENT_LINES), table.schema.names, within=["id"]
+    )
+    # The sightings go first: after a stop, the replayed batch derives the dimension from them.
+    warehouse.replace(sightings, derivation.standing(rivals).drop("line"))
+    current = warehouse.read(sightings).select(*table.schema.names)
+    merged = dimensions.merge_dimension(warehouse.read(table), current)
+    warehouse.replace(table, merged.drop("outcome"))
+
+
+def update_dimensions(accepted: DataFrame, warehouse: Warehouse) -> None:
+    """Let a batch of stored, accepted events into all four dimensions. Repeating it is harmless."""
+    warehouse.create(EVENT_LINES)
+    warehouse.append(EVENT_LINES, accepted.select(*ARCHIVE_LINES.schema.names))
+    keys = checkpointed(accepted.select(*EVENT_ORDER, *events.KEY_COLUMNS, events.line_hash()))
+    run_together(
+        warehouse.spark, *(partial(_advance, keys, warehouse, table) for table in loader.DIMENSIONS)
+    )

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from issueclock.operators.keyed import greatest_per_key
+from issueclock.operators.keyed import greatest_per_key, within_key_ranges
 from issueclock.schemas import Table
 from issueclock.sources.warehouse import Warehouse
 
@@ -37,7 +37,8 @@ class LiveTable:
         self.warehouse, self.keys, self.compact_every = warehouse, list(keys), compact_every
         schema = StructType.fromDDL(f"{columns}, {_BATCH} bigint")
         self.columns = schema.names[:-1]
-        self.versions = Table(f"{name}_versions", schema, f"Current and recent rows of {name}")
+        comment = f"Current and recent rows of {name}"
+        self.versions = Table(f"{name}_versions", schema, comment, key=self.keys[0])
         warehouse.create(self.versions)
         warehouse.create_view(name, self._current_rows_sql())
 
@@ -57,9 +58,14 @@ class LiveTable:
     def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
         """The rows of some ``keys`` as the batch found them, whether or not it has run before.
 
-        The keys of an ordinary batch are broadcast, so that the table is scanned but not shuffled.
+        The keys of an ordinary batch are broadcast, so that the table isn't shuffled. Files are
+        sorted by key, so of integer keys only the row groups near the batch's are read.
         """
         earlier = self.warehouse.read(self.versions).where(F.col(_BATCH) < batch_id)
+        first = self.keys[0]
+        if self.versions.schema[first].dataType == LongType():
+            is_near, is_null = within_key_ranges(keys, first), F.col(first).isNull()
+            earlier = earlier.where(is_null if is_near is None else is_near | is_null)
         wanted = keys.select(*(F.col(key).alias(f"wanted_{key}") for key in self.keys))
         if wanted.count() <= MAX_BROADCAST_KEYS:
             wanted = F.broadcast(wanted)

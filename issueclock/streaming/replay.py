@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from issueclock.sources import storage
 from issueclock.sources.archive import watch_archive
 from issueclock.sources.storage import OwnFolder, shared_folder
 
@@ -21,8 +22,10 @@ def in_time_order(rows: DataFrame, time: Column, deliveries: int) -> list[DataFr
     if first is None:
         return [rows]
     period = (last - first) // deliveries + 1
-    delivery = F.coalesce(F.floor((moment - first) / period), F.lit(0))
-    return [rows.where(delivery == number) for number in range(deliveries)]
+    # Plain bounds on the time reach the scan, where arithmetic on it would not.
+    edges = [F.timestamp_seconds(F.lit(first + period * n)) for n in range(deliveries + 1)]
+    later = [rows.where((time >= start) & (time < end)) for start, end in zip(edges[1:], edges[2:])]
+    return [rows.where((time < edges[1]) | time.isNull()), *later]
 
 
 def _deliver(
@@ -52,11 +55,25 @@ def replay_rows(deliveries: Sequence[DataFrame], consume: Consumer) -> None:
     _deliver(deliveries, lambda rows, path: rows.write.parquet(path), watch, consume)
 
 
+def _watchable(file_name: str) -> str:
+    """The name itself, unless a reader of gzip files would pass it over."""
+    visible = f"file{file_name}" if file_name.startswith(("_", ".")) else file_name
+    return visible if visible.endswith(".gz") else f"{visible}.gz"
+
+
 def replay_archive(deliveries: Sequence[DataFrame], consume: Consumer) -> None:
-    """:func:`replay_rows` for archive lines, which land as gzipped JSON files like a download."""
+    """:func:`replay_rows` for archive lines, which land as their hourly files like a download."""
     spark = deliveries[0].sparkSession
 
     def write(lines: DataFrame, path: str) -> None:
-        lines.select("line").write.text(path, compression="gzip")
+        by_file = lines.select("file_name", "line").repartition("file_name")
+        by_file.write.partitionBy("file_name").option("maxRecordsPerFile", 0).text(
+            path, compression="gzip"
+        )
+        for folder in storage.child_names(spark, path):
+            if folder.startswith("file_name="):
+                (part,) = storage.child_names(spark, f"{path}/{folder}")
+                name = _watchable(folder.removeprefix("file_name="))
+                storage.rename(spark, f"{path}/{folder}/{part}", f"{path}/{name}")
 
     _deliver(deliveries, write, lambda inbox: watch_archive(spark, inbox), consume)

@@ -86,6 +86,8 @@ STATEMENTS = {
     live.stream_issue_state: live_sql.ISSUE_STATES,
     live.stream_hourly_activity: live_sql.HOURLY_ACTIVITY,
     live.stream_org_backlog: live_sql.ORG_BACKLOG,
+    live.stream_star_schema: live_sql.WAREHOUSE_KEYS,
+    features.build_training_issues: features_sql.TRAINING_TABLE,
 }
 
 

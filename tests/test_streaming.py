@@ -10,17 +10,18 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from issueclock import loader
 from issueclock.models.learners import predict_resolution
 from issueclock.operators.lifecycle import resolution_time
-from issueclock.plans import live, live_sql
-from issueclock.schemas import NARROW_FACT, QUARANTINE, WIDE_FACT
+from issueclock.plans import live, live_sql, reports
+from issueclock.schemas import DIM_ISSUE, DIM_REPO, NARROW_FACT, QUARANTINE, WIDE_FACT
 from issueclock.sources.archive import watch_archive
 from issueclock.sources.tables import read_table
 from issueclock.streaming import consumers
 from issueclock.streaming.live_table import LiveTable
-from issueclock.streaming.replay import replay_rows
+from issueclock.streaming.replay import replay_archive, replay_rows
 from tests.support import scores
-from tests.support.builders import event, event_line, fact_frame, write_hourly_file
+from tests.support.builders import event, event_line, fact_frame, lines_frame, write_hourly_file
 from tests.support.compare import assert_agrees, assert_same_rows, by, records
 
 
@@ -130,6 +131,25 @@ def test_ingest_takes_late_files_and_survives_a_replay(spark, tmp_path, warehous
     assert warehouse.read(QUARANTINE).count() == 2
 
 
+def test_a_late_file_brings_back_no_old_name(spark, warehouse):
+    def seen(event_id, hour, repo_id, name, **fields):
+        return event_line(event_id, hour=hour, repo={"id": repo_id, "name": name}, **fields)
+
+    loader.load_lines(lines_frame(spark, seen(9, 0, 8, "loaded", issue={"id": 1})), warehouse)
+    deliveries = [
+        lines_frame(spark, seen(2, 5, 5, "new"), seen(3, 5, 7, "z", issue={"id": 1}), "{"),
+        lines_frame(spark, seen(1, 1, 6, "first"), seen(4, 2, 5, "old"), file_name="late.json.gz"),
+        lines_frame(spark, seen(3, 5, 7, "a", issue={"id": 1}), seen(1, 1, 6, "first!"), file_name="x"),
+    ]
+    consume = partial(consumers.keep_star_schema, warehouse=warehouse)
+    replay_archive(deliveries, crashing_once(consume, warehouse))
+    names = dict(warehouse.read(DIM_REPO).select("id", "name").collect())
+    assert names == {5: "new", 6: "first", 7: "z", 8: "loaded"}
+    assert dict(warehouse.read(DIM_ISSUE).select("id", "repo_id").collect()) == {1: 8, 100: 6}
+    assert reports.orphan_keys(spark, warehouse.location).isEmpty()
+    assert [row.file_name for row in warehouse.read(QUARANTINE).collect()] == ["2024-12-01-0.json.gz"]
+
+
 def test_live_scores_equal_batch_scores(spark, sample_dir, warehouse):
     streamed = live.stream_score_new_issues(spark, sample_dir, warehouse=warehouse)
     model = PipelineModel.load(str(scores.run_folder(warehouse) / "model"))
