@@ -43,7 +43,7 @@ def _small_star(links: DataFrame, degrees: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For two columns of linked nodes: each ``node`` with a lesser ``component``, the least in reach.
+    """For two columns of linked nodes: each ``node`` and its ``component``, the least in reach.
 
     A component's least node has no row. Both sides of every join are stored first, which lets
     Spark split the partition of a node with very many links.

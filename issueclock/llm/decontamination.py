@@ -36,7 +36,7 @@ from issueclock.llm.tasks import per_text, whole_text
 from issueclock.llm.words import ALPHANUMERIC, Words, character_offsets
 from issueclock.sources.storage import checkpointed
 
-# A larger benchmark is broadcast in blocks of about this size, with a pass over the corpus for each.
+# A larger benchmark is broadcast in blocks of about this size, each with a pass over the corpus.
 BLOCK_BYTES = 16 * 1024 * 1024
 
 _SEPARATOR, _FIRST_WORD = 1, 2
@@ -48,7 +48,7 @@ _FOUND = (
 
 @dataclass(frozen=True)
 class _Phrases:
-    """The windows of some benchmark items, as ranges of ``ids`` with the item that ``owns`` each."""
+    """The windows of some benchmark items, as ranges of ``ids``, and who ``owns`` each."""
 
     item_ids: pa.Array
     vocabulary: pa.Array
@@ -138,7 +138,9 @@ def _search_shard(texts: pa.Array, earlier: pa.ListArray, phrases: Broadcast) ->
     )
 
 
-def _searched(documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
+def _searched(
+    documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
+) -> DataFrame:
     """The columns ``row``, the input, and ``found``."""
     if window < 1:
         raise ValueError("window must be positive")
@@ -164,8 +166,8 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. A window is ``window`` consecutive words of an item,
     or all of a shorter one. A word is hit if it lies in an occurrence of a window. ``items`` are
-    distinct, sorted strings; an item without an id hits words but isn't listed. A span has ``start``
-    and ``end`` in code points, ``first_word`` and ``n_words``.
+    distinct, sorted strings; an item without an id hits words but isn't listed. A span has
+    ``start`` and ``end`` in code points, ``first_word`` and ``n_words``.
 
     Null and empty texts, on either side, have no words. A very long text is a shard alone. Rows are
     independent, so null and repeated ids pass through.
@@ -177,9 +179,7 @@ def find_contamination(
 def _without(text: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
     ends = F.array_append(spans["start"], F.length(text).cast("long"))
-    gaps = F.zip_with(
-        starts, ends, lambda start, end: text.substr((start + 1).cast("int"), (end - start).cast("int"))
-    )
+    gaps = F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start))
     return F.when(F.size(spans) == 0, text).otherwise(F.array_join(gaps, ""))
 
 

@@ -36,6 +36,10 @@ MIN_GAIN = 0.02
 _HEADER = struct.Struct("<8s5Q")
 
 
+def _types(symbol_bytes: int) -> list[str]:
+    return [f"<u{size}" for size in (4, symbol_bytes, 4, symbol_bytes, 8)]
+
+
 def _replace_pairs(symbols: np.ndarray, first_new: int) -> tuple[np.ndarray, np.ndarray]:
     """One round: the shorter sequence, and its new rules as rows of two symbols."""
     pairs, which = numbered(paired(symbols[:-1], symbols[1:]))
@@ -86,13 +90,14 @@ class Grammar:
             if before - len(sequence) < MIN_GAIN * before:
                 break
         marks = bounds_of(lengths.take(sequence))[:-1:MARK_EVERY]
-        return cls(terminals, np.vstack(rules), lengths[len(terminals) :], sequence, marks, len(ids))
+        rule_lengths = lengths[len(terminals) :]
+        return cls(terminals, np.vstack(rules), rule_lengths, sequence, marks, len(ids))
 
     def to_bytes(self) -> bytes:
         width = 2 if len(self.terminals) + len(self.rules) <= 1 << 16 else 4
         counts = len(self.terminals), len(self.rules), len(self.sequence), self.n_tokens
         arrays = self.terminals, self.rules, self.lengths, self.sequence, self.marks
-        stored = (a.astype(f"<u{size}").tobytes() for a, size in zip(arrays, (4, width, 4, width, 8)))
+        stored = (array.astype(kind).tobytes() for array, kind in zip(arrays, _types(width)))
         return b"".join([_HEADER.pack(MAGIC, width, *counts), *stored])
 
     @classmethod
@@ -103,9 +108,9 @@ class Grammar:
         _, width, terminals, rules, symbols, n_tokens = _HEADER.unpack_from(stored)
         counts = terminals, 2 * rules, rules, symbols, -(-symbols // MARK_EVERY)
         arrays, offset = [], _HEADER.size
-        for count, size in zip(counts, (4, width, 4, width, 8)):
-            arrays.append(np.frombuffer(stored, f"<u{size}", count, offset))
-            offset += count * size
+        for count, kind in zip(counts, _types(width)):
+            arrays.append(np.frombuffer(stored, kind, count, offset))
+            offset += arrays[-1].nbytes
         return cls(arrays[0], arrays[1].reshape(-1, 2), *arrays[2:], n_tokens)
 
     def extract(self, start: int = 0, stop: int | None = None) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Group documents whose word shingles have a high Jaccard similarity, missing no link.
 
 Two similar sets must agree somewhere among their rarest shingles, their prefixes. A rare shingle of
-the prefix is a signature by itself. A frequent one would bring too many sets together, so the prefix
-is extended and its signatures are pairs, or triples, of frequent shingles of one class. Sets that
-share a signature are then verified.
+the prefix is a signature by itself. A frequent one would bring too many sets together, so the
+prefix is extended and its signatures are pairs, or triples, of frequent shingles of one class. Sets
+that share a signature are then verified.
 
 Candidates are never listed in pairs. Each signature names its most typical set as pivot, and all
 sets under one pivot form a neighborhood, which is verified in blocks of bounded size. In a large
@@ -22,7 +22,7 @@ from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issueclock.llm.arrays import bounds_of, from_binary, numbered, ranges, row_sums
@@ -101,7 +101,7 @@ def _neighborhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     # The overlap needed with even the smallest partner can't exceed what a set shares at all.
     parts, whole = threshold.as_integer_ratio()
     has_enough = F.col("n_shared") * (parts + whole) >= (F.col("size") + F.col("smallest")) * parts
-    members = signed.join(heads, "signature").where(has_enough & (F.col("doc_id") != F.col("pivot")))
+    members = signed.join(heads, "signature").where(has_enough).where("doc_id <> pivot")
     return settled(members.select("pivot", "doc_id").distinct())
 
 
@@ -152,16 +152,20 @@ def _block_counts(members: DataFrame, name: str, block_sets: int) -> DataFrame:
 def _links(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
     """``doc_id`` and ``root``: links that connect exactly what all similar pairs would."""
 
-    def own_block(count: str):
+    def own_block(count: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), F.col(count))
 
-    def every_block(count: str):
+    def every_block(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
     members = _neighborhoods(sets, threshold)
     counts = settled(_block_counts(members, "blocks", block_sets))
-    placed = members.join(counts, "pivot").select("pivot", "doc_id", own_block("blocks").alias("block"))
-    pivots = counts.select("pivot", F.col("pivot").alias("doc_id"), every_block("blocks").alias("block"))
+    placed = members.join(counts, "pivot").select(
+        "pivot", "doc_id", own_block("blocks").alias("block")
+    )
+    pivots = counts.select(
+        "pivot", F.col("pivot").alias("doc_id"), every_block("blocks").alias("block")
+    )
     first = _verify(placed.union(pivots), sets, threshold)
 
     apart = first.where(~F.col("with_pivot")).join(counts.where("blocks > 1"), "pivot", "left_semi")
@@ -217,17 +221,16 @@ def similarity_components(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, *, width: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """One row of each component, the one with the least id, with all its columns.
 
     Of rows that share that id, the one with the least text stays. Rows without an id all stay.
     """
     components = similarity_components(documents, width=width, threshold=threshold)
-    verdicts = (
-        components.where(F.col("doc_id").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.bool_and(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("rows"))
-    )
+    stays = F.bool_and(F.col("doc_id") == F.col("component_id")).alias("stays")
+    verdicts = components.dropna().groupBy("doc_id").agg(stays, F.count("*").alias("rows"))
     exceptions = settled(verdicts.where("NOT stays OR rows > 1"))
     rows = documents.select("doc_id", F.struct("*").alias("row"))
     kept = rows.join(exceptions, "doc_id", "left_anti").select("row.*")
@@ -235,4 +238,5 @@ def drop_near_duplicates(documents: DataFrame, *, width: int = 5, threshold: flo
     if not repeated.count():
         return kept
     first = F.min_by("row", F.struct("row.text")).alias("row")
-    return kept.union(rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first).select("row.*"))
+    collapsed = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first)
+    return kept.union(collapsed.select("row.*"))

@@ -1,4 +1,4 @@
-"""Ready-to-run jobs: each applies one operator to the whole ``documents`` table of a data folder."""
+"""Ready-to-run jobs: each applies one operator to a data folder's whole ``documents`` table."""
 
 from __future__ import annotations
 

@@ -46,7 +46,8 @@ def _by_keyword(signatures: Sequence[Signature]) -> Column:
                 "pattern": f"(?<![^ ])(?:{signature.pattern})(?![^ ])",
             }
         )
-    return F.from_json(F.lit(json.dumps(table)), f"map<string, array<struct<{_RULE}, pattern: string>>>")
+    schema = f"map<string, array<struct<{_RULE}, pattern: string>>>"
+    return F.from_json(F.lit(json.dumps(table)), schema)
 
 
 def _matches(normalized: Column, rule: Column) -> Column:
@@ -93,10 +94,10 @@ def scan_licenses(documents: DataFrame, signatures: Sequence[Signature] = SIGNAT
     """Per row: ``doc_id``, ``n_words``, all ``matches``, the ``detections`` left, and a ``score``.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. A
-    match has its ``first_word`` from 0, ``n_words``, ``label``, ``priority``, ``confidence``, and as
-    ``rule`` its signature's index. Matches of the same words go to the earlier signature. ``score``
-    is the highest confidence of a detection, or 0. A null or empty text has no words and no match.
-    Rows are independent, so null and repeated ids pass through.
+    match has its ``first_word`` from 0, ``n_words``, ``label``, ``priority``, ``confidence``, and
+    as ``rule`` its signature's index. Matches of the same words go to the earlier signature.
+    ``score`` is the highest confidence of a detection, or 0. A null or empty text has no words and
+    no match. Rows are independent, so null and repeated ids pass through.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # Full lower-casing is much faster than that of A-Z alone, and loses no word and no keyword.
@@ -114,6 +115,9 @@ def scan_licenses(documents: DataFrame, signatures: Sequence[Signature] = SIGNAT
     normalized = F.array_join(_words(F.translate("text", _CAPITALS, _CAPITALS.lower())), " ")
     found = _let(normalized, lambda words: F.transform(rules, lambda rule: _matches(words, rule)))
     matches = F.when(F.size("keywords") > 0, _in_order(F.flatten(F.array_compact(found))))
-    matched = gated.select("doc_id", "n_words", F.coalesce(matches, F.array().cast(_MATCHES)).alias("matches"))
+    matched = gated.select(
+        "doc_id", "n_words", F.coalesce(matches, F.array().cast(_MATCHES)).alias("matches")
+    )
     resolved = matched.withColumn("detections", _unsuppressed(F.col("matches")))
-    return resolved.withColumn("score", F.coalesce(F.array_max("detections.confidence"), F.lit(0.0)))
+    score = F.coalesce(F.array_max("detections.confidence"), F.lit(0.0))
+    return resolved.withColumn("score", score)

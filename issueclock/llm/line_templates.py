@@ -7,7 +7,8 @@ a leaf. Within a leaf, a token that few documents have at its position becomes a
 result doesn't depend on the order of the lines.
 
 Everything here is DataFrame code; no Python runs on the executors. Both sides of a join are stored
-or scanned, never aggregated on the spot, which lets Spark split the partition of a very common line.
+or scanned, never aggregated on the spot, which lets Spark split the partition of a very common
+line.
 """
 
 from __future__ import annotations
@@ -97,15 +98,17 @@ class Boilerplate:
         blank ones too. A text that loses all lines becomes empty, and a null one stays null.
         """
         rows = documents.select(F.struct("*").alias("row"), _text_key().alias("text_key"))
-        is_dropped = F.map_from_arrays("numbers", F.array_repeat(F.lit(True), F.size("numbers")))
+        count = F.coalesce(F.size("numbers"), F.lit(0)).cast("long")
+        dropped = F.map_from_arrays("numbers", F.array_repeat(F.lit(True), F.size("numbers")))
         joined = rows.join(self.lines, "text_key", "left").select(
-            "row", F.coalesce(F.size("numbers"), F.lit(0)).alias("n"), is_dropped.alias("is_dropped")
+            "row", count.alias("count"), dropped.alias("dropped")
         )
         lines = F.filter(
-            F.split("row.text", "\n"), lambda _, number: F.try_element_at("is_dropped", number).isNull()
+            F.split("row.text", "\n"), lambda _, at: F.try_element_at("dropped", at).isNull()
         )
-        text = F.when(F.col("is_dropped").isNull(), F.col("row.text")).otherwise(F.array_join(lines, "\n"))
-        row = F.col("row").withField("text", text).withField("n_dropped_lines", F.col("n").cast("long"))
+        text = F.when(F.col("dropped").isNotNull(), F.array_join(lines, "\n"))
+        row = F.col("row").withField("text", F.coalesce(text, "row.text"))
+        row = row.withField("n_dropped_lines", F.col("count"))
         return joined.select(row.alias("row")).select("row.*")
 
 
@@ -129,7 +132,9 @@ def find_boilerplate(
     generalized = _generalized(candidates, min_documents, min_similarity)
     keyed = generalized.withColumn("template_key", F.xxhash64("template"))
     parsed = settled(
-        candidates.join(keyed.drop("template"), "variant").select("text_key", "number", "template_key")
+        candidates.join(keyed.drop("template"), "variant").select(
+            "text_key", "number", "template_key"
+        )
     )
     recurring = _recurring(parsed, "template_key", min_documents)
     dropped = parsed.join(recurring, "template_key", "left_semi").groupBy("text_key")

@@ -131,7 +131,8 @@ class Mixture:
         low = F.greatest(start, F.col("first_block") * self.block_size)
         high = F.least(start + size, (F.col("first_block") + F.col("blocks")) * self.block_size)
         quotas = self.quotas.withColumnRenamed("source", "owner")
-        return copies.join(quotas, F.col("source").eqNullSafe(F.col("owner")) & (low < high)).select(
+        overlaps = F.col("source").eqNullSafe(F.col("owner")) & (low < high)
+        return copies.join(quotas, overlaps).select(
             "shard",
             "source",
             "doc_id",

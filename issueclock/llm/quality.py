@@ -97,7 +97,7 @@ RULES = (
     _share_rule("unfinished_lines", "n_lines - n_sentence_lines", "n_lines", 0.4, 0.8),
 )
 
-# The driver gets one count per distinct pattern of votes, of which there are at most 3 ** rules.
+# The fit collects one count per distinct pattern of votes, of which there are at most 3 ** rules.
 MAX_RULES = 13
 
 # Before any data, a rule is believed to pass nearly all good documents, and to catch a part of the
@@ -116,7 +116,8 @@ def _repeat_words(words: Words, owners: np.ndarray, labels: np.ndarray) -> np.nd
         by_place = np.full(size + width, -1, np.int32)
         places = places[repeated]
         by_place[places] = labels[repeated]
-        places = places[(by_place[places + width] >= 0) & (places + width < text_ends[owners[places]])]
+        fits = places + width < text_ends[owners[places]]
+        places = places[fits & (by_place[places + width] >= 0)]
         _, labels = numbered(paired(by_place[places], by_place[places + width]))
     places = places[np.bincount(labels)[labels] > 1]
     depth = np.bincount(places, minlength=size + 1) - np.bincount(places + 8, minlength=size + 1)
@@ -171,7 +172,8 @@ def _measure(texts: pa.Array) -> pa.Array:
 
 def _with_signals(documents: DataFrame, carried: Column) -> DataFrame:
     signals = per_text(documents.sparkSession, _measure, _SIGNAL_TYPE)(whole_text())
-    return documents.select(carried.alias("row"), signals.alias("signals")).select("row", "signals.*")
+    measured = documents.select(carried.alias("row"), signals.alias("signals"))
+    return measured.select("row", "signals.*")
 
 
 @dataclass(frozen=True)
@@ -208,9 +210,11 @@ class LabelModel:
             passes = rate("passes_good", good @ says_good, good @ voted)
             # A rule may turn out useless, but not to mean the opposite of what it says.
             catches = np.maximum(rate("catches_bad", bad @ says_bad, bad @ voted), 1 - passes)
-            model = cls(tuple(rules), float(rate("good_share", good.sum(), counts.sum())), passes, catches)
+            good_share = float(rate("good_share", good.sum(), counts.sum()))
+            model = cls(tuple(rules), good_share, passes, catches)
             prior, for_good, for_bad = model._log_odds()
-            earlier, quality = quality, 1 / (1 + np.exp(-prior - says_good @ for_good - says_bad @ for_bad))
+            log_odds = prior + says_good @ for_good + says_bad @ for_bad
+            earlier, quality = quality, 1 / (1 + np.exp(-log_odds))
             if np.abs(quality - earlier).max(initial=0) < _TOLERANCE:
                 break
         return model

@@ -24,7 +24,7 @@ def shuffle_key(seed: int) -> Column:
 def with_running_total(
     rows: DataFrame, value: Column, keys: Sequence[str], slice_: Column, order: Sequence[str]
 ) -> DataFrame:
-    """Add ``before``, the sum of ``value`` over the group's earlier rows, and the group's ``total``.
+    """Add ``before``, the sum of ``value`` over the group's earlier rows, and its ``total``.
 
     ``slice_`` must never decrease along ``order``. The window runs within slices, so a hot group
     is shared by all tasks; only one subtotal per slice meets the others of its group.

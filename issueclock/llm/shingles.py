@@ -55,7 +55,8 @@ def _hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     starts, lengths, owners = words.windows(width)
     hashes = np.zeros(len(starts), np.uint64)
     for place in range(width):
-        hashes = scrambled(hashes + word_hashes.take(starts + place, mode="clip") * (place < lengths))
+        word = word_hashes.take(starts + place, mode="clip")
+        hashes = scrambled(hashes + word * (place < lengths))
     order = np.argsort(hashes, kind="stable")
     hashes, owners = hashes[order], owners[order]
     is_new = np.ones(len(hashes), bool)
@@ -90,7 +91,8 @@ def _ask(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterato
         # The roster travels through the counting step in a bucket of its own.
         is_common = np.repeat(counts > 1, counts)
         whole = np.array([0, is_common.sum()])
-        yield _messages([-1 - chunk_id], [chunk_id], whole, hashes[is_common], owners[is_common]) | {
+        roster = _messages([-1 - chunk_id], [chunk_id], whole, hashes[is_common], owners[is_common])
+        yield roster | {
             "doc_ids": [chunk["doc_id"].to_pylist()],
             "sizes": [np.bincount(owners, minlength=len(chunk)).tobytes()],
         }
@@ -126,7 +128,8 @@ def _assemble(chunk: pa.Table, threshold: Fraction) -> dict:
     common = counted[holders < 0]
     common = common[np.argsort(_without_level(common))]
     listed = _without_level(from_binary(roster["shingles"], np.uint64)[1])
-    shingles = np.append(counted[holders >= 0], common[np.searchsorted(_without_level(common), listed)])
+    listed = common[np.searchsorted(_without_level(common), listed)]
+    shingles = np.append(counted[holders >= 0], listed)
     owners = np.append(holders[holders >= 0], from_binary(roster["holders"], np.int16)[1])
 
     doc_ids = roster["doc_ids"][0].values
@@ -144,15 +147,15 @@ def _assemble(chunk: pa.Table, threshold: Fraction) -> dict:
 
 
 def shingle_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Per row: ``doc_id``, the ``size`` of its set, and the sorted 64-bit shingles it has ``shared``.
+    """Per row: ``doc_id``, the ``size`` of its set, and its ``shared`` shingles, sorted.
 
     ``shared`` is empty if they are too few to reach ``threshold`` with any other set.
     """
-    texts = ids_and_texts(documents)
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     ask = partial(_ask, width=width, buckets=-(-total // BUCKET_BYTES))
     # Sorted, a partition gives the same chunks when a lost task is run again.
-    questions = per_partition(texts.sortWithinPartitions("doc_id", F.xxhash64("text")), ask, _MESSAGES)
+    texts = ids_and_texts(documents).sortWithinPartitions("doc_id", F.xxhash64("text"))
+    questions = per_partition(texts, ask, _MESSAGES)
     answers = per_group(questions, ["bucket"], _count, _MESSAGES)
     assemble = partial(_assemble, threshold=threshold)
     return per_group(answers, ["chunk"], assemble, "doc_id long, size long, shared binary")

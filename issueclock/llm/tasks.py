@@ -36,7 +36,9 @@ def whole_text(column: str | Column = "text") -> Column:
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    return documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")
+    )
 
 
 def settled(rows: DataFrame) -> DataFrame:

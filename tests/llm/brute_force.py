@@ -14,7 +14,9 @@ def windows(words, width):
 
 
 def components(rows, width, threshold):
-    sets = [(doc_id, set(windows(spaced_words(lower_ascii(text)), width))) for doc_id, text, *_ in rows]
+    sets = [
+        (doc_id, set(windows(spaced_words(lower_ascii(text)), width))) for doc_id, text, *_ in rows
+    ]
     parents = {doc_id: doc_id for doc_id, _ in sets}
 
     def root(node):
@@ -66,8 +68,11 @@ def base_signals(text):
 
 
 def shaped_secrets(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    assign = "(password|passwd|secret|token|api_?key)"
+    assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [
+        ("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)
+    ]
     found = [
         (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
         for order, (kind, pattern, group, least) in enumerate(kinds)
@@ -125,7 +130,9 @@ def without_boilerplate(texts, min_documents=3, depth=3, min_similarity=0.5):
     def fields(line):
         return [(len(line), line[:depth], place, token) for place, token in enumerate(line)]
 
-    parsed = {text: [masked(line) for line in text.split("\n")] for text in texts if text is not None}
+    parsed = {
+        text: [masked(line) for line in text.split("\n")] for text in texts if text is not None
+    }
     support = Counter(f for lines in parsed.values() for line in set(lines) for f in fields(line))
 
     def template(line):

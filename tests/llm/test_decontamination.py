@@ -14,11 +14,13 @@ _rng = random.Random(9)
 ITEMS = [(n, prose(_rng, 30)) for n in range(1, 13)]
 ITEMS += [(20, ITEMS[0][1]), (21, "la la"), (22, None), (23, "?!"), (None, "ÉCOLE école"), ITEMS[1]]
 ROWS = odd_rows() + [
-    (doc_id, f"{text} {ITEMS[doc_id % 12][1][doc_id % 40 : 120]}, {ITEMS[doc_id % 5][1][: doc_id % 3 * 99]}", source)
-    for doc_id, text, source in ordinary_rows(60)
+    (n, f"{text} {ITEMS[n % 12][1][n % 40 : 120]}, {ITEMS[n % 5][1][: n % 3 * 99]}", source)
+    for n, text, source in ordinary_rows(60)
 ]
 # The halves of an item, at the end of one document and the start of the next.
-ROWS += [(300, " ".join(ITEMS[3][1].split()[:6]), None), (301, " ".join(ITEMS[3][1].split()[6:12]), None)]
+ROWS += [
+    (300, " ".join(ITEMS[3][1].split()[:6]), None), (301, " ".join(ITEMS[3][1].split()[6:12]), None)
+]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +29,10 @@ def benchmark_items(spark):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([1, 1, 1, 2, 70_000]), max_size=150), st.lists(st.sampled_from([0, 1, 1, 2, 3, 70_000, 2**17 + 1]), min_size=1, max_size=5))
+@given(
+    st.lists(st.sampled_from([1, 1, 1, 2, 70_000]), max_size=150),
+    st.lists(st.sampled_from([0, 1, 1, 2, 3, 70_000, 2**17 + 1]), min_size=1, max_size=5),
+)
 def test_the_index_finds_every_occurrence(text, phrase):
     index = FmIndex(np.array(text, np.int32))
     (row,), (count,) = index.search(np.array(phrase), np.array([0]), np.array([len(phrase)]))
@@ -37,21 +42,34 @@ def test_the_index_finds_every_occurrence(text, phrase):
 
 @pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 1_200])
 def test_hits_equal_brute_force(spark, benchmark_items, block_bytes):
-    found = decontamination.find_contamination(frame(spark, ROWS), benchmark_items, block_bytes=block_bytes)
+    found = decontamination.find_contamination(
+        frame(spark, ROWS), benchmark_items, block_bytes=block_bytes
+    )
     rows = []
     for row in found.collect():
-        hit = [at for span in row.spans for at in range(span.first_word, span.first_word + span.n_words)]
+        hit = [
+            at
+            for span in row.spans
+            for at in range(span.first_word, span.first_word + span.n_words)
+        ]
         assert len(hit) == row.n_hit
-        assert all(a.first_word + a.n_words < b.first_word for a, b in zip(row.spans, row.spans[1:]))
+        assert all(
+            a.first_word + a.n_words < b.first_word for a, b in zip(row.spans, row.spans[1:])
+        )
         rows.append((row.doc_id, row.n_words, hit, row["items"]))
     expected = brute_force.contamination(ROWS, ITEMS, 10)
-    assert unordered(rows) == unordered((i, words, sorted(hit), items) for i, words, hit, items in expected)
+    assert unordered(rows) == unordered(
+        (i, words, sorted(hit), items) for i, words, hit, items in expected
+    )
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_documents_or_spans_are_removed(spark):
     items = spark.createDataFrame([("q", "What is two plus two?")], "item_id string, text string")
-    documents = frame(spark, [(1, "é😀: WHAT is two, plus two? Four.", None), (2, "What is two", None), (3, None, None)])
+    documents = frame(
+        spark,
+        [(1, "é😀: WHAT is two, plus two? Four.", None), (2, "What is two", None), (3, None, None)],
+    )
     kept = decontamination.decontaminate(documents, items, window=4)
     assert unordered(kept.collect()) == unordered(documents.where("doc_id > 1").collect())
     cut = decontamination.decontaminate(documents, items, window=4, remove="spans")
@@ -60,4 +78,6 @@ def test_documents_or_spans_are_removed(spark):
 
 
 def test_an_empty_benchmark_hits_nothing(spark, benchmark_items):
-    assert decontamination.decontaminate(frame(spark, ROWS), benchmark_items.limit(0)).count() == len(ROWS)
+    assert decontamination.decontaminate(
+        frame(spark, ROWS), benchmark_items.limit(0)
+    ).count() == len(ROWS)

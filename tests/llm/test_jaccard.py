@@ -36,7 +36,9 @@ def near_copies():
 ROWS = odd_rows() + ordinary_rows(30) + near_copies()
 
 
-@pytest.mark.parametrize("width, threshold, block_sets", [(4, 0.85, 256), (5, 0.8, 4), (1, 0.95, 16)])
+@pytest.mark.parametrize(
+    "width, threshold, block_sets", [(4, 0.85, 256), (5, 0.8, 4), (1, 0.95, 16)]
+)
 def test_components_equal_brute_force(spark, monkeypatch, width, threshold, block_sets):
     monkeypatch.setattr(shingles, "BUCKET_BYTES", 50_000)
     found = jaccard.similarity_components(
@@ -47,19 +49,27 @@ def test_components_equal_brute_force(spark, monkeypatch, width, threshold, bloc
 
 def test_a_tie_with_the_threshold_links(spark):
     words = [f"w{n}" for n in range(20)]
-    rows = [(1, " ".join(words), None), (2, " ".join(words[:17]), None), (3, " ".join(words[4:]), None)]
+    rows = [
+        (1, " ".join(words), None), (2, " ".join(words[:17]), None), (3, " ".join(words[4:]), None)
+    ]
     found = jaccard.similarity_components(frame(spark, rows), width=1, threshold=0.85)
     assert unordered(found.collect()) == [(1, 20, 1), (2, 17, 1), (3, 16, 3)]
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.integers(1, 300), st.sampled_from(["0.5", "0.8", "0.85", "1"]), st.randoms(use_true_random=True))
+@given(
+    st.integers(1, 300),
+    st.sampled_from(["0.5", "0.8", "0.85", "1"]),
+    st.randoms(use_true_random=True),
+)
 def test_similar_sets_share_a_signature(overlap, threshold, rng):
     threshold = Fraction(threshold)
     levels = rng.choice([[2, 5, 11], [5], [11], [5, 11]])
 
     def some(count):
-        return [rng.choice(levels) << shingles.LEVEL_SHIFT | rng.getrandbits(58) for _ in range(count)]
+        return [
+            rng.choice(levels) << shingles.LEVEL_SHIFT | rng.getrandbits(58) for _ in range(count)
+        ]
 
     common, others = some(overlap), int(overlap / threshold) - overlap
     first, signed = rng.choice([0, others, rng.randint(0, others)]), []
@@ -81,4 +91,6 @@ def test_one_row_of_each_group_stays(spark):
     kept = jaccard.drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     roots = {root for _, _, root in brute_force.components(ROWS, 5, 0.8) if root is not None}
-    assert unordered(kept.select("doc_id").collect()) == unordered((i,) for i in [*roots, None, None])
+    assert unordered(kept.select("doc_id").collect()) == unordered(
+        (i,) for i in [*roots, None, None]
+    )

@@ -30,7 +30,10 @@ JOBS = [
 
 
 def table(folder, name, *columns):
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values())
+        for row in pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 def digest(parts):
@@ -40,7 +43,9 @@ def digest(parts):
 def data_folder(spark, folder, rows):
     frame(spark, rows).write.parquet(f"{folder}/documents.parquet")
     items = [(1, ordinary_rows(1)[0][1])]
-    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 
@@ -62,25 +67,34 @@ def test_an_empty_table_gives_no_rows(spark, no_documents, job):
 
 def test_shard_records(spark, sample_dir, sample):
     rows = sorted(jobs.stratified_shards(spark, sample_dir).collect())
-    assert [row[:3] for row in rows] == [(i, len(t.encode()) + 16, zlib.crc32(t.encode())) for i, t in sample]
+    assert [row[:3] for row in rows] == [
+        (i, len(t.encode()) + 16, zlib.crc32(t.encode())) for i, t in sample
+    ]
     assert Counter(row.shard for row in rows) == dict.fromkeys(range(40), len(sample) // 40)
 
 
 def test_token_checksums(spark, sample_dir, sample):
-    encodings = Tokenizer.from_file(tokenizer_file()).encode_batch([t for _, t in sample], add_special_tokens=False)
+    encodings = Tokenizer.from_file(tokenizer_file()).encode_batch(
+        [t for _, t in sample], add_special_tokens=False
+    )
     ids = [np.array([*encoding.ids, 2], "<u4") for encoding in encodings]
     starts = accumulate(map(len, ids), initial=0)
     assert sorted(jobs.compressed_tokens(spark, sample_dir).collect()) == [
-        (doc_id, start, len(own), zlib.crc32(own)) for (doc_id, _), start, own in zip(sample, starts, ids)
+        (doc_id, start, len(own), zlib.crc32(own))
+        for (doc_id, _), start, own in zip(sample, starts, ids)
     ]
 
 
 def test_near_duplicates(spark, sample_dir, sample):
-    assert sorted(jobs.jaccard_components(spark, sample_dir).collect()) == brute_force.components(sample, 4, 0.85)
+    assert sorted(jobs.jaccard_components(spark, sample_dir).collect()) == brute_force.components(
+        sample, 4, 0.85
+    )
 
 
 def test_license_labels(spark, sample_dir, sample):
-    for row, (_, text) in zip(sorted(jobs.license_labels(spark, sample_dir).collect()), sample, strict=True):
+    for row, (_, text) in zip(
+        sorted(jobs.license_labels(spark, sample_dir).collect()), sample, strict=True
+    ):
         phrases = brute_force.family_phrases(text)
         places, labels = [at for at, _ in phrases], sorted({label for _, label in phrases})
         bounds = min(places, default=None), max(places, default=None)
@@ -89,16 +103,23 @@ def test_license_labels(spark, sample_dir, sample):
 
 
 def test_secret_spans(spark, sample_dir, sample):
-    for row, (_, text) in zip(sorted(jobs.secret_spans(spark, sample_dir).collect()), sample, strict=True):
+    for row, (_, text) in zip(
+        sorted(jobs.secret_spans(spark, sample_dir).collect()), sample, strict=True
+    ):
         spans = brute_force.shaped_secrets(text)
         kinds = Counter(span.split(":")[0] for span in spans)
-        assert row[1:6] == (kinds["assign"], kinds["access"], kinds["hex"], digest(spans), ",".join(spans))
+        assert row[1:6] == (
+            kinds["assign"], kinds["access"], kinds["hex"], digest(spans), ",".join(spans)
+        )
 
 
 def test_benchmark_overlap(spark, sample_dir, sample):
-    expected = brute_force.contamination(sample, table(sample_dir, "benchmark", "item_id", "text"), 10)
+    expected = brute_force.contamination(
+        sample, table(sample_dir, "benchmark", "item_id", "text"), 10
+    )
     assert [row[:6] for row in sorted(jobs.benchmark_overlap(spark, sample_dir).collect())] == [
-        (i, words, len(hit), len(items), digest(items), bool(hit)) for i, words, hit, items in expected
+        (i, words, len(hit), len(items), digest(items), bool(hit))
+        for i, words, hit, items in expected
     ]
 
 

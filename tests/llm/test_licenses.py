@@ -37,7 +37,12 @@ def test_notices_resolve_to_their_most_exact_label(spark):
 
 def test_the_prefilter_loses_no_match(spark):
     keywords = " ".join(signature.keyword for signature in SIGNATURES)
-    rows = [*odd_rows(), (30, "\n".join(NOTICES), None), (31, keywords, None), (32, "CC BY " * 2_000, None)]
+    rows = [
+        *odd_rows(),
+        (30, "\n".join(NOTICES), None),
+        (31, keywords, None),
+        (32, "CC BY " * 2_000, None),
+    ]
     expected = []
     for doc_id, text, _ in rows:
         words = plain_words(text)
@@ -51,7 +56,9 @@ def test_the_prefilter_loses_no_match(spark):
         assert sorted(plain) == sorted(brute_force.family_phrases(text))
         expected.append((doc_id, len(words), sorted(matches)))
     found = scan_licenses(frame(spark, rows)).collect()
-    assert unordered((*row[:2], sorted(m[:3] for m in row.matches)) for row in found) == unordered(expected)
+    assert unordered(
+        (*row[:2], sorted(m[:3] for m in row.matches)) for row in found
+    ) == unordered(expected)
 
 
 def test_every_keyword_is_required_by_its_pattern():
@@ -70,5 +77,7 @@ def test_priority_decides_partial_overlaps_and_order_decides_ties(spark):
         *signatures(Priority.VERSION, "high <b> c"),
     ]
     rows = frame(spark, [(1, "a b", None), (2, "a b c d", None), (3, "c d e", None)])
-    found = [[d.label for d in row.detections] for row in sorted(scan_licenses(rows, rules).collect())]
+    found = [
+        [d.label for d in row.detections] for row in sorted(scan_licenses(rows, rules).collect())
+    ]
     assert found == [["first"], ["high"], ["late", "equal"]]

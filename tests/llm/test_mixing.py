@@ -54,7 +54,9 @@ def test_quotas_are_stretches_of_the_highest_quotients(mixture, targets):
 
 
 def test_equal_quotients_go_to_the_first_source(spark):
-    tied = spark.createDataFrame([(None, 10.0), ("b", 10.0), ("a", 10.0)], "source string, target double")
+    tied = spark.createDataFrame(
+        [(None, 10.0), ("b", 10.0), ("a", 10.0)], "source string, target double"
+    )
     quotas = mixing.sainte_lague(tied, block_size=10, shards=3).where("blocks > 0")
     assert unordered(quotas.collect()) == unordered(
         [(0, "a", 1, 0), (1, "b", 1, 0), (2, None, 1, 0)]
@@ -89,7 +91,9 @@ def test_the_layout_changes_nothing(spark, mixture, configure):
 
 def test_a_source_without_weight_gets_nothing(spark):
     documents = frame(spark, [(1, "a b c d", "x"), (2, "a b", "y"), (3, "a b", "z")])
-    weights = spark.createDataFrame([("x", 1), ("y", None), ("gone", 9)], "source string, weight int")
+    weights = spark.createDataFrame(
+        [("x", 1), ("y", None), ("gone", 9)], "source string, weight int"
+    )
     mixed = mixing.mix_sources(documents, weights, scale=5, block_size=1).documents
     assert unordered(mixed.select("doc_id", "target", "taken").collect()) == [
         (1, 8.0, 8),

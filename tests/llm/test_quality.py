@@ -25,10 +25,18 @@ def junk_rows():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "a\n", "é#", " ", "\r\n"]), max_size=40).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(
+        st.lists(st.sampled_from(["a ", "a ", "a\n", "é#", " ", "\r\n"]), max_size=40).map("".join),
+        min_size=1,
+        max_size=4,
+    )
+)
 def test_signals_equal_brute_force(texts):
     found = quality._measure(pa.array(texts)).to_pylist()
-    assert [tuple(row[name] for name in BASE) for row in found] == list(map(brute_force.base_signals, texts))
+    assert [tuple(row[name] for name in BASE) for row in found] == list(
+        map(brute_force.base_signals, texts)
+    )
 
 
 def test_junk_goes_and_prose_stays(spark):
@@ -52,7 +60,9 @@ def test_junk_goes_and_prose_stays(spark):
 
 def test_one_objection_rejects_nothing_in_a_clean_corpus(spark):
     rows = ordinary_rows(200)
-    rows += [(1_000 + n, text.replace(".", ""), source) for n, (_, text, source) in enumerate(rows[:60])]
+    rows += [
+        (1_000 + n, text.replace(".", ""), source) for n, (_, text, source) in enumerate(rows[:60])
+    ]
     assert quality.keep_quality(frame(spark, rows)).count() == len(rows)
 
 
@@ -63,7 +73,9 @@ def test_accuracies_are_recovered_without_labels():
     draws = rng.random((50_000, 5))
     votes = np.where(np.where(is_good, draws < passes, draws > catches), 1, -1)
     votes[rng.random(votes.shape) < 0.2] = 0
-    model = quality.LabelModel.from_votes(quality.RULES[:5], *np.unique(votes, axis=0, return_counts=True))
+    model = quality.LabelModel.from_votes(
+        quality.RULES[:5], *np.unique(votes, axis=0, return_counts=True)
+    )
     assert abs(model.good_share - 0.7) < 0.02
     assert np.abs(model.passes_good - passes).max() < 0.02
     assert np.abs(model.catches_bad - catches).max() < 0.03

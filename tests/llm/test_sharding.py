@@ -39,7 +39,9 @@ def test_the_seed_decides_and_the_layout_does_not(spark, placed, configure, tmp_
     write_shards(frame(spark, ROWS[::-1]).repartition(5), str(tmp_path / "shards"), 7)
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert places(written) == placed
-    assert written.select("key", "row", "`odd.name`").distinct().collect() == [("key", "row", "odd.name")]
+    assert written.select("key", "row", "`odd.name`").distinct().collect() == [
+        ("key", "row", "odd.name")
+    ]
 
 
 def test_fewer_rows_than_shards(spark):
