@@ -98,7 +98,7 @@ def upsert_dimension(accepted: DataFrame, warehouse: Warehouse, table: Table) ->
 
 
 def upsert_with_outcomes(lines: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
-    """:func:`upsert_dimension` from lines, returning the dimension with what happened to each id."""
+    """:func:`upsert_dimension` from lines; returns the dimension with each id's outcome."""
     accepted = events.accepted_keys(lines, list(dimensions.derivation(table).sources.values()))
     changes = checkpointed(_merged(accepted, warehouse, table).where("outcome <> 'unchanged'"))
     merged = dimensions.merge_dimension(warehouse.read(table), changes.drop("outcome"))

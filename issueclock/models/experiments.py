@@ -83,7 +83,9 @@ def _try_variants(
     """All variants' predictions, named in the column ``label``, and their models for raw issues."""
     fitted = Pipeline(stages=[encoder]).fit(train)
     numbers = [numeric(test, name).alias(name) for name in TABULAR]
-    scorable = fitted.transform(test).select("issue_id", *keep, "actual_hours", TEXT_VECTOR, *numbers)
+    scorable = fitted.transform(test).select(
+        "issue_id", *keep, "actual_hours", TEXT_VECTOR, *numbers
+    )
     models, encoded = run_together(
         train.sparkSession,
         partial(fit_boosted_variants, fitted.transform(train), variants),

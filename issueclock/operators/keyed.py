@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Keys are summarized in cells of 2 ** 16 ids, of which the driver takes only so many.
+# Keys are summarized in cells of 2 ** 16 ids, of which only so many are collected.
 _CELL_BITS, _MAX_CELLS, _MAX_RANGES = 16, 100_000, 16
 
 

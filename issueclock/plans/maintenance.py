@@ -69,7 +69,7 @@ def table_dictionary(
 
 
 def compact_fact(warehouse: Warehouse, target_bytes: int = loader.TARGET_FILE_BYTES) -> DataFrame:
-    """Merge the wide fact's small files; returns each action's rows, and its files before and after."""
+    """Merge the wide fact's small files; returns rows, and files before and after, per action."""
     warehouse.create(WIDE_FACT)
     before = loader.file_totals(warehouse, WIDE_FACT)
     loader.compact(warehouse, WIDE_FACT, target_bytes)

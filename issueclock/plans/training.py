@@ -126,7 +126,9 @@ def word_vector_boosted_hours(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Predict hours with boosted trees on mean pretrained word vectors and tabular features."""
-    fit = partial(fit_boosted, encoder=pretrained_words(data_dir, vectors, width), settings=settings)
+    fit = partial(
+        fit_boosted, encoder=pretrained_words(data_dir, vectors, width), settings=settings
+    )
     run = _run(spark, warehouse, "word_vector_boosted")
     return _predict_hours(run, issue_texts(spark, data_dir), cutoff, fit)
 
@@ -225,7 +227,7 @@ def save_trained_model(issues: DataFrame, run: ModelRun, terms: int = MODEL_TERM
 
 
 def score_issues(fact: DataFrame, model_path: str, warehouse: Warehouse) -> DataFrame:
-    """Replace ``scored_predictions`` by a saved model's for every issue seen opening. Fits nothing."""
+    """Store a saved model's predictions for every issue seen opening. Nothing is fitted."""
     model = load_model(warehouse.spark, model_path)
     issues = opened_issues(fact).withColumnRenamed("resolution_hours", "actual_hours")
     scored = predict_resolution(model, issues, "issue_id", "is_open", "actual_hours")

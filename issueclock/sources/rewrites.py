@@ -1,8 +1,8 @@
 """The state of a file table's rewrites, kept as marker files where every reader can see it.
 
-A rewrite puts the new files in a folder of its own and marks it ``READY``. The table is then emptied,
-the marker becomes ``MOVING``, the files are moved in, and the marker becomes ``APPLIED``. Each step
-can be repeated after a stop.
+A rewrite puts the new files in a folder of its own and marks it ``READY``. The table is then
+emptied, the marker becomes ``MOVING``, the files are moved in, and the marker becomes ``APPLIED``.
+Each step can be repeated after a stop.
 """
 
 from __future__ import annotations

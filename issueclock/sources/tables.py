@@ -21,7 +21,7 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def located(spark: SparkSession, data_dir: str, table: Table) -> str:
-    """``<name>.parquet``, or else the folder ``<name>`` of a warehouse, if that is there and whole."""
+    """``<name>.parquet``, or else the folder ``<name>`` of a warehouse, which must be whole."""
     path = table_path(data_dir, table)
     if storage.exists(spark, path):
         return path

@@ -20,13 +20,17 @@ from issueclock.schemas import ARCHIVE_LINES, DIM_ISSUE, EVENT_ORDER, WIDE_FACT,
 from issueclock.sources.storage import checkpointed
 from issueclock.sources.warehouse import Warehouse
 
-EVENT_LINES = Table("event_lines", ARCHIVE_LINES.schema, "The accepted lines that a stream has seen")
+EVENT_LINES = Table(
+    "event_lines", ARCHIVE_LINES.schema, "The accepted lines that a stream has seen"
+)
 
 
 def sightings_of(table: Table) -> Table:
     order = [WIDE_FACT.schema[name] for name in EVENT_ORDER]
     columns = StructType([*table.schema, *order, StructField("line_hash", LongType())])
-    return Table(f"{table.name}_sightings", columns, f"The event behind each row of {table.name}", "id")
+    return Table(
+        f"{table.name}_sightings", columns, f"The event behind each row of {table.name}", "id"
+    )
 
 
 def _advance(keys: DataFrame, warehouse: Warehouse, table: Table) -> None:

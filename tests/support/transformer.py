@@ -46,7 +46,9 @@ class TinyTransformer:
         self.folder = str(folder)
         self.ids = {word: n for n, word in enumerate(["[UNK]", "[CLS]", "[SEP]", *words])}
         rng = np.random.default_rng(5)
-        self.words, self.types = rng.normal(size=(len(self.ids), width)), rng.normal(size=(2, width))
+        self.words, self.types = rng.normal(size=(len(self.ids), width)), rng.normal(
+            size=(2, width)
+        )
         graph = _message(
             _node("own", "Gather", "words", "input_ids"),
             _node("typed", "Gather", "types", "token_type_ids"),
@@ -62,7 +64,10 @@ class TinyTransformer:
             _constant("types", self.types),
             _constant("weights", np.array([[0.0], [1.0]])),
             _constant("token_axis", np.array([1])),
-            *(_port(11, name, INTEGER) for name in ("input_ids", "attention_mask", "token_type_ids")),
+            *(
+                _port(11, name, INTEGER)
+                for name in ("input_ids", "attention_mask", "token_type_ids")
+            ),
             _port(12, "states", FLOAT),
         )
         (folder / "model.onnx").write_bytes(_message((1, 8), (7, graph), (8, _message((2, 17)))))

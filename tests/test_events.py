@@ -80,7 +80,9 @@ def is_json_object(line):
 
 def test_a_line_is_an_object_exactly_if_a_json_parser_says_so(spark):
     rng, sound = random.Random(1), event_line(1)
-    insertions = [*'{}[]",: \\0-e.\t', "null", "],", '],"x":[1', '],"values":[', ',{"seal":""}', "]}"]
+    insertions = [
+        *'{}[]",: \\0-e.\t', "null", "],", '],"x":[1', '],"values":[', ',{"seal":""}', "]}"
+    ]
     lines = {sound + '],"x":[1', sound + '],"complete":true} junk', f'1],"values":[{{}},{sound}'}
     while len(lines) < 5_000:
         line = rng.choice([sound, "{}", '{"actor":[1],"repo":"x"}'])
@@ -101,7 +103,9 @@ def test_lines_are_fetched_only_for_contested_events(spark, monkeypatch):
     assert [row.line for row in keys.collect()] == [None, None]
     for most in (0, 9):
         monkeypatch.setattr(events, "MAX_CONTESTED_EVENTS", most)
-        keys = events.accepted_keys(lines_frame(spark, *agreeing, *contested), events.NARROW_COLUMNS)
+        keys = events.accepted_keys(
+            lines_frame(spark, *agreeing, *contested), events.NARROW_COLUMNS
+        )
         assert sorted(row.line or "" for row in keys.collect()) == ["", "", *contested]
         assert by(events.narrow_fact(keys), "event_id")[2]["org_id"] == 4
 

@@ -139,7 +139,9 @@ def test_a_late_file_brings_back_no_old_name(spark, warehouse):
     deliveries = [
         lines_frame(spark, seen(2, 5, 5, "new"), seen(3, 5, 7, "z", issue={"id": 1}), "{"),
         lines_frame(spark, seen(1, 1, 6, "first"), seen(4, 2, 5, "old"), file_name="late.json.gz"),
-        lines_frame(spark, seen(3, 5, 7, "a", issue={"id": 1}), seen(1, 1, 6, "first!"), file_name="x"),
+        lines_frame(
+            spark, seen(3, 5, 7, "a", issue={"id": 1}), seen(1, 1, 6, "first!"), file_name="x"
+        ),
     ]
     consume = partial(consumers.keep_star_schema, warehouse=warehouse)
     replay_archive(deliveries, crashing_once(consume, warehouse))
@@ -147,7 +149,9 @@ def test_a_late_file_brings_back_no_old_name(spark, warehouse):
     assert names == {5: "new", 6: "first", 7: "z", 8: "loaded"}
     assert dict(warehouse.read(DIM_ISSUE).select("id", "repo_id").collect()) == {1: 8, 100: 6}
     assert reports.orphan_keys(spark, warehouse.location).isEmpty()
-    assert [row.file_name for row in warehouse.read(QUARANTINE).collect()] == ["2024-12-01-0.json.gz"]
+    assert [row.file_name for row in warehouse.read(QUARANTINE).collect()] == [
+        "2024-12-01-0.json.gz"
+    ]
 
 
 def test_live_scores_equal_batch_scores(spark, sample_dir, warehouse):
