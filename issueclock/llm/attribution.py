@@ -117,7 +117,8 @@ def tokens_by_section(
 
     Sections are the matches of the Python pattern ``section``; each has ``start`` and ``end`` in
     code points and its ``tokens``. A null text counts as empty and has no tokens. Rows are
-    independent, so null and repeated ids pass through.
+    independent, so null and repeated ids pass through. A text of any length is encoded whole. Other
+    columns are ignored, and an empty table gives no rows.
     """
     count, pattern = _counter(documents, tokenizer, rule), re.compile(section)
 

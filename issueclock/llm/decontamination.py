@@ -170,7 +170,8 @@ def find_contamination(
     ``start`` and ``end`` in code points, ``first_word`` and ``n_words``.
 
     Null and empty texts, on either side, have no words. A very long text is a shard alone. Rows are
-    independent, so null and repeated ids pass through.
+    independent, so null and repeated ids pass through. Other columns are ignored, and an empty
+    table gives no rows.
     """
     searched = _searched(documents.select("doc_id", "text"), benchmark, window, block_bytes)
     return searched.select("row.doc_id", "found.*")

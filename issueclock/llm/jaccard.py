@@ -194,7 +194,8 @@ def similarity_components(
     are compared by hash, so two different ones of a pair count as equal about once in 2 ** 58.
 
     A null or wordless text links with nothing. So does a row without an id, whose component is
-    null. Rows that share an id are one node with the links of all of them.
+    null. Rows that share an id are one node with the links of all of them. A text of any length is
+    shingled whole. Other columns are ignored, and an empty table gives no rows.
     """
     exact = Fraction(str(threshold))
     if width < 1 or not 0 < exact <= 1 or exact.denominator > 10**6:

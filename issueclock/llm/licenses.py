@@ -97,7 +97,8 @@ def scan_licenses(documents: DataFrame, signatures: Sequence[Signature] = SIGNAT
     match has its ``first_word`` from 0, ``n_words``, ``label``, ``priority``, ``confidence``, and
     as ``rule`` its signature's index. Matches of the same words go to the earlier signature.
     ``score`` is the highest confidence of a detection, or 0. A null or empty text has no words and
-    no match. Rows are independent, so null and repeated ids pass through.
+    no match. Rows are independent, so null and repeated ids pass through. A text of any length is
+    scanned whole. Other columns are ignored, and an empty table gives no rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # Full lower-casing is much faster than that of A-Z alone, and loses no word and no keyword.

@@ -120,7 +120,8 @@ def find_boilerplate(
     Lines end at line feeds, and tokens at ASCII white space. ``depth`` leading tokens choose the
     leaf. A template must keep ``min_similarity`` of its tokens, so rows of numbers are no
     boilerplate. Equal texts count as one document, whatever their ids: copies are a matter for
-    document deduplication. Null, empty and blank texts have no lines.
+    document deduplication. Null, empty and blank texts have no lines. Lines and texts of any length
+    are parsed whole. Other columns are ignored, and an empty table has no boilerplate.
     """
     if min_documents < 2 or depth < 1:
         raise ValueError("min_documents must be 2 or more, and depth positive")

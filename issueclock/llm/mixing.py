@@ -176,7 +176,8 @@ def mix_sources(
     A source is taken to within about a block of its target, and no document over ``max_repeats``
     times. A null source is a source. One without a positive weight gets nothing, and weights given
     twice add up. A null or empty text has size 0, and nothing is taken from it. Repeated rows count
-    each time; rows that share an id, or lack one, are neighbors in the seeded order.
+    each time; rows that share an id, or lack one, are neighbors in the seeded order. A text of any
+    length is counted whole. Other columns are ignored, and an empty table gives no rows.
     """
     if scale < 0 or min(max_repeats, block_size, shards) < 1:
         raise ValueError("scale must not be negative, and the counts must be positive")

@@ -251,7 +251,8 @@ def judge_quality(
     Whatever the votes, a document fails the base check with under 20 words or over 30% of them in
     repeated windows; so do null and empty texts, whose signals are 0. Any other is kept from a
     ``quality`` of ``min_quality`` on. Repeated rows each vote and get the same verdict, and ids are
-    only passed through.
+    only passed through. A text of any length is measured whole. Other columns are ignored, and an
+    empty table gives no rows.
     """
     signals = checkpointed(_with_signals(documents, F.col("doc_id")))
     judged = _judged(signals, LabelModel.fit(signals, rules), min_quality)

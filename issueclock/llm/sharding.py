@@ -19,7 +19,7 @@ def assign_shards(rows: DataFrame, shards: int, *, seed: int = 42) -> DataFrame:
     Row counts of shards differ by at most one; with fewer rows than shards some stay empty. Only
     ``doc_id``, ``source`` and the seed decide the order, so the text may be anything or absent. A
     null source is a source. Rows that share an id, or lack one, each get a slot of their own, in an
-    order that their other columns settle.
+    order that their other columns settle. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("shards must be positive")

@@ -61,7 +61,7 @@ def write_token_files(
 
     A null or empty text is the end id alone, and a text longer than ``shard_bytes`` a shard alone.
     Rows without an id come first. Rows that share an id are all written, in the order of their
-    texts' hashes.
+    texts' hashes. Other columns are ignored, and an empty table gives a folder without shards.
     """
     spark = documents.sparkSession
     order = F.col("doc_id"), F.xxhash64("text")
