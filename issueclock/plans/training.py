@@ -214,7 +214,7 @@ def train_and_score(fact: DataFrame, warehouse: Warehouse, terms: int = MODEL_TE
 
 
 def train_and_score_issues(
-    spark: SparkSession, data_dir: str, terms: int = MODEL_TERMS, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, terms: int = MODEL_TERMS
 ) -> DataFrame:
     """From the stored fact to a prediction for every issue seen opening, open ones included."""
     fact = read_table(spark, data_dir, WIDE_FACT)
