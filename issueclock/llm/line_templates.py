@@ -98,17 +98,14 @@ class Boilerplate:
         blank ones too. A text that loses all lines becomes empty, and a null one stays null.
         """
         rows = documents.select(F.struct("*").alias("row"), _text_key().alias("text_key"))
-        count = F.coalesce(F.size("numbers"), F.lit(0)).cast("long")
-        dropped = F.map_from_arrays("numbers", F.array_repeat(F.lit(True), F.size("numbers")))
-        joined = rows.join(self.lines, "text_key", "left").select(
-            "row", count.alias("count"), dropped.alias("dropped")
-        )
-        lines = F.filter(
-            F.split("row.text", "\n"), lambda _, at: F.try_element_at("dropped", at).isNull()
+        joined = rows.join(self.lines, "text_key", "left").withColumn(
+            "lines", F.split("row.text", "\n")
         )
-        text = F.when(F.col("dropped").isNotNull(), F.array_join(lines, "\n"))
+        kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "numbers")
+        text = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
+        count = F.coalesce(F.size("numbers"), F.lit(0)).cast("long")
         row = F.col("row").withField("text", F.coalesce(text, "row.text"))
-        row = row.withField("n_dropped_lines", F.col("count"))
+        row = row.withField("n_dropped_lines", count)
         return joined.select(row.alias("row")).select("row.*")
 
 

@@ -35,6 +35,12 @@ def test_variable_fields_are_generalized(spark):
     ]
 
 
+def test_a_text_of_very_many_dropped_lines(spark):
+    texts = [f"{word}\n" + "Read more\n" * copies for word, copies in zip("abc", (1, 1, 100_000))]
+    documents = frame(spark, [(n, text, None) for n, text in enumerate(texts)])
+    assert cleaned(documents) == [(0, "a\n", 1), (1, "b\n", 1), (2, "c\n", 100_000)]
+
+
 def test_equals_brute_force(spark):
     rng = random.Random(4)
     passage, tokens = prose(rng, 70).replace("\n", " "), ["a", "b", "c", "d4", "e@f", "http://g"]
