@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from issueclock.llm.arrays import bounds_of, numbered, paired, run_bounds, scrambled, unpaired
+from issueclock.llm.arrays import bounds_of, numbered, paired, run_bounds, unpaired
 
 MAGIC = b"REPAIR01"
 MARK_EVERY = 256
@@ -34,6 +34,8 @@ MIN_USES = 5
 MIN_GAIN = 0.02
 
 _HEADER = struct.Struct("<8s5Q")
+# 2 ** 64 over the golden ratio, whose multiples spread evenly.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _types(symbol_bytes: int) -> list[str]:
@@ -42,12 +44,13 @@ def _types(symbol_bytes: int) -> list[str]:
 
 def _replace_pairs(symbols: np.ndarray, first_new: int) -> tuple[np.ndarray, np.ndarray]:
     """One round: the shorter sequence, and its new rules as rows of two symbols."""
-    pairs, which = numbered(paired(symbols[:-1], symbols[1:]))
-    counts = np.bincount(which)
-    # Ties are broken at random, so that a repeated passage shrinks all along and not from one end.
-    luck = (scrambled(pairs.view(np.uint64)) >> 33).astype(np.int64)
-    priority = np.where(counts >= MIN_USES, paired(counts, luck), 0).take(which)
-    wins = priority > 0
+    keys, bits = paired(symbols[:-1], symbols[1:]), len(symbols).bit_length()
+    # Pairs are counted by their hash. A collision may let a rarer pair win, but never a wrong one.
+    cells = ((keys.view(np.uint64) * _SPREAD) >> (64 - bits)).view(np.int64)
+    counts = np.bincount(cells).astype(np.int32).take(cells)
+    # The hash also breaks ties, so that a repeated passage shrinks all along and not from one end.
+    priority = paired(counts, cells)
+    wins = counts >= MIN_USES
     wins[1:] &= priority[1:] >= priority[:-1]
     wins[:-1] &= priority[:-1] >= priority[1:]
     places = np.flatnonzero(wins)
@@ -55,12 +58,12 @@ def _replace_pairs(symbols: np.ndarray, first_new: int) -> tuple[np.ndarray, np.
     # Winners overlap in a run of one symbol; every other one stays.
     order = np.arange(len(places))
     runs = run_bounds(places - order)
-    places = places[((order - np.repeat(runs[:-1], np.diff(runs))) & 1) == 0]
+    places = places.compress(((order - np.repeat(runs[:-1], np.diff(runs))) & 1) == 0)
 
-    chosen = which.take(places)
+    pairs, chosen = numbered(keys.take(places))
     pays = np.bincount(chosen, minlength=len(pairs)) >= MIN_USES
     is_used = pays.take(chosen)
-    places, chosen = places[is_used], chosen[is_used]
+    places, chosen = places.compress(is_used), chosen.compress(is_used)
     replaced, stays = symbols.copy(), np.ones(len(symbols), bool)
     replaced[places] = (first_new - 1 + np.cumsum(pays)).take(chosen)
     stays[places + 1] = False

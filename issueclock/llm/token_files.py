@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 
 from issueclock.llm.arrays import binary_array, bounds_of
 from issueclock.llm.grammar import Grammar
-from issueclock.llm.tasks import SLICE_BYTES, ids_and_texts, per_partition, sliced
+from issueclock.llm.tasks import ids_and_texts, per_partition, sliced
 from issueclock.llm.tokenizing import broadcast_tokenizer, worker_encoder
 
+# Text per shard. Larger shards share more rules, and take more memory to build.
+SHARD_BYTES = 4 * 1024 * 1024
+
 _SHARDS = (
     "part int, offset long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, "
     "grammar binary"
@@ -55,7 +58,7 @@ def write_token_files(
     *,
     end_id: int,
     tokenizer: str | None = None,
-    shard_bytes: int = SLICE_BYTES,
+    shard_bytes: int = SHARD_BYTES,
 ) -> None:
     """Encode every text, append ``end_id``, and write all in ``doc_id`` order to a new folder.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -15,17 +16,25 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from issueclock.llm.arrays import binary_array, bounds_of, from_binary, ranges
-from issueclock.llm.words import character_offsets
+from issueclock.llm.words import byte_table, character_offsets
 from issueclock.sources import storage
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 128 * 1024 * 1024
 
 # What a worker remembers. Forgetting costs time and changes no result.
-_MAX_KNOWN_TOKENS = 3_000_000
-_PIECES_PER_CALL = 4_096
+_MAX_KNOWN_TOKENS = 4_000_000
+_PIECES_PER_CALL, _PIECES_PER_TEXT = 8_192, 256
+
+_MARKS = ".,!?;:"
+_INSIDE_NO_TOKEN = rf"[\s{_MARKS}]"
+_ENDS_WORD = byte_table(f"[ \n{_MARKS}]").tobytes()
+_LETTER, _PRINTABLE = byte_table("[A-Za-z]"), byte_table("[!-~]")
+# The first of two bytes, in a range of characters that has no white space.
+_LETTER_LEAD = byte_table(r"[\xC3-\xDF]")
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -51,29 +60,36 @@ class Tokens:
     ends: np.ndarray | None = None
 
 
-def _never_looks_past_spaces(definition: dict) -> bool:
-    """Whether a text's tokens are those of its parts, when it is cut before white space."""
-    splitter = definition.get("pre_tokenizer") or {}
+def _stops_at_word_ends(definition: dict) -> bool:
+    """Whether a text's tokens and spans are those of its parts, when it is cut after words."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and '"trim_offsets": true' not in json.dumps(definition.get("post_processor"))
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
-            token["rstrip"] or token["single_word"] or len(token["content"].split()) != 1
+            token["rstrip"] or token["single_word"] or re.search(_INSIDE_NO_TOKEN, token["content"])
             for token in definition.get("added_tokens", ())
         )
     )
 
 
+def _is_visible(content: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the last character in the two bytes before each place surely is no white space."""
+    return _PRINTABLE.take(content.take(ends - 1)) | _LETTER_LEAD.take(content.take(ends - 2))
+
+
 def _word_ends(content: np.ndarray) -> np.ndarray:
-    """Spaces and line feeds that follow a character which surely is no white space."""
-    blanks = np.flatnonzero((content[2:] == 0x20) | (content[2:] == 0x0A))
-    last, second_last = content[blanks + 1], content[blanks]
-    is_printable_ascii = (last > 0x20) & (last < 0x7F)
-    is_two_byte_letter = (second_last >= 0xC3) & (second_last <= 0xDF)
-    return blanks[is_printable_ascii | is_two_byte_letter] + 2
+    """Blanks after a visible character, and sentence marks after an ASCII letter."""
+    places = np.flatnonzero(np.frombuffer(content[2:].tobytes().translate(_ENDS_WORD), bool)) + 2
+    is_blank = content.take(places) <= 0x20
+    after_letter = _LETTER.take(content.take(places - 1))
+    return places.compress(after_letter | is_blank & _is_visible(content, places))
 
 
 class Encoder:
@@ -89,8 +105,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_words = _never_looks_past_spaces(json.loads(definition))
+        self._cuts_words = _stops_at_word_ends(json.loads(definition))
         self._with_spans = with_spans
+        if self._cuts_words:
+            self._token_bytes = self._measure_tokens()
         self._pieces = pa.array([], pa.large_binary())
         self._bounds = np.zeros(1, np.int64)
         # One row of ids and, with spans, one each of starts and ends within the piece.
@@ -128,29 +146,57 @@ class Encoder:
         known = np.full(len(pieces), -1)
         known[wanted[found]] = found
         missing = np.flatnonzero(known < 0)
+        is_joinable = self._is_joinable(pieces.take(missing))
+        missing = np.append(missing[is_joinable], missing[~is_joinable])
         known[missing] = len(self._pieces) + np.arange(len(missing))
 
         new = pieces.take(missing)
         lengths, tokens = [np.diff(self._bounds)], [self._tokens]
-        for start in range(0, len(new), _PIECES_PER_CALL):
-            some = new[start : start + _PIECES_PER_CALL].cast(pa.large_string()).to_pylist()
-            more_lengths, more_tokens = self._ask_library(some)
-            lengths.append(more_lengths)
-            tokens.append(more_tokens)
+        joinable = int(is_joinable.sum())
+        for some, per_text in ((new[:joinable], _PIECES_PER_TEXT), (new[joinable:], 1)):
+            for start in range(0, len(some), _PIECES_PER_CALL):
+                answer = self._ask_library(some[start : start + _PIECES_PER_CALL], per_text)
+                lengths.append(answer[0])
+                tokens.append(answer[1])
         self._pieces = pa.concat_arrays([self._pieces, new])
         self._bounds, self._tokens = bounds_of(np.concatenate(lengths)), np.hstack(tokens)
         return known
 
-    def _ask_library(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _is_joinable(self, pieces: pa.Array) -> np.ndarray:
+        """Which pieces begin with a blank and end visibly, and so stay apart when run together."""
+        bounds, content = from_binary(pieces, np.uint8)
+        begins_blank = np.isin(content.take(bounds[:-1]), (0x20, 0x0A))
+        is_long = np.diff(bounds) > 1
+        return begins_blank & is_long & _is_visible(content, bounds[1:]) & self._cuts_words
+
+    def _measure_tokens(self) -> np.ndarray:
+        """The bytes of text behind each id. The vocabulary spells a byte as one character."""
+        sizes = {id_: len(token) for token, id_ in self._tokenizer.get_vocab().items()}
+        for id_, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[id_] = len(token.content.encode())
+        return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+    def _ask_library(self, pieces: pa.Array, per_text: int) -> tuple[np.ndarray, np.ndarray]:
+        """Token counts and token rows. A call costs more than a word, so pieces go in together."""
+        bounds, content = from_binary(pieces, np.uint8)
+        text_bounds = np.append(bounds[:-1:per_text], bounds[-1])
+        texts = binary_array(text_bounds, content).cast(pa.large_string()).to_pylist()
         library = self._tokenizer
         encode = library.encode_batch if self._with_spans else library.encode_batch_fast
-        encodings = encode(pieces, add_special_tokens=False)
+        encodings = encode(texts, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         rows = [np.fromiter(chain.from_iterable(ids), np.int32)]
+        if per_text == 1:
+            lengths = np.fromiter(map(len, ids), np.int64)
+        else:
+            lengths = np.diff(np.searchsorted(bounds_of(self._token_bytes[rows[0]]), bounds))
         if self._with_spans:
             offsets = chain.from_iterable(encoding.offsets for encoding in encodings)
-            rows.extend(np.fromiter(chain.from_iterable(offsets), np.int32).reshape(-1, 2).T)
-        return np.fromiter(map(len, ids), np.int64), np.vstack(rows)
+            spans = np.fromiter(chain.from_iterable(offsets), np.int32).reshape(-1, 2).T
+            starts = character_offsets(content, bounds[:-1])
+            in_text = starts - starts[np.arange(len(starts)) // per_text * per_text]
+            rows.extend(spans - np.repeat(in_text, lengths).astype(np.int32))
+        return lengths, np.vstack(rows)
 
 
 @lru_cache(maxsize=1)
