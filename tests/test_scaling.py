@@ -10,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issueclock.operators import lifecycle, skew
+from issueclock.operators import events, keyed, lifecycle, skew
 from issueclock.operators.ordered import (
     Following,
     GroupOrder,
@@ -21,12 +22,13 @@ from issueclock.operators.ordered import (
     Total,
     with_middle,
 )
-from issueclock.plans import evaluation, features, maintenance, reports
+from issueclock.plans import evaluation, features, loading, maintenance, reports
 from issueclock.schemas import WIDE_FACT
 from issueclock.sources import storage
 from issueclock.sources.tables import spread
-from tests.support.builders import event, fact_frame
+from tests.support.builders import event, event_line, fact_frame
 from tests.support.compare import by, executed_plan
+from tests.support.hostile import write_tables
 
 
 def largest_task_share(frame):
@@ -157,6 +159,33 @@ def test_reports_that_need_no_text_read_none(spark, configure, sample_dir, job):
     assert "issue_body" not in executed_plan(job(spark, sample_dir))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        loading.load_narrow_fact,
+        loading.load_archive_range,
+        loading.upsert_dim_repo,
+        loading.upsert_dim_org,
+        loading.upsert_dim_user,
+        reports.org_resolution_report,
+    ],
+)
+def test_jobs_on_keys_neither_store_nor_shuffle_lines(spark, tmp_path, monkeypatch, job):
+    lines = [event_line(n % 3, issue={"title": f"version {n}"}) for n in range(6)]
+    rows = [{"file_name": "2024-12-09-0.json.gz", "line": line} for line in lines]
+    passed_on = []
+    for module, name in ((events, "checkpointed"), (keyed, "_extreme_per_key")):
+
+        def recording(*arguments, original=getattr(module, name)):
+            passed_on.extend(part for part in arguments if isinstance(part, DataFrame))
+            return original(*arguments)
+
+        monkeypatch.setattr(module, name, recording)
+    job(spark, write_tables(tmp_path, {"archive_lines": rows})).collect()
+    with_lines = [frame for frame in passed_on if "line" in frame.columns]
+    assert with_lines and all(frame.dropna(subset="line").isEmpty() for frame in with_lines)
+
+
 def test_filters_reach_the_scan(spark, configure, sample_dir):
     configure({"spark.sql.maxMetadataStringLength": "5000"})
     assert "EqualTo(table_name," in executed_plan(maintenance.fact_size_gb(spark, sample_dir))
@@ -164,8 +193,8 @@ def test_filters_reach_the_scan(spark, configure, sample_dir):
 
 
 def test_openings_are_read_from_their_partition_alone(spark, warehouse):
-    events = fact_frame(spark, event(1, 9, "opened", 0), event(2, 9, "closed", 1))
-    warehouse.fill_if_empty(WIDE_FACT, events)
+    fact = fact_frame(spark, event(1, 9, "opened", 0), event(2, 9, "closed", 1))
+    warehouse.fill_if_empty(WIDE_FACT, fact)
     plan = executed_plan(lifecycle.opening_rows(warehouse.read(WIDE_FACT), "issue_body"))
     assert re.search(r"PartitionFilters: \[[^\]]*opened", plan)
 
