@@ -41,31 +41,34 @@ _FIRST_TRIPLED = TRIPLES_FROM.bit_length() << LEVEL_SHIFT
 _SIGNATURE_MASK = (1 << 63) - 1
 
 
-def signatures(shared: list[int], size: int, threshold: Fraction) -> Iterator[int]:
+def signatures(shared: list[int], size: int, threshold: Fraction) -> Iterator[tuple[int, int]]:
     """Signatures of a set of ``size`` shingles, one of which every similar set has too.
 
     A partner may lack ``size - ceil(threshold * size)`` shingles. The prefix grows until lacking
     that many can't spoil all signatures: in a class that combines k, every shingle from the k-th on
     takes one more loss. Shingles of no other document come first and take one each.
+
+    Each signature comes with its reach: the most that a partner can overlap which shares no earlier
+    one, and so has taken all losses up to there.
     """
-    losses = len(shared) - ceil(threshold * size) + 1
+    needed = ceil(threshold * size)
     # Classes must be alike on both sides, so their number follows the larger set's size band.
     for band in range(size.bit_length(), floor(size / threshold).bit_length() + 1):
         # Few enough that the shingles left waiting in classes never exhaust a set of this band.
         classes = floor(threshold**2 * 2 ** (band - 1) / 8)
-        waiting, remaining = defaultdict(list), losses
+        waiting, reach = defaultdict(list), len(shared)
         for shingle in shared:
-            if remaining <= 0:
+            if reach < needed:
                 break
             if shingle < _FIRST_PAIRED or not classes:
-                remaining -= 1
-                yield shingle + band
+                yield shingle + band, reach
+                reach -= 1
                 continue
             partners = 1 if shingle < _FIRST_TRIPLED else 2
             earlier = waiting[partners, shingle % classes]
-            remaining -= len(earlier) >= partners
             for others in combinations(earlier, partners):
-                yield (shingle + sum(others) + band) & _SIGNATURE_MASK
+                yield (shingle + sum(others) + band) & _SIGNATURE_MASK, reach
+            reach -= len(earlier) >= partners
             earlier.append(shingle)
 
 
@@ -74,23 +77,22 @@ def _sign(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[di
         bounds, shingles = from_binary(sets["shared"], np.int64)
         sizes = sets["size"].to_numpy()
         signed = [
-            np.fromiter(signatures(shingles[start:stop].tolist(), size, threshold), np.int64)
+            np.fromiter(signatures(shingles[start:stop].tolist(), size, threshold), (np.int64, 2))
             for start, stop, size in zip(bounds, bounds[1:], sizes.tolist())
         ]
         per_set = {
             "doc_id": sets["doc_id"].to_numpy(),
             "size": sizes,
-            "n_shared": np.diff(bounds),
             "typical": row_sums(shingles >> LEVEL_SHIFT, bounds) / sizes,
         }
         counts = [len(own) for own in signed]
         repeated = {name: np.repeat(values, counts) for name, values in per_set.items()}
-        yield repeated | {"signature": np.concatenate(signed)}
+        yield repeated | dict(zip(("signature", "reach"), np.concatenate(signed).T.copy()))
 
 
 def _neighborhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``pivot`` and ``doc_id``: any two similar sets are under one pivot, or one is the other's."""
-    columns = "signature long, doc_id long, size long, n_shared long, typical double"
+    columns = "signature long, doc_id long, size long, reach long, typical double"
     signed = per_partition(sets, partial(_sign, threshold=threshold), columns)
     heads = signed.groupBy("signature").agg(
         F.max(F.struct("typical", "doc_id"))["doc_id"].alias("pivot"),
@@ -98,9 +100,9 @@ def _neighborhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
         F.count("*").alias("sets"),
     )
     heads = settled(heads.where("sets > 1").drop("sets"))
-    # The overlap needed with even the smallest partner can't exceed what a set shares at all.
+    # The overlap needed with even the smallest partner must be within a set's reach.
     parts, whole = threshold.as_integer_ratio()
-    has_enough = F.col("n_shared") * (parts + whole) >= (F.col("size") + F.col("smallest")) * parts
+    has_enough = F.col("reach") * (parts + whole) >= (F.col("size") + F.col("smallest")) * parts
     members = signed.join(heads, "signature").where(has_enough).where("doc_id <> pivot")
     return settled(members.select("pivot", "doc_id").distinct())
 
@@ -134,13 +136,16 @@ def _connect(block: pa.Table, threshold: Fraction) -> dict:
                 break
 
     pivots = block["pivot"].to_numpy()
-    with_pivot = np.isin(roots, roots[doc_ids == pivots])
-    return {"pivot": pivots, "doc_id": doc_ids, "root": roots, "with_pivot": with_pivot}
+    is_apart = ~np.isin(roots, roots[doc_ids == pivots]) & (block["blocks"].to_numpy() > 1)
+    return {"pivot": pivots, "doc_id": doc_ids, "root": roots, "is_apart": is_apart}
 
 
 def _verify(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Connect the sets of each ``pivot`` and ``block``."""
-    columns = "pivot long, doc_id long, root long, with_pivot boolean"
+    """Connect the sets of each ``pivot`` and ``block``, one of that pivot's ``blocks``.
+
+    A set ``is_apart`` if it doesn't reach the pivot there, and has other blocks yet to meet.
+    """
+    columns = "pivot long, doc_id long, root long, is_apart boolean"
     connect = partial(_connect, threshold=threshold)
     return settled(per_group(placed.join(sets, "doc_id"), ["pivot", "block"], connect, columns))
 
@@ -161,14 +166,14 @@ def _links(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
     members = _neighborhoods(sets, threshold)
     counts = settled(_block_counts(members, "blocks", block_sets))
     placed = members.join(counts, "pivot").select(
-        "pivot", "doc_id", own_block("blocks").alias("block")
+        "pivot", "doc_id", own_block("blocks").alias("block"), "blocks"
     )
     pivots = counts.select(
-        "pivot", F.col("pivot").alias("doc_id"), every_block("blocks").alias("block")
+        "pivot", F.col("pivot").alias("doc_id"), every_block("blocks").alias("block"), "blocks"
     )
     first = _verify(placed.union(pivots), sets, threshold)
 
-    apart = first.where(~F.col("with_pivot")).join(counts.where("blocks > 1"), "pivot", "left_semi")
+    apart = first.where("is_apart")
     grids = settled(_block_counts(apart, "rows", block_sets).join(counts, "pivot"))
     if not grids.count():
         return first.select("doc_id", "root")
@@ -179,7 +184,8 @@ def _links(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
     down = members.join(grids, "pivot").select(
         "pivot", "doc_id", every_block("rows").alias("row"), own_block("blocks").alias("column")
     )
-    tiles = across.union(down).select("pivot", "doc_id", F.xxhash64("row", "column").alias("block"))
+    tile = F.struct("row", "column").alias("block")
+    tiles = across.union(down).select("pivot", "doc_id", tile, F.lit(1).alias("blocks"))
     return first.union(_verify(tiles.distinct(), sets, threshold)).select("doc_id", "root")
 
 

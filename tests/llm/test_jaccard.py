@@ -75,7 +75,8 @@ def test_similar_sets_share_a_signature(overlap, threshold, rng):
     first, signed = rng.choice([0, others, rng.randint(0, others)]), []
     for extra in (first, others - first):
         shared = sorted(common + some(rng.choice([0, extra])))
-        signed.append(set(jaccard.signatures(shared, overlap + extra, threshold)))
+        own = jaccard.signatures(shared, overlap + extra, threshold)
+        signed.append({signature for signature, reach in own if reach >= overlap})
     assert signed[0] & signed[1]
 
 
