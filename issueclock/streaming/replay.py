@@ -64,16 +64,22 @@ def _watchable(file_name: str) -> str:
 def replay_archive(deliveries: Sequence[DataFrame], consume: Consumer) -> None:
     """:func:`replay_rows` for archive lines, which land as their hourly files like a download."""
     spark = deliveries[0].sparkSession
+    writers = spark.sparkContext.defaultParallelism
 
     def write(lines: DataFrame, path: str) -> None:
-        by_file = lines.select("file_name", "line").repartition("file_name")
-        by_file.write.partitionBy("file_name").option("maxRecordsPerFile", 0).text(
-            path, compression="gzip"
-        )
-        for folder in storage.child_names(spark, path):
-            if folder.startswith("file_name="):
-                (part,) = storage.child_names(spark, f"{path}/{folder}")
-                name = _watchable(folder.removeprefix("file_name="))
-                storage.rename(spark, f"{path}/{folder}/{part}", f"{path}/{name}")
+        # Spark names a file's folder but not the file, so each is written apart and then moved.
+        parts = OwnFolder(spark, f"{shared_folder(spark)}/issueclock/staged")
+        by_file = lines.select("file_name", "line").repartition(writers, "file_name")
+        try:
+            writer = by_file.write.partitionBy("file_name").option("maxRecordsPerFile", 0)
+            writer.text(parts.path, compression="gzip")
+            storage.make_folder(spark, path)
+            for folder in storage.child_names(spark, parts.path):
+                if folder.startswith("file_name="):
+                    (part,) = storage.child_names(spark, f"{parts.path}/{folder}")
+                    name = _watchable(folder.removeprefix("file_name="))
+                    storage.rename(spark, f"{parts.path}/{folder}/{part}", f"{path}/{name}")
+        finally:
+            parts.remove()
 
     _deliver(deliveries, write, lambda inbox: watch_archive(spark, inbox), consume)
