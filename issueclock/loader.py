@@ -181,22 +181,21 @@ def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_
     """
     warehouse.create(table)
     # Merged files are smaller than their parts, so one pass may leave more of them than needed.
+    files_before = math.inf
     while True:
         totals = file_totals(warehouse, table)
-        if all(files <= math.ceil(2 * size / target_bytes) for files, size in totals.values()):
+        all_files = sum(files for files, _ in totals.values())
+        is_compact = all(n <= math.ceil(2 * size / target_bytes) for n, size in totals.values())
+        if is_compact or all_files >= files_before:
             return
-        stored, parts = warehouse.read(table), []
+        stored, parts, files_before = warehouse.read(table), [], all_files
         for value, (files, size) in totals.items():
             rows = stored
             for column in table.partition_by:
-                rows = rows.where(F.col(column) == ("" if value is None else value))
+                rows = rows.where(F.col(column) == (value or ""))
             wanted = min(files, math.ceil(size / target_bytes))
             parts.append(rows.repartitionByRange(wanted, table.key or table.schema.names[0]))
         warehouse.replace(table, union_all(parts))
-        if sum(files for files, _ in file_totals(warehouse, table).values()) >= sum(
-            files for files, _ in totals.values()
-        ):
-            return
 
 
 def row_counts(warehouse: Warehouse, *tables: Table) -> DataFrame:

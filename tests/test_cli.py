@@ -67,6 +67,19 @@ def test_from_arriving_files_to_live_tables(spark, tmp_path):
     assert spark.table("live_tables.hourly_activity").count() == 3
     assert stored("live_predictions", "event_id", "predicted_hours") == pytest.approx({1: 2, 3: 2})
 
+    cli.main(["compact", *place])
+    assert len(list(location.glob("fct_issue_event/action=opened/*.parquet"))) == 1
+    cli.main(["score", place[0], str(model), *place[1:]])
+    assert stored("scored_predictions", "issue_id", "is_open") == {100: False, 101: True}
+    assert stored("dim_issue", "id", "repo_id") == {100: 5, 101: 5}
+
+
+def test_word_vectors_are_imported(spark, tmp_path):
+    file, table = tmp_path / "vectors.txt", str(tmp_path / "vectors.parquet")
+    file.write_text("slow 1 2 3\n")
+    cli.main(["vectors", str(file), table, "--width", "3"])
+    assert spark.read.parquet(table).collect() == [("slow", [1, 2, 3])]
+
 
 def test_predict_and_rebuild_take_hourly_files(spark, tmp_path):
     archive, place = tmp_path / "archive", ["one_run", "--location", str(tmp_path / "tables")]
