@@ -14,6 +14,8 @@ line.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,21 +33,26 @@ def _text_key() -> Column:
     return F.struct(F.xxhash64("text").alias("hash"), F.octet_length("text").alias("bytes"))
 
 
-def _masked(tokens: Column) -> Column:
-    return F.regexp_replace(F.array_join(tokens, " "), _VARIABLE, WILDCARD)
+def _single_spaced(line: Column) -> Column:
+    """The tokens with one space between them. Most lines are so already, and meet no pattern."""
+    is_irregular = reduce(or_, map(line.contains, ("  ", "\t", "\r", "\v", "\f")))
+    squeezed = F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")
+    return F.trim(F.when(is_irregular, squeezed).otherwise(line))
 
 
-def _tokens(line: str) -> Column:
-    return F.regexp_extract_all(line, F.lit(f"{NOT_SPACE}+"), 0)
+def _masked(tokens: Column) -> Column:
+    return F.regexp_replace(tokens, _VARIABLE, WILDCARD)
 
 
 def _lines(documents: DataFrame, depth: int) -> DataFrame:
-    """``text_key``, ``number``, ``line`` and ``leaf`` of every line that has a token."""
+    """``text_key``, ``number``, single-spaced ``line`` and ``leaf`` of every line with a token."""
     lines = documents.select(_text_key().alias("text_key"), "text").select(
         "text_key", F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
-    parsed = lines.where(F.col("line").rlike(NOT_SPACE)).withColumn("tokens", _tokens("line"))
-    leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, depth)))
+    line = F.col("line")
+    parsed = lines.where(line.rlike(NOT_SPACE)).withColumn("line", _single_spaced(line))
+    gaps = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    leaf = F.xxhash64(gaps, _masked(F.substring_index(line, " ", depth)))
     return parsed.select("text_key", "number", "line", leaf.alias("leaf"))
 
 
@@ -124,7 +131,7 @@ def find_boilerplate(
         raise ValueError("min_documents must be 2 or more, and depth positive")
     lines = _lines(documents, depth)
     leaves = _recurring(lines, "leaf", min_documents).select("leaf")
-    masked = lines.join(leaves, "leaf", "left_semi").withColumn("masked", _masked(_tokens("line")))
+    masked = lines.join(leaves, "leaf", "left_semi").withColumn("masked", _masked(F.col("line")))
     candidates = settled(masked.drop("line").withColumn("variant", F.xxhash64("masked")))
 
     generalized = _generalized(candidates, min_documents, min_similarity)
