@@ -33,8 +33,10 @@ from issueclock.llm.arrays import (
 from issueclock.llm.tasks import ids_and_texts, per_group, per_partition, sliced
 from issueclock.llm.words import NOT_SPACE, Words
 
-# Text per counting bucket. One bucket's shingles are in a task's memory at a time.
+# Text per counting bucket, at most. One bucket's shingles are in a task's memory at a time.
 BUCKET_BYTES = 8 * 1024 * 1024
+# Buckets are dealt to partitions by hash, which is even only if each gets several.
+_BUCKETS_PER_PARTITION = 4
 
 # A counted shingle has the bit length of its document frequency above this many bits of its hash,
 # so that sorting a set puts its rarest shingles first.
@@ -152,7 +154,9 @@ def shingle_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
     ``shared`` is empty if they are too few to reach ``threshold`` with any other set.
     """
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    ask = partial(_ask, width=width, buckets=-(-total // BUCKET_BYTES))
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(-(-total // BUCKET_BYTES), _BUCKETS_PER_PARTITION * partitions)
+    ask = partial(_ask, width=width, buckets=buckets)
     # Sorted, a partition gives the same chunks when a lost task is run again.
     texts = ids_and_texts(documents).sortWithinPartitions("doc_id", F.xxhash64("text"))
     questions = per_partition(texts, ask, _MESSAGES)

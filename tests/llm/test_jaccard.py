@@ -40,7 +40,7 @@ ROWS = odd_rows() + ordinary_rows(30) + near_copies()
     "width, threshold, block_sets", [(4, 0.85, 256), (5, 0.8, 4), (1, 0.95, 16)]
 )
 def test_components_equal_brute_force(spark, monkeypatch, width, threshold, block_sets):
-    monkeypatch.setattr(shingles, "BUCKET_BYTES", 50_000)
+    monkeypatch.setattr(shingles, "BUCKET_BYTES", 5_000)
     found = jaccard.similarity_components(
         frame(spark, ROWS), width=width, threshold=threshold, block_sets=block_sets
     )
