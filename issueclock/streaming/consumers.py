@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from issueclock import loader
-from issueclock.concurrency import run_together
-from issueclock.functions.resolution import is_open, resolution_micros
 from issueclock.functions.times import MICROS_PER_HOUR, hour_start
 from issueclock.models.learners import predict_resolution
 from issueclock.operators.events import project_narrow_fact
 from issueclock.operators.lifecycle import STATE_COLUMNS, latest_rows
-from issueclock.schemas import EVENT_ORDER, LIVE_PREDICTIONS, NARROW_FACT, QUARANTINE
-from issueclock.sources.storage import checkpointed, staged
+from issueclock.schemas import LIVE_PREDICTIONS, NARROW_FACT, QUARANTINE
+from issueclock.sources.storage import staged
 from issueclock.sources.warehouse import Warehouse
+from issueclock.streaming.contributions import contribution_changes
 from issueclock.streaming.dimensions import update_dimensions
 from issueclock.streaming.live_table import LiveTable
 
@@ -167,22 +166,15 @@ def count_hourly_activity(
 class OrgBacklog:
     """Each organization's issue totals, kept current by adding and withdrawing single issues.
 
-    ``org_issues`` remembers what each issue last counted for. A newer event withdraws that and
-    adds its own, so a batch writes only its own issues and organizations. Durations are summed
-    as whole microseconds, which withdrawals undo exactly.
+    The stream's state remembers what each issue last counted for, so a batch reads and writes only
+    its own issues and organizations. Durations are summed as whole microseconds, which withdrawals
+    undo exactly.
     """
 
     _COUNTS = ("issues", "open_issues", "resolved_issues")
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.issues = LiveTable(
-            warehouse,
-            "org_issues",
-            ["issue_id"],
-            "issue_id bigint, event_created_at timestamp, event_id bigint, org_id bigint, "
-            "is_open boolean, micros bigint",
-        )
         self.totals = LiveTable(
             warehouse,
             "org_totals",
@@ -193,24 +185,9 @@ class OrgBacklog:
 
     def track(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         # An earlier query of this object may have stopped in the middle of a compaction.
-        self.warehouse.create(self.issues.versions, self.totals.versions)
-        return _for_each_batch(events, self.apply, self.warehouse, "org_backlog", every)
-
-    def apply(self, events: DataFrame, batch_id: int) -> None:
-        """Account for one batch. It reads only earlier batches' rows, so it can be replayed."""
-        outcome = is_open().alias("is_open"), resolution_micros().alias("micros")
-        arrived = checkpointed(latest_rows(events, "org_id", *outcome))
-        known = self.issues.before(batch_id, arrived)
-        paired = arrived.select("issue_id", F.struct("*").alias("new")).join(
-            known.select("issue_id", F.struct("*").alias("old")), "issue_id", "left"
-        )
-        new, old = (F.struct(*(f"{row}.{name}" for name in EVENT_ORDER)) for row in ("new", "old"))
-        with staged(paired.where(F.col("old").isNull() | (new > old))) as changes:
-            run_together(
-                self.warehouse.spark,
-                lambda: self.issues.upsert(changes.select("new.*"), batch_id),
-                lambda: self.totals.upsert(self._new_totals(changes, batch_id), batch_id),
-            )
+        self.warehouse.create(self.totals.versions)
+        changes = contribution_changes(events)
+        return _for_each_batch(changes, self._add, self.warehouse, "org_backlog", every)
 
     def read(self) -> DataFrame:
         hours = F.col("micros").cast("double") / MICROS_PER_HOUR
@@ -218,20 +195,15 @@ class OrgBacklog:
         current = self.totals.read().where(F.col("issues") > 0)
         return current.select("org_id", *self._COUNTS, mean_hours.alias("mean_hours"))
 
-    def _new_totals(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        added = changes.select("new.*", F.lit(1).alias("sign"))
-        withdrawn = changes.where("old IS NOT NULL").select("old.*", F.lit(-1).alias("sign"))
-        sign = F.col("sign")
-        deltas = added.unionByName(withdrawn).select(
-            "org_id",
-            sign.alias("issues"),
-            F.when(F.col("is_open"), sign).otherwise(0).alias("open_issues"),
-            F.when(F.col("micros").isNotNull(), sign).otherwise(0).alias("resolved_issues"),
-            F.coalesce(sign * F.col("micros"), F.lit(0)).cast("decimal(38, 0)").alias("micros"),
-        )
-        earlier = self.totals.before(batch_id, deltas.select("org_id").distinct())
-        sums = [F.sum(name).alias(name) for name in (*self._COUNTS, "micros")]
-        return deltas.unionByName(earlier).groupBy("org_id").agg(*sums)
+    def _add(self, changes: DataFrame, batch_id: int) -> None:
+        """Account for one batch. It reads only earlier batches' totals, so it can be replayed."""
+        with staged(self._summed(changes)) as deltas:
+            earlier = self.totals.before(batch_id, deltas)
+            self.totals.upsert(self._summed(deltas.unionByName(earlier)), batch_id)
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in (*self._COUNTS, "micros"))
+        return rows.groupBy("org_id").agg(*sums)
 
 
 def score_openings(

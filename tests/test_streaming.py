@@ -71,17 +71,46 @@ def test_hourly_activity_in_any_order(hostile_dir, warehouse, scrambled):
 
 def test_org_backlog_in_any_order_and_across_compaction(hostile_dir, warehouse, scrambled):
     backlog = consumers.OrgBacklog(warehouse)
-    backlog.issues.compact_every = backlog.totals.compact_every = 2
+    backlog.totals.compact_every = 2
     replay_rows(scrambled, crashing_once(backlog.track, warehouse))
     assert_agrees(backlog.read(), live_sql.ORG_BACKLOG, hostile_dir)
 
 
-def test_an_issue_that_moves_is_withdrawn_from_its_organization(spark, warehouse):
-    backlog = consumers.OrgBacklog(warehouse)
-    backlog.apply(fact_frame(spark, event(1, 9, "closed", 3, org_id=1)), 0)
-    assert list(map(tuple, backlog.read().collect())) == [(1, 1, 0, 1, 3.0)]
-    backlog.apply(fact_frame(spark, event(2, 9, "reopened", 4)), 1)
-    assert list(map(tuple, backlog.read().collect())) == [(None, 1, 1, 0, None)]
+def backlog_history(warehouse, *deliveries):
+    """After each delivery: the published totals, and how many state rows the batch wrote."""
+    backlog, history = consumers.OrgBacklog(warehouse), []
+
+    def track(events):
+        query = backlog.track(events)
+        query.awaitTermination()
+        (state,) = query.lastProgress["stateOperators"]
+        history.append((set(map(tuple, backlog.read().collect())), state["numRowsUpdated"]))
+        return query
+
+    replay_rows([fact_frame(warehouse.spark, *events) for events in deliveries], track)
+    return history
+
+
+def test_an_issue_that_moves_is_withdrawn_from_its_organization(warehouse):
+    closed, moved = event(1, 9, "closed", 3, org_id=1), event(2, 9, "reopened", 4)
+    history = backlog_history(warehouse, [closed], [moved], [closed, moved])
+    assert history == [
+        ({(1, 1, 0, 1, 3.0)}, 1),
+        ({(None, 1, 1, 0, None)}, 1),
+        ({(None, 1, 1, 0, None)}, 0),
+    ]
+
+
+def test_a_backlog_batch_touches_only_the_state_of_its_own_issues(warehouse):
+    large = 2**62 + 1
+    issues = [-5, 0, 1, 10**6, large, large + 1]
+    opened = [event(n, issue, "opened", 0, org_id=large) for n, issue in enumerate(issues)]
+    opened.append(event(7, 2, "opened", 0, org_id=0))
+    history = backlog_history(warehouse, opened, [event(8, large, "closed", 2, org_id=large)])
+    assert history == [
+        ({(large, 6, 6, 0, None), (0, 1, 1, 0, None)}, 4),
+        ({(large, 6, 5, 1, 2.0), (0, 1, 1, 0, None)}, 1),
+    ]
 
 
 def test_compaction_drops_only_superseded_versions(spark, warehouse):
