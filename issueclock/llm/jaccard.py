@@ -8,13 +8,15 @@ that share a signature are then verified.
 Candidates are never listed in pairs. Each signature names its most typical set as pivot, and all
 sets under one pivot form a neighborhood, which is verified in blocks of bounded size. In a large
 group of near copies almost every set proves connected to the pivot within its own block. Only the
-others are compared with the remaining blocks.
+others are compared with the remaining blocks. Where the links themselves are wanted, every block
+meets every other one of its neighborhood.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import combinations
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from issueclock.llm.arrays import bounds_of, from_binary, numbered, ranges, row_sums
 from issueclock.llm.components import connected_components
 from issueclock.llm.shingles import LEVEL_SHIFT, shingle_sets
-from issueclock.llm.tasks import per_group, per_partition, settled, sliced
+from issueclock.llm.tasks import per_group, per_partition, settled, sliced, whole_text
 
 # Shingles of at least this many documents are combined in pairs, and in triples. Powers of two.
 PAIRS_FROM = 16
@@ -154,22 +156,23 @@ def _block_counts(members: DataFrame, name: str, block_sets: int) -> DataFrame:
     return members.groupBy("pivot").agg(F.ceil(F.count("*") / block_sets).alias(name))
 
 
-def _links(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
-    """``doc_id`` and ``root``: links that connect exactly what all similar pairs would."""
+def _own_block(count: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(count))
 
-    def own_block(count: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.col(count))
 
-    def every_block(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+def _every_block(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
+
+def _links(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """``doc_id`` and ``root``: links that connect exactly what all similar pairs would."""
     members = _neighborhoods(sets, threshold)
     counts = settled(_block_counts(members, "blocks", block_sets))
     placed = members.join(counts, "pivot").select(
-        "pivot", "doc_id", own_block("blocks").alias("block"), "blocks"
+        "pivot", "doc_id", _own_block("blocks").alias("block"), "blocks"
     )
     pivots = counts.select(
-        "pivot", F.col("pivot").alias("doc_id"), every_block("blocks").alias("block"), "blocks"
+        "pivot", F.col("pivot").alias("doc_id"), _every_block("blocks").alias("block"), "blocks"
     )
     first = _verify(placed.union(pivots), sets, threshold)
 
@@ -179,36 +182,26 @@ def _links(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
         return first.select("doc_id", "root")
     # A grid per neighborhood: sets still apart fill its rows, and all members its columns.
     across = apart.join(grids, "pivot").select(
-        "pivot", "doc_id", own_block("rows").alias("row"), every_block("blocks").alias("column")
+        "pivot", "doc_id", _own_block("rows").alias("row"), _every_block("blocks").alias("column")
     )
     down = members.join(grids, "pivot").select(
-        "pivot", "doc_id", every_block("rows").alias("row"), own_block("blocks").alias("column")
+        "pivot", "doc_id", _every_block("rows").alias("row"), _own_block("blocks").alias("column")
     )
     tile = F.struct("row", "column").alias("block")
     tiles = across.union(down).select("pivot", "doc_id", tile, F.lit(1).alias("blocks"))
     return first.union(_verify(tiles.distinct(), sets, threshold)).select("doc_id", "root")
 
 
-def similarity_components(
-    documents: DataFrame, *, width: int = 5, threshold: float = 0.8, block_sets: int = BLOCK_SETS
-) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
-
-    Words are runs of anything but ASCII white space, with A-Z lower-cased. A text's set is its
-    distinct runs of ``width`` words, or all its words as one if they are fewer. Two documents link
-    if their intersection is at least ``threshold`` of their union, exactly at it included. Shingles
-    are compared by hash, so two different ones of a pair count as equal about once in 2 ** 58.
-
-    A null or wordless text links with nothing. So does a row without an id, whose component is
-    null. Rows that share an id are one node with the links of all of them. A text of any length is
-    shingled whole. Other columns are ignored, and an empty table gives no rows.
-    """
+def _checked_threshold(width: int, threshold: float) -> Fraction:
     exact = Fraction(str(threshold))
     if width < 1 or not 0 < exact <= 1 or exact.denominator > 10**6:
         raise ValueError("width must be positive, and threshold in (0, 1] with up to six decimals")
-    rows = settled(shingle_sets(documents, width, exact))
+    return exact
+
 
-    # Equal sets go on as one. A set with shingles of its own equals no other.
+def _distinct_sets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each set that may link, once under its least id; and every ``doc_id`` with that ``root``."""
+    # A set with shingles of its own equals no other.
     has_own = F.octet_length("shared") < 8 * F.col("size")
     identity = F.struct(F.md5("shared"), "size", F.when(has_own, F.col("doc_id")))
     linkable = rows.where(F.octet_length("shared") > 0).withColumn("identity", identity)
@@ -220,7 +213,27 @@ def similarity_components(
     copies = linkable.select("identity", "doc_id").join(
         sets.select("identity", F.col("doc_id").alias("root")), "identity"
     )
-    links = _links(sets.drop("identity"), exact, block_sets).union(copies.select("doc_id", "root"))
+    return sets.drop("identity"), copies.select("doc_id", "root")
+
+
+def similarity_components(
+    documents: DataFrame, *, width: int = 5, threshold: float = 0.8, block_sets: int = BLOCK_SETS
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
+
+    Words are runs of anything but ASCII white space, with A-Z lower-cased. A text's set is its
+    distinct runs of ``width`` words, or all its words as one if they are fewer. Two documents link
+    if their intersection is at least ``threshold`` of their union, exactly at it included. Shingles
+    are compared by hash, so two different ones of a pair count as equal about once in 2 ** 58.
+
+    A null or wordless text links with nothing. So does a row without an id, whose component is
+    null. Rows that share an id are one node with the links of all of them. A text of any length is
+    shingled whole. Other columns are ignored, and an empty table gives no rows.
+    """
+    exact = _checked_threshold(width, threshold)
+    rows = settled(shingle_sets(documents, width, exact))
+    sets, copies = _distinct_sets(rows)
+    links = _links(sets, exact, block_sets).union(copies)
     return rows.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -247,3 +260,98 @@ def drop_near_duplicates(
     first = F.min_by("row", F.struct("row.text")).alias("row")
     collapsed = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first)
     return kept.union(collapsed.select("row.*"))
+
+
+def _similar_pairs(tile: pa.Table, threshold: Fraction) -> dict:
+    """The links between a tile's two blocks, or within its only one."""
+    doc_ids, sizes = tile["doc_id"].to_numpy(), tile["size"].to_numpy()
+    bounds, shingles = from_binary(tile["shared"], np.int64)
+    distinct, numbers = numbered(shingles)
+    lengths, is_held = np.diff(bounds), np.zeros(len(distinct), bool)
+    parts, whole = threshold.as_integer_ratio()
+
+    block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
+    lefts, rights = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    theirs = numbers[ranges(bounds[rights], lengths[rights])]
+    their_bounds = bounds_of(lengths[rights])
+    overlaps = np.zeros((len(lefts), len(rights)), np.int64)
+    for row, left in enumerate(lefts):
+        own = numbers[bounds[left] : bounds[left + 1]]
+        is_held[own] = True
+        overlaps[row] = row_sums(is_held[theirs], their_bounds)
+        is_held[own] = False
+
+    unions = sizes[lefts, None] + sizes[rights] - overlaps
+    left_ids, right_ids = np.meshgrid(doc_ids[lefts], doc_ids[rights], indexing="ij")
+    links = (overlaps * whole >= unions * parts) & ((left_ids < right_ids) | (low[0] < high[0]))
+    return {
+        "left_id": np.minimum(left_ids, right_ids)[links],
+        "right_id": np.maximum(left_ids, right_ids)[links],
+        "similarity": overlaps[links] / unions[links],
+    }
+
+
+@dataclass(frozen=True)
+class SimilarityJoin:
+    """Every link of a corpus, without expanding documents of equal sets into pairs.
+
+    ``members`` has each ``doc_id`` with its ``class_id``, the least id of an equal set. ``pairs``
+    has each two linked classes once: ``left_id``, a greater ``right_id``, and their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``, the number of other documents that each is similar to."""
+        classes = settled(self.members.groupBy("class_id").agg(F.count("*").alias("n_members")))
+        forward = self.pairs.select("left_id", "right_id").toDF("owner", "class_id")
+        directed = forward.union(self.pairs.select("right_id", "left_id"))
+        partners = directed.join(classes, "class_id").select("owner", "n_members")
+        copies = classes.select("class_id", F.col("n_members") - 1)
+        totals = partners.union(copies).toDF("class_id", "n").groupBy("class_id")
+        totals = settled(totals.agg(F.sum("n").alias("n_links")))
+        return self.members.join(totals, "class_id").select("doc_id", "class_id", "n_links")
+
+
+def similarity_join(
+    documents: DataFrame, *, width: int = 5, threshold: float = 0.8, block_sets: int = BLOCK_SETS
+) -> SimilarityJoin:
+    """The links behind :func:`similarity_components`, all of them, with their similarity.
+
+    Copies cost nothing, but n different texts that are all similar have n * (n - 1) / 2 links. They
+    are found in tiles of bounded size; where the groups suffice, the components are far cheaper.
+
+    A null or wordless text is a class of its own, without links. Repeated rows count once, and rows
+    without an id are left out. Different texts under one id have no defined link, and raise an
+    error. A text of any length is shingled whole. Other columns are ignored, and an empty table
+    gives no rows.
+    """
+    exact = _checked_threshold(width, threshold)
+    documents = documents.where(F.col("doc_id").isNotNull())
+    digest = F.xxhash64(whole_text())
+    ids = documents.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    ids = settled(ids.agg((F.min(digest) < F.max(digest)).alias("is_ambiguous")))
+    if ambiguous := ids.where("is_ambiguous").first():
+        raise ValueError(f"doc_id {ambiguous['doc_id']} has several different texts")
+    sets, copies = _distinct_sets(settled(shingle_sets(documents, width, exact)))
+    members = ids.join(copies.distinct(), "doc_id", "left").select(
+        "doc_id", F.coalesce("root", "doc_id").alias("class_id")
+    )
+
+    others = _neighborhoods(sets, exact)
+    neighbors = others.union(others.select("pivot", "pivot").distinct())
+    counts = settled(_block_counts(neighbors, "blocks", block_sets))
+    meetings = neighbors.join(counts, "pivot").select(
+        "pivot", "doc_id", _own_block("blocks").alias("block"), _every_block("blocks").alias("met")
+    )
+    tiles = meetings.withColumns(
+        {"low": F.least("block", "met"), "high": F.greatest("block", "met")}
+    )
+    pairs = per_group(
+        tiles.join(sets, "doc_id"),
+        ["pivot", "low", "high"],
+        partial(_similar_pairs, threshold=exact),
+        "left_id long, right_id long, similarity double",
+    )
+    return SimilarityJoin(settled(members), settled(pairs.distinct()))

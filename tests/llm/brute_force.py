@@ -35,6 +35,20 @@ def components(rows, width, threshold):
     return [(doc_id, len(own), root(doc_id)) for doc_id, own in sets]
 
 
+def similarities(rows, width, threshold):
+    """The similarity of every two linked documents, by their ids in ascending order."""
+    sets = {
+        doc_id: set(windows(spaced_words(lower_ascii(text)), width)) for doc_id, text, *_ in rows
+    }
+    least = Fraction(str(threshold))
+    return {
+        (left, right): len(own & theirs) / len(own | theirs)
+        for left, own in sets.items()
+        for right, theirs in sets.items()
+        if left < right and own and len(own & theirs) >= least * len(own | theirs)
+    }
+
+
 def contamination(rows, items, width):
     """Per row: id, words, the set of hit words, and the sorted items."""
     owners = defaultdict(set)

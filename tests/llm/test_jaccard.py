@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -47,6 +48,39 @@ def test_components_equal_brute_force(spark, monkeypatch, width, threshold, bloc
     assert unordered(found.collect()) == unordered(brute_force.components(ROWS, width, threshold))
 
 
+@pytest.mark.parametrize("width, threshold, block_sets", [(4, 0.85, 256), (5, 0.8, 16)])
+def test_the_join_has_every_link(spark, width, threshold, block_sets):
+    rows = list({row[0]: row for row in ROWS if row[0] is not None}.values())
+    ignored = [*rows[::7], (None, *rows[-1][1:])]
+    join = jaccard.similarity_join(
+        frame(spark, rows + ignored), width=width, threshold=threshold, block_sets=block_sets
+    )
+    expected = brute_force.similarities(rows, width, threshold)
+    classes = {row[0]: row[0] for row in rows}
+    for (left, right), similarity in expected.items():
+        if similarity == 1:
+            classes[right] = min(classes[right], left)
+    assert unordered(join.pairs.collect()) == unordered(
+        (*pair, similarity)
+        for pair, similarity in expected.items()
+        if all(classes[doc_id] == doc_id for doc_id in pair)
+    )
+    links = Counter(doc_id for pair in expected for doc_id in pair)
+    assert unordered(join.link_counts().collect()) == unordered(
+        (doc_id, class_id, links[doc_id]) for doc_id, class_id in classes.items()
+    )
+
+
+def test_the_join_of_no_rows_is_empty(spark):
+    join = jaccard.similarity_join(frame(spark, []))
+    assert join.pairs.isEmpty() and join.link_counts().isEmpty()
+
+
+def test_the_join_refuses_two_texts_under_one_id(spark):
+    with pytest.raises(ValueError, match="doc_id 1 has several"):
+        jaccard.similarity_join(frame(spark, [(1, "one text", None), (1, "another", None)]))
+
+
 def test_a_tie_with_the_threshold_links(spark):
     words = [f"w{n}" for n in range(20)]
     rows = [
