@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,6 +91,16 @@ _STRICT_JSON = {
 _SEAL = secrets.token_hex(8)
 
 
+def _envelope_text(event: Column, path: str) -> Column:
+    """A name or the like, null for an object or an array, which the parser gives as its source.
+
+    Names next to never begin with a bracket, so only then is the line read again to tell.
+    """
+    text = reduce(lambda parent, name: parent[name], path.split("."), event)
+    exact = parse_text(F.try_variant_get(F.try_parse_json("line"), f"$.{path}", "variant"))
+    return F.when(F.left(text, F.lit(1)).isin("{", "["), exact).otherwise(text)
+
+
 def _typed_fields(event: Column) -> Column:
     issue = event["payload"]["issue"]
     return F.struct(
@@ -98,17 +109,17 @@ def _typed_fields(event: Column) -> Column:
         parse_integer(event["id"]).alias("event_id"),
         parse_time(event["created_at"]).alias("event_created_at"),
         parse_integer(event["actor"]["id"]).alias("user_id"),
-        event["actor"]["login"].alias("user_login"),
-        event["actor"]["url"].alias("user_url"),
+        _envelope_text(event, "actor.login").alias("user_login"),
+        _envelope_text(event, "actor.url").alias("user_url"),
         parse_integer(event["repo"]["id"]).alias("repo_id"),
-        event["repo"]["name"].alias("repo_name"),
-        event["repo"]["url"].alias("repo_url"),
+        _envelope_text(event, "repo.name").alias("repo_name"),
+        _envelope_text(event, "repo.url").alias("repo_url"),
         parse_integer(event["org"]["id"]).alias("org_id"),
-        event["org"]["login"].alias("org_name"),
-        event["org"]["url"].alias("org_url"),
+        _envelope_text(event, "org.login").alias("org_name"),
+        _envelope_text(event, "org.url").alias("org_url"),
         parse_integer(issue["id"]).alias("issue_id"),
         parse_integer(issue["user"]["id"]).alias("creator_id"),
-        issue["state"].alias("issue_state"),
+        _envelope_text(event, "payload.issue.state").alias("issue_state"),
         parse_time(issue["created_at"]).alias("issue_created_at"),
         parse_time(issue["updated_at"]).alias("issue_updated_at"),
         parse_time(issue["closed_at"]).alias("issue_closed_at"),

@@ -163,6 +163,7 @@ def test_lines_stay_only_where_they_break_a_tie(spark, monkeypatch, most_contest
         ({"title": '{"a":1}', "body": [1]}, "issue_title", '{"a":1}'),
         ({"labels": [{"name": ["x"]}, {"name": "[x]"}]}, "labels.name", [None, "[x]"]),
         ({"user": {"login": {}, "id": 4}}, "issue_creator.login", None),
+        ({"state": {"name": "open"}}, "issue_state", None),
         ({"assignees": None}, "num_assignees", 0),
         ({"labels": []}, "labels", []),
         ({"labels": None}, "labels", None),
@@ -178,6 +179,19 @@ def test_nested_fields(spark, issue, column, expected):
     assert wide.select(column).first()[0] == expected
 
 
+def test_an_object_or_a_list_is_no_name(spark):
+    names = [({"a": 1}, None), (["a"], None), ('{"a":1}', '{"a":1}'), ("[x]", "[x]"), ("", "")]
+    lines = []
+    for number, (name, _) in enumerate(names):
+        named = {"id": 1, "login": name, "name": name, "url": name}
+        fields = json.loads(event_line(number)) | dict.fromkeys(("actor", "repo", "org"), named)
+        lines.append(json.dumps(fields))
+    accepted = events.accepted_events(lines_frame(spark, *lines)).orderBy("event_id")
+    columns = "user_login", "user_url", "repo_name", "repo_url", "org_name", "org_url"
+    found = list(map(tuple, accepted.select(*columns).collect()))
+    assert found == [(expected,) * len(columns) for _, expected in names]
+
+
 def test_names_follow_renames_but_issues_stay_where_first_seen(spark):
     accepted = events.accepted_events(
         lines_frame(
