@@ -48,7 +48,7 @@ def standard_mixture(documents: DataFrame) -> mixing.Mixture:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mixture takes from each document."""
-    return standard_mixture(read_documents(spark, data_dir)).documents
+    return standard_mixture(read_documents(spark, data_dir)).documents.drop("key")
 
 
 def stratified_shards(spark: SparkSession, data_dir: str, *, shards: int = 40) -> DataFrame:

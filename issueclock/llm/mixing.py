@@ -33,6 +33,10 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(f"{NOT_SPACE}+")), F.lit(0)).cast("long")
 
 
+def _order_key(seed: int) -> Column:
+    return shuffle_key(seed, F.col("text")).alias("key")
+
+
 def _join_on_source(rows: DataFrame, per_source: DataFrame, how: str = "inner") -> DataFrame:
     per_source = F.broadcast(per_source.withColumnRenamed("source", "same_source"))
     matches = F.col("source").eqNullSafe(F.col("same_source"))
@@ -114,7 +118,8 @@ class Mixture:
 
     ``quotas`` is the result of :func:`sainte_lague`. ``documents`` has a row for each input row:
     ``doc_id``, ``source``, ``size``, its source's ``source_size`` and ``target``, the words
-    ``taken`` from it with repeats counted, and its ``position`` in the source's seeded order.
+    ``taken`` from it with repeats counted, its ``key`` in the source's seeded order, and its
+    ``position`` there in words.
     """
 
     quotas: DataFrame
@@ -144,17 +149,18 @@ class Mixture:
         """The rows that were mixed, each as often as it is taken, with all their columns.
 
         The one document per source in which the quota ends counts if half of it is taken. Rows
-        without words go. No text is shuffled: a cut in each source's seeded order decides.
+        without words go. No text is shuffled: a cut in each source's seeded order decides, so rows
+        of equal id, text and source are all taken as often as the first of them.
         """
         copies = F.round(F.col("taken") / F.col("size")).cast("int")
         cuts = (
             self.documents.where(F.col("size") > 0)
             .groupBy("source")
-            .agg(F.max(F.struct(copies.alias("copies"), shuffle_key(self.seed).alias("key"))))
+            .agg(F.max(F.struct(copies.alias("copies"), "key")))
             .toDF("source", "cut")
         )
         rows = documents.where(F.col("text").rlike(NOT_SPACE)).select(
-            F.struct("*").alias("row"), "source", shuffle_key(self.seed).alias("key")
+            F.struct("*").alias("row"), "source", _order_key(self.seed)
         )
         times = F.col("cut.copies") - (F.col("key") > F.col("cut.key")).cast("int")
         repeated = F.explode(F.array_repeat(F.lit(0), times))
@@ -176,13 +182,16 @@ def mix_sources(
     A source is taken to within about a block of its target, and no document over ``max_repeats``
     times. A null source is a source. One without a positive weight gets nothing, and weights given
     twice add up. A null or empty text has size 0, and nothing is taken from it. Repeated rows count
-    each time; rows that share an id, or lack one, are neighbors in the seeded order. A text of any
-    length is counted whole. Other columns are ignored, and an empty table gives no rows.
+    each time. Id and text decide the seeded order, so rows that share an id, or lack one, spread
+    like any others. A text of any length is counted whole. Other columns are ignored, and an empty
+    table gives no rows.
     """
     if scale < 0 or min(max_repeats, block_size, shards) < 1:
         raise ValueError("scale must not be negative, and the counts must be positive")
     spark = documents.sparkSession
-    sized = checkpointed(documents.select("doc_id", "source", word_count().alias("size")))
+    sized = checkpointed(
+        documents.select("doc_id", "source", word_count().alias("size"), _order_key(seed))
+    )
     sizes = _checked_sources(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     weights = weights.where(F.col("weight") > 0).groupBy("source")
     weights = _checked_sources(weights.agg(F.sum("weight").cast("double").alias("weight")))
@@ -193,7 +202,7 @@ def mix_sources(
     awarded = quotas.groupBy("source").agg((F.sum("blocks") * block_size).alias("quota"))
     per_source = _join_on_source(targets, awarded, "left").fillna(0, "quota")
     ordered = with_running_total(
-        sized.withColumn("key", shuffle_key(seed)),
+        sized,
         F.col("size"),
         ["source"],
         F.shiftright("key", 64 - slice_bits(spark)),
@@ -210,6 +219,7 @@ def mix_sources(
         "target",
         (full_passes * size + F.least(last_pass, size)).alias("taken"),
         "source",
+        "key",
         F.col("before").alias("position"),
     )
     return Mixture(quotas, taken, block_size, seed)

@@ -16,9 +16,9 @@ def slice_bits(spark: SparkSession) -> int:
     return (partitions * _SLICES_PER_PARTITION).bit_length()
 
 
-def shuffle_key(seed: int) -> Column:
-    """A document's place in the seeded shuffle."""
-    return F.xxhash64(F.lit(seed).cast("long"), F.col("doc_id").cast("long"))
+def shuffle_key(seed: int, content: Column) -> Column:
+    """A document's place in the seeded shuffle; ``content`` sets apart rows that its id doesn't."""
+    return F.xxhash64(F.lit(seed).cast("long"), F.col("doc_id").cast("long"), content)
 
 
 def with_running_total(

@@ -18,15 +18,18 @@ def assign_shards(rows: DataFrame, shards: int, *, seed: int = 42) -> DataFrame:
 
     Row counts of shards differ by at most one; with fewer rows than shards some stay empty. Only
     ``doc_id``, ``source`` and the seed decide the order, so the text may be anything or absent. A
-    null source is a source. Rows that share an id, or lack one, each get a slot of their own, in an
-    order that their other columns settle. An empty table gives no rows.
+    null source is a source. Rows that share an id each get a slot of their own, in an order that
+    their other columns settle; rows without one are shuffled by those columns. An empty table gives
+    no rows.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
     bits, one = slice_bits(rows.sparkSession), F.lit(1)
     hashable = [F.col("row").getField(name) for name, kind in rows.dtypes if "map<" not in kind]
-    keyed = rows.select(F.struct("*").alias("row"), "source", shuffle_key(seed).alias("key"))
+    keyed = rows.select(F.struct("*").alias("row"), "doc_id", "source")
     keyed = keyed.withColumn("content", F.xxhash64(*hashable))
+    key = shuffle_key(seed, F.when(F.col("doc_id").isNull(), F.col("content")))
+    keyed = keyed.withColumn("key", key).drop("doc_id")
     ranked = with_running_total(
         keyed, one, ["source"], F.shiftright("key", 64 - bits), ["key", "content"]
     )

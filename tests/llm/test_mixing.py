@@ -81,6 +81,19 @@ def test_resampling_repeats_whole_rows(spark, mixture):
         assert copies[row.doc_id] == (row["size"] and int(row.taken / row["size"] + 0.5))
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_under_one_id_are_resampled_one_by_one(spark, doc_id):
+    rows = [(doc_id, text, source) for _, text, source in ordinary_rows(300)]
+    documents = frame(spark, rows)
+    mixture = mixing.mix_sources(documents, mixing.cycled_weights(documents, [1]), scale=0.5)
+    words = Counter()
+    for row in mixture.resample(documents).collect():
+        words[row.source] += len(spaced_words(row.text))
+    longest = max(len(spaced_words(text)) for _, text, _ in rows)
+    for source, target in mixture.documents.select("source", "target").distinct().collect():
+        assert abs(words[source] - target) <= longest / 2 + 2 * mixture.block_size
+
+
 def test_the_layout_changes_nothing(spark, mixture, configure):
     configure({"spark.sql.shuffle.partitions": "3"})
     documents = frame(spark, ROWS[::-1], clashing=False).repartition(5)

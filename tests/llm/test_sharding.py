@@ -44,6 +44,12 @@ def test_the_seed_decides_and_the_layout_does_not(spark, placed, configure, tmp_
     ]
 
 
+def test_rows_without_ids_are_shuffled_by_the_seed(spark):
+    documents = frame(spark, [(None, text, source) for _, text, source in ordinary_rows(100)])
+    first, second = (places(assign_shards(documents, 7, seed=seed)) for seed in (1, 2))
+    assert len(set(first) & set(second)) < 20
+
+
 def test_fewer_rows_than_shards(spark):
     rows = assign_shards(frame(spark, ROWS[:3]), 40).collect()
     assert len({row.shard for row in rows}) == 3 and {row.slot for row in rows} == {0}
