@@ -2,9 +2,11 @@
 
 Lines are parsed as log messages are, with a tree of fixed depth. Tokens that are plainly variable,
 such as numbers and addresses, become wildcards. The token count and the leading tokens then lead to
-a leaf. Within a leaf, a token that few documents have at its position becomes a wildcard too, so
-"Posted in News by Ann" and "Posted in News by Bo" get one template. All of this is counting, so the
-result doesn't depend on the order of the lines.
+a leaf. A line's core is the share of its tokens that a template must keep, taken from those that
+are most common at their positions in the leaf. Lines with one core get one template, with a
+wildcard wherever they differ, as "Posted in News by Ann" and "Posted in News by Bo" do. Only the
+order of the counts chooses the core, so a field stays variable however often its values recur, and
+the result doesn't depend on the order of the lines.
 
 Everything here is DataFrame code; no Python runs on the executors. Both sides of a join are stored
 or scanned, never aggregated on the spot, which lets Spark split the partition of a very common
@@ -61,31 +63,46 @@ def _recurring(rows: DataFrame, key: str, min_documents: int) -> DataFrame:
     return settled(counted.where(F.col("n_documents") >= min_documents))
 
 
-def _generalized(lines: DataFrame, min_documents: int, min_similarity: float) -> DataFrame:
-    """The ``template`` of each ``variant``, a distinct masked line, that keeps enough tokens."""
-    variants = settled(
+def _variants(lines: DataFrame) -> DataFrame:
+    """Each ``variant``, a distinct ``masked`` line, with the documents that ``support`` it."""
+    return settled(
         lines.groupBy("leaf", "variant").agg(
             F.any_value("masked").alias("masked"), F.count_distinct("text_key").alias("support")
         )
     )
-    fields = variants.select(
-        "leaf", "variant", "support", F.posexplode(F.split("masked", " ")).alias("place", "token")
-    ).select("variant", "support", "place", F.xxhash64("leaf", "place", "token").alias("field"))
+
+
+def _cores(variants: DataFrame, min_documents: int, min_similarity: float) -> DataFrame:
+    """The ``template_key`` of each ``variant`` that has a core: a hash of its leaf and that core."""
+    tokens = F.split("masked", " ")
+    sized = variants.withColumn("n_kept", F.ceil(min_similarity * F.size(tokens)).cast("int"))
+    fields = sized.select("*", F.posexplode(tokens).alias("place", "token")).withColumns(
+        {"field": F.xxhash64("leaf", "place", "token"), "is_word": F.col("token") != WILDCARD}
+    )
+    # A core with a rarer token can't recur, so those need no ranking.
     support = fields.groupBy("field").agg(F.sum("support").alias("support"))
-    constants = settled(support.where(F.col("support") >= min_documents).select("field"))
-    varying = (
-        fields.join(constants, "field", "left_anti")
-        .groupBy("variant")
-        .agg(F.map_from_entries(F.collect_set(F.struct("place", F.lit(WILDCARD)))).alias("varying"))
+    common = settled(support.where(F.col("support") >= min_documents))
+    rank = F.when(F.col("is_word"), F.struct(-F.col("support"), "place", "field"))
+    ranked = (
+        fields.drop("support")
+        .join(common, "field")
+        .groupBy("leaf", "variant", "n_kept")
+        .agg(F.sort_array(F.collect_list(rank)).alias("ranked"))
+        .where(F.size("ranked") >= F.col("n_kept"))
     )
-    parsed = variants.join(varying, "variant", "left").withColumn("tokens", F.split("masked", " "))
-    template = F.transform(
-        "tokens", lambda token, place: F.coalesce(F.try_element_at("varying", place), token)
+    key = F.xxhash64("leaf", F.slice("ranked.field", 1, F.col("n_kept")))
+    return settled(ranked.select("variant", key.alias("template_key")))
+
+
+def _merged(variants: DataFrame) -> DataFrame:
+    """The ``template`` of each ``template_key``: the tokens on which all its variants agree."""
+    tokens = variants.select(
+        "template_key", F.posexplode(F.split("masked", " ")).alias("place", "token")
     )
-    parsed = parsed.select("variant", template.alias("template"))
-    kept_tokens = F.size(F.array_remove("template", WILDCARD))
-    similar = parsed.where(kept_tokens >= min_similarity * F.size("template"))
-    return settled(similar.select("variant", F.array_join("template", " ").alias("template")))
+    agreed = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
+    places = tokens.groupBy("template_key", "place").agg(agreed.alias("token"))
+    ordered = F.sort_array(F.collect_list(F.struct("place", "token")))
+    return places.groupBy("template_key").agg(F.array_join(ordered["token"], " ").alias("template"))
 
 
 @dataclass(frozen=True)
@@ -134,16 +151,13 @@ def find_boilerplate(
     masked = lines.join(leaves, "leaf", "left_semi").withColumn("masked", _masked(F.col("line")))
     candidates = settled(masked.drop("line").withColumn("variant", F.xxhash64("masked")))
 
-    generalized = _generalized(candidates, min_documents, min_similarity)
-    keyed = generalized.withColumn("template_key", F.xxhash64("template"))
-    parsed = settled(
-        candidates.join(keyed.drop("template"), "variant").select(
-            "text_key", "number", "template_key"
-        )
-    )
+    variants = _variants(candidates)
+    cores = _cores(variants, min_documents, min_similarity)
+    parsed = settled(candidates.join(cores, "variant").select("text_key", "number", "template_key"))
     recurring = _recurring(parsed, "template_key", min_documents)
     dropped = parsed.join(recurring, "template_key", "left_semi").groupBy("text_key")
+    templates = _merged(variants.join(cores, "variant"))
     return Boilerplate(
-        keyed.join(recurring, "template_key").select("template", "n_documents").distinct(),
+        templates.join(recurring, "template_key").select("template", "n_documents"),
         settled(dropped.agg(F.collect_set("number").alias("numbers"))),
     )

@@ -1,5 +1,6 @@
 """What the operators must return, computed in the plainest way."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -150,9 +151,9 @@ def without_boilerplate(texts, min_documents=3, depth=3, min_similarity=0.5):
     support = Counter(f for lines in parsed.values() for line in set(lines) for f in fields(line))
 
     def template(line):
-        tokens = tuple(f[-1] if support[f] >= min_documents else "<*>" for f in fields(line))
-        is_similar = sum(token != "<*>" for token in tokens) >= min_similarity * len(tokens)
-        return tokens if tokens and is_similar else None
+        n_kept = math.ceil(min_similarity * len(line))
+        words = sorted((f for f in fields(line) if f[-1] != "<*>"), key=lambda f: -support[f])
+        return frozenset(words[:n_kept]) if line and len(words) >= n_kept else None
 
     holders = Counter(t for lines in parsed.values() for t in set(map(template, lines)) if t)
     result = {None: (None, 0)}

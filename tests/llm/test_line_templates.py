@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from issueclock.llm.line_templates import find_boilerplate
 from tests.llm import brute_force
 from tests.llm.corpora import assert_native, frame, odd_rows, ordinary_rows, prose, unordered
@@ -35,6 +37,24 @@ def test_variable_fields_are_generalized(spark):
     ]
 
 
+@pytest.mark.parametrize("n_names", [2, 20])
+def test_two_fields_are_generalized_however_often_their_values_recur(spark, n_names):
+    names = [letter * 3 for letter in "abcdefghijklmnopqrst"[:n_names]]
+    bylines = [f"Posted in News by {first} {last}" for first in names for last in names]
+    # A template with a small share of its leaf is found beside the large one.
+    large = [f"Filed under Sport and then checked by {byline[18:]}" for byline in bylines]
+    small = [f"Filed under Sport for the late edition {name} team" for name in "xyz"]
+    lines, own = [*bylines, *large, *small], "Filed under Sport was a story nobody had read"
+    rows = [(n, f"{line}\n{n}", None) for n, line in enumerate(lines)]
+    documents = frame(spark, [*rows, (-1, own, None)])
+    assert cleaned(documents) == unordered([*((n, str(n), 1) for n, _, _ in rows), (-1, own, 0)])
+    assert unordered(find_boilerplate(documents).templates.collect()) == [
+        ("Filed under Sport and then checked by <*> <*>", n_names**2),
+        ("Filed under Sport for the late edition <*> team", 3),
+        ("Posted in News by <*> <*>", n_names**2),
+    ]
+
+
 def test_a_text_of_very_many_dropped_lines(spark):
     texts = [f"{word}\n" + "Read more\n" * copies for word, copies in zip("abc", (1, 1, 100_000))]
     documents = frame(spark, [(n, text, None) for n, text in enumerate(texts)])
