@@ -6,7 +6,8 @@ a leaf. A line's core is the share of its tokens that a template must keep, take
 are most common at their positions in the leaf. Lines with one core get one template, with a
 wildcard wherever they differ, as "Posted in News by Ann" and "Posted in News by Bo" do. Only the
 order of the counts chooses the core, so a field stays variable however often its values recur, and
-the result doesn't depend on the order of the lines.
+the result doesn't depend on the order of the lines. A line that is mostly wildcards, or long, also
+counts word for word, as a template of its own.
 
 Everything here is DataFrame code; no Python runs on the executors. Both sides of a join are stored
 or scanned, never aggregated on the spot, which lets Spark split the partition of a very common
@@ -47,7 +48,7 @@ def _masked(tokens: Column) -> Column:
 
 
 def _lines(documents: DataFrame, depth: int) -> DataFrame:
-    """``text_key``, ``number``, single-spaced ``line`` and ``leaf`` of every line with a token."""
+    """``text_key``, ``number``, ``line``, ``n_tokens`` and ``leaf`` of each line."""
     lines = documents.select(_text_key().alias("text_key"), "text").select(
         "text_key", F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
@@ -55,21 +56,21 @@ def _lines(documents: DataFrame, depth: int) -> DataFrame:
     parsed = lines.where(line.rlike(NOT_SPACE)).withColumn("line", _single_spaced(line))
     gaps = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
     leaf = F.xxhash64(gaps, _masked(F.substring_index(line, " ", depth)))
-    return parsed.select("text_key", "number", "line", leaf.alias("leaf"))
+    return parsed.withColumns({"n_tokens": gaps + 1, "leaf": leaf})
 
 
-def _recurring(rows: DataFrame, key: str, min_documents: int) -> DataFrame:
-    counted = rows.groupBy(key).agg(F.count_distinct("text_key").alias("n_documents"))
-    return settled(counted.where(F.col("n_documents") >= min_documents))
+def _recurring(rows: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` with its ``n_documents``, if those are as many as its rows say are ``needed``."""
+    counted = rows.groupBy(key, "needed").agg(F.count_distinct("text_key").alias("n_documents"))
+    return settled(counted.where(F.col("n_documents") >= F.col("needed")).drop("needed"))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
     """Each ``variant``, a distinct ``masked`` line, with the documents that ``support`` it."""
-    return settled(
-        lines.groupBy("leaf", "variant").agg(
-            F.any_value("masked").alias("masked"), F.count_distinct("text_key").alias("support")
-        )
+    variants = lines.groupBy("leaf", "variant").agg(
+        F.any_value("line").alias("line"), F.count_distinct("text_key").alias("support")
     )
+    return settled(variants.withColumn("masked", _masked(F.col("line"))).drop("line"))
 
 
 def _cores(variants: DataFrame, min_documents: int, min_similarity: float) -> DataFrame:
@@ -134,30 +135,54 @@ class Boilerplate:
 
 
 def find_boilerplate(
-    documents: DataFrame, *, min_documents: int = 3, depth: int = 3, min_similarity: float = 0.5
+    documents: DataFrame,
+    *,
+    min_documents: int = 3,
+    depth: int = 3,
+    min_similarity: float = 0.5,
+    long_line: int = 50,
 ) -> Boilerplate:
     """The templates that ``min_documents`` or more documents have, and the lines that follow them.
 
     Lines end at line feeds, and tokens at ASCII white space. ``depth`` leading tokens choose the
-    leaf. A template must keep ``min_similarity`` of its tokens, so rows of numbers are no
-    boilerplate. Equal texts count as one document, whatever their ids: copies are a matter for
-    document deduplication. Null, empty and blank texts have no lines. Lines and texts of any length
-    are parsed whole. Other columns are ignored, and an empty table has no boilerplate.
+    leaf. A template must keep ``min_similarity`` of its tokens, so a row of numbers is boilerplate
+    only if it recurs word for word. A line of ``long_line`` or more tokens that recurs word for
+    word needs only two documents. Equal texts count as one document, whatever their ids: copies are
+    a matter for document deduplication. Null, empty and blank texts have no lines. Lines and texts
+    of any length are parsed whole. Other columns are ignored, and an empty table has no boilerplate.
     """
     if min_documents < 2 or depth < 1:
         raise ValueError("min_documents must be 2 or more, and depth positive")
-    lines = _lines(documents, depth)
-    leaves = _recurring(lines, "leaf", min_documents).select("leaf")
-    masked = lines.join(leaves, "leaf", "left_semi").withColumn("masked", _masked(F.col("line")))
-    candidates = settled(masked.drop("line").withColumn("variant", F.xxhash64("masked")))
+    is_long = F.col("n_tokens") >= long_line
+    needed = F.when(is_long, 2).otherwise(min_documents)
+    lines = _lines(documents, depth).withColumn("needed", needed)
+    masked = lines.join(_recurring(lines, "leaf"), "leaf").withColumn(
+        "masked", _masked(F.col("line"))
+    )
+    n_words = F.size(F.array_remove(F.split("masked", " "), WILDCARD))
+    flagged = masked.withColumn("is_wordy", n_words >= min_similarity * F.col("n_tokens"))
+    may_vary = F.col("is_wordy") & (F.col("n_documents") >= min_documents)
+    candidates = settled(
+        flagged.select(
+            *("text_key", "number", "line", "leaf", "needed"),
+            F.when(may_vary, F.xxhash64("masked")).alias("variant"),
+            F.when(is_long | ~F.col("is_wordy"), F.xxhash64("line")).alias("template_key"),
+        )
+    )
+    verbatim = candidates.where(F.col("template_key").isNotNull())
+    varying = candidates.where(F.col("variant").isNotNull()).drop("template_key")
 
-    variants = _variants(candidates)
+    variants = _variants(varying)
     cores = _cores(variants, min_documents, min_similarity)
-    parsed = settled(candidates.join(cores, "variant").select("text_key", "number", "template_key"))
-    recurring = _recurring(parsed, "template_key", min_documents)
+    generalized = varying.join(cores, "variant").withColumn("needed", F.lit(min_documents))
+    columns = "text_key", "number", "template_key", "needed"
+    parsed = settled(generalized.select(*columns).union(verbatim.select(*columns)))
+    recurring = _recurring(parsed, "template_key")
     dropped = parsed.join(recurring, "template_key", "left_semi").groupBy("text_key")
-    templates = _merged(variants.join(cores, "variant"))
+    templates = _merged(variants.join(cores, "variant")).union(
+        verbatim.select("template_key", "line")
+    )
     return Boilerplate(
-        templates.join(recurring, "template_key").select("template", "n_documents"),
+        templates.join(recurring, "template_key").select("template", "n_documents").distinct(),
         settled(dropped.agg(F.collect_set("number").alias("numbers"))),
     )

@@ -136,7 +136,7 @@ def capped_targets(sizes, weights, scale, max_repeats):
     return targets
 
 
-def without_boilerplate(texts, min_documents=3, depth=3, min_similarity=0.5):
+def without_boilerplate(texts, min_documents=3, depth=3, min_similarity=0.5, long_line=50):
     """For each distinct text: what remains of it, and how many lines go."""
 
     def masked(line):
@@ -156,12 +156,21 @@ def without_boilerplate(texts, min_documents=3, depth=3, min_similarity=0.5):
         return frozenset(words[:n_kept]) if line and len(words) >= n_kept else None
 
     holders = Counter(t for lines in parsed.values() for t in set(map(template, lines)) if t)
+    verbatim = Counter(
+        words for text in parsed for words in {tuple(spaced_words(x)) for x in text.split("\n")}
+    )
+
+    def recurs(original, line):
+        copies = verbatim[tuple(spaced_words(original))] if line else 0
+        needed = 2 if len(line) >= long_line else min_documents
+        return copies >= needed or holders[template(line)] >= min_documents
+
     result = {None: (None, 0)}
     for text, lines in parsed.items():
         kept = [
             original
             for original, line in zip(text.split("\n"), lines)
-            if holders[template(line)] < min_documents
+            if not recurs(original, line)
         ]
         result[text] = "\n".join(kept), len(lines) - len(kept)
     return result

@@ -55,6 +55,29 @@ def test_two_fields_are_generalized_however_often_their_values_recur(spark, n_na
     ]
 
 
+def test_addresses_and_long_lines_recur_word_for_word(spark):
+    # The address and the telephone numbers are made up for the test.
+    footer = "https://example.com/privacy\nTel 555 0100"
+    passage, shorter, own = (" ".join([word] * n) for word, n in (("a", 50), ("b", 49), ("c", 60)))
+    texts = [
+        f"One\n{footer}\n{passage}\n{shorter}",
+        f"Two\n{footer}\n{passage}\n{shorter}",
+        f"Tel 555 0101\n{footer}\n{own}\n{own}",
+    ]
+    documents = frame(spark, [(n, text, None) for n, text in enumerate(texts)])
+    found = find_boilerplate(documents)
+    assert unordered(found.remove(documents).select("text", "n_dropped_lines").collect()) == [
+        (f"One\n{shorter}", 3),
+        (f"Tel 555 0101\n{own}\n{own}", 2),
+        (f"Two\n{shorter}", 3),
+    ]
+    assert unordered(found.templates.collect()) == [
+        ("Tel 555 0100", 3),
+        (passage, 2),
+        ("https://example.com/privacy", 3),
+    ]
+
+
 def test_a_text_of_very_many_dropped_lines(spark):
     texts = [f"{word}\n" + "Read more\n" * copies for word, copies in zip("abc", (1, 1, 100_000))]
     documents = frame(spark, [(n, text, None) for n, text in enumerate(texts)])
