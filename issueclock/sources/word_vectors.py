@@ -29,8 +29,13 @@ def _is_sound(width: int) -> Column:
 
 def _entries(spark: SparkSession, path: str) -> DataFrame:
     """``line``, ``word`` and ``vector`` of a text file's lines, but for blanks and a header."""
-    lines = spark.read.text(path).toDF("line").where(F.trim("line") != "")
-    header = lines.limit(1).where(F.trim("line").rlike(r"\A\d+[ \t]+\d+\z")).first()
+    text = spark.read.text(path)
+    lines = text.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    opening = lines = lines.where(F.trim("line") != "")
+    if len(text.inputFiles()) > 1:
+        # Spark reads the largest file first, but the text begins in the first by name.
+        opening = lines.where(F.col("file") == lines.agg(F.min("file")).first()[0])
+    header = opening.limit(1).where(F.trim("line").rlike(r"\A\d+[ \t]+\d+\z")).first()
     if header:
         lines = lines.where(F.col("line") != header.line)
     fields = lines.withColumn("fields", F.split(F.trim("line"), r"[ \t]+"))
