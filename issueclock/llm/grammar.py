@@ -2,7 +2,8 @@
 
 Re-Pair replaces the most frequent pair of neighbors by a new symbol, again and again. Here one
 round replaces many pairs at once: each occurrence that is more frequent than the two pairs it
-overlaps, which is where replacing one at a time would get to first.
+overlaps, which is where replacing one at a time would get to first. Rounds go on until one makes
+no rule. A rare pair never becomes frequent, so a symbol between two rare pairs is set aside.
 
 The stored form is little-endian: ``MAGIC``, five unsigned 64-bit numbers (bytes per symbol and the
 counts of terminals, rules, symbols and tokens), and then these arrays.
@@ -30,8 +31,6 @@ MARK_EVERY = 256
 
 # A rule takes the room of four symbols, so it pays from the fifth use on.
 MIN_USES = 5
-# Rounds end with one that shortens the sequence by less than this share.
-MIN_GAIN = 0.02
 
 _HEADER = struct.Struct("<8s5Q")
 # 2 ** 64 over the golden ratio, whose multiples spread evenly.
@@ -42,15 +41,25 @@ def _types(symbol_bytes: int) -> list[str]:
     return [f"<u{size}" for size in (4, symbol_bytes, 4, symbol_bytes, 8)]
 
 
-def _replace_pairs(symbols: np.ndarray, first_new: int) -> tuple[np.ndarray, np.ndarray]:
-    """One round: the shorter sequence, and its new rules as rows of two symbols."""
-    keys, bits = paired(symbols[:-1], symbols[1:]), len(symbols).bit_length()
+def _replace_pairs(
+    symbols: np.ndarray, is_open: np.ndarray, first_new: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One round, in place: which symbols stay, and the new rules as rows of two symbols.
+
+    ``is_open`` marks the symbols that may still be part of a rule together with the next one.
+    """
+    keys, bits = paired(symbols[:-1], symbols[1:]), len(symbols).bit_length() + 1
     # Pairs are counted by their hash. A collision may let a rarer pair win, but never a wrong one.
     cells = ((keys.view(np.uint64) * _SPREAD) >> (64 - bits)).view(np.int64)
-    counts = np.bincount(cells).astype(np.int32).take(cells)
+    # Closed pairs go to a cell of their own, which counts nothing.
+    cells += 1
+    cells *= is_open[:-1]
+    totals = np.bincount(cells).astype(np.int32)
+    totals[0] = 0
+    counts = totals.take(cells)
     # The hash also breaks ties, so that a repeated passage shrinks all along and not from one end.
     priority = paired(counts, cells)
-    wins = counts >= MIN_USES
+    wins = is_open[:-1] = counts >= MIN_USES
     wins[1:] &= priority[1:] >= priority[:-1]
     wins[:-1] &= priority[:-1] >= priority[1:]
     places = np.flatnonzero(wins)
@@ -64,10 +73,11 @@ def _replace_pairs(symbols: np.ndarray, first_new: int) -> tuple[np.ndarray, np.
     pays = np.bincount(chosen, minlength=len(pairs)) >= MIN_USES
     is_used = pays.take(chosen)
     places, chosen = places.compress(is_used), chosen.compress(is_used)
-    replaced, stays = symbols.copy(), np.ones(len(symbols), bool)
-    replaced[places] = (first_new - 1 + np.cumsum(pays)).take(chosen)
+    symbols[places] = (first_new - 1 + np.cumsum(pays)).take(chosen)
+    is_open[places] = is_open.take(places + 1)
+    stays = np.ones(len(symbols), bool)
     stays[places + 1] = False
-    return replaced.compress(stays), np.column_stack(unpaired(pairs[pays]))
+    return stays, np.column_stack(unpaired(pairs[pays]))
 
 
 @dataclass(frozen=True)
@@ -83,15 +93,23 @@ class Grammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray) -> Grammar:
-        terminals, sequence = numbered(ids)
+        terminals, symbols = numbered(ids)
         rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(len(terminals), np.int64)
-        while len(sequence) > MIN_USES:
-            before = len(sequence)
-            sequence, new = _replace_pairs(sequence, len(lengths))
+        symbols, origins = symbols.copy(), np.arange(len(ids), dtype=np.uint32)
+        is_open, settled = origins + 1 < len(ids), np.full(len(ids), -1, symbols.dtype)
+        while len(symbols) > MIN_USES:
+            stays, new = _replace_pairs(symbols, is_open, len(lengths))
+            if not len(new):
+                break
             rules.append(new)
             lengths = np.concatenate([lengths, lengths[new].sum(axis=1)])
-            if before - len(sequence) < MIN_GAIN * before:
-                break
+            is_live = is_open.copy()
+            is_live[1:] |= is_open[:-1]
+            done, live = np.flatnonzero(stays & ~is_live), np.flatnonzero(stays & is_live)
+            settled[origins.take(done)] = symbols.take(done)
+            symbols, origins, is_open = symbols.take(live), origins.take(live), is_open.take(live)
+        settled[origins] = symbols
+        sequence = settled.compress(settled >= 0)
         marks = bounds_of(lengths.take(sequence))[:-1:MARK_EVERY]
         rule_lengths = lengths[len(terminals) :]
         return cls(terminals, np.vstack(rules), rule_lengths, sequence, marks, len(ids))
