@@ -4,5 +4,6 @@ A corpus is a DataFrame with an integer ``doc_id`` and a ``text``; mixing and sh
 ``source``. Other columns are ignored, whatever their names, or passed on unchanged by the operators
 that return whole rows. An empty corpus gives an empty result with the usual columns.
 
-``jobs`` applies each operator to the ``documents`` table of a data folder.
+The prefix trie takes the turns of conversations instead, and the neighbor search embeddings.
+``jobs`` applies each operator to its table in a data folder.
 """

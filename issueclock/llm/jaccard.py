@@ -28,9 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issueclock.llm.arrays import bounds_of, from_binary, numbered, ranges, row_sums
-from issueclock.llm.components import connected_components
 from issueclock.llm.shingles import LEVEL_SHIFT, shingle_sets
 from issueclock.llm.tasks import per_group, per_partition, settled, sliced, whole_text
+from issueclock.operators.components import connected_components
 
 # Shingles of at least this many documents are combined in pairs, and in triples. Powers of two.
 PAIRS_FROM = 16

@@ -1,23 +1,32 @@
-"""Ready-to-run jobs: each applies one operator to a data folder's whole ``documents`` table."""
+"""Ready-to-run jobs: each applies one operator to a whole table of a data folder."""
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issueclock.llm import (
     attribution,
     decontamination,
+    filter_audit,
     jaccard,
     licenses,
     line_templates,
     mixing,
+    neighbors,
+    prefix_trie,
     quality,
     secret_scan,
     sharding,
     token_files,
 )
 from issueclock.llm.license_rules import FAMILIES, SIGNATURES
+from issueclock.llm.tasks import SLICE_ROWS, per_partition
 from issueclock.sources import storage
 from issueclock.sources.tables import spread
 
@@ -196,3 +205,63 @@ def benchmark_overlap(spark: SparkSession, data_dir: str, *, window: int = 10) -
         (F.col("n_hit") > 0).alias("contaminated"),
         F.array_join(spans, ",").alias("removal_spans"),
     )
+
+
+def _digest_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """One SHA-256 per run of rows of one node, fed piece by piece."""
+
+    def digests() -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for node, pieces in groupby(rows, lambda row: row[:2]):
+            digest = hashlib.sha256(next(pieces)[2].encode())
+            for *_, ids in pieces:
+                digest.update(f",{ids}".encode())
+            yield *node, digest.hexdigest()
+
+    found = digests()
+    while rows := list(islice(found, SLICE_ROWS)):
+        yield dict(zip(("conv_id", "depth", "ends_sha256"), zip(*rows)))
+
+
+def describe_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, with a token counted per byte.
+
+    ``ends_sha256`` digests the ids of the conversations that end at a node, ascending and joined
+    by commas, so that two tries can be compared without listing those.
+    """
+    trie, node = prefix_trie.build_prefix_trie(turns, conversations), ["conv_id", "depth"]
+    pieces = (
+        trie.endings.repartition(*node)
+        .sortWithinPartitions(*node, F.get("ended", 0))
+        .select(*node, F.array_join(F.col("ended").cast("array<string>"), ",").alias("ids"))
+    )
+    digests = per_partition(pieces, _digest_runs, "conv_id long, depth long, ends_sha256 string")
+    nodes = trie.nodes.withColumnRenamed("saved_bytes", "saved_tokens").drop("n_bytes")
+    return nodes.join(digests, node, "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the ``conversations``: who shares it, and what sharing saves."""
+    return describe_prefixes(spark.read.parquet(f"{data_dir.rstrip('/')}/conversations.parquet"))
+
+
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, *, k: int = 10, query_every: int = 100
+) -> DataFrame:
+    """The ``k`` nearest of all ``embeddings`` to each one whose id ``query_every`` divides."""
+    vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    queries = vectors.where(F.col("vec_id") % query_every == 0)
+    return neighbors.build_hash_index(vectors).nearest(queries, k)
+
+
+def filter_interactions(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
+    """Per source, what each of five filters removes at every step of every order.
+
+    With a ``folder`` of its own, a later run reads only the files that have been added since.
+    """
+    tables = data_dir.rstrip("/")
+    audit = filter_audit.FilterAudit(spark, folder or storage.scratch_path(spark, "audit"))
+    audit.catch_up(f"{tables}/documents.parquet", spark.read.parquet(f"{tables}/labels.parquet"))
+    return audit.report()

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-import issueclock
 from issueclock.llm.arrays import from_binary
+from issueclock.shipping import supply_package
 from issueclock.sources import storage
 
 # Working arrays take some tens of times the text they describe. A longer text is a slice alone.
@@ -26,8 +21,6 @@ SLICE_ROWS = 16_384
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
 
 def whole_text(column: str | Column = "text") -> Column:
     """The text as tasks expect it: empty for null, and with broken UTF-8 replaced."""
@@ -53,21 +46,6 @@ def settled(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
-def supply_package(spark: SparkSession) -> None:
-    """Send this package to the executors, so that they need not have it installed."""
-    root = Path(issueclock.__file__).parent
-    if spark.sparkContext in _supplied or not root.is_dir():
-        return
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w") as archive:
-        for module in sorted(root.rglob("*.py")):
-            archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    path = f"{storage.scratch_path(spark, 'package')}.zip"
-    storage.write_bytes(spark, path, packed.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
-
-
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows with at most ``max_bytes`` of text; a text is never cut."""
     bounds, _ = from_binary(texts, np.uint8)

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from issueclock.llm import jaccard, shingles
-from issueclock.llm.components import connected_components
+from issueclock.operators.components import connected_components
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_rows, ordinary_rows, prose, unordered, vocabulary
 

@@ -15,6 +15,9 @@ SHUFFLING_JOBS = [
     jobs.compressed_tokens,
     jobs.jaccard_components,
     jobs.template_line_dedup,
+    jobs.conversation_prefixes,
+    jobs.nearest_embeddings,
+    jobs.filter_interactions,
     corpus_pipeline.run,
 ]
 
