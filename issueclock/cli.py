@@ -6,14 +6,14 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from issueclock import loader
+from issueclock import loader, merging
 from issueclock.models.runs import load_model
 from issueclock.operators import sizes
 from issueclock.plans import (
@@ -26,9 +26,9 @@ from issueclock.plans import (
     reports,
     training,
 )
-from issueclock.schemas import WIDE_FACT
+from issueclock.schemas import LIVE_PREDICTIONS, WIDE_FACT
 from issueclock.session import build_session
-from issueclock.sources.archive import read_archive, read_archive_range, watch_archive
+from issueclock.sources.archive import hourly_files, read_archive_range, watch_archive
 from issueclock.sources.warehouse import Warehouse
 from issueclock.sources.word_vectors import import_word_vectors
 from issueclock.streaming import consumers
@@ -81,23 +81,37 @@ def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
     return Warehouse(spark, arguments.namespace, arguments.location, arguments.provider)
 
 
+def _period_files(spark: SparkSession, arguments: Arguments) -> Collection[str] | None:
+    """The names of the period's files, once they are known to be there; None without a period."""
+    if not arguments.period:
+        return None
+    on_missing = "warn" if arguments.allow_missing else "error"
+    read_archive_range(spark, arguments.archive, *arguments.period, on_missing)
+    return hourly_files(*arguments.period)
+
+
 def _load(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Load hourly files into the star schema. Safe to repeat."""
-    if arguments.period:
-        on_missing = "warn" if arguments.allow_missing else "error"
-        lines = read_archive_range(spark, arguments.archive, *arguments.period, on_missing)
-    else:
-        lines = read_archive(spark, arguments.archive)
-    warehouse = _warehouse(spark, arguments)
-    loader.load_lines(lines, warehouse)
-    return loader.row_counts(warehouse, *loader.STAR_SCHEMA)
+    names = _period_files(spark, arguments)
+    return loader.load_archive(arguments.archive, _warehouse(spark, arguments), names)
+
+
+def _merge(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Merge hourly files, in any order, into a filled warehouse; shows what each table took."""
+    names = _period_files(spark, arguments)
+    return merging.merge_archive(arguments.archive, _warehouse(spark, arguments), names)
+
+
+def _salvage(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Load hourly files, and show for each whether it is whole, cut off or unreadable."""
+    return loader.load_with_file_report(arguments.archive, _warehouse(spark, arguments))
 
 
 def _watch(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Load hourly files into the star schema as they arrive, in any order."""
     warehouse = _warehouse(spark, arguments)
-    lines = watch_archive(spark, arguments.archive)
-    consumers.keep_star_schema(lines, warehouse, arguments.every).awaitTermination()
+    archive = watch_archive(spark, arguments.archive)
+    consumers.keep_star_schema(archive, warehouse, arguments.every).awaitTermination()
     return loader.row_counts(warehouse, *loader.STAR_SCHEMA)
 
 
@@ -114,6 +128,10 @@ def _track(spark: SparkSession, arguments: Arguments) -> DataFrame:
     if arguments.model:
         model = load_model(spark, arguments.model)
         queries.append(consumers.score_openings(events, model, warehouse, every))
+        if not every:
+            queries[-1].awaitTermination()
+        predictions = warehouse.read_stream(LIVE_PREDICTIONS)
+        queries.append(consumers.PredictionError(warehouse).track(events, predictions, every))
     # Waiting on each in turn, briefly, lets the failure of any one end the command.
     while not all([query.awaitTermination(1) for query in queries]):
         pass
@@ -123,7 +141,8 @@ def _track(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _rebuild(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Drop the wide fact with its data and load it anew from hourly files."""
     warehouse = _warehouse(spark, arguments)
-    loader.rebuild_wide_fact(read_archive(spark, arguments.archive), warehouse)
+    with loader.salvaged(arguments.archive, warehouse) as delivery:
+        loader.rebuild_wide_fact(delivery.lines, warehouse)
     return loader.row_counts(warehouse, WIDE_FACT)
 
 
@@ -148,8 +167,16 @@ def _score(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Merge the small files that frequent loads leave in the wide fact."""
-    return maintenance.compact_fact(_warehouse(spark, arguments), arguments.megabytes * 1024 * 1024)
+    """Merge the small files that frequent loads leave in all tables; shows the wide fact's."""
+    warehouse, target_bytes = _warehouse(spark, arguments), arguments.megabytes * 1024 * 1024
+    report = maintenance.compact_fact(warehouse, target_bytes)
+    merging.tidy(warehouse, target_bytes)
+    return report
+
+
+def _stock(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """List every data file with its records in warehouse_files; shows the totals."""
+    return maintenance.take_stock(_warehouse(spark, arguments))
 
 
 def _vectors(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -190,13 +217,15 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     time = datetime.fromisoformat
-    load = add(_load, "archive", "namespace")
-    load.add_argument("--period", nargs=2, type=time, metavar=("START", "END"), help="UTC hours")
-    load.add_argument("--allow-missing", action="store_true", help="only warn of absent hours")
+    for load in (add(_load, "archive", "namespace"), add(_merge, "archive", "namespace")):
+        load.add_argument("--period", nargs=2, type=time, metavar=("START", "END"), help="in UTC")
+        load.add_argument("--allow-missing", action="store_true", help="only warn of absent hours")
+    add(_salvage, "archive", "namespace")
+    add(_stock, "namespace")
     watch, track = add(_watch, "archive", "namespace"), add(_track, "namespace")
     for stream in (watch, track):
         stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
-    track.add_argument("--model", help="also score new issues with the model saved here")
+    track.add_argument("--model", help="score new issues with this saved model; track its error")
     add(_rebuild, "archive", "namespace")
     add(_predict, "archive", "namespace").add_argument("--test-from", type=time, required=True)
     add(_train, "namespace")

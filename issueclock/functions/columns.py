@@ -29,3 +29,8 @@ def is_finite(number: ColumnOrName) -> Column:
 def differs(left: ColumnOrName, right: ColumnOrName) -> Column:
     """Inequality in which null equals null and nothing else."""
     return ~as_column(left).eqNullSafe(as_column(right))
+
+
+def sql_literal(text: str | None) -> str:
+    """A text as Spark SQL spells it."""
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

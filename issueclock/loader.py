@@ -7,11 +7,14 @@ row.
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issueclock.concurrency import run_together
@@ -19,6 +22,7 @@ from issueclock.functions.columns import or_zero
 from issueclock.operators import dimensions, events
 from issueclock.operators.keyed import union_all
 from issueclock.schemas import (
+    DAMAGED_FILES,
     DIM_ISSUE,
     DIM_ORG,
     DIM_REPO,
@@ -28,10 +32,15 @@ from issueclock.schemas import (
     WIDE_FACT,
     Table,
 )
-from issueclock.sources.archive import read_archive
+from issueclock.sources.archive import is_table, read_archive
+from issueclock.sources.buckets import BucketedDimension
+from issueclock.sources.downloads import OK, Download, HourlyFile
 from issueclock.sources.storage import checkpointed, staged
+from issueclock.sources.tables import small_frame
 from issueclock.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 FACTS = (WIDE_FACT, NARROW_FACT)
 DIMENSIONS = (DIM_ISSUE, DIM_REPO, DIM_ORG, DIM_USER)
 STAR_SCHEMA = (*FACTS, *DIMENSIONS, QUARANTINE)
@@ -46,9 +55,10 @@ _COPIES_PER_CHUNK = 100_000
 
 def quarantine(rejected: DataFrame, warehouse: Warehouse) -> None:
     """Store each rejected line as often as it occurs, less the copies stored already."""
-    warehouse.create(QUARANTINE)
+    warehouse.prepare(QUARANTINE)
     if warehouse.is_empty(QUARANTINE):
-        warehouse.append(QUARANTINE, rejected.hint("rebalance"))
+        if not rejected.isEmpty():
+            warehouse.append(QUARANTINE, rejected.hint("rebalance"))
         return
     line = QUARANTINE.schema.names
     stored, files = warehouse.read(QUARANTINE), rejected.select("file_name").distinct()
@@ -59,6 +69,8 @@ def quarantine(rejected: DataFrame, warehouse: Warehouse) -> None:
         stored.withColumn("copies", F.lit(-1))
     )
     missing = signed.groupBy(*line).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    if (missing := checkpointed(missing)).isEmpty():
+        return
     starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_CHUNK))
     chunks = missing.withColumn("start", F.explode(starts)).repartition(*line, "start")
     size = F.least(F.col("copies") - F.col("start"), F.lit(_COPIES_PER_CHUNK)).cast("int")
@@ -68,41 +80,36 @@ def quarantine(rejected: DataFrame, warehouse: Warehouse) -> None:
 
 def append_wide_fact(accepted: DataFrame, warehouse: Warehouse) -> None:
     """Store the events that the wide fact lacks. A stored event never changes."""
-    warehouse.create(WIDE_FACT)
+    warehouse.prepare(WIDE_FACT)
     warehouse.append_new(WIDE_FACT, events.project_wide_fact(accepted))
 
 
 def append_narrow_fact(accepted: DataFrame, warehouse: Warehouse) -> None:
-    warehouse.create(NARROW_FACT)
+    warehouse.prepare(NARROW_FACT)
     warehouse.append_new(NARROW_FACT, events.narrow_fact(accepted))
 
 
 def append_issues(accepted: DataFrame, warehouse: Warehouse) -> None:
     """Store the issues that ``dim_issue`` lacks. The first sighting stands for good."""
-    warehouse.create(DIM_ISSUE)
-    warehouse.append_new(DIM_ISSUE, dimensions.build_dim_issue(accepted))
-
-
-def _merged(accepted: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
-    warehouse.create(table)
-    incoming = dimensions.derivation(table).build(accepted)
-    return dimensions.merge_dimension(warehouse.read(table), incoming)
+    target, issues = BucketedDimension(warehouse, DIM_ISSUE), dimensions.build_dim_issue(accepted)
+    if target.buckets():
+        target.merge(issues.withColumn("replaces", F.lit(False)))
+    else:
+        warehouse.append_new(DIM_ISSUE, issues)
 
 
-def upsert_dimension(accepted: DataFrame, warehouse: Warehouse, table: Table) -> None:
-    """Merge the events' latest names into a dimension.
+def upsert_dimension(accepted: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
+    """Merge the events' latest names into a dimension; returns the rows that this changed.
 
-    Dimensions keep no dates, so load periods in order: the last load's names stand.
+    No dates are kept, so load periods in order: the last load's names stand.
     """
-    warehouse.replace(table, _merged(accepted, warehouse, table).drop("outcome"))
+    return BucketedDimension(warehouse, table).merge(dimensions.derivation(table).build(accepted))
 
 
 def upsert_with_outcomes(lines: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
     """:func:`upsert_dimension` from lines; returns the dimension with each id's outcome."""
     accepted = events.accepted_keys(lines, list(dimensions.derivation(table).sources.values()))
-    changes = checkpointed(_merged(accepted, warehouse, table).where("outcome <> 'unchanged'"))
-    merged = dimensions.merge_dimension(warehouse.read(table), changes.drop("outcome"))
-    warehouse.replace(table, merged.drop("outcome"))
+    changes = upsert_dimension(accepted, warehouse, table)
     stored = warehouse.read(table).join(changes.select("id", "outcome"), "id", "left")
     return stored.fillna("unchanged", "outcome")
 
@@ -140,12 +147,80 @@ def load_lines(
         run_together(warehouse.spark, *(writers[t.name] for t in tables if t not in DIMENSIONS))
 
 
-def load_archive(archive: str, warehouse: Warehouse) -> DataFrame:
-    """Load a folder of hourly files into the warehouse's namespace; returns the row counts."""
-    load_lines(read_archive(warehouse.spark, archive), warehouse)
+@dataclass(frozen=True)
+class Delivery:
+    """The whole ``lines`` of some checked hourly ``files``."""
+
+    lines: DataFrame
+    files: Sequence[HourlyFile] = ()
+
+
+@contextmanager
+def salvaged(
+    archive: str, warehouse: Warehouse, names: Collection[str] | None = None, watching: bool = False
+) -> Iterator[Delivery]:
+    """Whatever can be read of a folder's hourly files, or of those with some ``names``.
+
+    Once the block has loaded that, the damaged files go into ``quarantined_files``, and repaired
+    ones leave it. A stream sees neither empty files nor new copies of old ones arrive, so when
+    ``watching`` those are taken too. A table of lines has no files to be damaged.
+    """
+    spark = warehouse.spark
+    if is_table(archive):
+        lines = read_archive(spark, archive)
+        yield Delivery(lines if names is None else lines.where(F.col("file_name").isin(*names)))
+        return
+    warehouse.prepare(DAMAGED_FILES)
+    listed = [] if warehouse.is_empty(DAMAGED_FILES) else warehouse.read(DAMAGED_FILES).collect()
+    damaged = {row.file_name: tuple(row) for row in listed}
+
+    def is_due(file: HourlyFile) -> bool:
+        if names is None or file.name in names:
+            return True
+        if file.name in damaged:
+            return watching and (file.size, file.modified_millis) != damaged[file.name][-2:]
+        return watching and file.size == 0
+
+    download = Download(spark, archive)
+    due = {file.name for file in download.files if is_due(file)}
+    files = download.check([file for file in download.files if file.name in due])
+    yield Delivery(download.lines(files), files)
+
+    for f in sorted(files, key=lambda file: file.status == OK):
+        damaged.pop(f.name, None)
+        if f.status != OK:
+            log.warning("%s is %s (%s): fetch it again", f.name, f.status, f.reason)
+            damaged[f.name] = f.name, f.status, f.reason, f.whole_lines, f.size, f.modified_millis
+    if set(damaged.values()) != set(map(tuple, listed)):
+        rows = small_frame(spark, damaged.values(), DAMAGED_FILES.schema.toDDL())
+        warehouse.replace(DAMAGED_FILES, rows.coalesce(1))
+
+
+def load_archive(
+    archive: str, warehouse: Warehouse, names: Collection[str] | None = None
+) -> DataFrame:
+    """Load a folder of hourly files, or those with some ``names``; returns the row counts."""
+    with salvaged(archive, warehouse, names) as delivery:
+        load_lines(delivery.lines, warehouse)
     return row_counts(warehouse, *STAR_SCHEMA)
 
 
+def load_with_file_report(
+    archive: str, warehouse: Warehouse, tables: tuple[Table, ...] = STAR_SCHEMA
+) -> DataFrame:
+    """Load a folder of hourly files; returns each one's status, whole lines and distinct events."""
+    found = {}
+
+    def count_events(accepted: DataFrame, _: Warehouse) -> None:
+        found.update(accepted.groupBy("file_name").agg(F.count_distinct("event_id")).collect())
+
+    with salvaged(archive, warehouse) as delivery:
+        load_lines(delivery.lines, warehouse, tables, first=count_events)
+    rows = ((f.name, f.status, f.whole_lines, found.get(f.name, 0)) for f in delivery.files)
+    columns = "file_name string, status string, whole_lines bigint, events bigint"
+    return small_frame(warehouse.spark, rows, columns)
+
+
 def rebuild_wide_fact(lines: DataFrame, warehouse: Warehouse) -> None:
     """Drop the wide fact with its data and load it anew from the lines alone."""
     warehouse.drop(WIDE_FACT)
@@ -157,7 +232,7 @@ def remove_copies(warehouse: Warehouse, table: Table) -> DataFrame:
 
     Returns the stored rows with ``copies_removed``. A sound table isn't rewritten.
     """
-    warehouse.create(table)
+    warehouse.prepare(table)
     stored = warehouse.read(table)
     surplus = stored.groupBy(table.key).agg((F.count("*") - 1).alias("copies_removed"))
     surplus = checkpointed(surplus.where(F.col("copies_removed") > 0))
@@ -167,35 +242,44 @@ def remove_copies(warehouse: Warehouse, table: Table) -> DataFrame:
     return repaired.withColumn("copies_removed", or_zero("copies_removed"))
 
 
-def file_totals(warehouse: Warehouse, table: Table) -> dict[str | None, tuple[int, int]]:
-    """Data files and their bytes per value of the partition column, or under None without one."""
-    value = F.get(F.map_values("partition"), 0)
-    totals = warehouse.files(table).groupBy(value).agg(F.count("*"), F.sum("file_size_in_bytes"))
-    return {partition: (files, size) for partition, files, size in totals.collect()}
+def _partition_value() -> Column:
+    return F.get(F.map_values("partition"), 0)
+
+
+def file_totals(files: DataFrame) -> dict[str | None, tuple[int, int]]:
+    """Listed files and their bytes per value of the partition column, or under None without one."""
+    totals = files.groupBy(_partition_value()).agg(F.count("*"), F.sum("file_size_in_bytes"))
+    return {partition: (count, size) for partition, count, size in totals.collect()}
 
 
 def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge a table's files toward ``target_bytes``, each a range of keys, changing no row.
+    """Merge a table's small files toward ``target_bytes``, each a range of keys, changing no row.
 
-    Nothing is rewritten while every partition's files average half the target, or are one file.
+    A file is small under half the target. Larger ones are neither read nor written, and nor is a
+    partition with just one small file.
     """
-    warehouse.create(table)
-    # Merged files are smaller than their parts, so one pass may leave more of them than needed.
-    files_before = math.inf
+    warehouse.prepare(table)
+    is_small, small_before = F.col("file_size_in_bytes") < target_bytes // 2, math.inf
+    # Merged files are smaller than their parts, so one pass may leave several small ones.
     while True:
-        totals = file_totals(warehouse, table)
-        all_files = sum(files for files, _ in totals.values())
-        is_compact = all(n <= math.ceil(2 * size / target_bytes) for n, size in totals.values())
-        if is_compact or all_files >= files_before:
+        files = warehouse.files(table)
+        scattered = {v: own for v, own in file_totals(files.where(is_small)).items() if own[0] > 1}
+        small = sum(count for count, _ in scattered.values())
+        if not 0 < small < small_before:
             return
-        stored, parts, files_before = warehouse.read(table), [], all_files
-        for value, (files, size) in totals.items():
-            rows = stored
+        stored, parts, kept, small_before = warehouse.read(table), [], [], small
+        if warehouse.is_file_based:
+            stored = stored.where(F.col("_metadata.file_size") < target_bytes // 2)
+            large = files.where(~is_small).select(_partition_value(), "file_path").collect()
+            kept = [path for value, path in large if value in scattered]
+        else:
+            scattered = {v: own for v, own in file_totals(files).items() if v in scattered}
+        for value, (_, size) in scattered.items():
+            rows, key = stored, table.key or table.schema.names[0]
             for column in table.partition_by:
                 rows = rows.where(F.col(column) == (value or ""))
-            wanted = min(files, math.ceil(size / target_bytes))
-            parts.append(rows.repartitionByRange(wanted, table.key or table.schema.names[0]))
-        warehouse.replace(table, union_all(parts))
+            parts.append(rows.repartitionByRange(math.ceil(size / target_bytes), key))
+        warehouse.replace_partitions(table, union_all(parts), list(scattered), kept)
 
 
 def row_counts(warehouse: Warehouse, *tables: Table) -> DataFrame:

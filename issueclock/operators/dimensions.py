@@ -82,17 +82,19 @@ def one_row_per_id(dimension: DataFrame) -> DataFrame:
 def merge_dimension(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """One row per id, incoming values replacing stored ones, with the ``outcome`` for that id.
 
-    Both sides go through one aggregation, which also collapses repeated stored ids.
+    An incoming row whose column ``replaces`` is false only stands in for a missing one. Both sides
+    go through one aggregation, which also collapses repeated stored ids.
     """
     values = F.struct(*(name for name in stored.columns if name != "id"))
-    both = stored.select("id", values.alias("old")).unionByName(
-        incoming.select("id", values.alias("new")), allowMissingColumns=True
-    )
-    merged = both.groupBy("id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    replaces = F.col("replaces") if "replaces" in incoming.columns else F.lit(True)
+    offered = incoming.select("id", values.alias("new"), replaces.alias("replaces"))
+    both = stored.select("id", values.alias("old")).unionByName(offered, allowMissingColumns=True)
+    merged = both.groupBy("id").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
+    now = F.coalesce(F.when(F.col("replaces"), F.col("new")), "old", "new")
     outcome = (
         F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNotNull() & differs("old", "new"), "updated")
+        .when(differs("old", now), "updated")
         .otherwise("unchanged")
     )
-    current = merged.select("id", F.coalesce("new", "old").alias("now"), outcome.alias("outcome"))
+    current = merged.select("id", now.alias("now"), outcome.alias("outcome"))
     return current.select("id", "now.*", "outcome")

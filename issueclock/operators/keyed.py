@@ -13,6 +13,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 # Keys are summarized in cells of 2 ** 16 ids, of which only so many are collected.
 _CELL_BITS, _MAX_CELLS, _MAX_RANGES = 16, 100_000, 16
 
@@ -78,6 +80,21 @@ def within_key_ranges(rows: DataFrame, key: str) -> Column | None:
     return reduce(or_, ranges)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+def matching(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose ``keys``, the first an integer, occur in the stored frame ``wanted``.
+
+    Only the row groups near those keys are read. They are counted, and unless they are very many
+    they are broadcast, so that a large table isn't shuffled for the sake of a small batch.
+    """
+    wanted = wanted.select(*keys)
+    is_near = within_key_ranges(wanted, keys[0])
+    if is_near is None:
+        return rows.limit(0)
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    return rows.where(is_near).join(wanted, list(keys), "left_semi")
+
+
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
     """All rows of one or more frames, columns matched by name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+    return reduce(lambda left, right: left.unionByName(right, allow_missing), frames)

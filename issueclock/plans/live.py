@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from issueclock import loader
 from issueclock.models.runs import ModelRun, load_model
@@ -134,6 +136,14 @@ def stream_org_backlog(
     return backlog.read()
 
 
+def _live_model(
+    spark: SparkSession, data_dir: str, path: str | None, terms: int, warehouse: Warehouse
+) -> PipelineModel:
+    if path is None:
+        path = save_trained_model(issue_texts(spark, data_dir), ModelRun(warehouse, "live"), terms)
+    return load_model(spark, path)
+
+
 def stream_score_new_issues(
     spark: SparkSession,
     data_dir: str,
@@ -144,10 +154,29 @@ def stream_score_new_issues(
 ) -> DataFrame:
     """Predict each issue as it is opened, with the saved model or one trained and saved first."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    if model_path is None:
-        run = ModelRun(warehouse, "live")
-        model_path = save_trained_model(issue_texts(spark, data_dir), run, terms)
-    model = load_model(spark, model_path)
+    model = _live_model(spark, data_dir, model_path, terms, warehouse)
     consume = partial(consumers.score_openings, model=model, warehouse=warehouse)
     _replay_fact(spark, data_dir, deliveries, consume, "action", *SNAPSHOT_COLUMNS)
     return warehouse.read(LIVE_PREDICTIONS)
+
+
+def stream_model_error(
+    spark: SparkSession,
+    data_dir: str,
+    deliveries: int = DELIVERIES,
+    model_path: str | None = None,
+    terms: int = MODEL_TERMS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Score issues as they open, and keep the scores' daily error current as they close."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    model = _live_model(spark, data_dir, model_path, terms, warehouse)
+    monitor = consumers.PredictionError(warehouse)
+
+    def consume(events: DataFrame) -> StreamingQuery:
+        consumers.score_openings(events, model, warehouse).awaitTermination()
+        return monitor.track(events, warehouse.read_stream(LIVE_PREDICTIONS))
+
+    columns = dict.fromkeys(("action", *SNAPSHOT_COLUMNS, *OUTCOME_COLUMNS))
+    _replay_fact(spark, data_dir, deliveries, consume, *columns)
+    return monitor.read()

@@ -15,6 +15,7 @@ from issueclock.operators.events import project_narrow_fact
 from issueclock.operators.keyed import union_all
 from issueclock.operators.sizes import PROJECTION_FACTOR
 from issueclock.schemas import ACTIONS, DIM_ORG, DIM_REPO, NARROW_FACT, WAREHOUSE_FILES, WIDE_FACT
+from issueclock.sources.inventory import list_data_files
 from issueclock.sources.tables import located, read_table, small_frame
 from issueclock.sources.warehouse import Warehouse
 
@@ -70,14 +71,14 @@ def table_dictionary(
 
 def compact_fact(warehouse: Warehouse, target_bytes: int = loader.TARGET_FILE_BYTES) -> DataFrame:
     """Merge the wide fact's small files; returns rows, and files before and after, per action."""
-    warehouse.create(WIDE_FACT)
-    before = loader.file_totals(warehouse, WIDE_FACT)
+    warehouse.prepare(WIDE_FACT)
+    before = loader.file_totals(warehouse.files(WIDE_FACT))
     loader.compact(warehouse, WIDE_FACT, target_bytes)
     on_storage = small_frame(
         warehouse.spark,
         (
             (action, before[action][0], files, before[action][1], size)
-            for action, (files, size) in loader.file_totals(warehouse, WIDE_FACT).items()
+            for action, (files, size) in loader.file_totals(warehouse.files(WIDE_FACT)).items()
         ),
         "action string, files_before long, files_after long, bytes_before long, bytes_after long",
     )
@@ -126,6 +127,19 @@ def measure_written_table(
     return _rows_per_action(warehouse.read(WIDE_FACT)).join(on_storage, "action")
 
 
+def take_stock(warehouse: Warehouse, factor: float = PROJECTION_FACTOR) -> DataFrame:
+    """Replace ``warehouse_files`` by a listing of the facts and dimensions; returns its totals.
+
+    The warehouse's location can then be the data folder of the jobs that report on storage.
+    """
+    warehouse.create(WAREHOUSE_FILES)
+    listing = list_data_files(warehouse, (*loader.FACTS, *loader.DIMENSIONS))
+    warehouse.replace(WAREHOUSE_FILES, listing.hint("rebalance"))
+    totals = "record_count", "file_count", "empty_files", "total_bytes", "table_size_gb"
+    by_partition = sizes.size_by_partition(warehouse.read(WAREHOUSE_FILES), factor)
+    return by_partition.select("table_name", "partition_action", *totals)
+
+
 def _listed_size(spark: SparkSession, data_dir: str, table_name: str, factor: float) -> DataFrame:
     files = read_table(spark, data_dir, WAREHOUSE_FILES)
     return sizes.table_size_gb(files.where(F.col("table_name") == table_name), factor)

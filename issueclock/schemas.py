@@ -179,6 +179,44 @@ QUARANTINE = Table(
     "Archive lines that could not be loaded, repeats included",
 )
 
+DAMAGED_FILES = Table(
+    "quarantined_files",
+    _fields(
+        ("file_name", STRING, "The hourly file to fetch again"),
+        ("status", STRING, "truncated if its first lines were loaded, else unreadable"),
+        ("reason", STRING, "cut_off, stray_end, empty, not_gzip or corrupt"),
+        ("whole_lines", BIGINT, "The lines that could be read"),
+        ("file_size_in_bytes", BIGINT, "Its size when it was checked"),
+        ("modified_millis", BIGINT, "Its modification time then, which tells a new copy"),
+    ),
+    "Hourly files that could not be read in full, until a sound copy is loaded",
+    key="file_name",
+)
+
+_LINE_HASH = ("line_hash", BIGINT, "Tells the versions of one event apart")
+
+SIGHTINGS = Table(
+    "sightings",
+    _fields(
+        ("dimension", STRING, "The dimension's table"),
+        ("id", BIGINT, "The row of that dimension"),
+        ("event_created_at", TIMESTAMP, "When the event behind the row was recorded"),
+        ("event_id", BIGINT, "That event"),
+        _LINE_HASH,
+        ("revision", INT, "From 1 for each row; the greatest stands"),
+    ),
+    "The events that the rows of the dimensions were taken from",
+    key="id",
+    partition_by=("dimension",),
+)
+
+SIGHTED_LINES = Table(
+    "sighted_lines",
+    _fields(("event_id", BIGINT, "The event"), _LINE_HASH, ("line", STRING, "Its line, unchanged")),
+    "The archive lines behind the sightings",
+    key="event_id",
+)
+
 WAREHOUSE_FILES = Table(
     "warehouse_files",
     _fields(
@@ -239,6 +277,7 @@ LOGGED_PREDICTIONS = Table(
         ("predicted_hours", DoubleType(), "What the model said"),
     ),
     "One row per configuration and scored issue",
+    partition_by=("config",),
 )
 
 LIVE_PREDICTIONS = Table(

@@ -7,6 +7,7 @@ of ``(file_name, line)``; :mod:`issueclock.operators.events` makes sense of them
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Literal
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from issueclock.functions.times import as_utc
 from issueclock.schemas import ARCHIVE_LINES
 from issueclock.sources import storage
-from issueclock.sources.tables import spread
+from issueclock.sources.tables import read_stored, spread
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +28,9 @@ _FILE_NAME = r"\A(\d{4}-\d\d-\d\d)-(\d|1\d|2[0-3])\.json\.gz\z"
 # Several times the size of an ordinary hour.
 MAX_FILE_BYTES = 512 * 1024 * 1024
 
+FILE_OPTIONS = {"pathGlobFilter": "*.gz", "recursiveFileLookup": "true"}
 # A carriage return is white space inside a JSON line, not the end of one.
-_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.gz", "recursiveFileLookup": "true"}
+TEXT_OPTIONS = FILE_OPTIONS | {"lineSep": "\n"}
 
 
 class MissingHoursError(FileNotFoundError):
@@ -57,11 +59,11 @@ def file_hour(file_name: Column) -> Column:
     return F.when(file_name.rlike(_FILE_NAME), time.try_cast("timestamp"))
 
 
-def _is_table(path: str) -> bool:
+def is_table(path: str) -> bool:
     return path.rstrip("/").endswith((".parquet", f"/{ARCHIVE_LINES.name}"))
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
+def named_lines(text: DataFrame) -> DataFrame:
     """One task must read a whole gzip file, but an oversized file's lines are parsed by all."""
     oversized = F.col("_metadata.file_size") > MAX_FILE_BYTES
     columns = F.col("_metadata.file_name"), F.col("value").alias("line")
@@ -71,14 +73,14 @@ def _named_lines(text: DataFrame) -> DataFrame:
 
 
 def _table_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ARCHIVE_LINES.schema).parquet(path)
+    return read_stored(spark, path, ARCHIVE_LINES)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """All lines of a folder of hourly files, or of a ``.parquet`` or warehouse table of lines."""
-    if _is_table(path):
+    if is_table(path):
         return spread(_table_lines(spark, path), path)
-    return _named_lines(spark.read.options(**_TEXT_OPTIONS).text(path))
+    return named_lines(spark.read.options(**TEXT_OPTIONS).text(path))
 
 
 def read_archive_range(
@@ -96,7 +98,7 @@ def read_archive_range(
     if on_missing not in ("error", "warn"):
         raise ValueError(f"on_missing must be 'error' or 'warn', not {on_missing!r}")
     wanted = list(hourly_files(start, end))
-    if _is_table(path):
+    if is_table(path):
         lines = _table_lines(spark, path).where(F.col("file_name").isin(wanted))
         present = {row.file_name for row in lines.select("file_name").distinct().collect()}
         lines = spread(lines, path)
@@ -115,16 +117,25 @@ def read_archive_range(
 def _read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], ARCHIVE_LINES.schema)
-    return _named_lines(spark.read.options(**_TEXT_OPTIONS).text(paths))
+    return named_lines(spark.read.options(**TEXT_OPTIONS).text(paths))
 
 
-def watch_archive(spark: SparkSession, folder: str, files_per_batch: int = 744) -> DataFrame:
-    """The lines of a folder of hourly files as a stream, each file once, however late it comes.
+@dataclass(frozen=True)
+class WatchedArchive:
+    """A ``folder`` of hourly files, and the stream of ``arrivals`` in it: a ``file_name`` each."""
 
-    A file must be complete when it appears under its name. ``files_per_batch`` bounds a batch
-    while a backlog is worked off; the default is a month.
+    folder: str
+    arrivals: DataFrame
+
+
+def watch_archive(spark: SparkSession, folder: str, files_per_batch: int = 744) -> WatchedArchive:
+    """Watch a folder of hourly files. Each arrives once, however late it comes; none is opened.
+
+    ``files_per_batch`` bounds a batch while a backlog is worked off; the default is a month.
     """
     # Spark ignores files modified over a week before the newest one, and download tools keep the
     # server's modification times.
-    options = _TEXT_OPTIONS | {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return _named_lines(spark.readStream.options(**options).text(folder))
+    options = FILE_OPTIONS | {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    files = spark.readStream.load(folder, "binaryFile", columns, **options)
+    return WatchedArchive(folder, files.select("_metadata.file_name"))

@@ -1,46 +1,80 @@
-"""The state of a file table's rewrites, kept as marker files where every reader can see it.
+"""Make a write to a file table look like one step to its readers, and let it survive a stop.
 
-A rewrite puts the new files in a folder of its own and marks it ``READY``. The table is then
-emptied, the marker becomes ``MOVING``, the files are moved in, and the marker becomes ``APPLIED``.
-Each step can be repeated after a stop.
+A write puts its new files in a folder of its own. The table's one marker file is then renamed after
+that folder and each phase in turn: ``CLEARING`` while Spark overwrites what is being replaced,
+``MOVING`` while the new files go in, and ``APPLIED``. Each phase can be repeated after a stop,
+which only the table's writer ever does.
+
+A reader lists the table's files between two looks at the marker, and reads just those. No file is
+ever changed and no name is used twice, so it gets one whole version or misses a file and fails.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import SparkSession
 
 from issueclock.sources import storage
 
-READY, MOVING, APPLIED = "_READY", "_MOVING", "_APPLIED"
+CLEARING, MOVING, APPLIED = "clearing", "moving", "applied"
+
+# Seconds that a reader waits before each try. A running write needs only a moment.
+PAUSES = (0, 0.1, 0.4, 1.5)
+
+Seen = TypeVar("Seen")
 
 
 class UnfinishedRewriteError(RuntimeError):
-    """A table holds only a part of its rows until a rewrite has ended."""
+    """A table holds only a part of its rows until a write has ended."""
 
 
-def folder(location: str, table_name: str) -> str:
-    return f"{location.rstrip('/')}/_rewrites/{table_name}"
+class Marker:
+    """The state of the last write to the table ``table_name`` of the warehouse at ``location``."""
 
+    def __init__(self, spark: SparkSession, location: str, table_name: str):
+        self.spark, self.table_name = spark, table_name
+        self.folder = f"{location.rstrip('/')}/_rewrites/{table_name}"
 
-def unfinished(spark: SparkSession, location: str, table_name: str) -> list[str]:
-    """The folders of the rewrites that have begun to change the table and not ended."""
-    parent = folder(location, table_name)
-    copies = (f"{parent}/{name}" for name in storage.child_names(spark, parent))
-    return [copy for copy in copies if {READY, MOVING} & set(storage.child_names(spark, copy))]
+    def state(self) -> tuple[str | None, str]:
+        """The write's folder, or None if there was no write yet, and its phase."""
+        for name in storage.child_names(self.spark, self.folder):
+            write, _, phase = name.partition(".")
+            if phase in (CLEARING, MOVING, APPLIED):
+                return f"{self.folder}/{write}", phase
+        return None, APPLIED
 
+    def advance(self, write: str, phase: str) -> None:
+        last_write, last_phase = self.state()
+        if last_write is None:
+            storage.write_bytes(self.spark, f"{write}.{phase}")
+        else:
+            storage.rename(self.spark, f"{last_write}.{last_phase}", f"{write}.{phase}")
 
-def require_finished(spark: SparkSession, location: str, table_name: str) -> None:
-    if unfinished(spark, location, table_name):
+    def between_writes(self, look: Callable[[], Seen]) -> Seen:
+        """What ``look`` gives at a time when no write changes the table."""
+        for pause in PAUSES:
+            time.sleep(pause)
+            before = self.state()
+            if before[1] == APPLIED:
+                seen = look()
+                if self.state() == before:
+                    return seen
         raise UnfinishedRewriteError(
-            f"{table_name} is being rewritten; if that run stopped, the next load completes it"
+            f"{self.table_name} is being written; if that run stopped, its next writer completes it"
         )
 
 
+def data_names(spark: SparkSession, folder: str) -> list[str]:
+    """The data files and partition folders directly in a table's or a partition's folder."""
+    return [name for name in storage.child_names(spark, folder) if not name.startswith(("_", "."))]
+
+
 def move_files(spark: SparkSession, source: str, target: str) -> None:
     """Move the data files of a folder and its partition folders, which stay behind empty."""
     storage.make_folder(spark, target)
-    for name in storage.child_names(spark, source):
-        if "=" in name:
-            move_files(spark, f"{source}/{name}", f"{target}/{name}")
-        elif not name.startswith(("_", ".")):
-            storage.rename(spark, f"{source}/{name}", f"{target}/{name}")
+    for name in data_names(spark, source):
+        move = move_files if "=" in name else storage.rename
+        move(spark, f"{source}/{name}", f"{target}/{name}")

@@ -11,7 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from issueclock.schemas import Table
-from issueclock.sources import rewrites, storage
+from issueclock.sources import storage
+from issueclock.sources.rewrites import Marker
 
 _MIN_BYTES_PER_TASK = 512 * 1024
 
@@ -21,19 +22,39 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def located(spark: SparkSession, data_dir: str, table: Table) -> str:
-    """``<name>.parquet``, or else the folder ``<name>`` of a warehouse, which must be whole."""
+    """``<name>.parquet``, or else the folder ``<name>`` of a warehouse."""
     path = table_path(data_dir, table)
     if storage.exists(spark, path):
         return path
-    rewrites.require_finished(spark, data_dir, table.name)
-    stored = path.removesuffix(".parquet")
-    return stored if storage.exists(spark, stored) else path
+    stored, marker = path.removesuffix(".parquet"), Marker(spark, data_dir, table.name)
+    return stored if marker.between_writes(lambda: storage.exists(spark, stored)) else path
+
+
+def file_options(table: Table) -> dict[str, bool]:
+    """A file that has gone or is damaged must fail a scan, whatever the session's settings."""
+    strict = {"ignoreMissingFiles": False, "ignoreCorruptFiles": False}
+    return strict | {"recursiveFileLookup": not table.partition_by}
+
+
+def scan(
+    spark: SparkSession, table: Table, paths: list[str], provider: str = "parquet"
+) -> DataFrame:
+    """The files that lie at ``paths`` now, under the table's declared schema."""
+    rows = spark.read.load(paths, provider, table.schema, **file_options(table))
+    return rows.select(*table.schema.names)
+
+
+def read_stored(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The Parquet table at ``path``; one whole version of it, if it belongs to a warehouse."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(table.schema).parquet(path).select(*table.schema.names)
+    marker = Marker(spark, path.rstrip("/").rpartition("/")[0], table.name)
+    return marker.between_writes(lambda: scan(spark, table, [path]))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table of the folder under its declared schema."""
-    rows = spark.read.schema(table.schema).parquet(located(spark, data_dir, table))
-    return rows.select(*table.schema.names)
+    return read_stored(spark, located(spark, data_dir, table), table)
 
 
 def spread(rows: DataFrame, path: str) -> DataFrame:

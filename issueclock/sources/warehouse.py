@@ -1,13 +1,15 @@
 """Catalog tables in one namespace, with writes that can be stopped and repeated.
 
-Plain file tables have no transactions, so this module assumes one writer per table and makes each
-kind of write safe to run again: appends skip stored keys, and rewrites are staged first.
+Plain file tables have no transactions, so this module assumes one writer per table. Every write is
+staged first and then switched in under a marker (see :mod:`issueclock.sources.rewrites`). Readers
+may run beside the writer: they get one whole version or an error, and change nothing.
 """
 
 from __future__ import annotations
 
+import json
 import secrets
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from itertools import dropwhile, takewhile
 from uuid import uuid4
 
@@ -15,15 +17,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from issueclock.functions.columns import sql_literal
 from issueclock.operators.keyed import within_key_ranges
 from issueclock.schemas import Table
-from issueclock.sources import rewrites, storage
-from issueclock.sources.tables import small_frame
+from issueclock.sources import storage
+from issueclock.sources.rewrites import APPLIED, CLEARING, MOVING, Marker, data_names, move_files
+from issueclock.sources.tables import file_options, scan, small_frame
 
 # Providers whose tables are just folders of files. Any other, such as Iceberg, is expected to
 # commit atomically and to offer a ``files`` metadata table.
 FILE_PROVIDERS = ("parquet", "orc")
 
+# Rows for an unpartitioned file table may carry this column, which names their folder.
+BUCKET = "bucket"
+
+# In a write's own folder: what it clears and keeps, and the buckets that it replaces.
+_PLAN, _NEW_BUCKETS = "_plan.json", "_buckets"
+
+# Values of partition columns; none stands for the whole table.
+Partition = Mapping[str, str | None]
+
 
 class SchemaMismatchError(ValueError):
     """A stored table, or the rows meant for it, differ from the table's declaration."""
@@ -33,8 +46,9 @@ def _quoted(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _own_attempt() -> dict[str, str]:
+    """A killed job leaves task output behind, which the next job of its attempt would commit."""
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
 
 
 def _column_types(schema: StructType) -> dict[str, str]:
@@ -69,15 +83,20 @@ class Warehouse:
         provider: str = "parquet",
     ):
         self.spark, self.namespace, self.provider = spark, namespace, provider
-        placed = f" LOCATION {_literal(location)}" if location else ""
+        placed = f" LOCATION {sql_literal(location)}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)}{placed}")
         self.location = spark.catalog.getDatabase(_quoted(namespace)).locationUri.rstrip("/")
+        self._folders: dict[str, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the cluster's scratch folder."""
         return cls(spark, f"issueclock_{uuid4().hex}", storage.scratch_path(spark, "warehouse"))
 
+    @property
+    def is_file_based(self) -> bool:
+        return self.provider.lower() in FILE_PROVIDERS
+
     def identifier(self, table: Table) -> str:
         return _quoted(f"{self.namespace}.{table.name}")
 
@@ -91,17 +110,19 @@ class Warehouse:
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent and leave the others as they are.
 
-        Also completes what a stopped run left half done. Files that outlived their catalog entry,
-        as they do with Spark's in-memory catalog, are attached again.
+        Files that outlived their catalog entry, as they do with Spark's in-memory catalog, are
+        attached again. No data file is touched, so a reader may call this beside a writer.
         """
         for table in tables:
             folder = self.path(table.name)
-            has_files = self._is_file_based and bool(storage.child_names(self.spark, folder))
-            clauses = [f"USING {self.provider}", f"COMMENT {_literal(table.comment)}"]
+            has_files = self.is_file_based and bool(storage.child_names(self.spark, folder))
+            clauses = [f"USING {self.provider}", f"COMMENT {sql_literal(table.comment)}"]
             if table.partition_by:
                 clauses.append(f"PARTITIONED BY ({', '.join(table.partition_by)})")
+            elif self.is_file_based:
+                clauses.append("OPTIONS (recursiveFileLookup 'true')")
             if has_files:
-                clauses.append(f"LOCATION {_literal(folder)}")
+                clauses.append(f"LOCATION {sql_literal(folder)}")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.identifier(table)} "
                 f"({table.schema.toDDL()}) {' '.join(clauses)}"
@@ -109,7 +130,12 @@ class Warehouse:
             # Spark registers a partition only after it has committed the partition's files.
             if has_files and self._partition_columns(table):
                 self.spark.catalog.recoverPartitions(self.identifier(table))
-            self._finish_rewrite(table)
+
+    def prepare(self, *tables: Table) -> None:
+        """:meth:`create`, and complete what a stopped run left half done. For writers only."""
+        self.create(*tables)
+        for table in tables:
+            self._finish_write(table)
 
     def create_view(self, name: str, query: str) -> None:
         view = _quoted(f"{self.namespace}.{name}")
@@ -117,41 +143,56 @@ class Warehouse:
 
     def drop(self, table: Table) -> None:
         """Drop the table with its data. An absent table is no error."""
-        if self._is_file_based:
-            self.create(table)
-            # DROP TABLE would leave the files of an attached table behind.
-            if self.spark.catalog.getTable(self.identifier(table)).tableType == "EXTERNAL":
-                self._empty(table)
+        if self.is_file_based:
+            # DROP TABLE would leave the files of an attached table behind, and warn no reader.
+            self.prepare(table)
+            self._write(table, cleared=[{}])
         self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)} PURGE")
+        self._folders.pop(table.name, None)
 
-    def read(self, table: Table) -> DataFrame:
-        """The stored rows, columns in declared order.
+    def read(self, table: Table, entries: Collection[str] | None = None) -> DataFrame:
+        """The rows stored now, or those in some of the table's :meth:`entries`, as declared.
 
-        Refuses a table with another schema, and one in the middle of a rewrite.
+        The frame never shows a later write; if one has replaced its files, running it fails. A
+        table with another schema is refused, and so is one whose writer stopped halfway.
         """
-        rewrites.require_finished(self.spark, self.location, table.name)
-        self.spark.catalog.refreshTable(self.identifier(table))
-        stored = self._checked(table)
-        if self._is_file_based and table.partition_by:
-            # A folder name can't tell empty text from null, and partition values are never null.
-            stored = stored.fillna("", list(table.partition_by))
-        return stored.select(*table.schema.names)
+        if not self.is_file_based:
+            self.spark.catalog.refreshTable(self.identifier(table))
+            return self._checked(table).select(*table.schema.names)
+
+        def look() -> DataFrame:
+            paths = [self._folder(table)]
+            if entries is not None:
+                paths = [f"{paths[0]}/{name}" for name in self.entries(table) if name in entries]
+            return scan(self.spark, table, paths, self.provider)
+
+        self._checked(table)
+        stored = self._marker(table).between_writes(look)
+        # A folder name can't tell empty text from null, and partition values are never null.
+        return stored.fillna("", list(table.partition_by)) if table.partition_by else stored
 
     def read_stream(self, table: Table) -> DataFrame:
         """The table's rows and all that are appended later. A rewrite delivers its rows again."""
         self._checked(table)
         return self.spark.readStream.table(self.identifier(table)).select(*table.schema.names)
 
+    def entries(self, table: Table) -> list[str]:
+        """The data files and folders directly in a file table's folder."""
+        return data_names(self.spark, self._folder(table)) if self.is_file_based else []
+
     def is_empty(self, table: Table) -> bool:
+        marker = self._marker(table)
+        if self.is_file_based and not marker.between_writes(lambda: self.entries(table)):
+            return True
         return self.read(table).isEmpty()
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows, matching columns by name."""
-        self._insert(table, self._laid_out(table, rows), "INTO")
+        self._write(table, rows)
 
     def fill_if_empty(self, table: Table, rows: DataFrame) -> None:
         """Create the table if need be, and start it off with ``rows`` unless it has any."""
-        self.create(table)
+        self.prepare(table)
         if self.is_empty(table):
             self.append(table, rows)
 
@@ -161,31 +202,40 @@ class Warehouse:
         Only stored keys within the ranges of the new ones are compared. Ids grow with time and
         files are sorted by key, so a small load skips nearly all row groups of a large table.
         """
+        self._finish_write(table)
         if not self.is_empty(table):
             is_near = within_key_ranges(rows, table.key)
             if is_near is None:
                 return
             stored = self.read(table).where(is_near)
             rows = rows.join(stored.select(table.key), table.key, "left_anti")
+            # Without partitions Spark writes a file even for no rows.
+            if not table.partition_by and (rows := storage.checkpointed(rows)).isEmpty():
+                return
         self.append(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's content. They may be computed from the table itself.
 
         The new files are written once, and are complete before the old are touched. If the run
-        stops after that, readers get an error until the next :meth:`create` puts them in place.
+        stops after that, readers get an error until the next writer puts them in place.
         """
-        rows = self._laid_out(table, rows)
-        if not self._is_file_based:
-            self._insert(table, rows, "OVERWRITE")
-        elif self.is_empty(table):
-            self._insert(table, rows, "INTO")
-        else:
-            copy = storage.OwnFolder(self.spark, rewrites.folder(self.location, table.name))
-            rows.write.format(self.provider).partitionBy(*table.partition_by).save(copy.path)
-            storage.write_bytes(self.spark, f"{copy.path}/{rewrites.READY}")
-            self._finish_rewrite(table)
-            copy.remove()
+        self._write(table, rows, cleared=[{}])
+
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, values: Sequence[str | None], kept: Sequence[str] = ()
+    ) -> None:
+        """:meth:`replace` for the partitions with some ``values``, or for a table without any.
+
+        ``kept`` are paths of files in them that stay as they are.
+        """
+        cleared = [dict.fromkeys(table.partition_by, value or None) for value in values]
+        depth = len(table.partition_by) + 1
+        self._write(table, rows, cleared, ["/".join(path.split("/")[-depth:]) for path in kept])
+
+    def write_buckets(self, table: Table, added: DataFrame, replaced: DataFrame | None) -> None:
+        """In one step, append ``added``, and make ``replaced`` the content of their buckets."""
+        self._write(table, added, new_buckets=replaced)
 
     def publish(self, name: str, rows: DataFrame, comment: str) -> DataFrame:
         """Make ``rows`` the content of a derived table of their own schema, and read it back."""
@@ -198,22 +248,24 @@ class Warehouse:
     def files(self, table: Table) -> DataFrame:
         """``(file_path, partition, file_size_in_bytes)`` of every data file; none is opened.
 
-        ``partition`` maps the partition columns to their values.
+        ``partition`` maps the partition columns to their values. A format that keeps a
+        ``record_count`` gives that too.
         """
-        if self._is_file_based:
+        measures = ["file_size_in_bytes"]
+        if self.is_file_based:
             # The binary reader takes path and length from the listing and skips marker files.
-            listing = self.spark.read.format("binaryFile").load(self._table_location(table))
-            files = listing.withColumnsRenamed(
-                {"path": "file_path", "length": "file_size_in_bytes"}
-            )
+            reader = self.spark.read.format("binaryFile").options(**file_options(table))
+            listing = self._marker(table).between_writes(lambda: reader.load(self._folder(table)))
+            files = listing.withColumnsRenamed({"path": "file_path", "length": measures[0]})
         else:
             files = self.spark.table(f"{self.identifier(table)}.files")
+            measures.append("record_count")
             if table.partition_by:
-                files = files.select("file_path", "file_size_in_bytes", "partition.*")
+                files = files.select("file_path", *measures, "partition.*")
         names = [name for name in table.partition_by if name in files.columns]
         entries = [part for name in names for part in (F.lit(name), F.col(name).cast("string"))]
         partition = F.create_map(*entries).cast("map<string,string>")
-        return files.select("file_path", partition.alias("partition"), "file_size_in_bytes")
+        return files.select("file_path", partition.alias("partition"), *measures)
 
     def dictionary(self, table: Table) -> DataFrame:
         """What the catalog says of the table (path ``*``), its columns and their nested fields."""
@@ -224,10 +276,6 @@ class Warehouse:
         columns = "path string, data_type string, is_partition boolean, comment string"
         return small_frame(self.spark, rows, columns)
 
-    @property
-    def _is_file_based(self) -> bool:
-        return self.provider.lower() in FILE_PROVIDERS
-
     def _checked(self, table: Table) -> DataFrame:
         stored = self.spark.table(self.identifier(table))
         _require_schema(table, stored.schema, f"the stored table in {self.namespace}")
@@ -243,45 +291,112 @@ class Warehouse:
     def _partition_columns(self, table: Table) -> list[str]:
         return list(self._described(table, "# Partition Information"))
 
-    def _table_location(self, table: Table) -> str:
-        return self._described(table, "# Detailed Table Information")["Location"]
+    def _folder(self, table: Table) -> str:
+        if table.name not in self._folders:
+            details = self._described(table, "# Detailed Table Information")
+            self._folders[table.name] = details["Location"]
+        return self._folders[table.name]
+
+    def _marker(self, table: Table) -> Marker:
+        return Marker(self.spark, self.location, table.name)
+
+    def _laid_out(self, table: Table, rows: DataFrame) -> tuple[DataFrame, Sequence[str]]:
+        """The rows, sorted in each task so that file statistics are tight, and their folders."""
+        names, folders = table.schema.names, table.partition_by
+        if BUCKET in rows.columns and BUCKET not in names:
+            _require_schema(table, rows.drop(BUCKET).schema, "the new rows' schema")
+            rows, folders = rows.select(*names, BUCKET).hint("rebalance", BUCKET), [BUCKET]
+        else:
+            _require_schema(table, rows.schema, "the new rows' schema")
+            rows = rows.select(*names)
+        return rows.sortWithinPartitions(*folders, table.key) if table.key else rows, folders
 
-    def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Check rows and target, and sort each task's rows so that file statistics are tight."""
-        _require_schema(table, rows.schema, "the new rows' schema")
-        self._checked(table)
-        rows = rows.select(*table.schema.names)
-        return rows.sortWithinPartitions(*table.partition_by, table.key) if table.key else rows
+    def _save(self, table: Table, rows: DataFrame, path: str, **options: str) -> None:
+        rows, folders = self._laid_out(table, rows)
+        rows.write.save(path, self.provider, partitionBy=folders, **options)
 
-    def _finish_rewrite(self, table: Table) -> None:
-        if not self._is_file_based:
+    def _write(
+        self,
+        table: Table,
+        added: DataFrame | None = None,
+        cleared: Sequence[Partition] = (),
+        kept: Sequence[str] = (),
+        new_buckets: DataFrame | None = None,
+    ) -> None:
+        if added is not None:
+            self._checked(table)
+        if not self.is_file_based:
+            self._write_in_transaction(table, self._laid_out(table, added)[0], cleared)
             return
-        for copy in rewrites.unfinished(self.spark, self.location, table.name):
-            ready, moving = f"{copy}/{rewrites.READY}", f"{copy}/{rewrites.MOVING}"
-            if storage.exists(self.spark, ready):
-                self._empty(table)
-                storage.rename(self.spark, ready, moving)
-            rewrites.move_files(self.spark, copy, self._table_location(table))
-            if table.partition_by:
-                self.spark.catalog.recoverPartitions(self.identifier(table))
-            storage.rename(self.spark, moving, f"{copy}/{rewrites.APPLIED}")
-            self.spark.catalog.refreshTable(self.identifier(table))
+        self._finish_write(table)
+        marker, cleared = self._marker(table), cleared if cleared and self.entries(table) else ()
+        write = storage.OwnFolder(self.spark, marker.folder)
+        try:
+            if added is not None:
+                self._save(table, added, write.path)
+            if new_buckets is not None:
+                self._save(table, new_buckets, f"{write.path}/{_NEW_BUCKETS}/rows")
+            if clears := bool(cleared) or new_buckets is not None:
+                plan = json.dumps({"cleared": cleared, "kept": kept})
+                storage.write_bytes(self.spark, f"{write.path}/{_PLAN}", plan.encode())
+        except Exception:
+            write.remove()
+            raise
+        marker.advance(write.path, CLEARING if clears else MOVING)
+        self._finish_write(table)
+        write.remove()
+
+    def _write_in_transaction(
+        self, table: Table, rows: DataFrame, cleared: Sequence[Partition]
+    ) -> None:
+        def holds(partition: Partition) -> str:
+            equal = (f"{name} <=> {sql_literal(value)}" for name, value in partition.items())
+            return " AND ".join(equal) or "true"
+
+        writer = rows.writeTo(self.identifier(table))
+        if cleared:
+            writer.overwrite(F.expr(" OR ".join(map(holds, cleared))))
+        else:
+            writer.append()
 
-    def _empty(self, table: Table) -> None:
-        columns = self.spark.table(self.identifier(table)).schema
-        self._insert(table, small_frame(self.spark, [], columns.toDDL()), "OVERWRITE")
+    def _finish_write(self, table: Table) -> None:
+        marker = self._marker(table)
+        write, phase = marker.state()
+        if phase == APPLIED:
+            return
+        if phase == CLEARING:
+            self._clear(table, write)
+            marker.advance(write, MOVING)
+        move_files(self.spark, write, self._folder(table))
+        if table.partition_by and self.entries(table):
+            self.spark.catalog.recoverPartitions(self.identifier(table))
+        marker.advance(write, APPLIED)
+        self.spark.catalog.refreshTable(self.identifier(table))
 
-    def _insert(self, table: Table, rows: DataFrame, mode: str) -> None:
-        # A killed job leaves finished task output behind, which the next job under the same
-        # attempt id would commit along with its own. DataFrameWriter.insertInto drops options.
-        options = (
-            f"'mapreduce.job.application.attempt.id' = '{1 + secrets.randbits(30)}', "
-            "'partitionOverwriteMode' = 'static'"
+    def _clear(self, table: Table, write: str) -> None:
+        spark, folder = self.spark, self._folder(table)
+        plan = json.loads(storage.read_bytes(spark, f"{write}/{_PLAN}"))
+        # Spark overwrites whole partitions, so the files to keep wait among the new ones.
+        for name in plan["kept"]:
+            if storage.exists(spark, f"{folder}/{name}"):
+                storage.make_folder(spark, f"{write}/{name}".rpartition("/")[0])
+                storage.rename(spark, f"{folder}/{name}", f"{write}/{name}")
+        for partition in plan["cleared"]:
+            self._empty(table, partition)
+        if storage.exists(spark, new_buckets := f"{write}/{_NEW_BUCKETS}/rows"):
+            columns = f"{table.schema.toDDL()}, {BUCKET} string"
+            rows = spark.read.load(new_buckets, self.provider, columns)
+            options = {"mode": "overwrite", "partitionOverwriteMode": "dynamic"}
+            self._save(table, rows, folder, **options, **_own_attempt())
+
+    def _empty(self, table: Table, partition: Partition) -> None:
+        # DataFrameWriter.insertInto would drop the options.
+        options = _own_attempt() | {"partitionOverwriteMode": "static"}
+        listed = ", ".join(f"'{name}' = '{value}'" for name, value in options.items())
+        values = ", ".join(f"{name} = {sql_literal(value)}" for name, value in partition.items())
+        columns = self.spark.table(self.identifier(table)).drop(*partition).schema
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.identifier(table)} WITH ({listed}) "
+            + (f"PARTITION ({values}) " if values else "")
+            + f"SELECT {', '.join('NULL' for _ in columns)} LIMIT 0"
         )
-        rows.sparkSession.sql(
-            f"INSERT {mode} {self.identifier(table)} WITH ({options}) BY NAME "
-            "SELECT * FROM {rows}",
-            rows=rows,
-        )
-        # A stream's batches belong to a copy of the session, which caches its own file listings.
-        self.spark.catalog.refreshTable(self.identifier(table))

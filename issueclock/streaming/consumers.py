@@ -1,4 +1,4 @@
-"""Streaming queries over archive lines and issue events.
+"""Streaming queries over hourly files, issue events and predictions.
 
 Each function starts one query and returns it. Its checkpoint lies in the warehouse beside its
 output, so calling the function again resumes where the last run stopped. Without ``every`` a query
@@ -8,6 +8,7 @@ works off what has arrived and ends; with an interval such as ``"5 minutes"`` it
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel
@@ -21,13 +22,15 @@ from issueclock.models.learners import predict_resolution
 from issueclock.operators.events import project_narrow_fact
 from issueclock.operators.lifecycle import STATE_COLUMNS, latest_rows
 from issueclock.schemas import LIVE_PREDICTIONS, NARROW_FACT, QUARANTINE
-from issueclock.sources.storage import staged
+from issueclock.sightings import update_dimensions
+from issueclock.sources.archive import WatchedArchive
 from issueclock.sources.warehouse import Warehouse
 from issueclock.streaming.contributions import contribution_changes
-from issueclock.streaming.dimensions import update_dimensions
+from issueclock.streaming.errors import error_changes
 from issueclock.streaming.live_table import LiveTable
 
 _DISTINCT_EVENTS = "distinct_events"
+_INGESTED = (*loader.FACTS, QUARANTINE)
 
 
 def _resumable(
@@ -63,34 +66,41 @@ def _without_adjacent_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
-def ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Load a stream of archive lines into both facts, and the bad ones into the quarantine.
+def _load_arrivals(
+    archive: WatchedArchive, warehouse: Warehouse, name: str, every: str | None, **options
+) -> StreamingQuery:
+    def load(arrivals: DataFrame, _: int) -> None:
+        names = {row.file_name for row in arrivals.collect()}
+        with loader.salvaged(archive.folder, warehouse, names, watching=True) as delivery:
+            loader.load_lines(delivery.lines, warehouse, _INGESTED, **options)
 
-    There is no watermark: the stored ids decide what is new, so a file may come however late and
-    a replayed batch adds nothing.
-    """
-    tables = (*loader.FACTS, QUARANTINE)
-    warehouse.create(*tables)
+    return _for_each_batch(archive.arrivals, load, warehouse, name, every)
 
-    def load(batch: DataFrame, _: int) -> None:
-        loader.load_lines(batch, warehouse, tables)
 
-    return _for_each_batch(lines, load, warehouse, "ingest", every)
+def ingest(
+    archive: WatchedArchive, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Load hourly files into both facts as they arrive, and bad lines into the quarantine.
+
+    There is no watermark: the stored ids decide what is new, so a file may come however late and
+    a replayed batch adds nothing. A damaged file gives its whole lines and is noted; once it has
+    been replaced, the next batch loads the rest.
+    """
+    warehouse.prepare(*_INGESTED)
+    return _load_arrivals(archive, warehouse, "ingest", every)
 
 
 def keep_star_schema(
-    lines: DataFrame, warehouse: Warehouse, every: str | None = None
+    archive: WatchedArchive, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """:func:`ingest`, with the four dimensions brought up to date before each batch's facts.
 
     The dimensions end as a single load of all lines would leave them, in whatever order they came.
+    A batch appends its new ids, and rewrites only the buckets in which it changes a row.
     """
-    warehouse.create(*loader.STAR_SCHEMA)
-
-    def load(batch: DataFrame, _: int) -> None:
-        loader.load_lines(batch, warehouse, (*loader.FACTS, QUARANTINE), first=update_dimensions)
-
-    return _for_each_batch(lines, load, warehouse, "star_schema", every)
+    warehouse.prepare(*loader.STAR_SCHEMA)
+    first = partial(update_dimensions, tables=loader.DIMENSIONS)
+    return _load_arrivals(archive, warehouse, "star_schema", every, first=first)
 
 
 def pass_on_once(
@@ -184,10 +194,9 @@ class OrgBacklog:
         )
 
     def track(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        # An earlier query of this object may have stopped in the middle of a compaction.
-        self.warehouse.create(self.totals.versions)
+        self.warehouse.prepare(self.totals.versions)
         changes = contribution_changes(events)
-        return _for_each_batch(changes, self._add, self.warehouse, "org_backlog", every)
+        return _for_each_batch(changes, self.totals.add, self.warehouse, "org_backlog", every)
 
     def read(self) -> DataFrame:
         hours = F.col("micros").cast("double") / MICROS_PER_HOUR
@@ -195,15 +204,42 @@ class OrgBacklog:
         current = self.totals.read().where(F.col("issues") > 0)
         return current.select("org_id", *self._COUNTS, mean_hours.alias("mean_hours"))
 
-    def _add(self, changes: DataFrame, batch_id: int) -> None:
-        """Account for one batch. It reads only earlier batches' totals, so it can be replayed."""
-        with staged(self._summed(changes)) as deltas:
-            earlier = self.totals.before(batch_id, deltas)
-            self.totals.upsert(self._summed(deltas.unionByName(earlier)), batch_id)
 
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in (*self._COUNTS, "micros"))
-        return rows.groupBy("org_id").agg(*sums)
+class PredictionError:
+    """Each day's error of the live predictions, shown by the view ``daily_error``.
+
+    A day has the issues that stand closed on it, those of them that were scored, and over the
+    latter the mean absolute error and the mean prediction in hours. An issue that reopens is
+    withdrawn from its day.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.totals = LiveTable(
+            warehouse,
+            "error_totals",
+            ["closed_on"],
+            "closed_on date, resolved_issues bigint, scored_issues bigint, "
+            "error_micros decimal(38, 0), predicted_micros decimal(38, 0)",
+        )
+        means = {"error_micros": "mae", "predicted_micros": "mean_predicted_hours"}
+        self._shown = ["closed_on", "resolved_issues", "scored_issues"] + [
+            f"try_divide(double({total}) / {MICROS_PER_HOUR}, scored_issues) AS {mean}"
+            for total, mean in means.items()
+        ]
+        current = f"({self.totals.current_rows_sql()}) WHERE resolved_issues > 0"
+        warehouse.create_view("daily_error", f"SELECT {', '.join(self._shown)} FROM {current}")
+
+    def track(
+        self, events: DataFrame, predictions: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
+        """Follow two streams; ``predictions`` has the columns of ``live_predictions``."""
+        self.warehouse.prepare(self.totals.versions)
+        changes = error_changes(events, predictions)
+        return _for_each_batch(changes, self.totals.add, self.warehouse, "daily_error", every)
+
+    def read(self) -> DataFrame:
+        return self.totals.read().where("resolved_issues > 0").selectExpr(*self._shown)
 
 
 def score_openings(

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from issueclock.operators.keyed import greatest_per_key, within_key_ranges
+from issueclock.operators.keyed import MAX_BROADCAST_KEYS, greatest_per_key, within_key_ranges
 from issueclock.schemas import Table
+from issueclock.sources.storage import staged
 from issueclock.sources.warehouse import Warehouse
 
-MAX_BROADCAST_KEYS = 2_000_000
-
 _BATCH = "batch_id"
 
 
@@ -40,7 +39,7 @@ class LiveTable:
         comment = f"Current and recent rows of {name}"
         self.versions = Table(f"{name}_versions", schema, comment, key=self.keys[0])
         warehouse.create(self.versions)
-        warehouse.create_view(name, self._current_rows_sql())
+        warehouse.create_view(name, self.current_rows_sql())
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace the rows' keys. ``rows`` hold each key once."""
@@ -52,6 +51,11 @@ class LiveTable:
             kept = greatest_per_key(stored, [*self.keys, "own"], [_BATCH])
             self.warehouse.replace(self.versions, kept.drop("own"))
 
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Add ``changes`` to the values that earlier batches left, which a replay does again."""
+        with staged(self._summed(changes)) as deltas:
+            self.upsert(self._summed(deltas.unionByName(self.before(batch_id, deltas))), batch_id)
+
     def read(self) -> DataFrame:
         return self._newest(self.warehouse.read(self.versions))
 
@@ -72,10 +76,14 @@ class LiveTable:
         same = [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in self.keys]
         return self._newest(earlier.join(wanted, same, "left_semi"))
 
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self.columns if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*sums)
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         return greatest_per_key(versions, self.keys, [_BATCH]).select(*self.columns)
 
-    def _current_rows_sql(self) -> str:
+    def current_rows_sql(self) -> str:
         columns = ", ".join(self.columns)
         return (
             f"SELECT newest.* FROM (SELECT max_by(struct({columns}), {_BATCH}) AS newest "

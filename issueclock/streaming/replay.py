@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from issueclock.sources import storage
-from issueclock.sources.archive import watch_archive
+from issueclock.sources.archive import WatchedArchive, watch_archive
 from issueclock.sources.storage import OwnFolder, shared_folder
 
-Consumer = Callable[[DataFrame], StreamingQuery]
+Consumer = Callable[..., StreamingQuery]
 
 
 def in_time_order(rows: DataFrame, time: Column, deliveries: int) -> list[DataFrame]:
@@ -29,32 +29,43 @@ def in_time_order(rows: DataFrame, time: Column, deliveries: int) -> list[DataFr
 
 
 def _deliver(
-    deliveries: Sequence[DataFrame],
+    deliveries: Sequence[Sequence[DataFrame]],
     write: Callable[[DataFrame, str], None],
-    watch: Callable[[str], DataFrame],
+    watch: Callable[[DataFrame, str], DataFrame | WatchedArchive],
     consume: Consumer,
 ) -> None:
-    spark = deliveries[0].sparkSession
+    spark = deliveries[0][0].sparkSession
     inbox = OwnFolder(spark, f"{shared_folder(spark)}/issueclock/inbox")
     try:
-        for number, rows in enumerate(deliveries):
-            write(rows, f"{inbox.path}/{number}")
-            consume(watch(inbox.path)).awaitTermination()
+        for number, delivery in enumerate(deliveries):
+            streams = []
+            for stream, rows in enumerate(delivery):
+                write(rows, f"{inbox.path}/{stream}/{number}")
+                streams.append(watch(rows, f"{inbox.path}/{stream}"))
+            consume(*streams).awaitTermination()
     finally:
         inbox.remove()
 
 
-def replay_rows(deliveries: Sequence[DataFrame], consume: Consumer) -> None:
-    """Land each delivery as files and run the consumer until it has caught up.
+def replay_streams(deliveries: Sequence[Sequence[DataFrame]], consume: Consumer) -> None:
+    """Land each delivery, a frame per stream, as files and run the consumer until it has caught up.
 
     The consumer stops after each delivery and resumes from its checkpoint for the next, as a
     scheduled job would.
     """
-    reader = deliveries[0].sparkSession.readStream.schema(deliveries[0].schema)
-    watch = reader.option("recursiveFileLookup", "true").parquet
+
+    def watch(rows: DataFrame, folder: str) -> DataFrame:
+        reader = rows.sparkSession.readStream.schema(rows.schema)
+        return reader.parquet(folder, recursiveFileLookup=True)
+
     _deliver(deliveries, lambda rows, path: rows.write.parquet(path), watch, consume)
 
 
+def replay_rows(deliveries: Sequence[DataFrame], consume: Consumer) -> None:
+    """:func:`replay_streams` for a consumer of one stream."""
+    replay_streams([[rows] for rows in deliveries], consume)
+
+
 def _watchable(file_name: str) -> str:
     """The name itself, unless a reader of gzip files would pass it over."""
     visible = f"file{file_name}" if file_name.startswith(("_", ".")) else file_name
@@ -82,4 +93,5 @@ def replay_archive(deliveries: Sequence[DataFrame], consume: Consumer) -> None:
         finally:
             parts.remove()
 
-    _deliver(deliveries, write, lambda inbox: watch_archive(spark, inbox), consume)
+    each_alone = [[lines] for lines in deliveries]
+    _deliver(each_alone, write, lambda _, inbox: watch_archive(spark, inbox), consume)

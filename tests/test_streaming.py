@@ -37,12 +37,12 @@ def crashing_once(consume, warehouse):
     """The consumer, made to replay the batch of its second run."""
     runs = []
 
-    def run(events):
-        runs.append(events)
+    def run(*streams):
+        runs.append(streams)
         if len(runs) == 2:
-            consume(events).awaitTermination()
+            consume(*streams).awaitTermination()
             forget_last_commit(warehouse)
-        return consume(events)
+        return consume(*streams)
 
     return run
 
