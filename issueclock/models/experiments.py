@@ -33,6 +33,7 @@ from issueclock.models.stage import TEXT_VECTOR
 from issueclock.operators import metrics
 from issueclock.operators.keyed import union_all
 from issueclock.operators.splits import repo_bucket, resolved, split_by_repo, split_by_time
+from issueclock.schemas import LOGGED_PREDICTIONS
 from issueclock.sources.storage import checkpointed
 from issueclock.sources.tables import small_frame
 from issueclock.sources.warehouse import Warehouse
@@ -326,3 +327,22 @@ def cross_validate_by_repo(
 
     trials = run_together(issues.sparkSession, *(partial(try_fold, fold) for fold in range(folds)))
     return _store(warehouse, "cross_validation", trials)
+
+
+def log_predictions(issues: DataFrame, fits: Mapping[str, Fit], warehouse: Warehouse) -> DataFrame:
+    """Fit each configuration on training repositories, and log its prediction for every issue.
+
+    A configuration's earlier rows in ``logged_predictions`` are replaced, and all others stay.
+    Returns the whole log as read back.
+    """
+    divided = split_by_repo(issues).withColumn("actual_hours", hours_to_close())
+    train = divided.where(F.col("split") == "train").dropna(subset="actual_hours")
+
+    def score(config: str) -> DataFrame:
+        scored = _predictions(fits[config](train), divided, "repo_id", "split")
+        return scored.withColumn("config", F.lit(config))
+
+    scored = run_together(issues.sparkSession, *(partial(score, config) for config in fits))
+    warehouse.prepare(LOGGED_PREDICTIONS)
+    warehouse.replace_partitions(LOGGED_PREDICTIONS, union_all(scored), list(fits))
+    return warehouse.read(LOGGED_PREDICTIONS)

@@ -12,7 +12,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    MultilayerPerceptronClassifier,
+)
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
@@ -47,6 +51,10 @@ MIN_CELLS_PER_TASK, MAX_CELLS_PER_TASK = 1_000_000, 32_000_000
 SMALL_TASKS = 8
 
 
+class UnexplainableModelError(TypeError):
+    """A model isn't of a kind that the explanation asked for applies to."""
+
+
 @dataclass(frozen=True)
 class Boosting:
     """Settings of gradient-boosted trees. Leaf size and least gain are the regularization."""
@@ -294,16 +302,36 @@ def predict_resolution(model: PipelineModel, issues: DataFrame, *keep: str) -> D
     return model.transform(issues).select(*keep, "predicted_hours")
 
 
+def stages_of(model: Transformer) -> list[Transformer]:
+    """A model's stages in order, with those of the pipelines within it."""
+    if not isinstance(model, PipelineModel):
+        return [model]
+    return [inner for stage in model.stages for inner in stages_of(stage)]
+
+
+def boosted_ensembles(model: PipelineModel) -> list[GBTRegressionModel | GBTClassificationModel]:
+    """A boosted model's ensembles; none if it had nothing to learn. Any other model is an error."""
+    stages = stages_of(model)
+    ensembles = [s for s in stages if isinstance(s, GBTRegressionModel | GBTClassificationModel)]
+    if not ensembles and not any(isinstance(s, Untrained | CountBoundaries) for s in stages):
+        kinds = ", ".join(type(stage).__name__ for stage in stages)
+        raise UnexplainableModelError(f"only boosted trees can be explained, not {kinds}")
+    return ensembles
+
+
 def feature_importance(model: PipelineModel, issues: DataFrame) -> DataFrame:
     """Each feature's share of the error that a boosted model's splits removed, and its group's.
 
+    The ensembles of a model for classes weigh alike. A linear model or a network is an error.
     ``issues`` only lend their schema, from which the slot names follow.
     """
-    names = slot_names(model.transform(issues), "features")
-    assembly = next(stage for stage in model.stages if isinstance(stage, FeatureVector))
-    trees = next((stage for stage in model.stages if isinstance(stage, GBTRegressionModel)), None)
-    shares = [0.0] * len(names) if trees is None else trees.featureImportances.toArray().tolist()
-    groups = ["tabular" if name in assembly["numbers"] else "text" for name in names]
+    ensembles, prepared = boosted_ensembles(model), model.transform(issues)
+    names = slot_names(prepared, "features")
+    parts = [trees.featureImportances.toArray().tolist() for trees in ensembles]
+    parts = [part for part in parts if any(part)] or [[0.0] * len(names)]
+    shares = [math.fsum(slot) / len(parts) for slot in zip(*parts)]
+    text = set(slot_names(prepared, TEXT_VECTOR))
+    groups = ["text" if name in text else "tabular" for name in names]
     totals = {
         group: math.fsum(share for share, own in zip(shares, groups) if own == group)
         for group in set(groups)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issueclock.functions.columns import or_zero
+from issueclock.models.numerics import NotConvergedError
 from issueclock.models.preparation import numeric
 from issueclock.sources.storage import checkpointed
 
@@ -27,10 +28,6 @@ _STEP_LENGTHS = np.array([0.0, *(2.0**power for power in range(-14, 3))])
 _EXACT = 1e-9
 
 
-class NotConvergedError(ArithmeticError):
-    """A fit could not be shown to be as near the optimum as was asked."""
-
-
 @dataclass(frozen=True)
 class AbsoluteFit:
     issues: int

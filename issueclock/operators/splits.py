@@ -13,10 +13,16 @@ from issueclock.functions.times import as_utc, instant
 SEED = 42
 
 
+def md5_number(*parts: Column) -> Column:
+    """32 bits of the MD5 of integers joined by colons, which any other tool can reproduce."""
+    digest = F.md5(F.concat_ws(":", *parts))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
 def repo_bucket(buckets: int, seed: int = SEED) -> Column:
-    """A repository's bucket, from MD5 so that any other tool can reproduce it."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("repo_id").cast("string")))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets).cast("int")
+    """A repository's bucket; null without a repository."""
+    repo = F.col("repo_id")
+    return F.when(repo.isNotNull(), md5_number(F.lit(seed), repo) % buckets).cast("int")
 
 
 def split_by_repo(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from issueclock.operators import metrics
+from issueclock.operators import bootstrap, metrics
+from issueclock.operators.splits import SEED
 from issueclock.schemas import LOGGED_PREDICTIONS
 from issueclock.sources.tables import read_table
 
@@ -45,3 +46,15 @@ def gain_over_baseline(spark: SparkSession, data_dir: str, baseline: str = "line
 def repo_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error with every repository weighing alike, so that a large one can't hide the rest."""
     return metrics.error_by_repo(_logged(spark, data_dir))
+
+
+def error_difference_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    replicates: int = bootstrap.REPLICATES,
+    confidence: float = bootstrap.CONFIDENCE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Whether a gain is real: an interval for each pair's difference in test error."""
+    logged = _logged(spark, data_dir)
+    return bootstrap.error_difference_intervals(logged, replicates, confidence, seed)

@@ -75,3 +75,36 @@ SELECT config, count(*) AS repos,
     first(miss ORDER BY round(miss, 6) DESC, repo_id) AS worst_repo_mae
 FROM repo_errors r GROUP BY config
 """
+
+ERROR_DIFFERENCE_INTERVALS = f"""
+WITH {_LOGGED},
+paired AS (
+    SELECT a.config AS config_a, b.config AS config_b, repo_id, count(*) AS issues,
+        sum(a.miss - b.miss) AS difference
+    FROM tested a JOIN tested b USING (issue_id, repo_id)
+    WHERE a.config < b.config GROUP BY ALL
+),
+poisson AS (
+    SELECT k, sum(exp(-1) / factorial(k::INT)) OVER (ORDER BY k) AS cumulative FROM range(20) t(k)
+),
+weights AS (
+    SELECT replicate, repo_id, min(k) AS weight
+    FROM (SELECT DISTINCT repo_id FROM paired), range(1, 1001) t(replicate), poisson
+    WHERE cumulative > ('0x' || md5('42:' || replicate || ':' || repo_id)[:8])::BIGINT / 2 ** 32
+    GROUP BY ALL
+),
+replicates AS (
+    SELECT config_a, config_b, sum(weight * difference) / sum(weight * issues) AS mean
+    FROM paired JOIN weights USING (repo_id) WHERE weight > 0
+    GROUP BY config_a, config_b, replicate
+),
+intervals AS (
+    SELECT config_a, config_b, quantile_cont(mean, 0.025) AS ci_low,
+        quantile_cont(mean, 0.975) AS ci_high
+    FROM replicates GROUP BY ALL
+)
+SELECT config_a, config_b, sum(issues)::BIGINT AS paired_issues, count(*) AS repos,
+    sum(difference) / sum(issues) AS mae_difference, ci_low, ci_high,
+    ci_low > 0 OR ci_high < 0 AS is_significant
+FROM paired JOIN intervals USING (config_a, config_b) GROUP BY ALL
+"""

@@ -7,11 +7,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issueclock.functions.resolution import hours_to_close
+from issueclock.functions.times import instant
+from issueclock.models import cooccurrence, target_encoding
 from issueclock.models.embeddings import LearnedWordVectors
 from issueclock.models.preparation import (
     MISSING_COUNTS,
@@ -20,8 +23,10 @@ from issueclock.models.preparation import (
     OneHot,
     Standardize,
 )
+from issueclock.models.runs import ModelRun
 from issueclock.models.tfidf import MODEL_TERMS, TfIdf, TfIdfModel
-from issueclock.operators import features, splits
+from issueclock.operators import features, linked_repos, splits
+from issueclock.operators.skew import lookup
 from issueclock.plans.inputs import (
     TEST_FROM,
     VALIDATION_FROM,
@@ -129,6 +134,23 @@ def learned_issue_vectors(
     return words.issue_vectors(issues).drop("token_count")
 
 
+def window_word_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = TEST_FROM,
+    path: str | None = None,
+    window: int = cooccurrence.WINDOW,
+    width: int = VECTOR_WIDTH,
+    min_count: int = cooccurrence.MIN_COUNT,
+) -> DataFrame:
+    """Learn a vector for every word from its neighbors, and save them for use as ``vectors``."""
+    issues = splits.created_before(issue_texts(spark, data_dir), cutoff)
+    words = cooccurrence.window_word_vectors(issues, window, width, min_count)
+    path = path or f"{storage.scratch_path(spark, 'words')}.parquet"
+    cooccurrence.save_as_word_vectors(words, path)
+    return words
+
+
 def pretrained_issue_vectors(
     spark: SparkSession, data_dir: str, vectors: str | None = None, width: int = VECTOR_WIDTH
 ) -> DataFrame:
@@ -174,6 +196,29 @@ def one_hot_association(
     return issues.select("issue_id", model.slot().alias("slot"), model.encoded().alias("encoded"))
 
 
+def ordered_target_encoding(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = TEST_FROM,
+    seeds: tuple[int, ...] = target_encoding.SEEDS,
+    prior_weight: float = 1.0,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Encode repository, author and labels by other issues' resolution times, never one's own.
+
+    It learns from the issues resolved before ``cutoff``, and saves a model for encoding later ones.
+    """
+    issues = training_issues(spark, data_dir)
+    run = ModelRun(warehouse or Warehouse.scratch(spark), "target_statistics")
+    train, _ = splits.holdout(issues, cutoff)
+    others = issues.where(hours_to_close().isNull() | (F.col("issue_closed_at") >= instant(cutoff)))
+    path = f"{run.folder}/statistics"
+    statistics = target_encoding.TargetStatistics.gather(train, path, prior_weight)
+    run.save(PipelineModel([statistics]))
+    ordered = target_encoding.ordered_encodings(train, seeds, prior_weight)
+    return ordered.unionByName(target_encoding.per_seed(statistics.encodings(others), seeds))
+
+
 def assemble_features(
     spark: SparkSession, data_dir: str, vectors: str | None = None, width: int = VECTOR_WIDTH
 ) -> DataFrame:
@@ -211,3 +256,22 @@ def split_by_time(
     """Sets by creation time, hiding the targets that were unknown when their period ended."""
     divided = splits.split_by_time(training_issues(spark, data_dir), valid_from, test_from)
     return divided.select("issue_id", "split", "target_hidden", "target_hours")
+
+
+def split_by_linked_repos(
+    spark: SparkSession,
+    data_dir: str,
+    weights: tuple[int, int, int] = (60, 20, 20),
+    seed: int = splits.SEED,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Split so that repositories which share a text, even through others, stay together.
+
+    The run's report has each split's share of the issues, and the largest group's.
+    """
+    repos = linked_repos.split_repo_groups(issue_texts(spark, data_dir), weights, seed)
+    run = ModelRun(warehouse or Warehouse.scratch(spark), "linked_split")
+    run.report(linked_repos.balance(repos))
+    issues = training_issues(spark, data_dir).select("issue_id", "repo_id")
+    placed = lookup(issues, repos, "repo_id", ["issue_id"])
+    return placed.select(*issues.columns, "group_id", "group_repos", "group_share", "split")

@@ -185,3 +185,58 @@ FROM openings o JOIN latest l USING (issue_id)
 JOIN (SELECT DISTINCT id AS issue_id, repo_id FROM dim_issue) USING (issue_id)
 WHERE repo_id IS NOT NULL AND o.issue_created_at IS NOT NULL
 """
+
+ORDERED_TARGET_STATISTICS = f"""
+WITH {ISSUES},
+drawn AS (
+    SELECT seed, issue_id, repo_id, issue_creator.id AS author_id, labels,
+        CASE WHEN closed < TIMESTAMP '2023-10-01' THEN ln(1 + hours) END AS target,
+        if(target IS NULL, 'last', md5(seed || ':' || issue_id)) AS draw
+    FROM issues, (VALUES (42), (43)) AS seeds(seed)
+),
+placed AS (
+    SELECT *, coalesce(avg(target) OVER (
+        PARTITION BY seed ORDER BY draw ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ), 0) AS mean_so_far
+    FROM drawn
+),
+entries AS (
+    SELECT *, 'repo' AS field, repo_id::VARCHAR AS category FROM placed
+    UNION ALL SELECT *, 'author', author_id::VARCHAR FROM placed
+    UNION ALL SELECT *, 'label', unnest(list_distinct([entry.name FOR entry IN labels])) FROM placed
+)
+SELECT seed, issue_id, field, category, count(target) OVER history AS history_issues,
+    (coalesce(sum(target) OVER history, 0) + mean_so_far) / (count(target) OVER history + 1)
+        AS encoded
+FROM entries WHERE category IS NOT NULL
+WINDOW history AS (
+    PARTITION BY seed, field, category ORDER BY draw
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+)
+"""
+
+LINKED_REPO_SPLITS = f"""
+WITH RECURSIVE
+texts AS (
+    SELECT DISTINCT repo_id, {words("lower(issue_title)")} AS title,
+        {words("lower(issue_body)")} AS body
+    FROM training_issues
+),
+links AS (
+    SELECT DISTINCT a.repo_id, b.repo_id AS other
+    FROM texts a JOIN texts b USING (title, body) WHERE len(title) + len(body) > 0
+),
+reach AS (
+    SELECT repo_id AS origin, repo_id FROM texts
+    UNION SELECT origin, other FROM reach JOIN links USING (repo_id)
+),
+linked AS (
+    SELECT repo_id, min(origin) AS group_id, count(*) AS group_repos,
+        ('0x' || md5('42:' || min(origin))[:8])::BIGINT % 100 AS bucket
+    FROM reach GROUP BY repo_id
+)
+SELECT issue_id, repo_id, group_id, group_repos,
+    count(*) OVER (PARTITION BY group_id) / count(*) OVER () AS group_share,
+    CASE WHEN bucket < 60 THEN 'train' WHEN bucket < 80 THEN 'validation' ELSE 'test' END AS split
+FROM training_issues JOIN linked USING (repo_id)
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +18,13 @@ from issueclock import loader
 from issueclock.concurrency import run_together
 from issueclock.functions.resolution import resolution_class
 from issueclock.functions.times import instant, utc
-from issueclock.models import baselines, learners
+from issueclock.models import baselines, explanations, learners, survival, target_encoding
 from issueclock.models.experiments import Fit
-from issueclock.models.learners import Boosting, fit_boosted, predict_resolution
+from issueclock.models.learners import Boosting, Encoder, fit_boosted, predict_resolution
 from issueclock.models.least_absolute import fit_least_absolute
 from issueclock.models.preparation import TABULAR
 from issueclock.models.runs import ModelRun, load_model
+from issueclock.models.stage import slot_names
 from issueclock.models.tfidf import MODEL_TERMS, TfIdf
 from issueclock.operators.features import opened_issues, repo_history
 from issueclock.operators.splits import holdout, resolved
@@ -35,12 +37,16 @@ from issueclock.plans.inputs import (
     training_issues,
 )
 from issueclock.schemas import QUARANTINE, WIDE_FACT
-from issueclock.sources.archive import read_archive
 from issueclock.sources.storage import checkpointed
 from issueclock.sources.tables import read_table, small_frame
 from issueclock.sources.warehouse import Warehouse
 from issueclock.sources.word_vectors import VECTOR_WIDTH
 
+# Where the year of the training issues ends, at which they are observed by default.
+OBSERVED_AT = utc(2024, 1, 1)
+
+_EXPLAINED_NUMBERS = (*TABULAR, "is_bot", "has_milestone")
+
 
 def _run(spark: SparkSession, warehouse: Warehouse | None, name: str) -> ModelRun:
     return ModelRun(warehouse or Warehouse.scratch(spark), name)
@@ -193,11 +199,116 @@ def feature_importance(
 ) -> DataFrame:
     """How much a model of all resolved issues relies on each feature, and on text as a whole."""
     train = resolved(issue_texts(spark, data_dir))
-    numbers = (*TABULAR, "is_bot", "has_milestone")
-    model = fit_boosted(train, pretrained_words(data_dir, vectors, width), numbers=numbers)
+    encoder = pretrained_words(data_dir, vectors, width)
+    model = fit_boosted(train, encoder, numbers=_EXPLAINED_NUMBERS)
     return learners.feature_importance(model, train)
 
 
+def explain_issue_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = TEST_FROM,
+    model_path: str | None = None,
+    vectors: str | None = None,
+    width: int = VECTOR_WIDTH,
+    settings: Boosting = Boosting(),
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """How much each feature raises or lowers each later issue's predicted ln(1 + hours).
+
+    It explains the saved model, or one trained first. The run's report has each feature's name and
+    mean absolute contribution, in the order of the contributions.
+    """
+    run = _run(spark, warehouse, "explained")
+    train, later = holdout(issue_texts(spark, data_dir), cutoff)
+    if model_path:
+        model = load_model(spark, model_path)
+    else:
+        encoder = pretrained_words(data_dir, vectors, width)
+        model = fit_boosted(train, encoder, settings, _EXPLAINED_NUMBERS)
+    explained = explanations.explain_predictions(model, later, "issue_id", "actual_hours")
+    names, stored = slot_names(explained, "contributions"), run.publish(explained)
+    means = {row.feature: row for row in explanations.mean_contributions(stored, names).collect()}
+    run.report([means[name].asDict() for name in names if name in means])
+    return stored
+
+
+def target_encoded_hours(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = TEST_FROM,
+    seeds: tuple[int, ...] = target_encoding.SEEDS,
+    prior_weight: float = 1.0,
+    terms: int = MODEL_TERMS,
+    settings: Boosting = Boosting(),
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Predict hours with trees that also know how repository, author and labels have fared."""
+    run = _run(spark, warehouse, "target_encoded")
+
+    def fit_and_save(train: DataFrame) -> PipelineModel:
+        model = target_encoding.fit_with_target_statistics(
+            train, TfIdf(terms), f"{run.folder}/statistics", settings, seeds, prior_weight
+        )
+        run.save(model)
+        return model
+
+    return _predict_hours(run, issue_texts(spark, data_dir), cutoff, fit_and_save)
+
+
+def _censored_scores(
+    observed: DataFrame, run: ModelRun, model_path: str | None, encoder: Encoder, penalty: float
+) -> DataFrame:
+    if model_path:
+        return load_model(observed.sparkSession, model_path).transform(observed)
+    model = survival.fit_censored(observed, encoder, learner=survival.CensoredLogNormal(penalty))
+    run.save(model)
+    run.report(model.stages[-1].summary())
+    return model.transform(observed)
+
+
+def censored_remaining_hours(
+    spark: SparkSession,
+    data_dir: str,
+    observed_at: datetime = OBSERVED_AT,
+    model_path: str | None = None,
+    share: float = 0.5,
+    penalty: float = survival.PENALTY,
+    vectors: str | None = None,
+    width: int = VECTOR_WIDTH,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Learn from open issues too, and predict how much longer each will take, given its age.
+
+    An open issue closes within ``remaining_hours`` with the chance ``share``. The model is fitted
+    on all issues as they stood at ``observed_at``, and saved, unless a saved one is named.
+    """
+    observed = survival.observe(issue_texts(spark, data_dir), observed_at)
+    run, encoder = _run(spark, warehouse, "censored"), pretrained_words(data_dir, vectors, width)
+    scored = _censored_scores(observed, run, model_path, encoder, penalty)
+    outlook = survival.with_remaining_hours(scored, remaining_hours=share)
+    columns = "issue_id", "is_open", "observed_hours", "time_scale", "sigma", "remaining_hours"
+    return run.publish(outlook.withColumn("time_scale", F.exp("mu")).select(*columns))
+
+
+def backlog_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    observed_at: datetime = OBSERVED_AT,
+    model_path: str | None = None,
+    days: tuple[int, ...] = (7, 30, 90),
+    penalty: float = survival.PENALTY,
+    vectors: str | None = None,
+    width: int = VECTOR_WIDTH,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """How many of each repository's open issues should close within so many days."""
+    observed = survival.observe(issue_texts(spark, data_dir), observed_at)
+    run, encoder = _run(spark, warehouse, "backlog"), pretrained_words(data_dir, vectors, width)
+    scored = _censored_scores(observed, run, model_path, encoder, penalty)
+    return run.publish(survival.closing_forecast(scored, "repo_id", days))
+
+
 def _issue_dataset(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
     stored = warehouse.publish(
         "opened_issues", opened_issues(fact), "Issues at opening, with their current outcome"
@@ -256,7 +367,8 @@ def predict_from_archive(
     The reported error is that of the later issues.
     """
     spark, run = warehouse.spark, ModelRun(warehouse, "archive")
-    loader.load_lines(read_archive(spark, archive), warehouse, (WIDE_FACT, QUARANTINE))
+    with loader.salvaged(archive, warehouse) as delivery:
+        loader.load_lines(delivery.lines, warehouse, (WIDE_FACT, QUARANTINE))
     issues = _issue_dataset(warehouse.read(WIDE_FACT), warehouse).withColumn(
         "is_test", F.col("opening_recorded_at") >= instant(test_from)
     )

@@ -88,6 +88,9 @@ STATEMENTS = {
     live.stream_org_backlog: live_sql.ORG_BACKLOG,
     live.stream_star_schema: live_sql.WAREHOUSE_KEYS,
     features.build_training_issues: features_sql.TRAINING_TABLE,
+    features.ordered_target_encoding: features_sql.ORDERED_TARGET_STATISTICS,
+    features.split_by_linked_repos: features_sql.LINKED_REPO_SPLITS,
+    evaluation.error_difference_intervals: evaluation_sql.ERROR_DIFFERENCE_INTERVALS,
 }
 
 
