@@ -30,6 +30,7 @@ from issueclock.llm.arrays import (
 )
 from issueclock.llm.tasks import per_text, whole_text
 from issueclock.llm.words import ALPHANUMERIC, NOT_SPACE, STARTS_CHARACTER, Words, byte_table
+from issueclock.models.numerics import NotConvergedError
 from issueclock.sources.storage import checkpointed
 
 SIGNALS = {
@@ -104,7 +105,7 @@ MAX_RULES = 13
 # bad ones, since those are bad in different ways. The belief weighs as much as this many documents.
 _BELIEF = {"good_share": 0.8, "passes_good": 0.98, "catches_bad": 0.4}
 _BELIEF_WEIGHT = 20
-_MAX_ROUNDS, _TOLERANCE = 1_000, 1e-7
+MAX_ROUNDS, _TOLERANCE = 100_000, 1e-7
 
 
 def _repeat_words(words: Words, owners: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -197,7 +198,10 @@ class LabelModel:
 
     @classmethod
     def from_votes(cls, rules: Sequence[Rule], votes: np.ndarray, counts: np.ndarray) -> LabelModel:
-        """Expectation-maximization over patterns of votes (1, -1 or 0) and their frequencies."""
+        """Expectation-maximization over patterns of votes (1, -1 or 0) and their frequencies.
+
+        It runs until no posterior moves any more; a fit that doesn't get there is an error.
+        """
         says_good, says_bad, voted = votes > 0, votes < 0, votes != 0
 
         def rate(name: str, hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
@@ -205,7 +209,7 @@ class LabelModel:
 
         # The first guess is the filter in which all rules must pass.
         quality = (~says_bad.any(axis=1)).astype(float)
-        for _ in range(_MAX_ROUNDS):
+        for _ in range(MAX_ROUNDS):
             good, bad = counts * quality, counts * (1 - quality)
             passes = rate("passes_good", good @ says_good, good @ voted)
             # A rule may turn out useless, but not to mean the opposite of what it says.
@@ -216,8 +220,8 @@ class LabelModel:
             log_odds = prior + says_good @ for_good + says_bad @ for_bad
             earlier, quality = quality, 1 / (1 + np.exp(-log_odds))
             if np.abs(quality - earlier).max(initial=0) < _TOLERANCE:
-                break
-        return model
+                return model
+        raise NotConvergedError(f"the rules' accuracies still moved after {MAX_ROUNDS} rounds")
 
     def _log_odds(self) -> tuple[float, np.ndarray, np.ndarray]:
         return (

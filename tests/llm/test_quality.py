@@ -1,11 +1,14 @@
+import math
 import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from issueclock.llm import quality
+from issueclock.models.numerics import NotConvergedError
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_rows, ordinary_rows, prose, unordered
 
@@ -79,3 +82,40 @@ def test_accuracies_are_recovered_without_labels():
     assert abs(model.good_share - 0.7) < 0.02
     assert np.abs(model.passes_good - passes).max() < 0.02
     assert np.abs(model.catches_bad - catches).max() < 0.03
+
+
+def plain_posteriors(ballots):
+    """Expectation-maximization, document by document, under the library's prior belief."""
+    chances = [float(-1 not in votes) for votes in ballots]
+
+    def rate(rule, vote, weights, belief):
+        cast = [(votes[rule], weight) for votes, weight in zip(ballots, weights) if votes[rule]]
+        hits = sum(weight for own, weight in cast if own == vote)
+        return (hits + 20 * belief) / (sum(weight for _, weight in cast) + 20)
+
+    def likelihood(votes, right_vote, accuracies):
+        return math.prod(a if v == right_vote else 1 - a for v, a in zip(votes, accuracies) if v)
+
+    for _ in range(200):
+        rules, doubts = range(len(ballots[0])), [1 - chance for chance in chances]
+        passes = [rate(rule, 1, chances, 0.98) for rule in rules]
+        catches = [max(rate(rule, -1, doubts, 0.4), 1 - passes[rule]) for rule in rules]
+        share = (sum(chances) + 20 * 0.8) / (len(chances) + 20)
+        good = [share * likelihood(votes, 1, passes) for votes in ballots]
+        bad = [(1 - share) * likelihood(votes, -1, catches) for votes in ballots]
+        chances = [a / (a + b) for a, b in zip(good, bad)]
+    return chances
+
+
+def test_posteriors_equal_a_plain_loop(spark):
+    judged = quality.judge_quality(frame(spark, odd_rows() + ordinary_rows(60) + junk_rows()))
+    rows = judged.select("quality", *(rule.vote() for rule in quality.RULES)).collect()
+    expected = plain_posteriors([row[1:] for row in rows])
+    assert [row.quality for row in rows] == pytest.approx(expected, rel=1e-4)
+
+
+def test_an_unfinished_fit_is_an_error(monkeypatch):
+    monkeypatch.setattr(quality, "MAX_ROUNDS", 2)
+    votes = np.array([[1, 1], [1, -1], [-1, -1]])
+    with pytest.raises(NotConvergedError):
+        quality.LabelModel.from_votes(quality.RULES[:2], votes, np.array([50, 30, 20]))
