@@ -2,12 +2,12 @@
 
 Lines are parsed as log messages are, with a tree of fixed depth. Tokens that are plainly variable,
 such as numbers and addresses, become wildcards. The token count and the leading tokens then lead to
-a leaf. A line's core is the share of its tokens that a template must keep, taken from those that
-are most common at their positions in the leaf. Lines with one core get one template, with a
-wildcard wherever they differ, as "Posted in News by Ann" and "Posted in News by Bo" do. Only the
-order of the counts chooses the core, so a field stays variable however often its values recur, and
-the result doesn't depend on the order of the lines. A line that is mostly wildcards, or long, also
-counts word for word, as a template of its own.
+a leaf. Agreeing there proves nothing, so a line's core is a share of its other tokens, taken from
+those that are most common at their positions in the leaf. Lines with one core get one template,
+with a wildcard wherever they differ, as "Posted in News by Ann" and "Posted in News by Bo" do. Only
+the order of the counts chooses the core, so a field stays variable however often its values recur,
+and the result doesn't depend on the order of the lines. A line that is mostly wildcards counts word
+for word instead, as a template of its own.
 
 Everything here is DataFrame code; no Python runs on the executors. Both sides of a join are stored
 or scanned, never aggregated on the spot, which lets Spark split the partition of a very common
@@ -59,10 +59,11 @@ def _lines(documents: DataFrame, depth: int) -> DataFrame:
     return parsed.withColumns({"n_tokens": gaps + 1, "leaf": leaf})
 
 
-def _recurring(rows: DataFrame, key: str) -> DataFrame:
-    """Each ``key`` with its ``n_documents``, if those are as many as its rows say are ``needed``."""
-    counted = rows.groupBy(key, "needed").agg(F.count_distinct("text_key").alias("n_documents"))
-    return settled(counted.where(F.col("n_documents") >= F.col("needed")).drop("needed"))
+def _recurring(rows: DataFrame, key: str, min_documents: int) -> DataFrame:
+    """Each ``key`` of enough texts, with their number and the least of their hashes."""
+    holders = rows.select(key, "text_key").distinct().groupBy(key)
+    counted = holders.agg(F.count("*").alias("n_documents"), F.min("text_key.hash").alias("keeper"))
+    return settled(counted.where(F.col("n_documents") >= min_documents))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -73,17 +74,24 @@ def _variants(lines: DataFrame) -> DataFrame:
     return settled(variants.withColumn("masked", _masked(F.col("line"))).drop("line"))
 
 
-def _cores(variants: DataFrame, min_documents: int, min_similarity: float) -> DataFrame:
-    """The ``template_key`` of each ``variant`` that has a core: a hash of its leaf and that core."""
+def _cores(variants: DataFrame, min_documents: int, depth: int, min_similarity: float) -> DataFrame:
+    """The ``template_key`` of each ``variant`` that has a core: a hash of its leaf and core."""
     tokens = F.split("masked", " ")
-    sized = variants.withColumn("n_kept", F.ceil(min_similarity * F.size(tokens)).cast("int"))
-    fields = sized.select("*", F.posexplode(tokens).alias("place", "token")).withColumns(
-        {"field": F.xxhash64("leaf", "place", "token"), "is_word": F.col("token") != WILDCARD}
+    later = F.slice(tokens, depth + 1, F.size(tokens))
+    wanted = F.greatest(F.floor(min_similarity * F.size(later)), F.lit(1))
+    n_kept = F.least(wanted, F.size(F.array_remove(later, WILDCARD))).cast("int")
+    fields = variants.select("*", n_kept.alias("n_kept")).select(
+        "*", F.posexplode(tokens).alias("place", "token")
+    )
+    is_word = (F.col("place") >= depth) & (F.col("token") != WILDCARD)
+    # The first token stands for the leaf, and keeps a line that has no later word in view.
+    fields = fields.where(is_word | (F.col("place") == 0)).withColumn(
+        "field", F.xxhash64("leaf", "place", "token")
     )
     # A core with a rarer token can't recur, so those need no ranking.
     support = fields.groupBy("field").agg(F.sum("support").alias("support"))
     common = settled(support.where(F.col("support") >= min_documents))
-    rank = F.when(F.col("is_word"), F.struct(-F.col("support"), "place", "field"))
+    rank = F.when(F.col("place") > 0, F.struct(-F.col("support"), "place", "field"))
     ranked = (
         fields.drop("support")
         .join(common, "field")
@@ -140,45 +148,46 @@ def find_boilerplate(
     min_documents: int = 3,
     depth: int = 3,
     min_similarity: float = 0.5,
-    long_line: int = 50,
+    keep_one: bool = False,
 ) -> Boilerplate:
     """The templates that ``min_documents`` or more documents have, and the lines that follow them.
 
     Lines end at line feeds, and tokens at ASCII white space. ``depth`` leading tokens choose the
-    leaf. A template must keep ``min_similarity`` of its tokens, so a row of numbers is boilerplate
-    only if it recurs word for word. A line of ``long_line`` or more tokens that recurs word for
-    word needs only two documents. Equal texts count as one document, whatever their ids: copies are
-    a matter for document deduplication. Null, empty and blank texts have no lines. Lines and texts
-    of any length are parsed whole. Other columns are ignored, and an empty table has no boilerplate.
+    leaf. A template must also keep ``min_similarity`` of the other tokens, rounded down but at
+    least one, and a row of numbers is boilerplate only if it recurs word for word. The rule is the
+    same at every length. With ``keep_one``, the text with the least hash keeps its lines of each
+    template, so that a passage which many documents share doesn't vanish from the corpus.
+
+    Equal texts count as one document, whatever their ids: copies are a matter for document
+    deduplication. Null, empty and blank texts have no lines. Lines and texts of any length are
+    parsed whole. Other columns are ignored, and an empty table has no boilerplate.
     """
     if min_documents < 2 or depth < 1:
         raise ValueError("min_documents must be 2 or more, and depth positive")
-    is_long = F.col("n_tokens") >= long_line
-    needed = F.when(is_long, 2).otherwise(min_documents)
-    lines = _lines(documents, depth).withColumn("needed", needed)
-    masked = lines.join(_recurring(lines, "leaf"), "leaf").withColumn(
+    lines = _lines(documents, depth)
+    masked = lines.join(_recurring(lines, "leaf", min_documents), "leaf", "left_semi").withColumn(
         "masked", _masked(F.col("line"))
     )
     n_words = F.size(F.array_remove(F.split("masked", " "), WILDCARD))
     flagged = masked.withColumn("is_wordy", n_words >= min_similarity * F.col("n_tokens"))
-    may_vary = F.col("is_wordy") & (F.col("n_documents") >= min_documents)
     candidates = settled(
         flagged.select(
-            *("text_key", "number", "line", "leaf", "needed"),
-            F.when(may_vary, F.xxhash64("masked")).alias("variant"),
-            F.when(is_long | ~F.col("is_wordy"), F.xxhash64("line")).alias("template_key"),
+            *("text_key", "number", "line", "leaf"),
+            F.when(F.col("is_wordy"), F.xxhash64("masked")).alias("variant"),
+            F.when(~F.col("is_wordy"), F.xxhash64("line")).alias("template_key"),
         )
     )
     verbatim = candidates.where(F.col("template_key").isNotNull())
     varying = candidates.where(F.col("variant").isNotNull()).drop("template_key")
 
     variants = _variants(varying)
-    cores = _cores(variants, min_documents, min_similarity)
-    generalized = varying.join(cores, "variant").withColumn("needed", F.lit(min_documents))
-    columns = "text_key", "number", "template_key", "needed"
+    cores = _cores(variants, min_documents, depth, min_similarity)
+    columns = "text_key", "number", "template_key"
+    generalized = varying.join(cores, "variant")
     parsed = settled(generalized.select(*columns).union(verbatim.select(*columns)))
-    recurring = _recurring(parsed, "template_key")
-    dropped = parsed.join(recurring, "template_key", "left_semi").groupBy("text_key")
+    recurring = _recurring(parsed, "template_key", min_documents)
+    stays = (F.col("text_key.hash") == F.col("keeper")) & keep_one
+    dropped = parsed.join(recurring, "template_key").where(~stays).groupBy("text_key")
     templates = _merged(variants.join(cores, "variant")).union(
         verbatim.select("template_key", "line")
     )

@@ -136,13 +136,16 @@ def capped_targets(sizes, weights, scale, max_repeats):
     return targets
 
 
-def without_boilerplate(texts, min_documents=3, depth=3, min_similarity=0.5, long_line=50):
+def without_boilerplate(texts, min_documents=3, depth=3, min_similarity=0.5):
     """For each distinct text: what remains of it, and how many lines go."""
 
     def masked(line):
         return tuple("<*>" if re.search("[0-9@]|://", t) else t for t in spaced_words(line))
 
     def fields(line):
+        """None of a line that is mostly wildcards, which counts only word for word."""
+        if len(line) - line.count("<*>") < min_similarity * len(line):
+            return []
         return [(len(line), line[:depth], place, token) for place, token in enumerate(line)]
 
     parsed = {
@@ -151,9 +154,12 @@ def without_boilerplate(texts, min_documents=3, depth=3, min_similarity=0.5, lon
     support = Counter(f for lines in parsed.values() for line in set(lines) for f in fields(line))
 
     def template(line):
-        n_kept = math.ceil(min_similarity * len(line))
-        words = sorted((f for f in fields(line) if f[-1] != "<*>"), key=lambda f: -support[f])
-        return frozenset(words[:n_kept]) if line and len(words) >= n_kept else None
+        if not fields(line):
+            return None
+        later = fields(line)[depth:]
+        words = sorted((f for f in later if f[-1] != "<*>"), key=lambda f: -support[f])
+        n_kept = max(math.floor(min_similarity * len(later)), 1)
+        return len(line), line[:depth], frozenset(words[:n_kept])
 
     holders = Counter(t for lines in parsed.values() for t in set(map(template, lines)) if t)
     verbatim = Counter(
@@ -162,8 +168,7 @@ def without_boilerplate(texts, min_documents=3, depth=3, min_similarity=0.5, lon
 
     def recurs(original, line):
         copies = verbatim[tuple(spaced_words(original))] if line else 0
-        needed = 2 if len(line) >= long_line else min_documents
-        return copies >= needed or holders[template(line)] >= min_documents
+        return max(copies, holders[template(line)]) >= min_documents
 
     result = {None: (None, 0)}
     for text, lines in parsed.items():

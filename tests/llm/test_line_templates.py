@@ -1,7 +1,10 @@
 import random
+import re
+from collections import Counter
 
 import pytest
 
+from issueclock.llm import jobs
 from issueclock.llm.line_templates import find_boilerplate
 from tests.llm import brute_force
 from tests.llm.corpora import assert_native, frame, odd_rows, ordinary_rows, prose, unordered
@@ -55,7 +58,7 @@ def test_two_fields_are_generalized_however_often_their_values_recur(spark, n_na
     ]
 
 
-def test_addresses_and_long_lines_recur_word_for_word(spark):
+def test_addresses_recur_word_for_word_and_length_changes_no_rule(spark):
     # The address and the telephone numbers are made up for the test.
     footer = "https://example.com/privacy\nTel 555 0100"
     passage, shorter, own = (" ".join([word] * n) for word, n in (("a", 50), ("b", 49), ("c", 60)))
@@ -67,13 +70,12 @@ def test_addresses_and_long_lines_recur_word_for_word(spark):
     documents = frame(spark, [(n, text, None) for n, text in enumerate(texts)])
     found = find_boilerplate(documents)
     assert unordered(found.remove(documents).select("text", "n_dropped_lines").collect()) == [
-        (f"One\n{shorter}", 3),
+        (f"One\n{passage}\n{shorter}", 2),
         (f"Tel 555 0101\n{own}\n{own}", 2),
-        (f"Two\n{shorter}", 3),
+        (f"Two\n{passage}\n{shorter}", 2),
     ]
     assert unordered(found.templates.collect()) == [
         ("Tel 555 0100", 3),
-        (passage, 2),
         ("https://example.com/privacy", 3),
     ]
 
@@ -95,3 +97,33 @@ def test_equals_brute_force(spark):
     found = cleaned(frame(spark, rows), depth=2)
     assert found == unordered((doc_id, *expected[text]) for doc_id, text, _ in rows)
     assert not any(passage in (text or "") for _, text, _ in found)
+
+
+def test_a_common_opening_is_no_template(spark):
+    openings = ["a serious security hole", "a poem about rain", "a recipe for bread", "a cat"]
+    texts = [f"This is {rest}" for rest in (*openings, "a dog", "a bird")]
+    texts += [f"Last updated on {day} May" for day in range(3)]
+    documents = frame(spark, [(n, text, None) for n, text in enumerate(texts)])
+    assert [dropped for *_, dropped in cleaned(documents)] == [0] * 6 + [1] * 3
+
+
+def test_one_copy_of_a_shared_passage_can_be_kept(spark):
+    passage = prose(random.Random(1), 90)
+    documents = frame(spark, [(n, f"{own}\n{passage}", None) for n, own in enumerate("abcd")])
+    left = sorted(text[2:] for _, text, _ in cleaned(documents, keep_one=True))
+    assert left == ["", "", "", passage]
+
+
+def test_the_job_loses_no_text_of_the_sample(spark, large_sample_dir):
+    def holders(documents):
+        texts = {row.text for row in documents.select("text").collect()}
+        return Counter(line for text in texts for line in set(text.split("\n")))
+
+    before = holders(jobs.read_documents(spark, large_sample_dir))
+    after = holders(jobs.template_line_dedup(spark, large_sample_dir))
+    assert max(count for line, count in after.items() if line.strip()) < 3
+    # What goes for good is a variant: it has a number or an address, or a twin that stays.
+    outlines = {(len(words), *words[:3]) for words in map(str.split, after)}
+    lost = [line.split() for line in before.keys() - after if not re.search("[0-9@]|://", line)]
+    assert all((len(words), *words[:3]) in outlines for words in lost)
+    assert len(lost) < 0.01 * len(before)
