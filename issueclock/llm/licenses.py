@@ -73,7 +73,31 @@ def _in_order(matches: Column) -> Column:
     return F.sort_array(keyed)["match"]
 
 
+def _runs(matches: Column) -> Column:
+    """Ordered matches, cut wherever one begins at a word that no earlier one reaches."""
+    firsts = matches["first_word"]
+
+    def later_words(match: Column) -> Column:
+        first = match["first_word"]
+        return F.array_remove(F.sequence(first, first + match["n_words"] - 1), first)
+
+    starts = F.array_except(firsts, F.flatten(F.transform(matches, later_words)))
+    # Sorted in among the matches, the n-th start lies n places after the match that it precedes.
+    marks = F.transform(starts, lambda at: 2 * at), F.transform(firsts, lambda at: 2 * at + 1)
+    merged = F.sort_array(F.concat(*marks))
+    places = F.transform(merged, lambda mark, place: F.when(mark % 2 == 0, place))
+    cuts = F.transform(F.array_compact(places), lambda place, number: place - number)
+
+    def between(low: Column, high: Column) -> Column:
+        last = F.coalesce(high, F.size(matches)) - 1
+        return F.transform(F.sequence(low, last), lambda at: F.get(matches, at))
+
+    return _let(cuts, lambda lows: F.zip_with(lows, F.slice(lows, 2, F.size(lows)), between))
+
+
 def _unsuppressed(matches: Column) -> Column:
+    """The sweep copies what it has kept at every step, so each run of overlaps has its own."""
+
     def step(kept: Column, match: Column) -> Column:
         last = F.try_element_at(kept, F.lit(-1))
         last_end = last["first_word"] + last["n_words"]
@@ -86,8 +110,8 @@ def _unsuppressed(matches: Column) -> Column:
             .otherwise(F.array_append(kept, match))
         )
 
-    kept = F.aggregate(matches, F.array().cast(_MATCHES), step)
-    return F.filter(kept, lambda match: match["label"].isNotNull())
+    kept = F.transform(_runs(matches), lambda run: F.aggregate(run, F.array().cast(_MATCHES), step))
+    return F.filter(F.flatten(kept), lambda match: match["label"].isNotNull())
 
 
 def scan_licenses(documents: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataFrame:

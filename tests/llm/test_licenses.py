@@ -1,4 +1,9 @@
+import random
 import re
+import time
+
+from hypothesis import Phase, find, settings
+from hypothesis import strategies as st
 
 from issueclock.llm.license_rules import FAMILIES, SIGNATURES, Priority, signatures
 from issueclock.llm.licenses import scan_licenses
@@ -81,3 +86,48 @@ def test_priority_decides_partial_overlaps_and_order_decides_ties(spark):
         [d.label for d in row.detections] for row in sorted(scan_licenses(rows, rules).collect())
     ]
     assert found == [["first"], ["high"], ["late", "equal"]]
+
+
+def swept(matches):
+    kept = []
+    for match in sorted(matches, key=lambda m: (m.first_word, -m.n_words, m.rule)):
+        last_end = kept[-1].first_word + kept[-1].n_words if kept else 0
+        if match.first_word >= last_end:
+            kept.append(match)
+        elif match.first_word + match.n_words > last_end and match.priority >= kept[-1].priority:
+            kept[-1:] = [match] if match.priority > kept[-1].priority else [kept[-1], match]
+    return [match for match in kept if match.label]
+
+
+def test_suppression_equals_a_plain_sweep(spark):
+    rng = random.Random(3)
+    rules = [
+        *signatures(Priority.FAMILY, "one <a>\nthree <a> b c"),
+        *signatures(Priority.NAME, "two <b> c\nback <c> a\nfive <c> c c c c"),
+        *signatures(Priority.VERSION, "high <c> b"),
+    ]
+    rows = [(n, " ".join(rng.choices("abccx", k=n)), None) for n in range(120)]
+    for row in scan_licenses(frame(spark, rows), rules).collect():
+        assert row.detections == swept(row.matches)
+
+
+def test_every_signature_detects_a_notice_of_its_own(spark):
+    once = settings(phases=[Phase.generate], database=None, derandomize=True)
+    notices = [
+        find(
+            st.from_regex(signature.pattern, fullmatch=True),
+            lambda text: text == " ".join(plain_words(text)),
+            settings=once,
+        )
+        for signature in SIGNATURES
+    ]
+    for row in scan_licenses(frame(spark, [(*row, None) for row in enumerate(notices)])).collect():
+        assert row.doc_id in [match.rule for match in row.matches], notices[row.doc_id]
+        assert row.detections == swept(row.matches)
+
+
+def test_a_text_of_very_many_notices_takes_seconds(spark):
+    started = time.monotonic()
+    found = scan_licenses(frame(spark, [(1, "CC BY-NC " * 100_000, None)]))
+    assert found.selectExpr("size(detections)").first()[0] == 100_000
+    assert time.monotonic() - started < 120
