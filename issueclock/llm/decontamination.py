@@ -1,23 +1,24 @@
 """Find and remove passages of benchmark items in training documents.
 
-Each task takes its documents a shard at a time and builds an FM-index over the shard's words. All
-windows of the benchmark are searched backward through it, their occurrences located, and those that
-overlap or touch merged into spans. The corpus is never shuffled.
+Each task takes its documents a shard at a time and builds an FM-index over the shard's words, once.
+The benchmark passes it block by block. Its windows are searched backward, unless the shard lacks
+one of their pairs of words; their occurrences are located, and those that overlap or touch are
+merged into spans. The corpus is read once, and never shuffled or copied.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, fields
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issueclock.llm.arrays import (
@@ -34,12 +35,13 @@ from issueclock.llm.arrays import (
 from issueclock.llm.fm_index import FmIndex
 from issueclock.llm.tasks import per_text, whole_text
 from issueclock.llm.words import ALPHANUMERIC, Words, character_offsets
-from issueclock.sources.storage import checkpointed
+from issueclock.sources import storage
 
-# A larger benchmark is broadcast in blocks of about this size, each with a pass over the corpus.
+# The benchmark reaches the executors' disks in blocks of about this much text; a task maps one.
 BLOCK_BYTES = 16 * 1024 * 1024
 
 _SEPARATOR, _FIRST_WORD = 1, 2
+_PAIR_BITS = 22
 _FOUND = (
     "struct<n_words: long, n_hit: long, items: array<string>, "
     "spans: array<struct<start: long, end: long, first_word: long, n_words: long>>>"
@@ -63,6 +65,24 @@ class _Phrases:
         windows = (values.astype(np.int32) for values in words.windows(window))
         return cls(items["item_id"].combine_chunks(), words.vocabulary, words.ids, *windows)
 
+    def send(self, spark: SparkSession) -> str:
+        """Hand the block to the executors as an Arrow file; returns the name to open it by."""
+        columns = [pa.array(getattr(self, field.name)) for field in fields(self)]
+        row = {str(n): list_array([0, len(column)], column) for n, column in enumerate(columns)}
+        batch, packed = pa.record_batch(row), pa.BufferOutputStream()
+        with pa.ipc.new_file(packed, batch.schema) as file:
+            file.write(batch)
+        path = f"{storage.scratch_path(spark, 'phrases')}.arrow"
+        storage.write_bytes(spark, path, packed.getvalue().to_pybytes())
+        spark.sparkContext.addFile(path)
+        return path.rpartition("/")[2]
+
+    @classmethod
+    def open(cls, name: str) -> _Phrases:
+        batch = pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0)
+        item_ids, vocabulary, *numbers = (column.values for column in batch.columns)
+        return cls(item_ids, vocabulary, *(column.to_numpy() for column in numbers))
+
 
 def _phrase_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_Phrases]:
     items = benchmark.select(
@@ -75,19 +95,28 @@ def _phrase_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Itera
         yield _Phrases.of(items.where(in_block).toArrow(), window)
 
 
-def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, ...]:
+def _pair_slots(symbols: np.ndarray) -> np.ndarray:
+    """A hash of each two neighbors. The factors are two of xxHash's primes."""
+    symbols = symbols.astype(np.uint32)
+    mixed = (symbols[:-1] * np.uint32(2_654_435_761) + symbols[1:]) * np.uint32(2_246_822_519)
+    return mixed >> (32 - _PAIR_BITS)
+
+
+def _occurrences(
+    words: Words, index: FmIndex, has_pair: np.ndarray, phrases: _Phrases
+) -> tuple[np.ndarray, ...]:
     """First word and length of each occurrence, then the distinct pairs of document and item."""
-    index = FmIndex(np.insert(words.ids + _FIRST_WORD, words.bounds[1:], _SEPARATOR))
     known = pc.index_in(phrases.vocabulary, value_set=words.vocabulary).fill_null(-_FIRST_WORD)
     symbols = (known.to_numpy() + _FIRST_WORD)[phrases.ids]
-    rows, counts = index.search(symbols, phrases.starts, phrases.lengths)
+    lacking = bounds_of(~has_pair[_pair_slots(symbols)])
+    found = np.flatnonzero(lacking[phrases.starts] == lacking[phrases.starts + phrases.lengths - 1])
+    rows, counts = index.search(symbols, phrases.starts[found], phrases.lengths[found])
+    found, rows, counts = found[counts > 0], rows[counts > 0], counts[counts > 0]
 
     # Windows with the same words have the same rows, which are located once.
-    found = np.flatnonzero(counts)
-    _, firsts, phrase_of = np.unique(
-        paired(rows[found], phrases.lengths[found]), return_index=True, return_inverse=True
-    )
-    distinct = found[firsts]
+    lengths = phrases.lengths[found]
+    keys = paired(rows, lengths)
+    _, distinct, phrase_of = np.unique(keys, return_index=True, return_inverse=True)
     positions = index.locate(ranges(rows[distinct], counts[distinct]))
     located = owners_of(bounds_of(counts[distinct]))
     documents = np.searchsorted(words.bounds + np.arange(len(words.bounds)), positions, "right") - 1
@@ -97,20 +126,23 @@ def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, ...]:
     phrase, items = unpaired(np.unique(paired(phrase_of, phrases.owns[found])))
     spread = np.diff(bounds)[phrase]
     pairs = np.unique(paired(holders[ranges(bounds[phrase], spread)], np.repeat(items, spread)))
-    return positions - documents, phrases.lengths[distinct][located], *unpaired(pairs)
+    return positions - documents, lengths[distinct][located], *unpaired(pairs)
 
 
-def _search_shard(texts: pa.Array, earlier: pa.ListArray, phrases: Broadcast) -> pa.Array:
-    """``earlier`` are the spans that other blocks of the benchmark have given."""
+def _search_shard(texts: pa.Array, blocks: Sequence[str]) -> pa.Array:
     words = Words.of(texts, ALPHANUMERIC, lower_ascii=True)
-    firsts, lengths, documents, items = _occurrences(words, phrases.value)
-    holders = owners_of(bounds_of(pc.list_value_length(earlier).to_numpy()))
-    old = earlier.flatten()
-    firsts = np.append(firsts, old.field("first_word").to_numpy() + words.bounds[holders])
-    lengths = np.append(lengths, old.field("n_words").to_numpy())
+    symbols = np.insert(words.ids + _FIRST_WORD, words.bounds[1:], _SEPARATOR)
+    index, has_pair = FmIndex(symbols), np.zeros(1 << _PAIR_BITS, bool)
+    has_pair[_pair_slots(symbols)] = True
 
     size = len(words.ids) + 1
-    depth = np.bincount(firsts, minlength=size) - np.bincount(firsts + lengths, minlength=size)
+    depth, holders, item_ids = np.zeros(size, np.int64), [], []
+    for phrases in map(_Phrases.open, blocks):
+        firsts, lengths, documents, items = _occurrences(words, index, has_pair, phrases)
+        depth += np.bincount(firsts, minlength=size) - np.bincount(firsts + lengths, minlength=size)
+        holders.append(documents)
+        item_ids.append(phrases.item_ids.take(items))
+
     is_hit = np.cumsum(depth) > 0
     continues = np.append(False, is_hit[1:] & is_hit[:-1])
     continues[words.bounds] = False
@@ -129,11 +161,12 @@ def _search_shard(texts: pa.Array, earlier: pa.ListArray, phrases: Broadcast) ->
         first_word=span_firsts - words.bounds[owners],
         n_words=covered,
     )
-    item_bounds = np.searchsorted(documents, np.arange(len(texts) + 1))
+    documents = np.concatenate(holders)
+    item_bounds = bounds_of(np.bincount(documents, minlength=len(texts)))
     return struct_array(
         n_words=words.counts,
         n_hit=row_sums(covered, span_bounds),
-        items=list_array(item_bounds, phrases.value.item_ids.take(items)),
+        items=list_array(item_bounds, pa.concat_arrays(item_ids).take(np.argsort(documents))),
         spans=list_array(span_bounds, spans),
     )
 
@@ -145,18 +178,11 @@ def _searched(
     if window < 1:
         raise ValueError("window must be positive")
     spark = documents.sparkSession
-    nothing = F.struct(F.lit(0), F.lit(0), F.array(), F.array()).cast(_FOUND)
-    rows = documents.select(F.struct("*").alias("row"), nothing.alias("found"))
-    for number, block in enumerate(_phrase_blocks(benchmark, window, block_bytes)):
-        if number:
-            # Otherwise one task would hold all blocks at once.
-            rows = checkpointed(rows)
-        search = partial(_search_shard, phrases=spark.sparkContext.broadcast(block))
-        new = per_text(spark, search, _FOUND)(whole_text("row.text"), "found.spans")
-        items = F.array_sort(F.array_compact(F.array_union("found.items", "new.items")))
-        merged = F.col("new").withField("items", items)
-        rows = rows.withColumn("new", new).select("row", merged.alias("found"))
-    return rows
+    blocks = [block.send(spark) for block in _phrase_blocks(benchmark, window, block_bytes)]
+    found = per_text(spark, partial(_search_shard, blocks=blocks), _FOUND)(whole_text())
+    rows = documents.select(F.struct("*").alias("row"), found.alias("found"))
+    items = F.array_sort(F.array_compact(F.array_distinct("found.items")))
+    return rows.withColumn("found", F.col("found").withField("items", items))
 
 
 def find_contamination(
