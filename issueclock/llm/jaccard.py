@@ -8,8 +8,9 @@ that share a signature are then verified.
 Candidates are never listed in pairs. Each signature names its most typical set as pivot, and all
 sets under one pivot form a neighborhood, which is verified in blocks of bounded size. In a large
 group of near copies almost every set proves connected to the pivot within its own block. Only the
-others are compared with the remaining blocks. Where the links themselves are wanted, every block
-meets every other one of its neighborhood.
+others are compared with the remaining blocks; if they are many, only those that the links found
+anywhere so far leave outside the neighborhood's largest component. Where the links themselves are
+wanted, every block meets every other one of its neighborhood.
 """
 
 from __future__ import annotations
@@ -164,6 +165,24 @@ def _every_block(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
 
+def _outside_largest_component(verified: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``pivot`` and ``doc_id`` of the sets that can still add a link under the ``crowded`` pivots.
+
+    A pair that isn't connected yet has at least one set outside its neighborhood's largest
+    component. Texts from one template share one neighborhood, but mostly link in smaller ones.
+    """
+    components = connected_components(verified.select("doc_id", "root")).toDF("doc_id", "component")
+    members = verified.where("doc_id <> pivot").join(crowded, "pivot", "left_semi")
+    placed = settled(
+        members.join(components, "doc_id", "left").select(
+            "pivot", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        )
+    )
+    sizes = placed.groupBy("pivot", "component").count().groupBy("pivot")
+    largest = settled(sizes.agg(F.max_by("component", "count").alias("component")))
+    return placed.join(largest, ["pivot", "component"], "left_anti").select("pivot", "doc_id")
+
+
 def _links(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
     """``doc_id`` and ``root``: links that connect exactly what all similar pairs would."""
     members = _neighborhoods(sets, threshold)
@@ -176,7 +195,11 @@ def _links(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
     )
     first = _verify(placed.union(pivots), sets, threshold)
 
-    apart = first.where("is_apart")
+    apart = first.where("is_apart").select("pivot", "doc_id")
+    crowded = settled(_block_counts(apart, "rows", block_sets).where("rows > 1"))
+    if crowded.count():
+        elsewhere = apart.join(crowded, "pivot", "left_anti")
+        apart = settled(elsewhere.union(_outside_largest_component(first, crowded)))
     grids = settled(_block_counts(apart, "rows", block_sets).join(counts, "pivot"))
     if not grids.count():
         return first.select("doc_id", "root")

@@ -129,3 +129,22 @@ def test_one_row_of_each_group_stays(spark):
     assert unordered(kept.select("doc_id").collect()) == unordered(
         (i,) for i in [*roots, None, None]
     )
+
+
+def test_texts_from_one_template_need_no_tiles(spark, monkeypatch):
+    # The template's shingles are in so many documents that they are combined in triples.
+    rng, verified = random.Random(5), []
+    template = prose(rng, 150).split()
+
+    def filled():
+        fields = {place: f"value{rng.randrange(60)}" for place in (30, 70, 110)}
+        return " ".join(fields.get(place, word) for place, word in enumerate(template))
+
+    rows = [(n, filled(), None) for n in range(jaccard.TRIPLES_FROM + 100)]
+    rows += [(-1, " ".join(template[:140]), None), (-2, filled().replace("value", "other"), None)]
+    verify = jaccard._verify
+    monkeypatch.setattr(jaccard, "_verify", lambda *a: verified.append(a[0].count()) or verify(*a))
+    documents = frame(spark, rows)
+    found = jaccard.similarity_components(documents, width=4, threshold=0.85, block_sets=32)
+    assert unordered(found.collect()) == unordered(brute_force.components(rows, 4, 0.85))
+    assert sum(verified[1:]) < 3 * len(rows)
