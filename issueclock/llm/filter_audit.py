@@ -96,7 +96,7 @@ def _account(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """The state grows with the corpus, so unless the session chose a store it mustn't be the heap."""
+    """The state grows with the corpus, so it goes to disk unless the session chose a store."""
     is_chosen = spark.conf.get(_STATE_STORE, None) is not None
     if not is_chosen:
         spark.conf.set(_STATE_STORE, _ON_DISK)

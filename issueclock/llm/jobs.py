@@ -56,7 +56,7 @@ def standard_mixture(documents: DataFrame) -> mixing.Mixture:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the standard mixture takes from each document."""
+    """How many words the standard mixture takes from each document, and into which shards."""
     return standard_mixture(read_documents(spark, data_dir)).documents.drop("key")
 
 
@@ -85,14 +85,19 @@ def stratified_shards(spark: SparkSession, data_dir: str, *, shards: int = 40) -
 
 
 def write_and_list_tokens(
-    documents: DataFrame, path: str | None = None, tokenizer: str | None = None
+    documents: DataFrame,
+    path: str | None = None,
+    tokenizer: str | None = None,
+    sections: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Write token files, by default to the scratch folder, and list what they hold per document."""
     spark = documents.sparkSession
     path = path or storage.scratch_path(spark, "tokens")
-    token_files.write_token_files(documents, path, end_id=END_ID, tokenizer=tokenizer)
+    options = {"end_id": END_ID, "tokenizer": tokenizer, "sections": sections}
+    token_files.write_token_files(documents, path, **options)
     stored = token_files.read_token_files(spark, path)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    named = [F.col("section").alias(sections[0])] if sections else []
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), *named)
 
 
 def compressed_tokens(
@@ -185,9 +190,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines whose template recurs across documents."""
+    """Each document's text without the lines whose template recurs, which just one text keeps."""
     documents = read_documents(spark, data_dir).select("doc_id", "text")
-    return line_templates.find_boilerplate(documents).remove(documents)
+    return line_templates.find_boilerplate(documents, keep_one=True).remove(documents)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str, *, window: int = 10) -> DataFrame:

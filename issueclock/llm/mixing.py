@@ -23,6 +23,8 @@ from issueclock.sources.storage import checkpointed
 
 # One task apportions a shard among all sources, and one row per source is broadcast.
 MAX_SOURCES = 200_000
+# So many quotas, one per shard and source, are broadcast; more are joined.
+MAX_BROADCAST_QUOTAS = 2_000_000
 
 
 def _all_sources() -> WindowSpec:
@@ -37,10 +39,43 @@ def _order_key(seed: int) -> Column:
     return shuffle_key(seed, F.col("text")).alias("key")
 
 
-def _join_on_source(rows: DataFrame, per_source: DataFrame, how: str = "inner") -> DataFrame:
-    per_source = F.broadcast(per_source.withColumnRenamed("source", "same_source"))
+def _join_on_source(
+    rows: DataFrame, per_source: DataFrame, how: str = "inner", is_small: bool = True
+) -> DataFrame:
+    renamed = per_source.withColumnRenamed("source", "same_source")
     matches = F.col("source").eqNullSafe(F.col("same_source"))
-    return rows.join(per_source, matches, how).drop("same_source")
+    joined = rows.join(F.broadcast(renamed) if is_small else renamed, matches, how)
+    return joined.drop("same_source")
+
+
+def _with_stretches(rows: DataFrame, quotas: DataFrame, block_size: int) -> DataFrame:
+    """Add ``stretches``: the words, ``low`` to ``high``, of the row's source in each ``shard``."""
+    low = F.col("first_block") * block_size
+    high = low + F.col("blocks") * block_size
+    stretch = F.struct("shard", low.alias("low"), high.alias("high"))
+    awarded = quotas.where(F.col("blocks") > 0)
+    listed = awarded.groupBy("source").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
+    is_small = awarded.count() <= MAX_BROADCAST_QUOTAS
+    return _join_on_source(rows, checkpointed(listed), "left", is_small)
+
+
+def _pieces(max_repeats: int) -> Column:
+    """Where a document's words lie in the ``stretches``, on each pass over its source."""
+
+    def in_pass(number: Column) -> Column:
+        start = number * F.col("source_size") + F.col("before")
+        end = start + F.col("size")
+
+        def piece(stretch: Column) -> Column:
+            low, high = F.greatest(start, stretch["low"]), F.least(end, stretch["high"])
+            return F.struct(stretch["shard"], low - start, high - low)
+
+        met = F.filter("stretches", lambda own: (own["low"] < end) & (own["high"] > start))
+        return F.transform(met, piece)
+
+    passes = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), in_pass)
+    pieces = F.coalesce(F.when(F.col("size") > 0, F.flatten(passes)), F.array())
+    return pieces.cast("array<struct<shard: int, first_word: long, n_words: long>>")
 
 
 def _checked_sources(sources: DataFrame) -> DataFrame:
@@ -117,9 +152,9 @@ class Mixture:
     """What a mix takes.
 
     ``quotas`` is the result of :func:`sainte_lague`. ``documents`` has a row for each input row:
-    ``doc_id``, ``source``, ``size``, its source's ``source_size`` and ``target``, the words
-    ``taken`` from it with repeats counted, its ``key`` in the source's seeded order, and its
-    ``position`` there in words.
+    ``doc_id``, ``source``, ``size``, its source's ``source_size`` and ``target``, its ``key`` in
+    the source's seeded order, its ``position`` there in words, the ``pieces`` of it that the shards
+    hold (``shard``, ``first_word``, ``n_words``), and the words ``taken`` in all of them.
     """
 
     quotas: DataFrame
@@ -129,21 +164,8 @@ class Mixture:
 
     def placements(self) -> DataFrame:
         """What each shard holds: ``shard``, ``source``, ``doc_id``, ``first_word``, ``n_words``."""
-        size = F.col("size")
-        passes = F.sequence(F.lit(0), F.expr("(taken - 1) div size"))
-        copies = self.documents.where(F.col("taken") > 0).withColumn("pass", F.explode(passes))
-        start = F.col("pass") * F.col("source_size") + F.col("position")
-        low = F.greatest(start, F.col("first_block") * self.block_size)
-        high = F.least(start + size, (F.col("first_block") + F.col("blocks")) * self.block_size)
-        quotas = self.quotas.withColumnRenamed("source", "owner")
-        overlaps = F.col("source").eqNullSafe(F.col("owner")) & (low < high)
-        return copies.join(quotas, overlaps).select(
-            "shard",
-            "source",
-            "doc_id",
-            (low - start).alias("first_word"),
-            (high - low).alias("n_words"),
-        )
+        pieces = self.documents.select("source", "doc_id", F.inline("pieces"))
+        return pieces.select("shard", "source", "doc_id", "first_word", "n_words")
 
     def resample(self, documents: DataFrame) -> DataFrame:
         """The rows that were mixed, each as often as it is taken, with all their columns.
@@ -199,8 +221,6 @@ def mix_sources(
     targets = checkpointed(capped_targets(sources, scale, max_repeats))
     quotas = checkpointed(sainte_lague(targets, block_size, shards))
 
-    awarded = quotas.groupBy("source").agg((F.sum("blocks") * block_size).alias("quota"))
-    per_source = _join_on_source(targets, awarded, "left").fillna(0, "quota")
     ordered = with_running_total(
         sized,
         F.col("size"),
@@ -208,18 +228,46 @@ def mix_sources(
         F.shiftright("key", 64 - slice_bits(spark)),
         ["key", "doc_id", "size"],
     )
-    size, source_size = F.col("size"), F.col("source_size")
-    quota = F.least("quota", source_size * max_repeats)
-    full_passes = F.call_function("div", quota, F.greatest(source_size, F.lit(1)))
-    last_pass = F.greatest(quota - full_passes * source_size - F.col("before"), F.lit(0))
-    taken = _join_on_source(ordered, per_source).select(
+    placed = _with_stretches(_join_on_source(ordered, targets), quotas, block_size)
+    taken = placed.withColumn("pieces", _pieces(max_repeats)).select(
         "doc_id",
         "size",
         "source_size",
         "target",
-        (full_passes * size + F.least(last_pass, size)).alias("taken"),
+        F.aggregate("pieces.n_words", F.lit(0).cast("long"), lambda a, b: a + b).alias("taken"),
         "source",
         "key",
         F.col("before").alias("position"),
+        "pieces",
     )
     return Mixture(quotas, taken, block_size, seed)
+
+
+def deal_to_shards(
+    mixed: DataFrame, *, block_size: int = 32, shards: int = 64, seed: int = 42
+) -> DataFrame:
+    """``doc_id``, ``text``, ``source``, ``shard`` and ``slot`` for rows that are a mix already.
+
+    Every shard gets its Sainte-Laguë quota of each source's words, to within a document at either
+    end. A source is passed over once for each copy of a row, so copies lie a whole pass apart.
+    ``slot`` is a seeded order within the shard. Every row is dealt, one without words too, and an
+    empty table gives no rows.
+    """
+    rows = mixed.select(F.struct("source", _order_key(seed), "doc_id").alias("identity"), "text")
+    counted = rows.groupBy("identity", word_count().alias("size")).count()
+    copy = F.explode(F.sequence(F.lit(1), "count")).alias("copy")
+    copies = checkpointed(counted).select("identity", "identity.source", "size", copy)
+    sizes = copies.groupBy("source").agg(F.sum("size").cast("double").alias("target"))
+    quotas = checkpointed(sainte_lague(_checked_sources(sizes), block_size, shards))
+
+    bits = slice_bits(mixed.sparkSession)
+    in_passes = F.col("copy") * 2**bits + F.shiftright("identity.key", 64 - bits)
+    ordered = with_running_total(copies, F.col("size"), ["source"], in_passes, ["identity"])
+    reached = F.filter("stretches", lambda own: own["low"] <= F.col("before") + F.col("size") / 2)
+    places = _with_stretches(ordered, quotas, block_size).select(
+        "identity",
+        F.coalesce(F.array_max(reached["shard"]), F.lit(0)).alias("shard"),
+        F.xxhash64("identity", "copy").alias("slot"),
+    )
+    placed = rows.dropDuplicates(["identity"]).join(checkpointed(places), "identity")
+    return placed.select("identity.doc_id", "text", "identity.source", "shard", "slot")

@@ -52,7 +52,10 @@ def assign_shards(rows: DataFrame, shards: int, *, seed: int = 42) -> DataFrame:
 
 
 def write_shards(rows: DataFrame, path: str, shards: int, *, seed: int = 42) -> None:
-    """Write a new Parquet folder per shard, in files that each hold a range of slots in order."""
+    """Write a new Parquet folder per shard, in files that each hold a range of slots in order.
+
+    An empty table gives a folder without shards.
+    """
     placed = assign_shards(rows, shards, seed=seed)
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)

@@ -4,7 +4,8 @@ A folder holds two Parquet tables, so that Spark's commit protocol guards agains
 
 ``shards``  a row per few megabytes of text: its ``grammar`` (see :mod:`issueclock.llm.grammar`),
             the ``doc_ids`` and ``doc_lengths`` in it, its ``n_tokens``, the ``part`` of the corpus
-            that it belongs to and its ``offset`` there
+            that it belongs to and its ``offset`` there; if the stream is divided into sections,
+            each ``section`` is a folder
 ``parts``   the ``start`` of each part in the stream; written last, it marks the folder as complete
 """
 
@@ -16,12 +17,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from issueclock.llm.arrays import binary_array, bounds_of
+from issueclock.llm.arrays import binary_array, bounds_of, run_bounds
 from issueclock.llm.grammar import Grammar
-from issueclock.llm.tasks import ids_and_texts, per_partition, sliced
+from issueclock.llm.tasks import per_partition, sliced, whole_text
 from issueclock.llm.tokenizing import broadcast_tokenizer, worker_encoder
 
 # Text per shard. Larger shards share more rules, and take more memory to build.
@@ -29,16 +30,29 @@ SHARD_BYTES = 4 * 1024 * 1024
 
 _SHARDS = (
     "part int, offset long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, "
-    "grammar binary"
+    "grammar binary, section int"
 )
 _PARTS = "part int, start long"
 
+# A row group for each shard lets a scan skip all but the wanted ones.
+_FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.row.count.limit": "1",
+}
+
+
+def _by_section(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bounds = run_bounds(batch["section"].fill_null(-1).to_numpy())
+        yield from (batch[start:stop] for start, stop in zip(bounds, bounds[1:]))
+
 
 def _compress(
     batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int, shard_bytes: int
 ) -> Iterator[dict]:
     offset = 0
-    for shard in sliced(batches, "text", shard_bytes):
+    for shard in sliced(_by_section(batches), "text", shard_bytes):
         tokens = worker_encoder(tokenizer.value).encode(shard["text"])
         ids = np.insert(tokens.ids, tokens.bounds[1:], end_id)
         yield {
@@ -48,6 +62,7 @@ def _compress(
             "doc_ids": [shard["doc_id"].to_pylist()],
             "doc_lengths": [np.diff(tokens.bounds) + 1],
             "grammar": [Grammar.compress(ids).to_bytes()],
+            "section": shard["section"][:1],
         }
         offset += len(ids)
 
@@ -59,25 +74,30 @@ def write_token_files(
     end_id: int,
     tokenizer: str | None = None,
     shard_bytes: int = SHARD_BYTES,
+    sections: tuple[str, str] | None = None,
 ) -> None:
     """Encode every text, append ``end_id``, and write all in ``doc_id`` order to a new folder.
 
+    ``sections`` names two columns to order by instead: a section's number, and the place in it.
     A null or empty text is the end id alone, and a text longer than ``shard_bytes`` a shard alone.
     Rows without an id come first. Rows that share an id are all written, in the order of their
     texts' hashes. Other columns are ignored, and an empty table gives a folder without shards.
     """
     spark = documents.sparkSession
-    order = F.col("doc_id"), F.xxhash64("text")
-    ordered = ids_and_texts(documents).repartitionByRange(*order).sortWithinPartitions(*order)
+    doc_id = F.col("doc_id").cast("long")
+    section, place = map(F.col, sections) if sections else (F.lit(None), doc_id)
+    rows = documents.select(doc_id, whole_text(), section.cast("int"), place)
+    rows = rows.toDF("doc_id", "text", "section", "place")
+    order = "section", "place", F.xxhash64("text")
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     compress = partial(
         _compress,
         tokenizer=broadcast_tokenizer(spark, tokenizer),
         end_id=end_id,
         shard_bytes=shard_bytes,
     )
-    per_partition(ordered, compress, _SHARDS).write.options(
-        **{"compression": "zstd", "parquet.enable.dictionary": "false"}
-    ).parquet(f"{path}/shards")
+    writer = per_partition(ordered, compress, _SHARDS).write.options(**_FILE_OPTIONS)
+    writer.parquet(f"{path}/shards", partitionBy="section" if sections else None)
 
     # There is one part per shuffle partition, which bounds this window and the readers' broadcast.
     shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards")
@@ -91,7 +111,7 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """The stored shards, still compressed, each with its ``start`` in the stream."""
     parts = spark.read.schema(_PARTS).parquet(f"{path}/parts")
     shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards").join(F.broadcast(parts), "part")
-    return shards.withColumn("start", F.col("start") + F.col("offset")).drop("part", "offset")
+    return shards.withColumn("start", F.col("start") + F.col("offset"))
 
 
 def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar]]:
@@ -102,7 +122,7 @@ def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Gramm
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per document: ``doc_id``, ``start``, ``n_tokens``, and ``ids`` as little-endian uint32."""
+    """``doc_id``, ``start``, ``n_tokens``, ``section`` and ``ids`` as little-endian uint32."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for shard, grammar in _each_shard(batches):
@@ -111,15 +131,27 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 "doc_id": shard["doc_ids"],
                 "start": shard["start"] + bounds[:-1],
                 "n_tokens": np.diff(bounds),
+                "section": [shard["section"]] * len(shard["doc_ids"]),
                 "ids": binary_array(bounds, grammar.extract()),
             }
 
-    columns = "doc_id long, start long, n_tokens long, ids binary"
+    columns = "doc_id long, start long, n_tokens long, section int, ids binary"
     return per_partition(read_shards(spark, path), decode, columns)
 
 
+def _from_to(first: tuple[int, int], last: tuple[int, int]) -> Column:
+    """The shards between two places, in comparisons that a Parquet scan can use."""
+    part, offset = F.col("part"), F.col("offset")
+    has_begun = (part > first[0]) | (part == first[0]) & (offset >= first[1])
+    return has_begun & ((part < last[0]) | (part == last[0]) & (offset <= last[1]))
+
+
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The stream's ids in ``[start, stop)``: ``start`` and ``ids`` of each shard's piece of it."""
+    """The stream's ids in ``[start, stop)``: ``start`` and ``ids`` of each shard's piece of it.
+
+    The shards are found from their small columns first, so that no other grammar is read. A range
+    that is empty, or lies outside the stream, gives no rows.
+    """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for shard, grammar in _each_shard(batches):
@@ -128,5 +160,7 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
             yield {"start": [first], "ids": [ids.astype(np.int64)]}
 
     overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
-    shards = read_shards(spark, path).where(overlaps).select("start", "grammar")
-    return per_partition(shards, decode, "start long, ids array<long>")
+    shards, place = read_shards(spark, path), F.struct("part", "offset")
+    ends = shards.where(overlaps & (start < stop)).agg(F.min(place), F.max(place)).first()
+    wanted = shards.where(_from_to(*ends) if ends[0] else F.lit(False)).select("start", "grammar")
+    return per_partition(wanted, decode, "start long, ids array<long>")

@@ -1,6 +1,7 @@
 """The jobs and the pipeline on the sample corpus, on odd rows and on an empty table."""
 
 import hashlib
+import random
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -12,8 +13,18 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from issueclock.llm import jobs
+from issueclock.llm.tasks import SLICE_BYTES
 from tests.llm import brute_force
-from tests.llm.corpora import frame, odd_rows, ordinary_rows, plain_words, tokenizer_file, unordered
+from tests.llm.corpora import (
+    frame,
+    odd_rows,
+    ordinary_rows,
+    plain_words,
+    prose,
+    spaced_words,
+    tokenizer_file,
+    unordered,
+)
 
 JOBS = [
     jobs.source_mix,
@@ -155,3 +166,42 @@ def test_each_stage_takes_odd_rows(spark, no_documents):
     documents = frame(spark, odd_rows())
     counts = [stage(spark, documents, no_documents).count() for _, stage in corpus_pipeline.STAGES]
     assert counts[:3] == [8, 14, 16] and 0 < counts[3] <= 24 and counts[4] == 16
+
+
+def test_the_token_files_follow_the_mix(spark, sample_dir, tmp_path):
+    written = corpus_pipeline.run(spark, sample_dir, token_path=str(tmp_path / "tokens"))
+    rows = written.orderBy("start").collect()
+    assert [row.shard for row in rows] == sorted(row.shard for row in rows)
+    assert len(list(tmp_path.glob("tokens/shards/section=*"))) == 64
+    assert len({row.doc_id for row in rows}) < len({(r.doc_id, r.shard) for r in rows}) == len(rows)
+
+    documents = table(sample_dir, "documents", "doc_id", "source", "text")
+    sized = {doc_id: (source, len(spaced_words(text))) for doc_id, source, text in documents}
+    words, totals, longest = Counter(), Counter(), Counter()
+    for row in rows:
+        source, size = sized[row.doc_id]
+        words[row.shard, source] += size
+        totals[source] += size
+        longest[source] = max(longest[source], size)
+    for source, total in totals.items():
+        assert all(abs(words[n, source] - total / 64) <= longest[source] + 64 for n in range(64))
+
+
+def test_the_end_of_a_text_larger_than_a_slice_is_seen(spark, tmp_path):
+    # The password is made up for the test.
+    rng, tail = random.Random(1), f"{ordinary_rows(1)[0][1]} password=q8Zr2LmX0vTb7NcY"
+    text = f"{prose(rng, 400_000)} {tail}"
+    assert len(text) > SLICE_BYTES
+    rows = [(1, "short", "web"), (2, text, "web"), (3, f"Another start {text}", "web")]
+    folder = data_folder(spark, tmp_path, rows)
+
+    def of_long_text(job):
+        return job(spark, folder).where("doc_id = 2").first()
+
+    tokens = Tokenizer.from_file(tokenizer_file()).encode(text, add_special_tokens=False)
+    assert of_long_text(jobs.paragraph_tokens).n_tokens == len(tokens)
+    assert of_long_text(jobs.secret_spans).spans == f"assign:{len(text) - 16}:{len(text)}"
+    assert of_long_text(jobs.quality_verdicts)[1:6] == brute_force.base_signals(text)
+    assert of_long_text(jobs.benchmark_overlap).n_hit == len(plain_words(tail)) - 2
+    components = jobs.jaccard_components(spark, folder).collect()
+    assert sorted(components) == brute_force.components(rows, 4, 0.85)

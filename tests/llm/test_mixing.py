@@ -113,3 +113,32 @@ def test_a_source_without_weight_gets_nothing(spark):
         (2, 0.0, 0),
         (3, 0.0, 0),
     ]
+
+
+def test_every_shard_holds_its_quotas(mixture):
+    held = mixture.placements().groupBy("shard", "source").sum("n_words")
+    held = {(shard, source): words for shard, source, words in held.collect()}
+    sizes = dict(mixture.documents.select("source", "source_size").collect())
+    for quota in mixture.quotas.collect():
+        left = max(2 * sizes[quota.source] - quota.first_block * BLOCK, 0)
+        assert held.get((quota.shard, quota.source), 0) == min(quota.blocks * BLOCK, left)
+
+
+def test_a_mix_is_dealt_by_quota_with_copies_apart(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_QUOTAS", 0)
+    once = ordinary_rows(400)
+    rows = [*once, *once[:150], *odd_rows()[:4], (None, None, None), (None, None, None)]
+    dealt = mixing.deal_to_shards(frame(spark, rows), block_size=10, shards=5).collect()
+    assert unordered(row[:3] for row in dealt) == unordered(rows)
+    words, totals = Counter(), Counter()
+    for row in dealt:
+        words[row.shard, row.source] += len(spaced_words(row.text))
+        totals[row.source] += len(spaced_words(row.text))
+    assert all(abs(words[n, own] - totals[own] / 5) <= 220 for n in range(5) for own in totals)
+    assert len({(row.doc_id, row.shard) for row in dealt if (row.doc_id or 0) >= 100}) == 550
+
+
+def test_an_empty_table_is_placed_nowhere(spark):
+    nothing = frame(spark, [])
+    assert mixing.mix_sources(nothing, mixing.cycled_weights(nothing, [1])).placements().isEmpty()
+    assert mixing.deal_to_shards(nothing).isEmpty()

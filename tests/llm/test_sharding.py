@@ -1,7 +1,10 @@
+import struct
 from collections import Counter, defaultdict
 
 import pytest
+from xxhash import xxh64_intdigest
 
+from issueclock.llm import jobs
 from issueclock.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import frame, odd_rows, ordinary_rows, unordered
 
@@ -53,3 +56,29 @@ def test_rows_without_ids_are_shuffled_by_the_seed(spark):
 def test_fewer_rows_than_shards(spark):
     rows = assign_shards(frame(spark, ROWS[:3]), 40).collect()
     assert len({row.shard for row in rows}) == 3 and {row.slot for row in rows} == {0}
+
+
+def test_the_job_equals_a_plain_interleaving(spark, sample_dir):
+    def draw(doc_id):
+        digest = 42
+        for number in (42, doc_id):
+            digest = xxh64_intdigest(struct.pack("<q", number), digest)
+        return digest ^ 2**63
+
+    by_source = defaultdict(list)
+    for row in jobs.read_documents(spark, sample_dir).select("doc_id", "source").collect():
+        by_source[row.source].append(row.doc_id)
+    interleaved = sorted(
+        ((rank + 0.5) / len(ids), source, doc_id)
+        for source, ids in by_source.items()
+        for rank, doc_id in enumerate(sorted(ids, key=draw))
+    )
+    per_shard = len(interleaved) // 40
+    expected = [(row[2], *divmod(place, per_shard)) for place, row in enumerate(interleaved)]
+    found = jobs.stratified_shards(spark, sample_dir).select("doc_id", "shard", "slot")
+    assert unordered(found.collect()) == unordered(expected)
+
+
+def test_no_rows_give_no_shards(spark, tmp_path):
+    write_shards(frame(spark, []), str(tmp_path / "shards"), 7)
+    assert not list(tmp_path.glob("shards/shard=*"))
