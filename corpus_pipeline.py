@@ -14,13 +14,17 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issueclock.llm import decontamination, jaccard, jobs, quality
+from issueclock.llm import decontamination, jaccard, jobs, mixing, quality
 from issueclock.session import build_session
 from issueclock.sources import storage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null, empty and very short texts."""
+    """Drop what the quality rules reject, which includes null, empty and very short texts.
+
+    A text of any length is judged whole, and kept at a quality of exactly one half. Repeated rows
+    each vote, and stay or go together.
+    """
     return quality.keep_quality(docs)
 
 
@@ -28,19 +32,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the least id of each group linked by a similarity of 0.8 on five-word shingles.
 
     A repeated row stays once. Wordless texts and rows without an id link with nothing, and stay.
+    A text of any length is shingled whole, and a similarity of exactly 0.8 links.
     """
     return jaccard.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten words in a row with a benchmark item; null texts share none."""
+    """Drop documents that share ten words in a row with a benchmark item, however long they are.
+
+    Null and empty texts share none. Each row is judged alone, so repeated ones stay or go together.
+    """
     return decontamination.decontaminate(docs, jobs.read_benchmark(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document not at all, once or twice, under its own id, to meet the target weights.
 
-    A null source is a source of its own. Wordless texts add nothing to a mix, and go.
+    A null source is a source of its own. Wordless texts add nothing to a mix, and go. A text of
+    any length is counted and taken whole, and is taken if exactly half of it fits. Repeated rows
+    are all taken equally often.
     """
     return jobs.standard_mixture(docs).resample(docs)
 
@@ -48,11 +58,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None
 ) -> DataFrame:
-    """Write the token files, and list each row's place and checksum as read back from them.
+    """Write the token files, and list each row's place, checksum and shard as read back from them.
 
-    Repeated rows are written each time, and a null text is the end id alone.
+    Each of the 64 shards is a folder that holds its quota of every source, in a seeded order.
+    Repeated rows are written each time, far apart. A null text is the end id alone, and a text of
+    any length is encoded whole.
     """
-    return jobs.write_and_list_tokens(docs, path)
+    return jobs.write_and_list_tokens(mixing.deal_to_shards(docs), path, sections=("shard", "slot"))
 
 
 STAGES = [
