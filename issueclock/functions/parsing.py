@@ -36,7 +36,8 @@ def parse_boolean(text: Column) -> Column:
 
 def parse_text(value: Column) -> Column:
     """A JSON scalar, read as a variant. An object or an array is no text."""
-    return F.when(~F.schema_of_variant(value).rlike(r"\A(?:OBJECT|ARRAY)"), value.cast("string"))
+    # Only the names of those two types end in a bracket.
+    return F.when(~F.schema_of_variant(value).endswith(">"), value.cast("string"))
 
 
 def _in_extended_format(text: Column) -> Column:

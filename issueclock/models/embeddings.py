@@ -123,13 +123,16 @@ class LearnedWordVectors(Estimator):
 
     def _fit(self, issues: DataFrame) -> MeanWordVectors:
         path = self.path or f"{scratch_path(issues.sparkSession, 'words')}.parquet"
-        tokens = issues.select("issue_id", F.explode(issue_tokens()).alias("word"))
-        uses = checkpointed(tokens.groupBy("issue_id", "word").count())
+        texts = checkpointed(issues.select("issue_id", issue_tokens().alias("tokens")))
+        uses = texts.select("issue_id", F.explode(F.array_distinct("tokens")).alias("word"))
+        tokens = texts.select(F.explode("tokens").alias("word"), F.lit(True).alias("is_token"))
         vocabulary = (
-            uses.groupBy("word")
-            .agg(F.sum("count").alias("occurrences"), F.count("*").alias("issues"))
+            tokens.union(uses.select("word", F.lit(False)))
+            .groupBy("word")
+            .agg(F.count_if("is_token"), F.count_if(~F.col("is_token")))
+            .toDF("word", "occurrences", "issues")
             .where(F.col("occurrences") >= self.min_count)
-            .select("word", F.log((issues.count() + 1) / F.col("issues")).alias("rarity"))
+            .select("word", F.log((texts.count() + 1) / F.col("issues")).alias("rarity"))
         )
         known = lookup(uses, vocabulary, "word", ["issue_id", "word"]).dropna(subset="rarity")
         contexts = checkpointed(self._contexts(known))

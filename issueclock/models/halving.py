@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass, field, replace
 from functools import partial
-from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import (
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issueclock.concurrency import run_together
-from issueclock.models.learners import BoostedLogHours, Boosting, Encoder, Hours
+from issueclock.models.learners import BoostedLogHours, Boosting, Encoder, Hours, ensemble_of
 from issueclock.models.preparation import FeatureVector
 from issueclock.operators.keyed import union_all
 from issueclock.operators.metrics import absolute_error
@@ -46,19 +45,6 @@ _RANKING = (
 _PREDICTIONS = "rung int, rank int, issue_id bigint, actual_hours double, predicted_hours double"
 
 
-def _ensemble(
-    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], rate: float
-) -> GBTRegressionModel:
-    """An ordinary boosted model of given trees. Only the JVM side has a constructor for that."""
-    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
-    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    weights = gateway.new_array(gateway.jvm.double, len(trees))
-    for place, tree in enumerate(trees):
-        members[place], weights[place] = tree._java_obj, float(rate if place else 1)
-    name, features = f"gbtr_{uuid4().hex}", trees[0].numFeatures
-    return GBTRegressionModel(regression.GBTRegressionModel(name, members, weights, features))
-
-
 @dataclass
 class Trial:
     """One setting's ``trees`` so far, and the validation error after each."""
@@ -72,7 +58,7 @@ class Trial:
         return self.errors.index(min(self.errors)) + 1
 
     def model(self, spark: SparkSession, trees: int) -> GBTRegressionModel:
-        return _ensemble(spark, self.trees[:trees], self.settings.learning_rate)
+        return ensemble_of(spark, self.trees[:trees], self.settings.learning_rate)
 
     def grow(self, rows: DataFrame, validation: DataFrame, budget: int, patience: int) -> None:
         """Add trees up to ``budget``, or until ``patience`` of them have brought no improvement."""

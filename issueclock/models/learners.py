@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from uuid import uuid4
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
@@ -19,8 +20,13 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    GBTRegressionModel,
+    GBTRegressor,
+    LinearRegression,
+)
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issueclock.concurrency import run_together
@@ -145,6 +151,19 @@ class BoostedLogHours(Estimator):
         return self.fit_rows(self.rows(issues))
 
 
+def ensemble_of(
+    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], rate: float
+) -> GBTRegressionModel:
+    """An ordinary boosted model of given trees. Only the JVM side has a constructor for that."""
+    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
+    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for place, tree in enumerate(trees):
+        members[place], weights[place] = tree._java_obj, float(rate if place else 1)
+    name, features = f"gbtr_{uuid4().hex}", trees[0].numFeatures
+    return GBTRegressionModel(regression.GBTRegressionModel(name, members, weights, features))
+
+
 class LeastSquares(Estimator):
     def _fit(self, issues: DataFrame) -> Transformer:
         rows = training_rows(issues, F.col("actual_hours"))
@@ -237,21 +256,35 @@ def fit_boosted(
 def fit_boosted_variants(
     encoded: DataFrame, variants: Mapping[str, Variant]
 ) -> dict[str, PipelineModel]:
-    """Several boosted models for rows that have their text vector, from one copy of the rows."""
-    assembled = FeatureVector().transform(encoded)
+    """Several boosted models for rows that have their text vector, from one copy of the rows.
+
+    Of variants that differ only in their number of trees, just the largest is fitted.
+    """
+    spark, assembled = encoded.sparkSession, FeatureVector().transform(encoded)
     names, all_rows = slot_names(assembled, "features"), BoostedLogHours.rows(assembled)
 
-    def fit(variant: Variant) -> PipelineModel:
+    def kind(variant: Variant) -> Variant:
+        return Variant(replace(variant.settings, trees=0), variant.left_out)
+
+    def fit(variant: Variant) -> Transformer:
         rows = all_rows
         if rows is not None and variant.left_out:
             kept = [slot for slot, name in enumerate(names) if name not in variant.left_out]
             slicer = VectorSlicer(inputCol="features", outputCol="kept", indices=kept)
             rows = slicer.transform(rows).select(F.col("kept").alias("features"), "label")
+        return BoostedLogHours(variant.settings).fit_rows(rows)
+
+    largest = {kind(own): own for own in sorted(variants.values(), key=lambda v: v.settings.trees)}
+    fitted = dict(zip(largest, run_together(spark, *(partial(fit, v) for v in largest.values()))))
+
+    def model(variant: Variant) -> PipelineModel:
+        trees, own = fitted[kind(variant)], variant.settings
+        if all_rows is not None and variant != largest[kind(variant)]:
+            trees = ensemble_of(spark, trees.trees[: own.trees], own.learning_rate)
         assembly = FeatureVector(name for name in TABULAR if name not in variant.left_out)
-        return PipelineModel([assembly, BoostedLogHours(variant.settings).fit_rows(rows), Hours()])
+        return PipelineModel([assembly, trees, Hours()])
 
-    fits = [partial(fit, variant) for variant in variants.values()]
-    return dict(zip(variants, run_together(encoded.sparkSession, *fits)))
+    return {name: model(variant) for name, variant in variants.items()}
 
 
 def fit_boosted_classes(

@@ -8,7 +8,14 @@ import pytest
 
 from issueclock.models import experiments
 from issueclock.models.halving import successive_halving
-from issueclock.models.learners import Boosting, feature_importance, predict_resolution
+from issueclock.models.learners import (
+    Boosting,
+    Variant,
+    feature_importance,
+    fit_boosted,
+    fit_boosted_variants,
+    predict_resolution,
+)
 from issueclock.models.runs import load_model
 from issueclock.models.tfidf import TfIdf
 from issueclock.operators.splits import holdout, resolved
@@ -85,3 +92,12 @@ def test_the_job_keeps_the_predictions_and_the_winner(spark, sample_dir, warehou
     again = predict_resolution(model, holdout(known, VALIDATION_FROM)[1], "actual_hours")
     assert scores.error_and_f1(again.toPandas())[0] == pytest.approx(ranking.validation_mae[4, 1])
     assert scores.run_report(warehouse)["winner"]["trees"] == ranking.best_trees[4, 1]
+
+
+def test_a_shorter_variant_is_the_start_of_a_longer_one(spark):
+    train, short = planted(spark, range(200), lambda a, b: a * b / 12), Boosting(trees=2)
+    encoded = TfIdf().fit(train).transform(train)
+    variants = {"short": Variant(short), "long": Variant(replace(short, trees=3))}
+    shared = predict_resolution(fit_boosted_variants(encoded, variants)["short"], encoded)
+    alone = predict_resolution(fit_boosted(train, TfIdf(), short), train)
+    assert shared.collect() == alone.collect()
