@@ -28,7 +28,8 @@ ALPHABETS = (
     f"{ascii_letters}{digits}+/=_-",
     ascii_letters + digits + punctuation,
 )
-RANDOM_KEYS = 16
+# The usual cost is a mean over this many keys, or over as many long ones as fill these bytes.
+RANDOM_KEYS, RANDOM_BYTES = 16, 8_192
 
 # A cost is known only to a byte or two, which a short string gets the benefit of.
 DOUBT_BYTES = 2
@@ -90,4 +91,5 @@ class Primer:
 @lru_cache(maxsize=4_096)
 def _random_cost(primer: Primer, alphabet: str, length: int) -> float:
     rng, cost = random.Random(length), primer.meter("")
-    return max(fmean(cost("".join(rng.choices(alphabet, k=length))) for _ in range(RANDOM_KEYS)), 1)
+    count = min(RANDOM_KEYS, 1 + RANDOM_BYTES // length)
+    return max(fmean(cost("".join(rng.choices(alphabet, k=length))) for _ in range(count)), 1)
