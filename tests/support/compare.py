@@ -2,11 +2,10 @@
 
 import math
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 
-from tests.support.hostile import TABLES
-
 
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
@@ -34,8 +33,9 @@ def by(frame, *key):
 def run_sql(statement, data_dir):
     """The column names and rows of a DuckDB statement over a folder's tables."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            database.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in statement:
+                database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(statement).to_arrow_table()
     return result.column_names, _plain(result.to_pylist())
 
