@@ -6,7 +6,7 @@ import json
 import os
 import re
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from issueclock.llm.arrays import binary_array, bounds_of, from_binary, ranges
+from issueclock.llm.arrays import binary_array, bounds_of, from_binary, ranges, row_sums
 from issueclock.llm.words import byte_table, character_offsets
 from issueclock.sources import storage
 
@@ -29,6 +29,8 @@ MAX_TOKENIZER_BYTES = 128 * 1024 * 1024
 _MAX_KNOWN_TOKENS = 4_000_000
 _PIECES_PER_CALL, _PIECES_PER_TEXT = 8_192, 256
 
+_PLACE_WEIGHTS = np.random.default_rng(0).integers(2**63, size=256)
+
 _MARKS = ".,!?;:"
 _INSIDE_NO_TOKEN = rf"[\s{_MARKS}]"
 _ENDS_WORD = byte_table(f"[ \n{_MARKS}]").tobytes()
@@ -36,6 +38,19 @@ _LETTER, _PRINTABLE = byte_table("[A-Za-z]"), byte_table("[!-~]")
 # The first of two bytes, in a range of characters that has no white space.
 _LETTER_LEAD = byte_table(r"[\xC3-\xDF]")
 
+# Latin letters after at most one space, which the byte-level splitter leaves in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# The vocabulary spells a visible byte as itself, and the others as the characters from 256 on.
+_IS_SPELLED_AS_IS = np.isin(np.arange(256), list(map(ord, ByteLevel.alphabet())))
+_SPELLING = np.where(_IS_SPELLED_AS_IS, np.arange(256), 255 + np.cumsum(~_IS_SPELLED_AS_IS))
+
+
+def _fingerprints(pieces: pa.Array) -> np.ndarray:
+    """A number for each piece, which different ones hardly ever share."""
+    bounds, content = from_binary(pieces, np.uint8)
+    places = ranges(np.zeros(len(pieces), np.int64), np.diff(bounds))
+    return row_sums(_PLACE_WEIGHTS.take(places & 255) * content, bounds)
+
 
 def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """The content of a tokenizer file, by default the byte-level BPE in ``$TOKENIZER_DIR``."""
@@ -107,10 +122,15 @@ class Encoder:
         self._tokenizer.no_padding()
         self._cuts_words = _stops_at_word_ends(json.loads(definition))
         self._with_spans = with_spans
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._skips_splitter = self._cuts_words and not with_spans
+        self._skips_splitter &= not any(token.content.isalpha() for token in added)
         if self._cuts_words:
             self._token_bytes = self._measure_tokens()
         self._pieces = pa.array([], pa.large_binary())
         self._bounds = np.zeros(1, np.int64)
+        # The known pieces' fingerprints in sorted order, and whose each is.
+        self._prints, self._owners = np.zeros(0, np.int64), np.zeros(0, np.int32)
         # One row of ids and, with spans, one each of starts and ends within the piece.
         self._tokens = np.zeros((3 if with_spans else 1, 0), np.int32)
 
@@ -141,27 +161,53 @@ class Encoder:
             kept = int(np.searchsorted(self._bounds, _MAX_KNOWN_TOKENS // 2, "right")) - 1
             self._pieces, self._bounds = self._pieces[:kept], self._bounds[: kept + 1]
             self._tokens = self._tokens[:, : self._bounds[-1]]
-        wanted = pc.index_in(self._pieces, value_set=pieces).fill_null(-1).to_numpy()
-        found = np.flatnonzero(wanted >= 0)
-        known = np.full(len(pieces), -1)
-        known[wanted[found]] = found
-        missing = np.flatnonzero(known < 0)
-        is_joinable = self._is_joinable(pieces.take(missing))
-        missing = np.append(missing[is_joinable], missing[~is_joinable])
+            stays = self._owners < kept
+            self._prints, self._owners = self._prints[stays], self._owners[stays]
+        prints, known = _fingerprints(pieces), np.full(len(pieces), -1)
+        order = np.argsort(prints)
+        places = np.searchsorted(self._prints, prints[order])
+        if len(self._prints):
+            is_met = self._prints.take(places, mode="clip") == prints[order]
+            met, owners = order[is_met], self._owners[places[is_met]]
+            known[met] = np.where(pc.equal(pieces.take(met), self._pieces.take(owners)), owners, -1)
+        missing, is_new = np.flatnonzero(known < 0), known[order] < 0
+        is_word = self._is_plain_word(pieces.take(missing))
+        words, others = missing[is_word], missing[~is_word]
+        is_joinable = self._is_joinable(pieces.take(others))
+        kinds = words, others[is_joinable], others[~is_joinable]
+        missing = np.concatenate(kinds)
         known[missing] = len(self._pieces) + np.arange(len(missing))
+        self._prints = np.insert(self._prints, places[is_new], prints[order[is_new]])
+        self._owners = np.insert(self._owners, places[is_new], known[order[is_new]])
 
         new = pieces.take(missing)
         lengths, tokens = [np.diff(self._bounds)], [self._tokens]
-        joinable = int(is_joinable.sum())
-        for some, per_text in ((new[:joinable], _PIECES_PER_TEXT), (new[joinable:], 1)):
-            for start in range(0, len(some), _PIECES_PER_CALL):
-                answer = self._ask_library(some[start : start + _PIECES_PER_CALL], per_text)
+        asks = [partial(self._ask_library, per_text=count) for count in (_PIECES_PER_TEXT, 1)]
+        for kind, ask in zip(kinds, [self._ask_model, *asks]):
+            for start in range(0, len(kind), _PIECES_PER_CALL):
+                answer = ask(pieces.take(kind[start : start + _PIECES_PER_CALL]))
                 lengths.append(answer[0])
                 tokens.append(answer[1])
         self._pieces = pa.concat_arrays([self._pieces, new])
         self._bounds, self._tokens = bounds_of(np.concatenate(lengths)), np.hstack(tokens)
         return known
 
+    def _is_plain_word(self, pieces: pa.Array) -> np.ndarray:
+        if not self._skips_splitter:
+            return np.zeros(len(pieces), bool)
+        return np.asarray(pc.match_substring_regex(pieces.cast(pa.large_string()), _PLAIN_WORD))
+
+    def _ask_model(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`_ask_library` for plain words. Splitting them again would be half the work."""
+        bounds, content = from_binary(words, np.uint8)
+        spelled = np.insert(_SPELLING[content].astype("<u2"), bounds[1:-1], ord("\n"))
+        tokenize = self._tokenizer.model.tokenize
+        ids, ends = [], []
+        for word in spelled.tobytes().decode("utf-16-le").split("\n"):
+            ids += [token.id for token in tokenize(word)]
+            ends.append(len(ids))
+        return np.diff(ends, prepend=0), np.array([ids], np.int32)
+
     def _is_joinable(self, pieces: pa.Array) -> np.ndarray:
         """Which pieces begin with a blank and end visibly, and so stay apart when run together."""
         bounds, content = from_binary(pieces, np.uint8)
