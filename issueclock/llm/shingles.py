@@ -7,16 +7,22 @@ matters for nothing but the size of its set. Counting therefore ships packed arr
    the bucket of its hash. However hot a shingle is, a bucket gets it once per chunk.
 2. A bucket adds up, and answers each chunk with those of its shingles that several documents have.
 3. The chunk's answers meet its roster, which lists its documents, and become their sets.
+
+In a large corpus there are so many buckets that a chunk would send each just a shingle or two. Then
+relays stand between them: one pools what some chunks ask about some buckets, and asks in their
+stead. With b buckets, chunks and relays each send about the square root of b messages.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,19 +36,22 @@ from issueclock.llm.arrays import (
     run_bounds,
     scrambled,
 )
-from issueclock.llm.tasks import ids_and_texts, per_group, per_partition, sliced
+from issueclock.llm.tasks import ids_and_texts, per_group, per_partition, settled, sliced
 from issueclock.llm.words import NOT_SPACE, Words
 
 # Text per counting bucket, at most. One bucket's shingles are in a task's memory at a time.
 BUCKET_BYTES = 8 * 1024 * 1024
 # Buckets are dealt to partitions by hash, which is even only if each gets several.
 _BUCKETS_PER_PARTITION = 4
+# A chunk asks so many buckets itself, each about some dozens of shingles. More need relays.
+DIRECT_BUCKETS = 8_192
 
 # A counted shingle has the bit length of its document frequency above this many bits of its hash,
 # so that sorting a set puts its rarest shingles first.
 LEVEL_SHIFT = 58
 
 # `holders` are 16-bit: the document's number in its chunk, or minus the count if several have it.
+# A relay names no document, and its counts are 64-bit.
 # A roster has `doc_ids` and `sizes`, and one entry for each holder of the latter kind of shingle.
 _MESSAGES = (
     "bucket long, chunk long, shingles binary, holders binary, doc_ids array<long>, sizes binary"
@@ -78,6 +87,14 @@ def _messages(buckets, chunks, bounds, shingles, holders) -> dict:
     }
 
 
+def _questions(sender: int, shingles: np.ndarray, holders: np.ndarray, buckets: int) -> dict:
+    """One message to each bucket whose range of hashes has some of the sorted ``shingles``."""
+    targets = (((shingles >> 32) * np.uint64(buckets)) >> 32).astype(np.int64)
+    bounds = run_bounds(targets)
+    targets = targets[bounds[:-1]]
+    return _messages(targets, [sender] * len(targets), bounds, shingles, holders)
+
+
 def _ask(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[dict]:
     for number, chunk in enumerate(sliced(batches, "text")):
         chunk_id = TaskContext.get().partitionId() << 32 | number
@@ -85,10 +102,7 @@ def _ask(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterato
         runs = run_bounds(hashes)
         distinct, counts = hashes[runs[:-1]], np.diff(runs)
         holders = np.where(counts > 1, -counts, owners[runs[:-1]]).astype(np.int16)
-        targets = (((distinct >> 32) * np.uint64(buckets)) >> 32).astype(np.int64)
-        bounds = run_bounds(targets)
-        targets = targets[bounds[:-1]]
-        yield _messages(targets, [chunk_id] * len(targets), bounds, distinct, holders)
+        yield _questions(chunk_id, distinct, holders, buckets)
 
         # The roster travels through the counting step in a bucket of its own.
         is_common = np.repeat(counts > 1, counts)
@@ -100,11 +114,11 @@ def _ask(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterato
         }
 
 
-def _count(bucket: pa.Table) -> dict:
+def _count(bucket: pa.Table, holder_type: type = np.int16) -> dict:
     if bucket["bucket"][0].as_py() < 0:
         return {name: bucket[name].combine_chunks() for name in bucket.column_names}
     bounds, hashes = from_binary(bucket["shingles"], np.uint64)
-    _, holders = from_binary(bucket["holders"], np.int16)
+    _, holders = from_binary(bucket["holders"], holder_type)
     order = np.argsort(hashes)
     runs = run_bounds(hashes[order])
     totals = row_sums(np.maximum(-holders, 1)[order], runs)
@@ -122,6 +136,46 @@ def _without_level(shingles: np.ndarray) -> np.ndarray:
     return shingles & np.uint64((1 << LEVEL_SHIFT) - 1)
 
 
+def _pass_on(relay: pa.Table, buckets: int) -> dict:
+    """Ask about each shingle of a relay's questions once, with the sum of its counts."""
+    _, hashes = from_binary(relay["shingles"], np.uint64)
+    _, holders = from_binary(relay["holders"], np.int16)
+    order = np.argsort(hashes)
+    runs = run_bounds(hashes[order])
+    totals = row_sums(np.maximum(-holders, 1)[order], runs)
+    return _questions(relay["bucket"][0].as_py(), hashes[order[runs[:-1]]], -totals, buckets)
+
+
+def _pass_back(relay: pa.Table) -> dict:
+    """Answer a relay's questions from the replies that it got, which belong to no chunk."""
+    is_reply = np.asarray(relay["chunk"].is_null())
+    questions, replies = relay.filter(~is_reply), relay.filter(is_reply)
+    bounds, hashes = from_binary(questions["shingles"], np.uint64)
+    _, holders = from_binary(questions["holders"], np.int16)
+    _, counted = from_binary(replies["shingles"], np.uint64)
+    places = pc.index_in(_without_level(hashes), pa.array(_without_level(counted)))
+    shared = np.flatnonzero(places.is_valid())
+    counted = counted[places.drop_null().to_numpy()]
+    buckets, chunks = questions["bucket"].to_numpy(), questions["chunk"].to_numpy()
+    return _messages(buckets, chunks, np.searchsorted(shared, bounds), counted, holders[shared])
+
+
+def _count_by_relays(messages: DataFrame, side: int) -> DataFrame:
+    """The answers to ``messages`` for ``side`` ranges of hashes, counted in ``side ** 2`` buckets.
+
+    Each range has ``side`` relays, among which the chunks are dealt. So a relay holds about as many
+    shingles as a bucket, and a bucket gets a hot shingle only ``side`` times.
+    """
+    messages, is_roster = settled(messages), F.col("bucket") < 0
+    relay = F.col("bucket") * side + F.pmod(F.xxhash64("chunk", "bucket"), side)
+    questions = messages.where(~is_roster).withColumn("bucket", relay)
+    pooled = per_group(questions, ["bucket"], partial(_pass_on, buckets=side**2), _MESSAGES)
+    counted = per_group(pooled, ["bucket"], partial(_count, holder_type=np.int64), _MESSAGES)
+    replies = counted.select(F.col("chunk").alias("bucket"), "shingles")
+    returned = questions.unionByName(replies, allowMissingColumns=True)
+    return per_group(returned, ["bucket"], _pass_back, _MESSAGES).union(messages.where(is_roster))
+
+
 def _assemble(chunk: pa.Table, threshold: Fraction) -> dict:
     is_roster = chunk["bucket"].to_numpy() < 0
     roster, answers = chunk.filter(is_roster), chunk.filter(~is_roster)
@@ -156,10 +210,14 @@ def shingle_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(-(-total // BUCKET_BYTES), _BUCKETS_PER_PARTITION * partitions)
-    ask = partial(_ask, width=width, buckets=buckets)
+    addressed = buckets if buckets <= DIRECT_BUCKETS else math.ceil(math.sqrt(buckets))
+    ask = partial(_ask, width=width, buckets=addressed)
     # Sorted, a partition gives the same chunks when a lost task is run again.
     texts = ids_and_texts(documents).sortWithinPartitions("doc_id", F.xxhash64("text"))
     questions = per_partition(texts, ask, _MESSAGES)
-    answers = per_group(questions, ["bucket"], _count, _MESSAGES)
+    if addressed == buckets:
+        answers = per_group(questions, ["bucket"], _count, _MESSAGES)
+    else:
+        answers = _count_by_relays(questions, addressed)
     assemble = partial(_assemble, threshold=threshold)
     return per_group(answers, ["chunk"], assemble, "doc_id long, size long, shared binary")

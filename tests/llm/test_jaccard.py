@@ -2,11 +2,14 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from issueclock.llm import jaccard, shingles
+from issueclock.llm.arrays import from_binary
 from issueclock.operators.components import connected_components
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_rows, ordinary_rows, prose, unordered, vocabulary
@@ -48,6 +51,42 @@ def test_components_equal_brute_force(spark, monkeypatch, width, threshold, bloc
     assert unordered(found.collect()) == unordered(brute_force.components(ROWS, width, threshold))
 
 
+def test_relays_change_no_set_and_no_component(spark, monkeypatch):
+    documents, anything = frame(spark, ROWS).repartition(7), Fraction(1, 1_000)
+    direct = shingles.shingle_sets(documents, 4, anything).collect()
+    monkeypatch.setattr(shingles, "DIRECT_BUCKETS", 1)
+    relayed = shingles.shingle_sets(documents, 4, anything).collect()
+    assert any(row.shared for row in direct)
+    assert unordered(relayed) == unordered(direct)
+    found = jaccard.similarity_components(documents, width=4, threshold=0.85)
+    assert unordered(found.collect()) == unordered(brute_force.components(ROWS, 4, 0.85))
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", " "], ["one text", "and another one"]])
+def test_relays_with_nothing_to_pass_back(spark, monkeypatch, texts):
+    monkeypatch.setattr(shingles, "DIRECT_BUCKETS", 1)
+    rows = [(doc_id, text, "web") for doc_id, text in enumerate(texts)]
+    sets = shingles.shingle_sets(frame(spark, rows), 4, Fraction(4, 5)).collect()
+    assert sorted((row.doc_id, row.shared) for row in sets) == [(row[0], b"") for row in rows]
+
+
+def test_a_relay_sends_few_messages_and_a_hot_shingle_once():
+    side, chunks, hot = 362, 300, 12_345
+    rng, asked = np.random.default_rng(0), []
+    for chunk in range(chunks):
+        own = np.append(hot, np.sort(rng.integers(hot + 1, 2**64 // side - 2**32, 800)))
+        holders = np.append(-16_000, np.arange(800)).astype(np.int16)
+        asked.append(pa.table(shingles._questions(chunk, own.view(np.uint64), holders, side)))
+    assert {len(messages) for messages in asked} == {1}
+
+    pooled = shingles._pass_on(pa.concat_tables(asked), side**2)
+    hashes = from_binary(pooled["shingles"], np.uint64)[1]
+    counts = -from_binary(pooled["holders"], np.int64)[1]
+    assert len(pooled["bucket"]) == side
+    assert counts[hashes == hot].tolist() == [16_000 * chunks]
+    assert counts[hashes != hot].sum() == 800 * chunks
+
+
 @pytest.mark.parametrize("width, threshold, block_sets", [(4, 0.85, 256), (5, 0.8, 16)])
 def test_the_join_has_every_link(spark, width, threshold, block_sets):
     rows = list({row[0]: row for row in ROWS if row[0] is not None}.values())
