@@ -6,6 +6,10 @@ those by their true distance. Two codes differ in a share of bits that follows t
 so the worst neighbor found so far tells how large the radius must be, and it shrinks as better ones
 turn up. The indexed rows are never shuffled: queries come to them in blocks of bounded size.
 
+Most tasks of a large index hold none of a query's neighbors, and by themselves would search widely
+for rows that can't make the result. So the index's files are searched in ever larger waves, and
+each wave starts from the distances that all earlier ones have reached.
+
 A vector takes no part, as a row or as a query, if its id is null, if it is null, empty or zero,
 holds a null or non-finite number, or hasn't the index's width, which is the most common one.
 """
@@ -15,8 +19,9 @@ from __future__ import annotations
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +44,8 @@ SAMPLE_ROWS = 10_000
 SHARD_ROWS, SHARD_NUMBERS = 65_536, 8_000_000
 # A block of queries holds at most so many numbers, in vectors and in neighbors found.
 BLOCK_NUMBERS = 4_000_000
+# The first wave gives every core about a shard, and each further one multiplies the rows searched.
+WAVE_GROWTH = 8
 
 _NUMBERS_AT_ONCE = 262_144
 _FOUND = "query_id long, vec_id long, score double"
@@ -67,17 +74,23 @@ def _as_binary(matrix: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class _Rows:
-    """A shard of the index, or a block of queries."""
+    """A shard of the index, or a block of queries, which want no row beyond their ``reach``."""
 
     ids: np.ndarray
     vectors: np.ndarray
     codes: np.ndarray
+    reach: np.ndarray | float = math.inf
 
     @classmethod
     def of(cls, table: pa.Table) -> _Rows:
         codes = from_binary(table["code"], np.uint64)[1].reshape(len(table), -1)
         return cls(table["vec_id"].to_numpy(), _matrix(table["vector"]), codes)
 
+    def reaching(self, last: pa.Table) -> _Rows:
+        """These queries, of which some have a ``last`` neighbor with ``query_id`` and ``score``."""
+        scores = last["score"].take(pc.index_in(self.ids, last["query_id"]))
+        return replace(self, reach=np.asarray(scores.fill_null(math.inf)))
+
     def first_copies(self, count: int) -> _Rows:
         """Of equal vectors, only the ``count`` with the least ids."""
         group = _as_binary(self.vectors).dictionary_encode().indices.to_numpy()
@@ -100,12 +113,16 @@ def _shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[_Rows]:
 
 
 class _Best:
-    """Each query's ``k`` nearest rows so far; an empty place has the distance NaN."""
+    """Each query's ``k`` nearest rows so far; an empty place has the distance NaN.
+
+    A row beyond a query's entry in ``limits`` can no longer be among its neighbors.
+    """
 
     def __init__(self, block: _Rows, k: int):
         self.block, self.k = block, k
         self.ids = np.zeros((len(block.ids), k), np.int64)
         self.distances = np.full((len(block.ids), k), np.nan)
+        self.limits = np.full(len(block.ids), block.reach)
 
     def offer(self, shard: _Rows, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Rank some pairs by their true distance; returns the queries that took any."""
@@ -115,7 +132,7 @@ class _Best:
             for q, r in zip(np.array_split(queries, pieces), np.array_split(rows, pieces))
         ]
         distances, ids = np.sqrt(np.concatenate(squares)), shard.ids[rows]
-        fits = ~(distances > self.distances[queries, -1]) & (ids != self.block.ids[queries])
+        fits = (distances <= self.limits[queries]) & (ids != self.block.ids[queries])
         changed = np.unique(queries[fits])
         queries = np.append(np.repeat(changed, self.k), queries[fits])
         distances = np.append(self.distances[changed], distances[fits])
@@ -123,6 +140,7 @@ class _Best:
         order = np.lexsort((ids, distances, queries))
         kept = order[np.searchsorted(queries[order], changed)[:, None] + np.arange(self.k)]
         self.distances[changed], self.ids[changed] = distances[kept], ids[kept]
+        self.limits[changed] = np.fmin(self.limits[changed], self.distances[changed, -1])
         return changed
 
     def columns(self) -> dict:
@@ -156,10 +174,10 @@ def _nearest(
         shard = whole.first_copies(k + 1)
         own = quantizer.lengths(shard.vectors)
         radii_for = partial(_radii, span=(own.min(), own.max()), bits=quantizer.bits, margin=margin)
-        radii = radii_for(best.distances[:, -1], lengths)
+        radii = radii_for(best.limits, lengths)
         for queries, rows, _ in SubstringTables(shard.codes).within(block.codes, radii):
             changed = best.offer(shard, queries, rows)
-            shrunk = radii_for(best.distances[changed, -1], lengths[changed])
+            shrunk = radii_for(best.limits[changed], lengths[changed])
             radii[changed] = np.minimum(radii[changed], shrunk)
     yield best.columns()
 
@@ -229,8 +247,8 @@ class HashIndex:
         hits, wanted = marked.agg(F.count("hit"), F.count("*")).first()
         return hits / wanted if wanted else 1.0
 
-    def _blocks(self, queries: DataFrame, size: int) -> Iterator[Broadcast]:
-        """The queries, in broadcasts of at most ``size``; each is released before the next."""
+    def _blocks(self, queries: DataFrame, size: int) -> Iterator[_Rows]:
+        """The queries, at most ``size`` at a time."""
         spark = queries.sparkSession
         distinct = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
         encoded = storage.checkpointed(_encoded(distinct, self.quantizer))
@@ -243,9 +261,16 @@ class HashIndex:
             if name.endswith(".parquet"):
                 table = spark.read.schema(encoded.schema).parquet(f"{path}/{name}").toArrow()
                 if len(table):
-                    block = spark.sparkContext.broadcast(_Rows.of(table))
-                    yield block
-                    block.unpersist()
+                    yield _Rows.of(table)
+
+    def _waves(self) -> list[DataFrame]:
+        """The rows, divided by the hash of their file's number. No wave opens another's files."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        parts, edges = max(self.rows.count() // (SHARD_ROWS * cores), 1), [0, 1]
+        while edges[-1] < parts:
+            edges.append(edges[-1] * WAVE_GROWTH)
+        part = F.pmod(F.xxhash64(F.substring_index("_metadata.file_name", "-", 2)), parts)
+        return [self.rows.where(part.between(first, stop - 1)) for first, stop in pairwise(edges)]
 
     def _search(
         self, queries: DataFrame, search: Callable[..., Iterator[dict]], k: int | None = None
@@ -264,10 +289,23 @@ class HashIndex:
             ranked = top_per_key(found, ["query_id"], ["score", "vec_id"], k)
             return ranked.select("query_id", "rank", "vec_id", "score")
 
-        results = [
-            settled(merged(per_partition(self.rows, partial(in_task, block), _FOUND)))
-            for block in self._blocks(queries, max(BLOCK_NUMBERS // (width + 2 * (k or 0)), 1))
-        ]
+        def searched(wave: DataFrame, block: _Rows, *earlier: DataFrame) -> DataFrame:
+            sent = queries.sparkSession.sparkContext.broadcast(block)
+            more = per_partition(wave, partial(in_task, sent), _FOUND)
+            found = settled(merged(union_all([more, *earlier])))
+            sent.unpersist()
+            return found
+
+        def through_waves(block: _Rows) -> DataFrame:
+            found = searched(waves[0], block)
+            for wave in waves[1:]:
+                last = found.where(F.col("rank") == k).toArrow()
+                found = searched(wave, block.reaching(last), found.drop("rank"))
+            return found
+
+        waves = [self.rows] if k is None else self._waves()
+        blocks = self._blocks(queries, max(BLOCK_NUMBERS // (width + 2 * (k or 0)), 1))
+        results = [through_waves(block) for block in blocks]
         return union_all(results or [merged(queries.sparkSession.createDataFrame([], _FOUND))])
 
 

@@ -135,6 +135,52 @@ def test_a_saved_index_answers_in_small_shards_and_blocks(spark, tmp_path, monke
     assert sorted(index.within(queries, 25).collect()) == near
 
 
+def test_a_known_reach_spares_a_shard_without_neighbors(monkeypatch):
+    vectors, probed, probe = made_up("clustered"), [], SubstringTables._probe
+
+    def counting(*arguments):
+        for queries, rows in probe(*arguments):
+            probed[-1] += len(rows)
+            yield queries, rows
+
+    monkeypatch.setattr(SubstringTables, "_probe", counting)
+    distances = np.linalg.norm(vectors - vectors[0], axis=1)
+    quantizer, far = Quantizer.learn(vectors, 128, seed=1), np.flatnonzero(distances > 15)
+    shard = neighbors._Rows(far, vectors[far], quantizer.codes(vectors[far]))
+    for reach in (INF, np.sort(distances)[10]):
+        probed.append(0)
+        query = neighbors._Rows(np.array([0]), vectors[:1], quantizer.codes(vectors[:1]), reach)
+        (found,) = neighbors._nearest([shard], query, quantizer, k=10, margin=2.0)
+    assert len(found["vec_id"]) == 0
+    assert probed[1] < 0.2 * probed[0]
+
+
+@pytest.mark.parametrize("kind", ["even", "clustered", "uneven_lengths", "copies"])
+def test_waves_read_each_file_once_and_keep_the_recall(spark, monkeypatch, kind):
+    vectors = made_up(kind).astype(np.float32)
+    table = vector_frame(spark, list(enumerate(vectors))).repartition(24, "vec_id")
+    index, queries = build_hash_index(table, sample_rows=500), table.where("vec_id % 100 = 0")
+    monkeypatch.setattr(neighbors, "SHARD_ROWS", 400 // spark.sparkContext.defaultParallelism)
+    waves = [wave.select("vec_id") for wave in index._waves()]
+    assert len(waves) == 3
+    assert sorted(row.vec_id for wave in waves for row in wave.collect()) == list(range(4_000))
+    scans = (wave._jdf.queryExecution().executedPlan().collectLeaves().head() for wave in waves)
+    assert sum(scan.metrics().apply("numFiles").value() for scan in scans) == 24
+
+    asked = range(0, 4_000, 100)
+    assert recall_of(index.nearest(queries).collect(), vectors, asked) >= 0.95
+    expected = [row for query in asked for row in exact(np.arange(4_000), vectors, query)]
+    assert sorted(index.nearest(queries, margin=100).collect()) == expected
+
+
+def test_waves_that_are_empty_or_find_too_few(spark, monkeypatch):
+    vectors = made_up("flat", 3 * spark.sparkContext.defaultParallelism)
+    table = vector_frame(spark, list(enumerate(vectors)), pa.float64()).coalesce(1)
+    monkeypatch.setattr(neighbors, "SHARD_ROWS", 1)
+    found = build_hash_index(table).nearest(table.where("vec_id = 0"), len(vectors))
+    assert sorted(found.collect()) == exact(np.arange(len(vectors)), vectors, 0, len(vectors))
+
+
 def test_odd_vectors(spark):
     sound = [(0, [1, 0]), (7, [2, 0]), (7, [2, 0]), (5, [2, 0]), (-100, [1, 0]), (9, [3e38, -3e38])]
     unusable = [None, [], [0, -0.0], [1, None], [1, NAN], [INF, 1], [1, -INF], [1, 2, 3]]
