@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from issueclock.functions.times import utc
-from issueclock.plans import evaluation, features, reports, training
+from issueclock.plans import evaluation, features, loading, reports, training
 from tests.support.builders import START, at, event, event_line, iso, issue
 from tests.support.compare import records
 from tests.support.hostile import write_tables
@@ -60,6 +60,22 @@ def test_org_resolution_report(check):
     )
 
 
+def test_redelivered_events(check):
+    first = event_line(1, issue={"updated_at": iso(at(9))})
+    deliveries = [
+        (0, first),
+        (0, first),
+        (1, event_line(1, hour=1, id=1, issue={"updated_at": "unreadable"})),
+        (0, event_line(2, "created", issue={"updated_at": iso(at(3))})),
+        (0, event_line(2, issue={"updated_at": iso(at(2))})),
+        (0, event_line(3)),
+        (1, event_line(3, "labeled")),
+    ]
+    lines = [{"file_name": f"2024-12-01-{h}.json.gz", "line": line} for h, line in deliveries]
+    expected = [(1, 3, 2, 2, moment(1), None), (2, 2, 1, 2, moment(0), moment(3))]
+    check(loading.redelivered_events, expected, archive_lines=lines)
+
+
 # Issue 1 closes and reopens within a second, and closes twice more. Issue 2 was never seen opening.
 HISTORY = [
     event(
@@ -147,6 +163,50 @@ def test_orphan_keys(check):
     )
 
 
+def test_enriched_events(check):
+    check(
+        reports.enriched_events,
+        [
+            (1, "opened", 1, "acme", None, "ada", 5, 8, moment(0), "acme/anvil"),
+            (2, "closed", 2, None, None, None, 6, None, None, None),
+            (3, "closed", 3, None, None, None, None, None, None, None),
+        ],
+        fct_issue_event=[
+            *[event(1, 1, "opened", 0, org_id=3, user_id=7, issue_creator={"id": 8})] * 2,
+            event(2, 2, "closed", 1, org_id=4, issue_creator={"id": 8, "login": "bob"}),
+            event(3, 3, "closed", 2, user_id=9),
+        ],
+        dim_org=[{"id": 3, "name": "Zeta", "url": "o/zeta"}, {"id": 3, "name": "acme"}],
+        dim_user=[{"id": 7, "login": "ada"}, {"id": 7, "url": "u/z"}, {"id": 8, "login": "bob"}],
+        dim_issue=[
+            *[{"id": 1, "repo_id": 5, "creator_id": 8, "created_at": START}] * 2,
+            {"id": 2, "repo_id": 6},
+        ],
+        dim_repo=[{"id": 5, "name": "acme/anvil"}, {"id": 5, "name": "acme/Zinc"}],
+    )
+
+
+def test_top_closers(check):
+    # In organization 3, user 9 closed two issues, and users 6, 7 and 8 one each: five in all.
+    closes = [(3, 9, 1), (3, 9, 2), (3, 8, 1), (3, 8, 1), (3, 8, 1), (3, 7, 3), (3, 6, 4)]
+    closes += [(4, 8, 5), (None, 8, 6), (3, None, 7)]
+    fact = [
+        event(event_id, issue_id, "closed", 1, org_id=org_id, user_id=user_id)
+        for event_id, (org_id, user_id, issue_id) in enumerate(closes)
+    ]
+    check(
+        reports.top_closers,
+        [
+            (3, 1, 9, "ivy", 2, 0.4),
+            (3, 2, 6, None, 1, 0.2),
+            (3, 3, 7, None, 1, 0.2),
+            (4, 1, 8, None, 1, 1.0),
+        ],
+        fct_issue_event=[*fact, event(99, 8, "opened", 0, org_id=3, user_id=8)],
+        dim_user=[{"id": 9, "login": "Zed"}, {"id": 9, "login": "ivy"}, {"id": 9}, {"id": 7}],
+    )
+
+
 def test_milestone_progress(check):
     def milestone(milestone_id, title, updated, done, left):
         counts = {"closed_issues": done, "open_issues": left}
@@ -164,6 +224,20 @@ def test_milestone_progress(check):
     check(reports.milestone_progress, expected, fct_issue_event=events)
 
 
+def test_extract_issue_dataset(check):
+    # 1 December 2024 was a Sunday. Issue 1 last closed after 30 hours, and is shown as opened.
+    seen_again = event(0, 1, "opened", 1, issue_title="a later title", milestone={"id": 1})
+    check(
+        features.extract_issue_dataset,
+        [
+            (1, 5, "first", None, None, None, 1, None, 2, False, 5, moment(0), 6, 0, 30.0, 1),
+            (3, *[None] * 7, 0, False, 0, *[None] * 5),
+        ],
+        fct_issue_event=[*HISTORY, seen_again],
+        dim_issue=[{"id": 1, "repo_id": 5}] * 2,
+    )
+
+
 def test_build_training_issues(check):
     check(
         features.build_training_issues,
@@ -206,6 +280,22 @@ ISSUES = [
 ]
 
 
+def test_engineered_features(check):
+    # An underscore or an emoji ends a token, and a label's name is lower-cased but not trimmed.
+    tagged = {"labels": labelled("BUG", "BUG", " question", None), "num_assignees": 2}
+    issues = [
+        issue(1, "a_b 🙂 été2", 1, utc(2023, 3, 5), issue_body=" \n", **tagged),
+        issue(2, None, None, issue_body="v1.2", labels=labelled("Enhancement")),
+        issue(3, "", 1),
+    ]
+    expected = [
+        (1, 10, 2, 3, 0, 6, 4, 1, 1, 0, 0, 2),
+        (2, 0, 4, 0, 2, 0, 1, 1, 0, 1, 0, 0),
+        (3, *[0] * 11),
+    ]
+    check(features.engineered_features, expected, training_issues=issues)
+
+
 def test_impute_features(check):
     expected = [
         (1, 1.0, None, "b", 0, 1, 0),
@@ -235,6 +325,35 @@ def test_tfidf_vocabulary(check):
     check(features.tfidf_vocabulary, expected, training_issues=ISSUES)
 
 
+def test_tfidf_vectors(check):
+    # Only one training issue has "once", so issue 4 has no term of the vocabulary.
+    rare = math.log(4 / 3)
+    expected = [(issue_id, "crash", 0, 1, 0.0) for issue_id in (1, 2, 3)]
+    expected += [(1, "slow", 1, 2, 2 * rare), (2, "slow", 1, 1, rare)]
+    expected += [(2, "été", 2, 1, rare), (3, "été", 2, 1, rare)]
+    check(features.tfidf_vectors, expected, training_issues=ISSUES)
+
+
+def test_assemble_features(check):
+    def vector(*first):
+        return [*first, *[0.0] * (50 - len(first))]
+
+    words = {"slow": vector(3.0), "crash": vector(0.0, 6.0), "Once": vector(9.0), "été": [1.0]}
+    sunday = issue(5, "🙂", None, utc(2023, 3, 5), labels=labelled("a", "a"))
+    check(
+        features.assemble_features,
+        [
+            (1, [*vector(2.0, 2.0), 1, 0, 0, 15, 0], 2.0),
+            (2, [*vector(1.5, 3.0), 2, 0, 0, 15, 0], 6.0),
+            (3, [*vector(0.0, 6.0), 6, 0, 0, 15, 0], 13.0),
+            (4, [*vector(), 0, 9, 0, 9, 0], 3.0),
+            (5, [*vector(), 0, 0, 2, 1, 6], None),
+        ],
+        training_issues=[*ISSUES, sunday],
+        word_vectors=[{"word": word, "vector": numbers} for word, numbers in words.items()],
+    )
+
+
 def test_linear_baseline(check):
     # Comments 1, 2, 6 against hours 2, 6, 13: the slope is 29 / 14, through the means 3 and 7.
     slope = 29 / 14
@@ -272,6 +391,18 @@ def test_best_configs(check):
     check(evaluation.best_configs, expected, logged_predictions=PREDICTIONS)
 
 
+def test_confusion_by_config(check):
+    # Exactly 24 and 168 hours belong to the slower class.
+    hours = [(10.0, 12.0), (10.0, 6.0), (10.0, 24.0), (168.0, 167.0), (None, 5.0), (24.0, math.nan)]
+    rows = [
+        logged("b", "test", issue_id, 1, predicted) | {"actual_hours": actual}
+        for issue_id, (actual, predicted) in enumerate(hours)
+    ]
+    cells = [(0, 0, 2, 3.0, 2 / 3), (0, 1, 1, 14.0, 1 / 3), (2, 1, 1, 1.0, 1.0)]
+    expected = [("b", "test", *cell) for cell in cells]
+    check(evaluation.confusion_by_config, expected, logged_predictions=[*rows, rows[0]])
+
+
 def test_gain_over_baseline(check):
     expected = [("b", 2, 1.5, 3.0, 0.5, 1, 0)]
     check(evaluation.gain_over_baseline, expected, logged_predictions=PREDICTIONS)
