@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from issueclock.operators import bootstrap, metrics
+from issueclock.operators.concordance import concordance
 from issueclock.operators.splits import SEED
 from issueclock.schemas import LOGGED_PREDICTIONS
 from issueclock.sources.tables import read_table
@@ -33,6 +35,12 @@ def confusion_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion(_logged(spark, data_dir), _GROUP)
 
 
+def concordance_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each configuration tells which of two resolved issues was quicker, per split."""
+    hours, score = F.col("actual_hours"), F.col("predicted_hours")
+    return concordance(_logged(spark, data_dir), _GROUP, hours, score)
+
+
 def best_configs(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """The configurations with the least validation error, and their test error."""
     return metrics.best_configs(_logged(spark, data_dir), limit)

@@ -37,6 +37,21 @@ scores AS (SELECT config, split, count(*) AS scored, {_F1_SCORES} FROM classed G
 SELECT *, list_avg([f1_0, f1_1, f1_2]) AS macro_f1 FROM scores
 """
 
+CONCORDANCE_BY_CONFIG = f"""
+WITH {_LOGGED},
+usable AS (SELECT * FROM logged WHERE miss IS NOT NULL),
+pairs AS (
+    SELECT quick.config, quick.split, count(DISTINCT quick.issue_id) AS issues,
+        count(slow.issue_id) AS comparable,
+        count(*) FILTER (quick.predicted_hours > slow.predicted_hours) AS discordant,
+        count(*) FILTER (quick.predicted_hours = slow.predicted_hours) AS tied
+    FROM usable quick LEFT JOIN usable slow ON quick.config = slow.config
+        AND quick.split = slow.split AND quick.actual_hours < slow.actual_hours
+    GROUP BY 1, 2
+)
+SELECT *, 1 - (discordant + tied / 2) / nullif(comparable, 0) AS concordance FROM pairs
+"""
+
 CONFUSION_BY_CONFIG = f"""
 WITH {_LOGGED}
 SELECT config, split, {hours_class("actual_hours")} AS actual_class,

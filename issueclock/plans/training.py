@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +19,8 @@ from issueclock.concurrency import run_together
 from issueclock.functions.resolution import resolution_class
 from issueclock.functions.times import instant, utc
 from issueclock.models import baselines, explanations, learners, survival, target_encoding
+from issueclock.models.abandonment import CensoredMixture
+from issueclock.models.backtest import backtest_forecasts
 from issueclock.models.experiments import Fit
 from issueclock.models.learners import Boosting, Encoder, fit_boosted, predict_resolution
 from issueclock.models.least_absolute import fit_least_absolute
@@ -257,11 +259,11 @@ def target_encoded_hours(
 
 
 def _censored_scores(
-    observed: DataFrame, run: ModelRun, model_path: str | None, encoder: Encoder, penalty: float
+    observed: DataFrame, run: ModelRun, model_path: str | None, encoder: Encoder, learner: Estimator
 ) -> DataFrame:
     if model_path:
         return load_model(observed.sparkSession, model_path).transform(observed)
-    model = survival.fit_censored(observed, encoder, learner=survival.CensoredLogNormal(penalty))
+    model = survival.fit_censored(observed, encoder, learner=learner)
     run.save(model)
     run.report(model.stages[-1].summary())
     return model.transform(observed)
@@ -285,7 +287,8 @@ def censored_remaining_hours(
     """
     observed = survival.observe(issue_texts(spark, data_dir), observed_at)
     run, encoder = _run(spark, warehouse, "censored"), pretrained_words(data_dir, vectors, width)
-    scored = _censored_scores(observed, run, model_path, encoder, penalty)
+    learner = survival.CensoredLogNormal(penalty)
+    scored = _censored_scores(observed, run, model_path, encoder, learner)
     outlook = survival.with_remaining_hours(scored, remaining_hours=share)
     columns = "issue_id", "is_open", "observed_hours", "time_scale", "sigma", "remaining_hours"
     return run.publish(outlook.withColumn("time_scale", F.exp("mu")).select(*columns))
@@ -302,13 +305,49 @@ def backlog_forecast(
     width: int = VECTOR_WIDTH,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """How many of each repository's open issues should close within so many days."""
+    """How many of each repository's open issues should close within so many days.
+
+    The model allows for abandoned issues, unless a saved one is named that doesn't.
+    """
     observed = survival.observe(issue_texts(spark, data_dir), observed_at)
     run, encoder = _run(spark, warehouse, "backlog"), pretrained_words(data_dir, vectors, width)
-    scored = _censored_scores(observed, run, model_path, encoder, penalty)
+    scored = _censored_scores(observed, run, model_path, encoder, CensoredMixture(penalty))
     return run.publish(survival.closing_forecast(scored, "repo_id", days))
 
 
+def abandoned_issues(
+    spark: SparkSession,
+    data_dir: str,
+    observed_at: datetime = OBSERVED_AT,
+    model_path: str | None = None,
+    penalty: float = survival.PENALTY,
+    vectors: str | None = None,
+    width: int = VECTOR_WIDTH,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Each open issue's chance of never closing, and its median remaining hours if it does."""
+    observed = survival.observe(issue_texts(spark, data_dir), observed_at)
+    run, encoder = _run(spark, warehouse, "abandoned"), pretrained_words(data_dir, vectors, width)
+    scored = _censored_scores(observed, run, model_path, encoder, CensoredMixture(penalty))
+    outlook = survival.with_remaining_hours(scored.where("is_open"), remaining_hours=0.5)
+    columns = "issue_id", "repo_id", "observed_hours", "abandoned_chance", "remaining_hours"
+    return run.publish(survival.with_abandoned_chance(outlook).select(*columns))
+
+
+def backtest_backlog_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    observed_at: datetime = OBSERVED_AT,
+    days: tuple[int, ...] = (7, 30, 90),
+    penalty: float = survival.PENALTY,
+    vectors: str | None = None,
+    width: int = VECTOR_WIDTH,
+) -> DataFrame:
+    """Three ways of treating open issues, each held against the closes after ``observed_at``."""
+    observed = survival.observe(issue_texts(spark, data_dir), observed_at)
+    return backtest_forecasts(observed, pretrained_words(data_dir, vectors, width), days, penalty)
+
+
 def _issue_dataset(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
     stored = warehouse.publish(
         "opened_issues", opened_issues(fact), "Issues at opening, with their current outcome"

@@ -78,6 +78,7 @@ STATEMENTS = {
     evaluation.mae_by_config: evaluation_sql.MAE_BY_CONFIG,
     evaluation.macro_f1_by_config: evaluation_sql.MACRO_F1_BY_CONFIG,
     evaluation.confusion_by_config: evaluation_sql.CONFUSION_BY_CONFIG,
+    evaluation.concordance_by_config: evaluation_sql.CONCORDANCE_BY_CONFIG,
     evaluation.best_configs: evaluation_sql.BEST_CONFIGS,
     evaluation.gain_over_baseline: evaluation_sql.GAIN_OVER_BASELINE,
     evaluation.repo_error_report: evaluation_sql.ERROR_BY_REPO,
