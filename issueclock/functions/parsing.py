@@ -5,25 +5,69 @@ Spark's casts alone are too forgiving: they read ``" 7"`` as a number and ``"202
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER = r"\A-?\d+\z"
 
 # The parts of an ISO-8601 time in extended format.
-_TO_THE_SECOND = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
+_TO_THE_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
+_FRACTION = r"(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 # In turn, these bring the standard's other spellings into that form.
 _RESPELLINGS = (
-    (r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)", "$1-$2-$3T$4:$5:$6"),
-    (r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(?=[Z+-]|\z)", "$1-$2-$3T$4:$5"),
+    (r"\A(\d{4}W?\d{3,4}T\d\d)(\d\d)(\d\d)", "$1:$2:$3"),
+    (r"\A(\d{4}W?\d{3,4}T\d\d)(\d\d)(?=[Z+-]|\z)", "$1:$2"),
+    (r"\A(\d{4})(\d\d)(\d\d)T", "$1-$2-$3T"),
+    (r"\A(\d{4})(\d{3})T", "$1-$2T"),
+    (r"\A(\d{4})(W\d\d)(\d)T", "$1-$2-$3T"),
     (r"T\d\d(?=[Z+-]|\z)", "$0:00"),
     (r"T\d\d:\d\d(?=[Z+-]|\z)", "$0:00"),
     (",", "."),
     (r"T[\d:.]+\z", "$0Z"),
 )
 
+# Three steps read a time that isn't in that form, each as SQL on the ``time`` of the step before.
+_IN_EXTENDED_FORMAT = reduce(
+    lambda text, rule: f"regexp_replace({text}, r'{rule[0]}', r'{rule[1]}')",
+    _RESPELLINGS,
+    # A date in basic format can't go with a time in extended format.
+    r"CASE WHEN time NOT RLIKE r'\A[\dW]+T\d\d:' THEN time END",
+)
+
+_NEW_YEAR = "try_cast(left(time, 4) || '-01-01' AS date)"
+_ORDINAL = r"try_cast(regexp_extract(time, r'\A\d{4}-(\d{3})T') AS int)"
+_WEEK = r"try_cast(regexp_extract(time, r'\A\d{4}-W(\d\d)-[1-7]T') AS int)"
+_WEEKDAY = "try_cast(substr(time, 10, 1) AS int)"
+_ORDINAL_DATE = f"date_add({_NEW_YEAR}, {_ORDINAL} - 1)"
+# Week 1 is the one with 4 January in it.
+_WEEK_DATE = f"date_add(trunc(date_add({_NEW_YEAR}, 3), 'week'), 7 * {_WEEK} + {_WEEKDAY} - 8)"
+_WITH_CALENDAR_DATE = f"""CASE
+    WHEN dayofyear({_ORDINAL_DATE}) = {_ORDINAL} THEN string({_ORDINAL_DATE}) || substr(time, 9)
+    WHEN weekofyear({_WEEK_DATE}) = {_WEEK} THEN string({_WEEK_DATE}) || substr(time, 11)
+    ELSE time
+END"""
+
+_AFTER_LEAP = "(try_cast(overlay(time PLACING '59' FROM 18) AS timestamp) + INTERVAL 1 SECOND)"
+_AS_TIMESTAMP = rf"""CASE
+    WHEN time NOT RLIKE r'\A{_TO_THE_MINUTE}:\d\d{_FRACTION}{_ZONE}\z' THEN NULL
+    WHEN substr(time, 18, 2) <> '60' THEN try_cast(time AS timestamp)
+    WHEN unix_seconds({_AFTER_LEAP}) % 86400 <> 0 THEN NULL
+    WHEN day(date_from_unix_date(int(unix_seconds({_AFTER_LEAP}) div 86400))) = 1 THEN {_AFTER_LEAP}
+END"""
+
+_ANY_TIME = rf"""CASE
+    WHEN time RLIKE r'\A{_TO_THE_MINUTE}:[0-5]\d{_FRACTION}{_ZONE}\z'
+        THEN try_cast(time AS timestamp)
+    WHEN time IS NOT NULL THEN transform(
+        transform(array({_IN_EXTENDED_FORMAT}), time -> {_WITH_CALENDAR_DATE}),
+        time -> {_AS_TIMESTAMP}
+    )[0]
+END"""
+
 
 def parse_integer(text: Column) -> Column:
     """A 64-bit integer written in decimal digits."""
@@ -40,17 +84,16 @@ def parse_text(value: Column) -> Column:
     return F.when(~F.schema_of_variant(value).endswith(">"), value.cast("string"))
 
 
-def _in_extended_format(text: Column) -> Column:
-    for pattern, replacement in _RESPELLINGS:
-        text = F.regexp_replace(text, pattern, replacement)
-    return text
+def parse_times(*texts: Column) -> Column:
+    """An array of ISO-8601 times: calendar, ordinal or week dates, in basic or extended format.
 
+    Minutes and seconds default to 0 and the zone to UTC. A leap second may end any month, and is
+    read as the second that follows it. The expression is large and takes long to plan, so one call
+    should serve all times of a row.
+    """
+    return F.call_function("transform", F.array(*texts), F.expr(f"time -> {_ANY_TIME}"))
 
-def parse_time(text: Column) -> Column:
-    """An ISO-8601 date with a time of day, in basic or extended format.
 
-    Minutes and seconds default to 0 and the zone to UTC.
-    """
-    complete = rf"\A{_TO_THE_SECOND}{_ZONE}\z"
-    respelled = F.regexp_extract(_in_extended_format(text), complete, 0)
-    return F.when(text.rlike(complete), text).otherwise(respelled).try_cast("timestamp")
+def parse_time(text: Column) -> Column:
+    """:func:`parse_times` for a single one."""
+    return parse_times(text)[0]

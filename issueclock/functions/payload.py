@@ -7,20 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructType, TimestampType
 
 from issueclock.functions.columns import flag, or_zero
-from issueclock.functions.parsing import parse_boolean, parse_integer, parse_text, parse_time
+from issueclock.functions.parsing import parse_boolean, parse_integer, parse_text, parse_times
 from issueclock.schemas import CREATOR, LABEL, MILESTONE
 
-_CONVERSIONS = {
-    BooleanType(): parse_boolean,
-    LongType(): parse_integer,
-    StringType(): parse_text,
-    TimestampType(): parse_time,
-}
+_CONVERSIONS = {BooleanType(): parse_boolean, LongType(): parse_integer, StringType(): parse_text}
 
 
 def _conform(raw: Column, target: StructType) -> Column:
-    fields = [_CONVERSIONS[field.dataType](raw[field.name]).alias(field.name) for field in target]
-    return F.when(raw.isNotNull(), F.struct(*fields))
+    timed = [field.name for field in target if field.dataType == TimestampType()]
+
+    def converted(times: Column | None) -> Column:
+        values = (
+            times[timed.index(f.name)] if f.name in timed else _CONVERSIONS[f.dataType](raw[f.name])
+            for f in target
+        )
+        return F.struct(*(value.alias(name) for value, name in zip(values, target.names)))
+
+    if not timed:
+        return F.when(raw.isNotNull(), converted(None))
+    # As the argument of a lambda, the times are parsed once and not once per field.
+    times = F.array(parse_times(*(raw[name] for name in timed)))
+    return F.when(raw.isNotNull(), F.transform(times, converted)[0])
 
 
 def extract_creator(user: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from issueclock.functions.parsing import parse_integer, parse_text, parse_time
+from issueclock.functions.parsing import parse_integer, parse_text, parse_times
 from issueclock.functions.payload import (
     assignee_count,
     extract_creator,
@@ -101,13 +101,19 @@ def _envelope_text(event: Column, path: str) -> Column:
     return F.when(F.left(text, F.lit(1)).isin("{", "["), exact).otherwise(text)
 
 
-def _typed_fields(event: Column) -> Column:
+def _times(event: Column) -> Column:
+    issue = event["payload"]["issue"]
+    own = (issue[name] for name in ("created_at", "updated_at", "closed_at"))
+    return parse_times(event["created_at"], *own)
+
+
+def _typed_fields(event: Column, times: Column) -> Column:
     issue = event["payload"]["issue"]
     return F.struct(
         event["type"].alias("event_type"),
         event["payload"]["action"].alias("action"),
         parse_integer(event["id"]).alias("event_id"),
-        parse_time(event["created_at"]).alias("event_created_at"),
+        times[0].alias("event_created_at"),
         parse_integer(event["actor"]["id"]).alias("user_id"),
         _envelope_text(event, "actor.login").alias("user_login"),
         _envelope_text(event, "actor.url").alias("user_url"),
@@ -120,9 +126,9 @@ def _typed_fields(event: Column) -> Column:
         parse_integer(issue["id"]).alias("issue_id"),
         parse_integer(issue["user"]["id"]).alias("creator_id"),
         _envelope_text(event, "payload.issue.state").alias("issue_state"),
-        parse_time(issue["created_at"]).alias("issue_created_at"),
-        parse_time(issue["updated_at"]).alias("issue_updated_at"),
-        parse_time(issue["closed_at"]).alias("issue_closed_at"),
+        times[1].alias("issue_created_at"),
+        times[2].alias("issue_updated_at"),
+        times[3].alias("issue_closed_at"),
     )
 
 
@@ -141,7 +147,8 @@ def _with_event(lines: DataFrame) -> DataFrame:
     # A field of the wrong shape is a fault too, so faulty lines are checked for syntax alone.
     syntax_fault = F.from_json(framed, "absent boolean, fault string", _STRICT_JSON)["fault"]
     is_object = is_sealed & value.isNotNull() & (frame["fault"].isNull() | syntax_fault.isNull())
-    typed = parsed.withColumn("event", F.when(is_object, _typed_fields(value)))
+    timed = parsed.withColumn("times", _times(value))
+    typed = timed.withColumn("event", F.when(is_object, _typed_fields(value, F.col("times"))))
     # A generator keeps the optimizer from copying the parse into every filter above it.
     return typed.select(*lines.columns, F.explode(F.array("event")).alias("event"))
 
