@@ -6,7 +6,8 @@ it. Texts are hashed where they are read, so a conversation travels as 20 bytes
 Spark cuts the conversations into ranges of their lexicographic order, of even size however many
 share one opening or are copies, and each task builds the z-fast trie of one range. Neighboring
 ranges can share only the nodes on the way to their first and last conversation. Those seams are
-stitched together afterwards; all other nodes are final as the task gives them.
+stitched together afterwards; all other nodes are final as the task gives them. A very long
+conversation enters the trie only as far as others share it, and the rest is added as a chain.
 """
 
 from __future__ import annotations
@@ -22,11 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issueclock.llm.arrays import bounds_of, from_binary, list_array, owners_of, ranges, scrambled
+from issueclock.llm.private_tails import cut_private_tails
 from issueclock.llm.tasks import per_partition, settled, whole_text
 from issueclock.llm.zfast import Prefixes, ZFastTrie
+from issueclock.operators.ordered import GroupOrder, RunningSum
 from issueclock.operators.skew import lookup
 
 TURNS_PER_TASK = 1_000_000
+BLOCK_TURNS = 20_000
 MAX_BROADCAST_SEAM_NODES = 1_000_000
 
 _NODE = ("conv_id", "depth", "parent_conv_id")
@@ -51,10 +55,14 @@ def _identified(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return named.where(F.col("conv_id").isNotNull())
 
 
-def _sequences(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+def _hashed(turns: DataFrame) -> DataFrame:
+    size = F.octet_length(whole_text()).alias("size")
+    return _identified(turns, "turn", _symbol().alias("symbol"), size)
+
+
+def _sequences(hashed: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """Per ``conv_id``: its turns' ``symbols`` end to end, and their ``sizes``."""
-    step = F.struct("turn", _symbol().alias("symbol"), F.octet_length(whole_text()).alias("size"))
-    steps = _identified(turns, step.alias("step"))
+    steps = hashed.select("conv_id", F.struct("turn", "symbol", "size").alias("step"))
     if conversations is not None:
         steps = steps.unionByName(_identified(conversations), allowMissingColumns=True)
     ordered = steps.groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
@@ -165,8 +173,8 @@ class PrefixTrie:
             whole_text("role").alias("role"),
             whole_text().alias("text"),
         )
-        depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "symbol"))
-        placed = named.select("conv_id", depth.cast("long").alias("depth"), "role", "text")
+        order = GroupOrder(named, ["conv_id"], ["turn", "symbol"])
+        placed = order.annotate(named, depth=RunningSum(F.lit(1))).drop("turn", "symbol")
         return self.nodes.join(placed, ["conv_id", "depth"], "left")
 
 
@@ -175,6 +183,7 @@ def build_prefix_trie(
     conversations: DataFrame | None = None,
     *,
     turns_per_task: int = TURNS_PER_TASK,
+    block_turns: int = BLOCK_TURNS,
 ) -> PrefixTrie:
     """The trie of rows with ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -182,8 +191,12 @@ def build_prefix_trie(
     row is one more turn. A null role or text is empty, and a text of any length is hashed whole.
     Rows without a ``conv_id`` and all other columns are ignored. ``conversations`` may name further
     ids, which have no turns and end at the root. Without any conversation there is no node at all.
+
+    No task gathers more of a conversation than the turns that it shares with another, and
+    ``block_turns`` more. Neither that nor ``turns_per_task`` changes the result.
     """
-    sequences = settled(_sequences(turns, conversations))
+    heads, tails = cut_private_tails(_hashed(turns), block_turns)
+    sequences = settled(_sequences(heads, conversations))
     total = sequences.agg(F.sum(F.size("sizes") + 1)).first()[0] or 0
     cores = turns.sparkSession.sparkContext.defaultParallelism
     dealt = sequences.repartitionByRange(
@@ -205,8 +218,9 @@ def build_prefix_trie(
         return rows.withColumn(name, F.coalesce("least", name))
 
     nodes = found.where(~on_seam).unionByName(seams, allowMissingColumns=True)
+    nodes = renamed(nodes, "parent_seam", "parent_conv_id").select(*_NODE, *_COUNTS, "n_bytes")
     endings = found.where(F.size("ended") > 0)
-    return PrefixTrie(
-        renamed(nodes, "parent_seam", "parent_conv_id").select(*_NODE, *_COUNTS, "n_bytes"),
-        renamed(endings, "seam", "conv_id").select("conv_id", "depth", "ended"),
-    )
+    endings = renamed(endings, "seam", "conv_id").select("conv_id", "depth", "ended")
+    if tails is None:
+        return PrefixTrie(nodes, endings)
+    return PrefixTrie(tails.nodes(nodes), tails.endings(endings))

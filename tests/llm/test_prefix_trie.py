@@ -131,6 +131,39 @@ def test_a_flood_of_one_conversation_is_shared_by_the_tasks(spark):
     assert max(len(row.ended) for row in trie.endings.collect()) < 500
 
 
+def assert_trie_is_right(trie, conversations):
+    expected = all_prefixes(conversations)
+    assert unordered(trie.nodes.drop("n_bytes").collect()) == unordered(r[:-1] for r in expected)
+    ends = [(c, row.conv_id, row.depth) for row in trie.endings.collect() for c in row.ended]
+    assert sorted(c for c, _, _ in ends) == sorted(conversations)
+    assert all(conversations[c] == conversations[least][:depth] for c, least, depth in ends)
+
+
+@pytest.mark.parametrize("block_turns", [1, 4])
+def test_cutting_private_tails_changes_nothing(strained_spark, block_turns):
+    conversations = {c: turns for c, turns in random_conversations(7, 80, 20).items() if turns}
+    turns = turn_frame(strained_spark, rows_of(conversations))
+    assert_trie_is_right(build_prefix_trie(turns, block_turns=block_turns), conversations)
+
+
+def test_of_huge_conversations_only_the_shared_heads_are_gathered(strained_spark, monkeypatch):
+    endless = [("user", f"and {n}") for n in range(900)]
+    conversations = {c: turns for c, turns in random_conversations(8, 60, 4).items() if turns}
+    conversations |= {1_000: endless, 1_001: endless[:30] + endless[100:], 1_002: endless[:25]}
+    repeated = [(1_003, None, "bot", "again")] * 700
+    turns = turn_frame(strained_spark, rows_of(conversations) + repeated)
+    gathered, sequences = [], prefix_trie._sequences
+    monkeypatch.setattr(prefix_trie, "_sequences", lambda *a: gathered.append(a[0]) or sequences(*a))
+    trie = build_prefix_trie(turns, block_turns=25)
+    conversations[1_003] = [("bot", "again")] * 700
+    assert_trie_is_right(trie, conversations)
+    heads = dict(gathered[0].where("conv_id >= 1000").groupBy("conv_id").count().collect())
+    assert heads == {1_000: 50, 1_001: 50, 1_002: 25, 1_003: 25}
+    for node in trie.with_turns(turns).where("depth > 0").collect():
+        assert (node.role, node.text) == conversations[node.conv_id][node.depth - 1]
+        assert node.n_bytes == len(node.text.encode())
+
+
 def test_odd_turns(spark):
     long = "é" * 1_500_000
     rows = [
