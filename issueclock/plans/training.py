@@ -18,7 +18,7 @@ from issueclock import loader
 from issueclock.concurrency import run_together
 from issueclock.functions.resolution import resolution_class
 from issueclock.functions.times import instant, utc
-from issueclock.models import baselines, explanations, learners, survival, target_encoding
+from issueclock.models import baselines, explanations, hazards, learners, survival, target_encoding
 from issueclock.models.abandonment import CensoredMixture
 from issueclock.models.backtest import backtest_forecasts
 from issueclock.models.experiments import Fit
@@ -28,6 +28,7 @@ from issueclock.models.preparation import TABULAR
 from issueclock.models.runs import ModelRun, load_model
 from issueclock.models.stage import slot_names
 from issueclock.models.tfidf import MODEL_TERMS, TfIdf
+from issueclock.operators.calibration import BAND_STARTS, calibration
 from issueclock.operators.features import opened_issues, repo_history
 from issueclock.operators.splits import holdout, resolved
 from issueclock.plans.inputs import (
@@ -348,6 +349,50 @@ def backtest_backlog_forecast(
     return backtest_forecasts(observed, pretrained_words(data_dir, vectors, width), days, penalty)
 
 
+def boosted_closing_chances(
+    spark: SparkSession,
+    data_dir: str,
+    observed_at: datetime = OBSERVED_AT,
+    model_path: str | None = None,
+    days: tuple[int, ...] = (7, 30, 90),
+    settings: Boosting = hazards.SETTINGS,
+    periods: tuple[float, ...] = hazards.PERIOD_STARTS,
+    vectors: str | None = None,
+    width: int = VECTOR_WIDTH,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Each open issue's chance of closing within so many days, by trees that saw open issues too.
+
+    ``periods`` are the ages in hours at which the closing rate may change. The model is fitted on
+    all issues as they stood at ``observed_at``, and saved, unless a saved one is named.
+    """
+    observed = survival.observe(issue_texts(spark, data_dir), observed_at)
+    run, encoder = _run(spark, warehouse, "hazard"), pretrained_words(data_dir, vectors, width)
+    if model_path:
+        model = load_model(spark, model_path)
+    else:
+        learner = hazards.BoostedHazard(settings, periods)
+        model = hazards.fit_hazard(observed, encoder, learner=learner)
+        run.save(model)
+    return run.publish(hazards.boosted_chances(model, observed, days))
+
+
+def closing_chance_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    observed_at: datetime = OBSERVED_AT,
+    model_path: str | None = None,
+    days: tuple[int, ...] = (7, 30, 90),
+    bands: tuple[float, ...] = BAND_STARTS,
+) -> DataFrame:
+    """Whether the boosted chances held: closes expected and known per horizon and band of chance.
+
+    The issues must record the closes that followed ``observed_at``, for the longest horizon.
+    """
+    chances = boosted_closing_chances(spark, data_dir, observed_at, model_path, days)
+    return calibration(chances, ["days"], bands)
+
+
 def _issue_dataset(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
     stored = warehouse.publish(
         "opened_issues", opened_issues(fact), "Issues at opening, with their current outcome"
