@@ -55,7 +55,7 @@ class PrivateTails:
 def _cuts(placed: DataFrame, block_turns: int) -> DataFrame:
     """The conversations that go on after a block in which they are alone, and that block's end."""
     block = F.expr(f"(depth - 1) div {block_turns}").alias("block")
-    digests = (F.bit_xor(F.xxhash64(F.lit(half), "depth", "symbol")).alias(half) for half in _HALVES)
+    digests = (F.bit_xor(F.xxhash64(F.lit(h), "depth", "symbol")).alias(h) for h in _HALVES)
     so_far = Window.partitionBy("conv_id").orderBy("block")
     prefixes = (
         placed.groupBy("conv_id", "length", block)

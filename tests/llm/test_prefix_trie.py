@@ -152,8 +152,8 @@ def test_of_huge_conversations_only_the_shared_heads_are_gathered(strained_spark
     conversations |= {1_000: endless, 1_001: endless[:30] + endless[100:], 1_002: endless[:25]}
     repeated = [(1_003, None, "bot", "again")] * 700
     turns = turn_frame(strained_spark, rows_of(conversations) + repeated)
-    gathered, sequences = [], prefix_trie._sequences
-    monkeypatch.setattr(prefix_trie, "_sequences", lambda *a: gathered.append(a[0]) or sequences(*a))
+    gathered, gather = [], prefix_trie._sequences
+    monkeypatch.setattr(prefix_trie, "_sequences", lambda *a: gathered.append(a[0]) or gather(*a))
     trie = build_prefix_trie(turns, block_turns=25)
     conversations[1_003] = [("bot", "again")] * 700
     assert_trie_is_right(trie, conversations)
