@@ -118,10 +118,15 @@ class GroupOrder:
 
     ``order`` must tell the rows of a group apart. Creating the object runs one sampling job over
     ``rows``; it then serves any frame with those columns, such as a filtered one.
+
+    Where it doesn't, ``ties`` may. They are never sampled, so they can be as large as a text, and
+    rows that only they tell apart stay in one slice.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self.keys, self.order = tuple(keys), tuple(order)
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ties: Sequence[str] = ()
+    ):
+        self.keys, self.order, self.ties = tuple(keys), tuple(order), tuple(ties)
         self._group_hash = F.xxhash64(*keys)
         place = F.struct(self._group_hash.alias(_HASH), *order)
         columns = [*keys, *order]
@@ -135,13 +140,13 @@ class GroupOrder:
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """``rows`` with one more column per measure."""
         if not self._hot:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
+            window = Window.partitionBy(*self.keys).orderBy(*self.order, *self.ties)
             return rows.withColumns({name: m.within(window) for name, m in measures.items()})
 
         hashed = rows.withColumns({_GROUP: F.struct(*self.keys), _HASH: self._group_hash})
         is_hot = F.expr(f"{_HASH} IN ({', '.join(map(str, self._hot))})")
         sliced = hashed.withColumn(_SLICE, F.when(is_hot, self._cuts_passed()).otherwise(-1))
-        window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order, *self.ties)
         within = sliced.withColumns({name: m.within(window) for name, m in measures.items()})
         # Each slice begins at a sampled row or at a hot group's first, which bounds the broadcast.
         carries = F.broadcast(self._carries(sliced.where(is_hot), measures))
@@ -152,7 +157,7 @@ class GroupOrder:
         return within.join(carries, [_GROUP, _SLICE], "left").select(*rows.columns, *values)
 
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        position = F.struct(*self.order)
+        position = F.struct(*self.order, *self.ties)
         summaries = sliced.groupBy(*self.keys, _SLICE).agg(
             *(measure.summary(position).alias(name) for name, measure in measures.items())
         )
