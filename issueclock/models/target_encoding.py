@@ -38,7 +38,7 @@ def _target() -> Column:
     return (F.log1p("actual_hours") * _UNITS).cast("bigint").cast("decimal(20, 0)").alias("target")
 
 
-def _categories() -> Column:
+def issue_categories() -> Column:
     """An issue's distinct ``(field, category)``. Label names keep their case and white space."""
 
     def entry(field: str, value: Column) -> Column:
@@ -81,7 +81,8 @@ def ordered_encodings(
     A seed orders them by the MD5 of seed and id. Both running sums, over all issues and over those
     of one category, are cut into slices, so no task gets the whole of a large group.
     """
-    issues = checkpointed(train.select("issue_id", _target(), _categories().alias("categories")))
+    categories = issue_categories().alias("categories")
+    issues = checkpointed(train.select("issue_id", _target(), categories))
     drawn = per_seed(issues, seeds).withColumn("draw", F.md5(F.concat_ws(":", "seed", "issue_id")))
     prior = or_zero(F.try_divide("total", "earlier")).alias("prior")
     placed = checkpointed(_with_history(drawn, "seed").select(*drawn.columns, prior))
@@ -115,7 +116,7 @@ class TargetStatistics(Stage):
     def gather(cls, train: DataFrame, path: str, prior_weight: float = 1.0) -> TargetStatistics:
         """Write the statistics of all ``train`` issues to the new folder ``path``."""
         total = F.sum("target").cast("double") / _UNITS
-        entries = train.select(_target(), F.inline(_categories())).groupBy("field", "category")
+        entries = train.select(_target(), F.inline(issue_categories())).groupBy("field", "category")
         entries.agg(F.count("*").alias("issues"), total.alias("total")).write.parquet(path)
         prior = train.select(_target()).agg(or_zero(F.try_divide(total, F.count("*")))).first()[0]
         return cls(path, prior, prior_weight)
@@ -127,7 +128,7 @@ class TargetStatistics(Stage):
     def encodings(self, issues: DataFrame) -> DataFrame:
         """``(issue_id, field, category, history_issues, encoded)`` of issues not trained on."""
         key = F.concat_ws(":", "field", "category").alias("key")
-        entries = issues.select("issue_id", F.inline(_categories())).select("*", key)
+        entries = issues.select("issue_id", F.inline(issue_categories())).select("*", key)
         known = self.table(issues.sparkSession).select(key, "issues", "total")
         prior, weight = F.lit(self["prior"]), self["prior_weight"]
         encoding = _smoothed(or_zero("total"), or_zero("issues"), prior, weight)

@@ -22,6 +22,7 @@ from issueclock.models import baselines, explanations, hazards, learners, surviv
 from issueclock.models.abandonment import CensoredMixture
 from issueclock.models.backtest import backtest_forecasts
 from issueclock.models.experiments import Fit
+from issueclock.models.frailty import category_speeds
 from issueclock.models.learners import Boosting, Encoder, fit_boosted, predict_resolution
 from issueclock.models.least_absolute import fit_least_absolute
 from issueclock.models.preparation import TABULAR
@@ -349,6 +350,16 @@ def backtest_backlog_forecast(
     return backtest_forecasts(observed, pretrained_words(data_dir, vectors, width), days, penalty)
 
 
+def _hazard_model(
+    observed: DataFrame, run: ModelRun, model_path: str | None, encoder: Encoder, learner: Estimator
+) -> PipelineModel:
+    if model_path:
+        return load_model(observed.sparkSession, model_path)
+    model = hazards.fit_hazard(observed, encoder, learner=learner)
+    run.save(model)
+    return model
+
+
 def boosted_closing_chances(
     spark: SparkSession,
     data_dir: str,
@@ -368,12 +379,8 @@ def boosted_closing_chances(
     """
     observed = survival.observe(issue_texts(spark, data_dir), observed_at)
     run, encoder = _run(spark, warehouse, "hazard"), pretrained_words(data_dir, vectors, width)
-    if model_path:
-        model = load_model(spark, model_path)
-    else:
-        learner = hazards.BoostedHazard(settings, periods)
-        model = hazards.fit_hazard(observed, encoder, learner=learner)
-        run.save(model)
+    learner = hazards.BoostedHazard(settings, periods)
+    model = _hazard_model(observed, run, model_path, encoder, learner)
     return run.publish(hazards.boosted_chances(model, observed, days))
 
 
@@ -393,6 +400,28 @@ def closing_chance_calibration(
     return calibration(chances, ["days"], bands)
 
 
+def category_closing_speeds(
+    spark: SparkSession,
+    data_dir: str,
+    observed_at: datetime = OBSERVED_AT,
+    model_path: str | None = None,
+    settings: Boosting = hazards.SETTINGS,
+    vectors: str | None = None,
+    width: int = VECTOR_WIDTH,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """How much sooner each repository, author and label closes than its issues would suggest.
+
+    A ``speed`` of 2 is twice the rate that the boosted model expects from text, counts and age.
+    Open issues count for as long as they have been open.
+    """
+    observed = survival.observe(issue_texts(spark, data_dir), observed_at)
+    run, encoder = _run(spark, warehouse, "speed"), pretrained_words(data_dir, vectors, width)
+    model = _hazard_model(observed, run, model_path, encoder, hazards.BoostedHazard(settings))
+    labelled = observed.withColumn("categories", target_encoding.issue_categories())
+    return run.publish(category_speeds(hazards.expected_closes(model, labelled, "categories")))
+
+
 def _issue_dataset(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
     stored = warehouse.publish(
         "opened_issues", opened_issues(fact), "Issues at opening, with their current outcome"

@@ -100,7 +100,7 @@ def test_it_beats_the_linear_model_and_trees_that_see_only_closed_issues(planted
     observed, model, _ = planted
 
     def brier(chances):
-        return chances.agg(F.avg((F.col("chance") - F.col("did_close").cast("int")) ** 2)).first()[0]
+        return chances.selectExpr("avg(pow(chance - int(did_close), 2))").first()[0]
 
     own = brier(boosted_chances(model, observed, [7]))
     assert own < 0.7 * brier(boosted_chances(fit(observed.where("NOT is_open")), observed, [7]))
