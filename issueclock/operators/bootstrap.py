@@ -8,12 +8,14 @@ summed in one pass over a row per repository, and every pair of configurations g
 from __future__ import annotations
 
 import math
-from itertools import accumulate
+from collections.abc import Callable, Mapping
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issueclock.operators.metrics import absolute_error, is_usable
+from issueclock.functions.resolution import resolution_class
+from issueclock.operators.metrics import CLASSES, absolute_error, is_usable, mean_of_known
 from issueclock.operators.splits import SEED, md5_number
 
 REPLICATES, CONFIDENCE = 1_000, 0.95
@@ -22,52 +24,54 @@ REPLICATES, CONFIDENCE = 1_000, 0.95
 _CUMULATIVE = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(13)))
 _PAIR = ("config_a", "config_b")
 
+# Gives a replicate's weighted sum of the term with some name.
+_Total = Callable[[str], Column]
+
 
 def poisson_weight(draw: Column) -> Column:
     """The least k whose cumulative probability exceeds a ``draw`` from ``[0, 1)``."""
     return sum((draw >= bound).cast("int") for bound in _CUMULATIVE)
 
 
-def _differences_by_repo(scored: DataFrame, split: str) -> DataFrame:
-    """Per repository, a list of each pair's shared ``issues`` and their summed ``difference``."""
-    errors = scored.where((F.col("split") == split) & is_usable()).select(
-        "issue_id", "repo_id", "config", absolute_error()
+def _sums_by_repo(
+    scored: DataFrame, split: str, outcome: Column, terms: Mapping[str, Column]
+) -> DataFrame:
+    """Per repository, a list of each pair's shared ``issues`` and their summed ``terms``.
+
+    The terms find the two configurations' ``outcome`` in the columns ``a`` and ``b``.
+    """
+    outcomes = scored.where((F.col("split") == split) & is_usable()).select(
+        "issue_id", "repo_id", "config", outcome
     )
-    a, b = (errors.toDF("issue_id", "repo_id", f"config_{s}", f"error_{s}") for s in "ab")
+    a, b = (outcomes.toDF("issue_id", "repo_id", f"config_{side}", side) for side in "ab")
     sums = (
         a.join(b, ["issue_id", "repo_id"])
         .where("config_a < config_b")
         .groupBy("repo_id", *_PAIR)
-        .agg(F.count("*").alias("issues"), F.expr("sum(error_a - error_b)").alias("difference"))
+        .agg(F.count("*").alias("issues"), *(F.sum(terms[name]).alias(name) for name in terms))
     )
-    entry = F.struct(*_PAIR, "issues", "difference")
+    entry = F.struct(*_PAIR, "issues", *terms)
     # Each of these small rows makes much work, which Spark can't tell from their size.
     tasks = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_repo = sums.repartition(tasks, "repo_id").groupBy("repo_id")
     return by_repo.agg(F.collect_list(entry).alias("pairs"))
 
 
-def error_difference_intervals(
-    scored: DataFrame,
-    replicates: int = REPLICATES,
-    confidence: float = CONFIDENCE,
-    seed: int = SEED,
-    split: str = "test",
+def _intervals(
+    by_repo: DataFrame,
+    difference: Callable[[_Total], Column],
+    name: str,
+    replicates: int,
+    confidence: float,
+    seed: int,
 ) -> DataFrame:
-    """For each pair of configurations: a's error less b's on the issues that both scored.
-
-    ``scored`` has each configuration's issue once. ``ci_low`` and ``ci_high`` are quantiles of the
-    replicates in which any of the pair's repositories has weight, and the difference
-    ``is_significant`` if 0 lies strictly outside them.
-    """
     if replicates < 1 or not 0 < confidence < 1:
         raise ValueError("replicates must be positive, and confidence between 0 and 1")
     replicate, weight = F.col("replicate"), F.col("weight")
     # Replicate 0 is the sample itself.
     is_sample = replicate == 0
     weighted = (
-        _differences_by_repo(scored, split)
-        .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
+        by_repo.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
         .withColumn("draw", md5_number(F.lit(seed), replicate, F.col("repo_id")) / 2**32)
         .withColumn("weight", F.when(is_sample, 1).otherwise(poisson_weight(F.col("draw"))))
         .select("replicate", "weight", F.inline(F.when(weight > 0, F.col("pairs"))))
@@ -75,15 +79,66 @@ def error_difference_intervals(
     values = weighted.groupBy(*_PAIR, "replicate").agg(
         F.count("*").alias("repos"),
         F.sum("issues").alias("issues"),
-        (F.sum(weight * F.col("difference")) / F.sum(weight * F.col("issues"))).alias("value"),
+        difference(lambda term: F.sum(weight * F.col(term))).alias("value"),
     )
     shares = [(1 - confidence) / 2, (1 + confidence) / 2]
     ends = F.percentile(F.when(~is_sample, F.col("value")), shares)
     return values.groupBy(*_PAIR).agg(
         F.max("issues").alias("paired_issues"),
         F.max("repos").alias("repos"),
-        F.max(F.when(is_sample, F.col("value"))).alias("mae_difference"),
+        F.max(F.when(is_sample, F.col("value"))).alias(name),
         ends[0].alias("ci_low"),
         ends[1].alias("ci_high"),
         ((ends[0] > 0) | (ends[1] < 0)).eqNullSafe(True).alias("is_significant"),
     )
+
+
+def error_difference_intervals(
+    scored: DataFrame,
+    replicates: int = REPLICATES,
+    confidence: float = CONFIDENCE,
+    seed: int = SEED,
+    split: str = "test",
+) -> DataFrame:
+    """For each pair of configurations: a's error less b's on the issues that both scored.
+
+    ``scored`` has each configuration's issue once. ``ci_low`` and ``ci_high`` are quantiles of the
+    replicates in which any of the pair's repositories has weight, and the difference
+    ``is_significant`` if 0 lies strictly outside them.
+    """
+
+    def difference(total: _Total) -> Column:
+        return total("excess") / total("issues")
+
+    by_repo = _sums_by_repo(scored, split, absolute_error(), {"excess": F.col("a") - F.col("b")})
+    return _intervals(by_repo, difference, "mae_difference", replicates, confidence, seed)
+
+
+def f1_difference_intervals(
+    scored: DataFrame,
+    replicates: int = REPLICATES,
+    confidence: float = CONFIDENCE,
+    seed: int = SEED,
+    split: str = "test",
+) -> DataFrame:
+    """:func:`error_difference_intervals` for a's macro F1 less b's; here more is better.
+
+    F1 is no mean over issues, so each replicate works it out anew from its weighted counts. A class
+    that is neither true nor predicted there is left out of that configuration's mean.
+    """
+
+    def macro_f1(total: _Total, side: str) -> Column:
+        own = [f"{side}{label}" for label in CLASSES]
+        return mean_of_known([F.try_divide(total(f"hits_{n}"), total(f"marks_{n}")) for n in own])
+
+    def difference(total: _Total) -> Column:
+        return macro_f1(total, "a") - macro_f1(total, "b")
+
+    terms = {}
+    for side, label in product("ab", CLASSES):
+        is_true, is_predicted = ((F.col(side)[place] == label).cast("int") for place in range(2))
+        terms[f"hits_{side}{label}"] = 2 * is_true * is_predicted
+        terms[f"marks_{side}{label}"] = is_true + is_predicted
+    classes = F.array(resolution_class("actual_hours"), resolution_class("predicted_hours"))
+    by_repo = _sums_by_repo(scored, split, classes, terms)
+    return _intervals(by_repo, difference, "f1_difference", replicates, confidence, seed)

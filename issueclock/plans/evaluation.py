@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issueclock.operators import bootstrap, metrics
+from issueclock.operators import bootstrap, conformal, metrics
 from issueclock.operators.concordance import concordance
 from issueclock.operators.splits import SEED
 from issueclock.schemas import LOGGED_PREDICTIONS
@@ -66,3 +66,21 @@ def error_difference_intervals(
     """Whether a gain is real: an interval for each pair's difference in test error."""
     logged = _logged(spark, data_dir)
     return bootstrap.error_difference_intervals(logged, replicates, confidence, seed)
+
+
+def f1_difference_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    replicates: int = bootstrap.REPLICATES,
+    confidence: float = bootstrap.CONFIDENCE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Whether a gain in macro F1 is real: an interval for each pair's difference in test F1."""
+    return bootstrap.f1_difference_intervals(_logged(spark, data_dir), replicates, confidence, seed)
+
+
+def prediction_intervals(
+    spark: SparkSession, data_dir: str, percent: int = conformal.PERCENT
+) -> DataFrame:
+    """A range around each test prediction, as wide as its configuration's validation errors ask."""
+    return conformal.prediction_intervals(_logged(spark, data_dir), percent)

@@ -91,14 +91,7 @@ SELECT config, count(*) AS repos,
 FROM repo_errors r GROUP BY config
 """
 
-ERROR_DIFFERENCE_INTERVALS = f"""
-WITH {_LOGGED},
-paired AS (
-    SELECT a.config AS config_a, b.config AS config_b, repo_id, count(*) AS issues,
-        sum(a.miss - b.miss) AS difference
-    FROM tested a JOIN tested b USING (issue_id, repo_id)
-    WHERE a.config < b.config GROUP BY ALL
-),
+_WEIGHTS = """
 poisson AS (
     SELECT k, sum(exp(-1) / factorial(k::INT)) OVER (ORDER BY k) AS cumulative FROM range(20) t(k)
 ),
@@ -107,19 +100,93 @@ weights AS (
     FROM (SELECT DISTINCT repo_id FROM paired), range(1, 1001) t(replicate), poisson
     WHERE cumulative > ('0x' || md5('42:' || replicate || ':' || repo_id)[:8])::BIGINT / 2 ** 32
     GROUP BY ALL
+)"""
+
+_INTERVALS = """
+intervals AS (
+    SELECT config_a, config_b, quantile_cont(mean, 0.025) AS ci_low,
+        quantile_cont(mean, 0.975) AS ci_high
+    FROM replicates GROUP BY ALL
+)"""
+
+ERROR_DIFFERENCE_INTERVALS = f"""
+WITH {_LOGGED},
+paired AS (
+    SELECT a.config AS config_a, b.config AS config_b, repo_id, count(*) AS issues,
+        sum(a.miss - b.miss) AS difference
+    FROM tested a JOIN tested b USING (issue_id, repo_id)
+    WHERE a.config < b.config GROUP BY ALL
 ),
+{_WEIGHTS},
 replicates AS (
     SELECT config_a, config_b, sum(weight * difference) / sum(weight * issues) AS mean
     FROM paired JOIN weights USING (repo_id) WHERE weight > 0
     GROUP BY config_a, config_b, replicate
 ),
-intervals AS (
-    SELECT config_a, config_b, quantile_cont(mean, 0.025) AS ci_low,
-        quantile_cont(mean, 0.975) AS ci_high
-    FROM replicates GROUP BY ALL
-)
+{_INTERVALS}
 SELECT config_a, config_b, sum(issues)::BIGINT AS paired_issues, count(*) AS repos,
     sum(difference) / sum(issues) AS mae_difference, ci_low, ci_high,
     ci_low > 0 OR ci_high < 0 AS is_significant
 FROM paired JOIN intervals USING (config_a, config_b) GROUP BY ALL
 """
+
+
+def _weighted_macro_f1(side: str) -> str:
+    scores = [
+        f"""sum(2 * weight * (actual_{side} = {label} AND predicted_{side} = {label})::INT)
+        / nullif(
+            sum(weight * ((actual_{side} = {label})::INT + (predicted_{side} = {label})::INT)), 0
+        )"""
+        for label in range(3)
+    ]
+    total = " + ".join(f"coalesce({score}, 0)" for score in scores)
+    return f"({total}) / list_count([{', '.join(scores)}])"
+
+
+_F1_DIFFERENCE = f"{_weighted_macro_f1('a')} - {_weighted_macro_f1('b')}"
+
+F1_DIFFERENCE_INTERVALS = f"""
+WITH {_LOGGED},
+classed AS (
+    SELECT config, issue_id, repo_id, {hours_class("actual_hours")} AS actual,
+        {hours_class("predicted_hours")} AS predicted
+    FROM tested
+),
+paired AS (
+    SELECT a.config AS config_a, b.config AS config_b, repo_id, a.actual AS actual_a,
+        b.actual AS actual_b, a.predicted AS predicted_a, b.predicted AS predicted_b,
+        count(*) AS issues
+    FROM classed a JOIN classed b USING (issue_id, repo_id)
+    WHERE a.config < b.config GROUP BY ALL
+),
+{_WEIGHTS},
+replicates AS (
+    SELECT config_a, config_b, {_F1_DIFFERENCE} AS mean
+    FROM (SELECT * REPLACE (weight * issues AS weight) FROM paired JOIN weights USING (repo_id))
+    WHERE weight > 0 GROUP BY config_a, config_b, replicate
+),
+{_INTERVALS}
+SELECT config_a, config_b, sum(issues)::BIGINT AS paired_issues, count(DISTINCT repo_id) AS repos,
+    {_F1_DIFFERENCE} AS f1_difference, ci_low, ci_high, ci_low > 0 OR ci_high < 0 AS is_significant
+FROM (SELECT *, issues AS weight FROM paired) JOIN intervals USING (config_a, config_b)
+GROUP BY config_a, config_b, ci_low, ci_high
+"""
+
+PREDICTION_INTERVALS = f"""
+WITH {_LOGGED},
+ratios AS (
+    SELECT *, 1 + greatest(predicted_hours, 0) AS scale,
+        CASE WHEN miss IS NOT NULL AND actual_hours >= 0
+            THEN (1 + actual_hours) / scale END AS ratio
+    FROM logged WHERE isfinite(predicted_hours)
+),
+sorted AS (
+    SELECT config, list_sort(list(ratio)) AS own, (count(*) + 1) // 10 AS place
+    FROM ratios WHERE split = 'validation' AND ratio IS NOT NULL GROUP BY config
+),
+bounds AS (SELECT config, own[place] AS low, own[-place] AS high FROM sorted WHERE place > 0)
+SELECT config, issue_id, predicted_hours, greatest(low * scale - 1, 0) AS low_hours,
+    CASE WHEN high IS NOT NULL THEN greatest(high * scale - 1, 0) END AS high_hours,
+    CASE WHEN ratio IS NOT NULL THEN coalesce(ratio BETWEEN low AND high, true) END AS is_covered
+FROM ratios LEFT JOIN bounds USING (config) WHERE split = 'test'
+"""

@@ -92,6 +92,8 @@ STATEMENTS = {
     features.ordered_target_encoding: features_sql.ORDERED_TARGET_STATISTICS,
     features.split_by_linked_repos: features_sql.LINKED_REPO_SPLITS,
     evaluation.error_difference_intervals: evaluation_sql.ERROR_DIFFERENCE_INTERVALS,
+    evaluation.f1_difference_intervals: evaluation_sql.F1_DIFFERENCE_INTERVALS,
+    evaluation.prediction_intervals: evaluation_sql.PREDICTION_INTERVALS,
 }
 
 
