@@ -158,3 +158,10 @@ def test_the_sample_backlog_is_foreseen(spark, large_sample_dir):
     assert chances.issue_id.is_unique
     assert chances.chance.mean() == pytest.approx(share, rel=0.35)
     assert ((chances.chance - chances.did_close) ** 2).mean() < 0.85 * share * (1 - share)
+
+
+@pytest.mark.parametrize(
+    "job", [training.closing_chance_calibration, training.category_closing_speeds]
+)
+def test_empty_tables_give_no_rows(spark, empty_dir, job):
+    assert job(spark, empty_dir).isEmpty()
