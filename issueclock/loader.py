@@ -106,9 +106,13 @@ def upsert_dimension(accepted: DataFrame, warehouse: Warehouse, table: Table) ->
     return BucketedDimension(warehouse, table).merge(dimensions.derivation(table).build(accepted))
 
 
-def upsert_with_outcomes(lines: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
-    """:func:`upsert_dimension` from lines; returns the dimension with each id's outcome."""
-    accepted = events.accepted_keys(lines, list(dimensions.derivation(table).sources.values()))
+def dimension_keys(lines: DataFrame, table: Table) -> DataFrame:
+    """The accepted events with just what the dimension ``table`` takes of them, parsed once."""
+    return events.accepted_keys(lines, list(dimensions.derivation(table).sources.values()))
+
+
+def upsert_with_outcomes(accepted: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
+    """:func:`upsert_dimension`, but returns the whole dimension with each id's outcome."""
     changes = upsert_dimension(accepted, warehouse, table)
     stored = warehouse.read(table).join(changes.select("id", "outcome"), "id", "left")
     return stored.fillna("unchanged", "outcome")

@@ -136,8 +136,12 @@ def _upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None, table: Table
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(spark)
-    warehouse.fill_if_empty(table, read_table(spark, data_dir, table))
-    return loader.upsert_with_outcomes(archive_lines(spark, data_dir), warehouse, table)
+    _, accepted = run_together(
+        spark,
+        partial(warehouse.fill_if_empty, table, read_table(spark, data_dir, table)),
+        lambda: loader.dimension_keys(archive_lines(spark, data_dir), table),
+    )
+    return loader.upsert_with_outcomes(accepted, warehouse, table)
 
 
 def upsert_dim_repo(
