@@ -50,6 +50,17 @@ def skewed(spark, configure):
     return spark.range(300_000).select("id", key.alias("key"), F.lit(1.5).alias("value"))
 
 
+@pytest.mark.parametrize("sample_every", [3, 1_000_000])
+def test_further_columns_settle_ties_within_slices(spark, configure, sample_every):
+    configure({skew.SAMPLE_SETTING: str(sample_every)})
+    rows = [("hot", n % 100, f"text {n * 7 % 300}") for n in range(300)]
+    frame = spark.createDataFrame(rows, "key string, step int, text string")
+    order = GroupOrder(frame, ["key"], ["step"], ties=["text"])
+    found = order.annotate(frame, place=RunningSum(F.lit(1)), previous=Previous("text"))
+    expected = zip(sorted(rows), range(1, 301), [None, *((row[2],) for row in sorted(rows))])
+    assert found.orderBy("place").collect() == [(*row, *more) for row, *more in expected]
+
+
 @pytest.mark.parametrize("sample_every", [1, 7, 1_000_000])
 def test_sliced_windows_equal_a_plain_loop(spark, configure, sample_every):
     configure({skew.SAMPLE_SETTING: str(sample_every)})
