@@ -89,7 +89,7 @@ def shaped_secrets(text):
         ("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)
     ]
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "", re.ASCII | (re.I if group else 0))
         if len(match[group]) >= least

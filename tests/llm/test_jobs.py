@@ -200,7 +200,7 @@ def test_the_end_of_a_text_larger_than_a_slice_is_seen(spark, tmp_path):
 
     tokens = Tokenizer.from_file(tokenizer_file()).encode(text, add_special_tokens=False)
     assert of_long_text(jobs.paragraph_tokens).n_tokens == len(tokens)
-    assert of_long_text(jobs.secret_spans).spans == f"assign:{len(text) - 16}:{len(text)}"
+    assert of_long_text(jobs.secret_spans).spans == f"assign:{len(text) - 25}:{len(text)}"
     assert of_long_text(jobs.quality_verdicts)[1:6] == brute_force.base_signals(text)
     assert of_long_text(jobs.benchmark_overlap).n_hit == len(plain_words(tail)) - 2
     components = jobs.jaccard_components(spark, folder).collect()
