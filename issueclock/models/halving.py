@@ -4,11 +4,13 @@ All settings get a few trees. The better half then gets a larger budget, and so
 are fitted for settings that may win. Every rung uses all rows. MLlib's booster can't take up a
 model again, so the trees are fitted one at a time, just as it would fit them. No tree is fitted
 twice, and a setting stops with the very tree at which its validation error runs out of patience.
+On many rows, the settings that are still growing share their passes over rows binned just once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import astuple, dataclass, field, replace
 from functools import partial
 
@@ -17,13 +19,16 @@ from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
     GBTRegressionModel,
+    GBTRegressor,
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issueclock.concurrency import run_together
+from issueclock.models import boosting
 from issueclock.models.learners import BoostedLogHours, Boosting, Encoder, Hours, ensemble_of
 from issueclock.models.preparation import FeatureVector
+from issueclock.models.stage import slot_names
 from issueclock.operators.keyed import union_all
 from issueclock.operators.metrics import absolute_error
 from issueclock.sources.storage import checkpointed
@@ -45,7 +50,7 @@ _RANKING = (
 _PREDICTIONS = "rung int, rank int, issue_id bigint, actual_hours double, predicted_hours double"
 
 
-@dataclass
+@dataclass(eq=False)
 class Trial:
     """One setting's ``trees`` so far, and the validation error after each."""
 
@@ -60,21 +65,60 @@ class Trial:
     def model(self, spark: SparkSession, trees: int) -> GBTRegressionModel:
         return ensemble_of(spark, self.trees[:trees], self.settings.learning_rate)
 
-    def grow(self, rows: DataFrame, validation: DataFrame, budget: int, patience: int) -> None:
-        """Add trees up to ``budget``, or until ``patience`` of them have brought no improvement."""
-        spark, params = rows.sparkSession, self.settings.as_params()
+    def wants_tree(self, budget: int, patience: int) -> bool:
+        """Up to ``budget``, or until ``patience`` trees have brought no improvement."""
+        return not self.trees or len(self.trees) < min(budget, self.best_trees + patience)
+
+    def add_tree(self, rows: DataFrame) -> None:
+        params = self.settings.as_params()
         learner = DecisionTreeRegressor(**{name: params[name] for name in _TREE_PARAMS})
-        so_far = self.model(spark, len(self.trees)) if self.trees else None
-        while len(self.trees) < (min(budget, self.best_trees + patience) if self.trees else 1):
+        if self.trees:
             # After the first, a tree learns the slope of the squared loss.
-            slope = 2 * (F.col("label") - F.col("prediction"))
-            wanted = rows if so_far is None else so_far.transform(rows).withColumn("label", slope)
-            self.trees.append(learner.fit(wanted.select("features", "label")))
-            so_far = self.model(spark, len(self.trees))
-            # Decimals add up exactly, so equal models tie however the rows are divided.
-            error = F.avg(absolute_error().try_cast("decimal(28, 12)"))
-            scored = Hours().transform(so_far.transform(validation))
-            self.errors.append(float(scored.agg(error).first()[0]))
+            scored = self.model(rows.sparkSession, len(self.trees)).transform(rows)
+            rows = scored.withColumn("label", 2 * (F.col("label") - F.col("prediction")))
+        self.trees.append(learner.fit(rows.select("features", "label")))
+
+    def validate(self, validation: DataFrame) -> None:
+        """Note the error of all trees so far."""
+        so_far = self.model(validation.sparkSession, len(self.trees))
+        # Decimals add up exactly, so equal models tie however the rows are divided.
+        error = F.avg(absolute_error().try_cast("decimal(28, 12)"))
+        scored = Hours().transform(so_far.transform(validation))
+        self.errors.append(float(scored.agg(error).first()[0]))
+
+
+# Takes a rung's trials and its budget, and adds trees to them for as long as they want any.
+Growth = Callable[[list[Trial], int], None]
+
+
+@contextmanager
+def _growth(
+    trials: list[Trial], rows: DataFrame, count: int, held_out: DataFrame, patience: int
+) -> Iterator[Growth]:
+    spark, features = rows.sparkSession, range(len(slot_names(rows, "features")))
+
+    def grow_alone(trial: Trial, budget: int) -> None:
+        while trial.wants_tree(budget, patience):
+            trial.add_tree(rows)
+            trial.validate(held_out)
+
+    def grow_apart(entered: list[Trial], budget: int) -> None:
+        run_together(spark, *(partial(grow_alone, trial, budget) for trial in entered))
+
+    def grow_together(booster: boosting.Booster, entered: list[Trial], budget: int) -> None:
+        while growing := [trial for trial in entered if trial.wants_tree(budget, patience)]:
+            booster.add_trees([trials.index(trial) for trial in growing])
+            run_together(spark, *(partial(trial.validate, held_out) for trial in growing))
+
+    if not boosting.pays_off(count, len(features), [trial.settings.max_depth for trial in trials]):
+        yield grow_apart
+        return
+    ensembles = [
+        boosting.Ensemble(GBTRegressor(**trial.settings.as_params()), features, trial.trees)
+        for trial in trials
+    ]
+    with boosting.booster_of(rows, ensembles) as booster:
+        yield partial(grow_together, booster)
 
 
 @dataclass(frozen=True)
@@ -89,12 +133,9 @@ class Standing:
     error: float
 
 
-def _rungs(
-    trials: list[Trial], rows: DataFrame, held_out: DataFrame, budgets: Sequence[int], patience: int
-) -> Iterator[Standing]:
+def _rungs(trials: list[Trial], grow: Growth, budgets: Sequence[int]) -> Iterator[Standing]:
     for rung, budget in enumerate(budgets, start=1):
-        growths = (partial(trial.grow, rows, held_out, budget, patience) for trial in trials)
-        run_together(rows.sparkSession, *growths)
+        grow(trials, budget)
         trials = sorted(trials, key=lambda trial: (min(trial.errors), astuple(trial.settings)))
         for rank, trial in enumerate(trials, start=1):
             yield Standing(rung, rank, budget, trial, trial.best_trees, min(trial.errors))
@@ -145,7 +186,8 @@ def successive_halving(
         partial(checkpointed, scorable),
     )
     trials = [Trial(replace(settings, trees=0)) for settings in grid]
-    standings = list(_rungs(trials, rows, held_out, budgets, patience))
+    with _growth(trials, rows, counts[0], held_out, patience) as grow:
+        standings = list(_rungs(trials, grow, budgets))
 
     def row(at: Standing) -> tuple:
         own = at.trial.settings
