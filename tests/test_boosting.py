@@ -10,7 +10,8 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from issueclock.models import boosting, learners
 from issueclock.models.bins import Bins
 from issueclock.models.halving import successive_halving
-from issueclock.models.learners import Boosting, predict_resolution
+from issueclock.models.learners import Boosting, Variant, predict_resolution
+from issueclock.models.runs import load_model
 from issueclock.models.tfidf import TfIdf
 from issueclock.operators.splits import resolved
 from tests.support.builders import issue, issues_frame
@@ -64,3 +65,17 @@ def test_a_search_on_binned_rows_ranks_and_stops_alike(spark, as_if_large):
     assert (found.winner, found.trees_fitted) == (expected.winner, expected.trees_fitted)
     assert np.array(found.ranking.collect()) == pytest.approx(np.array(expected.ranking.collect()))
     assert hours(found.model, validation) == pytest.approx(hours(expected.model, validation))
+
+
+def test_settings_share_their_passes_and_are_saved_with_the_model(spark, as_if_large, tmp_path):
+    train = worded(spark, range(800))
+    encoded = TfIdf().fit(train).transform(train)
+    variants = {"plain": Variant(SETTINGS), "slow": Variant(Boosting(2, 0.1, 2, min_gain=0.02))}
+    expected = learners.fit_boosted_variants(encoded, variants)
+    as_if_large()
+    found = learners.fit_boosted_variants(encoded, variants)
+    for name in variants:
+        assert hours(found[name], encoded) == pytest.approx(hours(expected[name], encoded))
+    found["slow"].save(str(tmp_path / "model"))
+    saved = load_model(spark, str(tmp_path / "model")).stages[1]
+    assert (saved.getMaxDepth(), saved.getStepSize(), saved.getNumTrees) == (2, 0.1, 2)
