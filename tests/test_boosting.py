@@ -4,14 +4,18 @@ import random
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 
 from issueclock.models import boosting, learners
 from issueclock.models.bins import Bins
 from issueclock.models.halving import successive_halving
 from issueclock.models.learners import Boosting, Variant, predict_resolution
+from issueclock.models.preparation import FeatureVector
 from issueclock.models.runs import load_model
+from issueclock.models.stage import name_slots, text_slots
 from issueclock.models.tfidf import TfIdf
 from issueclock.operators.splits import resolved
 from tests.support.builders import issue, issues_frame
@@ -79,3 +83,21 @@ def test_settings_share_their_passes_and_are_saved_with_the_model(spark, as_if_l
     found["slow"].save(str(tmp_path / "model"))
     saved = load_model(spark, str(tmp_path / "model")).stages[1]
     assert (saved.getMaxDepth(), saved.getStepSize(), saved.getNumTrees) == (2, 0.1, 2)
+
+
+@pytest.mark.parametrize("filled", [0.2, 0.9])
+def test_embeddings_with_sampled_features_give_the_same_trees(spark, as_if_large, filled):
+    rng = np.random.default_rng(1)
+    values = rng.normal(size=(12_000, 12)) * (rng.random((12_000, 1)) < filled)
+    took = np.expm1(np.abs(values @ rng.normal(size=12)) / 3 + rng.random(12_000))
+    table = pa.table({"issue_id": range(12_000), "actual_hours": took, "v": list(values)})
+    vectors = spark.createDataFrame(table).withColumn("v", array_to_vector("v"))
+    rows = FeatureVector((), ["v"]).transform(name_slots(vectors, "v", text_slots(12)))
+    learner = learners.BoostedLogHours(replace(SETTINGS, trees=2, feature_share=0.5))
+    rows = learner.rows(rows)
+    expected = learner.fit_rows(rows)
+    as_if_large()
+    found = learner.fit_rows(rows)
+    predicted = [m.transform(rows).select("prediction").toArrow()[0] for m in (found, expected)]
+    assert np.allclose(*predicted, rtol=0, atol=1e-8)
+    assert np.allclose(found.featureImportances.toArray(), expected.featureImportances.toArray())
