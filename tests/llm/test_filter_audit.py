@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from itertools import permutations
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -140,6 +141,15 @@ def test_odd_rows(spark, tmp_path):
     assert unordered(audit.report().collect()) == one_by_one(rows, labels)
 
 
+def test_a_small_state_reserves_no_disk_per_partition(spark, tmp_path):
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf()))
+    earlier = set(local.rglob("MANIFEST-*"))
+    deliver(tmp_path / "files", 0, ordinary_rows(5))
+    FilterAudit(spark, str(tmp_path / "audit")).catch_up(str(tmp_path / "files"))
+    reserved = [log.stat().st_blocks * 512 for log in set(local.rglob("MANIFEST-*")) - earlier]
+    assert reserved and max(reserved) < 256 * 1024
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     audit = FilterAudit(spark, str(tmp_path / "audit"))
     assert audit.report().collect() == []
