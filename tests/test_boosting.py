@@ -101,3 +101,14 @@ def test_embeddings_with_sampled_features_give_the_same_trees(spark, as_if_large
     predicted = [m.transform(rows).select("prediction").toArrow()[0] for m in (found, expected)]
     assert np.allclose(*predicted, rtol=0, atol=1e-8)
     assert np.allclose(found.featureImportances.toArray(), expected.featureImportances.toArray())
+
+
+def test_features_can_be_left_out_of_shared_rows(spark, as_if_large):
+    train = worded(spark, range(800))
+    encoded, short = TfIdf().fit(train).transform(train), replace(SETTINGS, trees=2)
+    variants = {"all": Variant(short), "less": Variant(short, ("comment_count", "num_assignees"))}
+    expected = learners.fit_boosted_variants(encoded, variants)
+    as_if_large()
+    found = learners.fit_boosted_variants(encoded, variants)
+    assert hours(found["less"], encoded) != hours(found["all"], encoded)
+    assert hours(found["less"], encoded) == pytest.approx(hours(expected["less"], encoded))
