@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 
 from issueclock.models import boosting, learners
-from issueclock.models.bins import Bins
+from issueclock.models.bins import Bins, packed_blocks
 from issueclock.models.halving import successive_halving
 from issueclock.models.learners import Boosting, Variant, predict_resolution
 from issueclock.models.preparation import FeatureVector
@@ -112,3 +112,11 @@ def test_features_can_be_left_out_of_shared_rows(spark, as_if_large):
     found = learners.fit_boosted_variants(encoded, variants)
     assert hours(found["less"], encoded) != hours(found["all"], encoded)
     assert hours(found["less"], encoded) == pytest.approx(hours(expected["less"], encoded))
+
+
+def test_what_a_task_reads_follows_the_words_used_and_not_the_vocabulary():
+    used = pa.array([[row % 5_000, 5_000 + row % 7] for row in range(20_000)], pa.list_(pa.int32()))
+    batch = {"indices": used, "values": [[1.0, 2.0]] * 20_000, "label": np.ones(20_000)}
+    (packed,) = packed_blocks([pa.record_batch(batch)], Bins([[0.5]] * 6_000))
+    assert packed["size"].to_pylist() == [20_000]
+    assert len(packed["block"][0].as_py()) < 20_000 * 16
