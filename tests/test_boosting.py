@@ -8,16 +8,20 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.sql import functions as F
 
 from issueclock.models import boosting, learners
 from issueclock.models.bins import Bins, packed_blocks
 from issueclock.models.halving import successive_halving
-from issueclock.models.learners import Boosting, Variant, predict_resolution
+from issueclock.models.learners import Boosting, Variant, fit_boosted, predict_resolution
 from issueclock.models.preparation import FeatureVector
 from issueclock.models.runs import load_model
 from issueclock.models.stage import name_slots, text_slots
 from issueclock.models.tfidf import TfIdf
 from issueclock.operators.splits import resolved
+from issueclock.schemas import LIVE_PREDICTIONS
+from issueclock.streaming.consumers import score_openings
+from issueclock.streaming.replay import replay_rows
 from tests.support.builders import issue, issues_frame
 
 SETTINGS = Boosting(max_depth=3, trees=3, min_leaf_rows=25)
@@ -120,3 +124,14 @@ def test_what_a_task_reads_follows_the_words_used_and_not_the_vocabulary():
     (packed,) = packed_blocks([pa.record_batch(batch)], Bins([[0.5]] * 6_000))
     assert packed["size"].to_pylist() == [20_000]
     assert len(packed["block"][0].as_py()) < 20_000 * 16
+
+
+def test_a_model_fitted_on_binned_rows_scores_a_stream(spark, as_if_large, warehouse):
+    train = worded(spark, range(800))
+    expected = hours(fit_boosted(train, TfIdf(), SETTINGS), train)
+    as_if_large()
+    model = fit_boosted(train, TfIdf(), SETTINGS)
+    openings = train.withColumns({"event_id": F.col("issue_id"), "action": F.lit("opened")})
+    replay_rows([openings], lambda events: score_openings(events, model, warehouse))
+    scored = warehouse.read(LIVE_PREDICTIONS).select("issue_id", "predicted_hours")
+    assert dict(scored.collect()) == pytest.approx(expected)
