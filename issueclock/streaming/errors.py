@@ -4,6 +4,9 @@ Either side may come first, by any time, and an issue may reopen and close again
 two streams can neither wait without limit for an outer row nor take one back. So both streams meet
 in keyed state, which holds each issue's newest event and its prediction, in blocks of consecutive
 ids. A batch emits only how the issues that it touched now count differently.
+
+Spark converts every column to pandas anew for each block, which costs more than the block's
+arithmetic. So an entry reaches the state as one string of bytes.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -28,7 +32,7 @@ _OUTCOME, _PREDICTION, _UNRESOLVED = 0, 1, -1
 # Of an issue's entries of one kind, that with the greatest two ranks stands. All are integers,
 # durations in microseconds, so that a withdrawal undoes exactly what was added.
 _ENTRY = ["issue_id", "kind", "first_rank", "second_rank", "day", "micros"]
-_CHANGE = ["day", "actual", "is_scored", "predicted", "sign"]
+_CHANGE = pd.Index(["day", "actual", "is_scored", "predicted", "sign"])
 
 
 def _entries(rows: DataFrame, kind: int, *values: Column) -> DataFrame:
@@ -43,34 +47,45 @@ def _standing(entries: np.ndarray) -> np.ndarray:
     return entries[is_last]
 
 
-def _standing_of_each(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _packed_standing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(block, entry)`` for the entries that stand within each batch."""
     for batch in batches:
-        yield pd.DataFrame(_standing(batch.to_numpy(np.int64)), columns=_ENTRY)
+        standing = _standing(np.column_stack([column.to_numpy() for column in batch.columns]))
+        kind, content = pa.binary(standing.itemsize * len(_ENTRY)), pa.py_buffer(standing.tobytes())
+        packed = pa.Array.from_buffers(kind, len(standing), [None, content]).cast(pa.binary())
+        yield pa.record_batch([standing[:, 0] >> _BLOCK_BITS, packed], ["block", "entry"])
+
+
+def _unpacked(entries: bytes) -> np.ndarray:
+    return np.frombuffer(entries, np.int64).reshape(-1, len(_ENTRY))
 
 
-def _counted(standing: np.ndarray) -> np.ndarray:
-    """``(day, actual, is_scored, predicted)`` of each resolved issue."""
-    issue, kind, _, _, day, micros = standing.T
-    is_scored = (np.roll(issue, -1) == issue) & (np.roll(kind, -1) == _PREDICTION)
-    rows = np.column_stack([day, micros, is_scored, is_scored * np.roll(micros, -1)])
-    return rows[(kind == _OUTCOME) & (micros != _UNRESOLVED)]
+def _counted(standing: np.ndarray, sign: int) -> np.ndarray:
+    """``(issue, day, actual, is_scored, predicted, sign)`` of each resolved issue."""
+    at = np.flatnonzero((standing[:, 1] == _OUTCOME) & (standing[:, -1] != _UNRESOLVED))
+    issue, _, _, _, day, actual = standing[at].T
+    next_issue, next_kind, _, _, _, predicted = standing.take(at + 1, axis=0, mode="clip").T
+    is_scored = (next_issue == issue) & (next_kind == _PREDICTION)
+    signs = np.full(len(at), sign)
+    return np.array([issue, day, actual, is_scored, is_scored * predicted, signs]).T
 
 
 def _account(
     _: tuple, batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     stored = state.get[0] if state.exists else b""
-    before = after = np.frombuffer(stored, np.int64).reshape(-1, len(_ENTRY))
+    before = after = _unpacked(stored)
     for batch in batches:
-        after = _standing(np.vstack([after, batch[_ENTRY].to_numpy(np.int64)]))
+        after = _standing(np.vstack([after, _unpacked(b"".join(batch["entry"].tolist()))]))
     if after.tobytes() == stored:
         return
     state.update((after.tobytes(),))
-    added, withdrawn = _counted(after), _counted(before)
-    rows, row_of = np.unique(np.vstack([added, withdrawn]), axis=0, return_inverse=True)
-    signs = np.repeat([1, -1], [len(added), len(withdrawn)])
-    net = np.bincount(row_of.ravel(), signs).astype(np.int64)
-    yield pd.DataFrame(np.column_stack([rows, net])[net != 0], columns=_CHANGE)
+    rows = np.vstack([_counted(after, 1), _counted(before, -1)])
+    rows = rows[rows[:, 0].argsort()]
+    # An issue that counts as it did before has two equal rows, which cancel out.
+    is_changed, same = np.ones(len(rows), bool), (rows[1:, :-1] == rows[:-1, :-1]).all(axis=1)
+    is_changed[1:][same] = is_changed[:-1][same] = False
+    yield pd.DataFrame(rows[is_changed, 1:], columns=_CHANGE)
 
 
 def error_changes(events: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -96,8 +111,7 @@ def error_changes(events: DataFrame, predictions: DataFrame) -> DataFrame:
     # A stateful step has no map-side part, so a flood of one issue is collapsed before the shuffle.
     changes = (
         outcomes.union(said)
-        .mapInPandas(_standing_of_each, outcomes.schema)
-        .withColumn("block", F.shiftright("issue_id", _BLOCK_BITS))
+        .mapInArrow(_packed_standing, "block long, entry binary")
         .groupBy("block")
         .applyInPandasWithState(
             _account,

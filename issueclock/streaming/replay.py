@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from issueclock.concurrency import run_together
 from issueclock.sources import storage
 from issueclock.sources.archive import WatchedArchive, watch_archive
 from issueclock.sources.storage import OwnFolder, shared_folder
 
 Consumer = Callable[..., StreamingQuery]
 
+# One task reads a whole row group, so a delivery in a few large ones would leave most cores idle.
+_ROW_GROUP_BYTES = 2 * 1024 * 1024
+
 
 def in_time_order(rows: DataFrame, time: Column, deliveries: int) -> list[DataFrame]:
     """Divide all rows into consecutive periods of equal length. Rows without a time come first."""
@@ -37,10 +42,19 @@ def _deliver(
     spark = deliveries[0][0].sparkSession
     inbox = OwnFolder(spark, f"{shared_folder(spark)}/issueclock/inbox")
     try:
+        # A period often lies in few of a table's files, so all are written at once and then wait.
+        writes = (
+            partial(write, rows, f"{inbox.path}/waiting/{stream}-{number}")
+            for number, delivery in enumerate(deliveries)
+            for stream, rows in enumerate(delivery)
+        )
+        run_together(spark, *writes)
         for number, delivery in enumerate(deliveries):
             streams = []
             for stream, rows in enumerate(delivery):
-                write(rows, f"{inbox.path}/{stream}/{number}")
+                storage.make_folder(spark, f"{inbox.path}/{stream}")
+                waiting = f"{inbox.path}/waiting/{stream}-{number}"
+                storage.rename(spark, waiting, f"{inbox.path}/{stream}/{number}")
                 streams.append(watch(rows, f"{inbox.path}/{stream}"))
             consume(*streams).awaitTermination()
     finally:
@@ -54,11 +68,14 @@ def replay_streams(deliveries: Sequence[Sequence[DataFrame]], consume: Consumer)
     scheduled job would.
     """
 
+    def write(rows: DataFrame, path: str) -> None:
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+
     def watch(rows: DataFrame, folder: str) -> DataFrame:
         reader = rows.sparkSession.readStream.schema(rows.schema)
         return reader.parquet(folder, recursiveFileLookup=True)
 
-    _deliver(deliveries, lambda rows, path: rows.write.parquet(path), watch, consume)
+    _deliver(deliveries, write, watch, consume)
 
 
 def replay_rows(deliveries: Sequence[DataFrame], consume: Consumer) -> None:

@@ -10,6 +10,7 @@ from issueclock.plans.shared_sql import FACT
 from issueclock.schemas import LIVE_PREDICTIONS, WIDE_FACT
 from issueclock.sources.tables import read_table
 from issueclock.streaming.consumers import PredictionError
+from issueclock.streaming.errors import error_changes
 from issueclock.streaming.replay import replay_streams
 from tests.support.builders import event, fact_frame
 from tests.support.compare import assert_agrees
@@ -83,3 +84,34 @@ def test_the_scores_of_the_live_model_are_followed(spark, sample_dir, warehouse)
     found = live.stream_model_error(spark, sample_dir, 2, terms=50, warehouse=warehouse)
     said = f"FROM '{folder_of(warehouse, LIVE_PREDICTIONS)}/*.parquet'"
     assert_agrees(found, batch_error(said), sample_dir)
+
+
+def test_entries_reach_the_state_in_one_column_and_only_changes_leave_it(spark, tmp_path):
+    emitted, state_inputs = [], set()
+
+    def track(events, predictions):
+        changes = error_changes(events, predictions)
+        step = changes._jdf.queryExecution().analyzed()
+        while step.nodeName() != "FlatMapGroupsInPandasWithState":
+            step = step.child()
+        state_inputs.update(step.child().schema().fieldNames())
+
+        def note(batch, _):
+            emitted.append(sorted(batch.select("resolved_issues", "scored_issues").collect()))
+
+        writer = changes.writeStream.outputMode("update").foreachBatch(note)
+        return writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path))
+
+    # These lie on both sides of a block's edges. The second close of issue 0 is as the first.
+    issues = (-1, 0, 1, 1023, 1024)
+    deliveries = [
+        ([event(n, issue, "closed", 3) for n, issue in enumerate(issues)], [(9, -1, 4.0)]),
+        ([event(10, 0, "closed", 3), event(11, 1023, "reopened", 4)], [(12, 1024, 1.0)]),
+    ]
+    frames = [
+        (fact_frame(spark, *events), spark.createDataFrame(said, LIVE_PREDICTIONS.schema))
+        for events, said in deliveries
+    ]
+    replay_streams(frames, track)
+    assert emitted == [[(1, 0)] * 4 + [(1, 1)], [(-1, 0), (-1, 0), (1, 1)]]
+    assert state_inputs == {"block", "entry"}
